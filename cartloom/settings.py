@@ -17,8 +17,8 @@ USER_VARIABLE = "CARTLOOM_WAREHOUSE_USER"
 PASSWORD_VARIABLE = "CARTLOOM_WAREHOUSE_PASSWORD"
 
 
-class MissingSetting(ValueError):
-    """A required setting was given neither as an argument nor in the environment."""
+class SettingsError(ValueError):
+    """A job lacks a setting that it needs, or was given one that it has no use for."""
 
 
 @dataclass(frozen=True)
@@ -54,5 +54,5 @@ class Settings:
 
 def _required(variable: str) -> str:
     if not os.environ.get(variable):
-        raise MissingSetting(f"{variable} is not set, and no option takes its place.")
+        raise SettingsError(f"{variable} is not set, and no option takes its place.")
     return os.environ[variable]

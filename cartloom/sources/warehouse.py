@@ -11,7 +11,9 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartloom.functions.amounts import is_finite
 from cartloom.session import checkpoint, runs_in_one_process, scratch_path
 from cartloom.sources.store import read_table, replace_table
 
@@ -20,6 +22,7 @@ log = logging.getLogger(__name__)
 # Short enough to stay within PostgreSQL's 63 bytes once the suffix of a load is added.
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]{0,44}")
 _HEX_DIGITS = "0123456789abcdef"
+_NON_FINITE = "__non_finite"
 
 
 class Warehouse(Protocol):
@@ -53,6 +56,8 @@ class JdbcWarehouse:
         # Computed at the cluster's full width first; only the transfer is narrowed to the connections.
         rows = checkpoint(rows)
         expected = rows.count()
+        if self._is_derby:
+            rows = _set_non_finite_aside(rows)
         for _ in range(self.load_attempts):
             side_table = f"{table}_load_{uuid.uuid4().hex[:12]}"
             self._load(side_table, rows)
@@ -68,12 +73,14 @@ class JdbcWarehouse:
         _check_name(table)
         properties = {
             "fetchsize": str(self.batch_size),
+            "preferTimestampNTZ": "true",
             # Derby keeps text as CLOB, which it cannot compare or sort.
             "pushDownPredicate": str(not self._is_derby),
             **self.properties,
         }
         shares = _shares_by_last_digit(split_by, self.connections) if split_by else None
-        return self.spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
+        rows = self.spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
+        return _put_non_finite_back(rows) if self._is_derby else rows
 
     @property
     def _is_derby(self) -> bool:
@@ -172,6 +179,23 @@ def _table_names(connection) -> list[str]:
     return names
 
 
+def _set_non_finite_aside(rows: DataFrame) -> DataFrame:
+    """Derby rejects NaN and the infinities, so a column that has any keeps them as text in a second one."""
+    special = {name: F.when(~is_finite(name), F.col(name)) for name, kind in rows.dtypes if kind == "double"}
+    counts = rows.agg(*map(F.count, special.values())).first() if special else ()
+    for (name, value), count in zip(special.items(), counts):
+        if count:
+            rows = rows.withColumns({name + _NON_FINITE: value.cast("string"), name: F.nullif(name, value)})
+    return rows
+
+
+def _put_non_finite_back(rows: DataFrame) -> DataFrame:
+    for aside in [name for name in rows.columns if name.endswith(_NON_FINITE)]:
+        name = aside.removesuffix(_NON_FINITE)
+        rows = rows.withColumn(name, F.coalesce(name, F.col(aside).cast("double"))).drop(aside)
+    return rows
+
+
 def _shares_by_last_digit(column: str, connections: int) -> list[str] | None:
     """Conditions that every row meets exactly one of, evenly so for decimal and hexadecimal ids."""
     count = min(connections, len(_HEX_DIGITS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,11 @@ def present(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(lambda a, b: a & b, (F.col(name).isNotNull() for name in columns)))
 
 
+def sums(*columns: str) -> list[Column]:
+    """Aggregates that add up each of ``columns`` under its own name."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def one_per_key(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """One row per non-null ``key``, each of ``columns`` taking its greatest non-null value."""
     return present(rows, key).groupBy(key).agg(*[F.max(name).alias(name) for name in columns])

@@ -29,7 +29,7 @@ def skew_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     # The seed keeps two successive joins on one key from sharing a partitioning.
-    added = {_DIGEST: F.xxhash64(F.lit(",".join(right.columns)), *keys)}
+    added = {_DIGEST: F.hash(F.lit(",".join(right.columns)), *keys)}
     if nulls_match:
         added[_KEY] = F.struct(*keys)
         joined = left.withColumns(added).join(right.withColumns(added).drop(*keys), list(added), how)

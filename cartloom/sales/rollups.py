@@ -1,24 +1,31 @@
-"""Sales and freight by time, place, category and weight. Every item row is one unit."""
+"""Sales and freight by time, place, category and weight.
+
+Every item row is one unit. Units are summed per order before they meet the orders, so an order of any
+size enters that join with one row per category or weight.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.entities import CATEGORY, PURCHASED, purchase_times, with_category, with_state
 from cartloom.functions.amounts import is_finite
 from cartloom.functions.times import month_start
 from cartloom.operators.calendars import fill_calendar, to_date_total
-from cartloom.operators.frames import one_per_key
-from cartloom.operators.joins import lookup, skew_join
+from cartloom.operators.frames import one_per_key, sums
+from cartloom.operators.joins import lookup
 
 
 def daily_totals(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Units, sales and freight per category and ``day`` with trade."""
     return (
-        skew_join(with_category(items, products), purchase_times(orders), "order_id")
+        with_category(items, products)
+        .groupBy("order_id", CATEGORY)
+        .agg(*_unit_totals())
+        .join(purchase_times(orders), "order_id")
         .groupBy(CATEGORY, F.to_date(PURCHASED).alias("day"))
-        .agg(F.count("*").alias("units"), F.sum("price").alias("sales"), F.sum("freight_value").alias("freight"))
+        .agg(*sums("units", "sales", "freight"))
     )
 
 
@@ -37,37 +44,28 @@ def sales_cube(items: DataFrame, orders: DataFrame, customers: DataFrame, produc
     one month and one state, so its count adds up along those two; only the category needs the order ids.
     Units are therefore expanded twice, not eightfold, and the cube proper runs on a few thousand cells.
     """
-    cell = ("purchase_month", "customer_state")
+    month, state = "purchase_month", "customer_state"
     placed = with_state(one_per_key(orders, "order_id", "customer_id", PURCHASED), customers).select(
-        "order_id", month_start(PURCHASED).alias("purchase_month"), "customer_state"
+        "order_id", month_start(PURCHASED).alias(month), state, F.lit(1).alias("order_count")
     )
     per_order = (
-        skew_join(with_category(items, products), placed, "order_id")
-        .groupingSets([("order_id", *cell, CATEGORY), ("order_id", *cell)], "order_id", *cell, CATEGORY)
-        .agg(
-            F.grouping(CATEGORY).alias("all_categories"),
-            F.count("*").alias("units"),
-            F.lit(1).alias("order_count"),
-            F.sum("price").alias("sales"),
-            F.sum("freight_value").alias("freight"),
-        )
+        with_category(items, products)
+        .groupingSets([("order_id", CATEGORY), ("order_id",)], "order_id", CATEGORY)
+        .agg(F.grouping(CATEGORY).alias("all_categories"), *_unit_totals())
     )
-    measures = ("units", "order_count", "sales", "freight")
-    sums = [F.sum(name).alias(name) for name in measures]
-    kept = ("all_categories", CATEGORY)
-    level = 4 * F.grouping("purchase_month") + 2 * F.grouping("customer_state") + F.col("all_categories")
+    kept, measures = ("all_categories", CATEGORY), ("units", "order_count", "sales", "freight")
+    level = 4 * F.grouping(month) + 2 * F.grouping(state) + F.col("all_categories")
     return (
-        per_order.groupBy(*kept, *cell)
-        .agg(*sums)
-        .groupingSets([(*kept, *cell), (*kept, cell[0]), (*kept, cell[1]), kept], *kept, *cell)
-        .agg(level.cast("int").alias("level"), *sums)
-        .select("level", *cell, CATEGORY, *measures)
+        per_order.join(placed, "order_id")
+        .groupBy(*kept, month, state)
+        .agg(*sums(*measures))
+        .groupingSets([(*kept, month, state), (*kept, month), (*kept, state), kept], *kept, month, state)
+        .agg(level.cast("int").alias("level"), *sums(*measures))
+        .select("level", month, state, CATEGORY, *measures)
     )
 
 
-def freight_by_weight(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
-) -> DataFrame:
+def freight_by_weight(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Mean freight, and freight as a share of price, per destination state and started kilogram."""
     price, freight, grams = F.col("price"), F.col("freight_value"), F.col("product_weight_g")
     units = items.where(is_finite(price) & (price > 0) & is_finite(freight) & (freight >= 0))
@@ -76,12 +74,18 @@ def freight_by_weight(
     )
     destinations = with_state(one_per_key(orders, "order_id", "customer_id"), customers)
     return (
-        lookup(lookup(units, weights, "product_id"), destinations, "order_id")
+        lookup(units, weights, "product_id")
+        .groupBy("order_id", "weight_kg")
+        .agg(*_unit_totals(), F.count_if(freight == 0).alias("free_units"))
+        .join(destinations, "order_id", "left")
         .groupBy("customer_state", "weight_kg")
         .agg(
-            F.count("*").alias("units"),
-            F.count_if(freight == 0).alias("free_units"),
-            F.avg(freight).alias("avg_freight"),
-            (F.sum(freight) / F.sum(price)).alias("freight_ratio"),
+            *sums("units", "free_units"),
+            (F.sum("freight") / F.sum("units")).alias("avg_freight"),
+            (F.sum("freight") / F.sum("sales")).alias("freight_ratio"),
         )
     )
+
+
+def _unit_totals() -> list[Column]:
+    return [F.count("*").alias("units"), F.sum("price").alias("sales"), F.sum("freight_value").alias("freight")]

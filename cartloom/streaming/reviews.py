@@ -19,7 +19,7 @@ from cartloom.entities import (
     has_valid_score,
     order_categories,
 )
-from cartloom.operators.frames import present, stack
+from cartloom.operators.frames import present, stack, sums
 from cartloom.operators.joins import join_within, skew_join
 from cartloom.schemas import INT, LONG, TEXT, TIME, schema_of
 from cartloom.session import materialize
@@ -62,7 +62,7 @@ class LiveCategoryScores(StreamJob):
             )
         )
         totals = stack(self._totals.latest(before=version), skew_join(self._categories, adjustments, "order_id"))
-        self._totals.write(version, totals.groupBy(CATEGORY).agg(*[F.sum(name).alias(name) for name in _TALLIES]))
+        self._totals.write(version, totals.groupBy(CATEGORY).agg(*sums(*_TALLIES)))
 
     def _revisions(self, version: int, batch: DataFrame) -> DataFrame:
         """The reviews whose standing row is one of ``batch``."""

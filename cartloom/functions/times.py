@@ -51,6 +51,6 @@ def epoch_micros(time: Column | str) -> Column:
     return (seconds_between(midnight(dt.date(1970, 1, 1)), time) * 1_000_000).cast("long")
 
 
-def as_instant(time: Column | str) -> Column:
-    """The wall-clock time read as UTC, for watermarks, which accept only instants."""
-    return F.timestamp_micros(epoch_micros(time))
+def watermark_time(time: Column | str) -> Column:
+    """The wall-clock time as an instant in UTC, and later than the start of 1970, where watermarks begin."""
+    return F.timestamp_micros(F.greatest(epoch_micros(time), F.lit(1_000_000)))

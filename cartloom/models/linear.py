@@ -9,9 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -71,11 +70,9 @@ class LinearModel:
         model.put("means", examples.agg(varies, *[F.avg(name).alias(name) for name in columns]))
         means = model.get("means").first()
         if means.varies:
-            estimator = (
-                LogisticRegression(regParam=_RIDGE, tol=1e-4)
-                if self.classify
-                else LinearRegression(regParam=_RIDGE, solver="normal")
-            )
+            # Solving normal equations takes one pass over the examples, or a handful for a logistic fit.
+            family = "binomial" if self.classify else "gaussian"
+            estimator = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3)
             estimator.fit(self._vectorized(examples, means)).save(model.path("estimator"))
 
     def apply(self, model: SavedModel, rows: DataFrame) -> DataFrame:
@@ -83,11 +80,8 @@ class LinearModel:
         means = model.get("means").first()
         if not means.varies:
             return rows.withColumn("prediction", F.lit(self.fallback if means.label is None else means.label))
-        if self.classify:
-            scored = LogisticRegressionModel.load(model.path("estimator")).transform(self._vectorized(rows, means))
-            return scored.select(*rows.columns, vector_to_array("probability")[1].alias("prediction"))
-        scored = LinearRegressionModel.load(model.path("estimator")).transform(self._vectorized(rows, means))
-        return scored.select(*rows.columns, "prediction")
+        estimator = GeneralizedLinearRegressionModel.load(model.path("estimator"))
+        return estimator.transform(self._vectorized(rows, means)).select(*rows.columns, "prediction")
 
     def _vectorized(self, rows: DataFrame, means: Row) -> DataFrame:
         filled = [F.coalesce(F.col(name).cast("double"), F.lit(means[name] or 0.0)) for name in self.features]

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from cartloom.functions.times import epoch_micros
 
+# Set this to false where no key is hot and the inputs are bucketed, to let joins reuse their partitioning.
+SPLIT_HOT_KEYS = "spark.cartloom.splitHotKeys"
+
 _DIGEST = "_key_digest"
 _KEY = "_key"
 
@@ -28,13 +31,15 @@ def skew_join(
     Where both sides have one row per key, a plain join is cheaper.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    # The seed keeps two successive joins on one key from sharing a partitioning.
-    added = {_DIGEST: F.hash(F.lit(",".join(right.columns)), *keys)}
+    added = {}
+    if left.sparkSession.conf.get(SPLIT_HOT_KEYS, "true").lower() != "false":
+        # The seed keeps two successive joins on one key from sharing a partitioning.
+        added[_DIGEST] = F.hash(F.lit(",".join(right.columns)), *keys)
     if nulls_match:
         added[_KEY] = F.struct(*keys)
         joined = left.withColumns(added).join(right.withColumns(added).drop(*keys), list(added), how)
     else:
-        joined = left.withColumns(added).join(right.withColumns(added), [_DIGEST, *keys], how)
+        joined = left.withColumns(added).join(right.withColumns(added), [*added, *keys], how)
     return joined.drop(*added)
 
 

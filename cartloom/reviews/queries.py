@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartloom.reviews import mart, ratings, wording
+from cartloom.reviews import mart, ratings, reputation, wording
 from cartloom.sources.tables import Shop
 
 
@@ -45,7 +45,7 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_rating_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's rating as it stood when each order was placed."""
     shop = Shop(spark, data_dir)
-    return ratings.seller_rating_at_purchase(shop.items, shop.orders, shop.reviews)
+    return reputation.rating_at_purchase(shop.items, shop.orders, shop.reviews)
 
 
 def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:

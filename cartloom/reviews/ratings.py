@@ -1,4 +1,4 @@
-"""Ratings of orders, products and sellers. Only scores from 1 to 5 count, and repeats count once."""
+"""Ratings of orders and products. Only scores from 1 to 5 count, and repeats count once."""
 
 from __future__ import annotations
 
@@ -10,17 +10,15 @@ from cartloom.entities import (
     CATEGORY,
     DELIVERED,
     PROMISED,
-    PURCHASED,
     baskets,
     delivered_orders,
     has_valid_score,
     order_ratings,
-    purchase_times,
     with_category,
 )
-from cartloom.operators.frames import one_per_key, present, stack
+from cartloom.operators.frames import one_per_key, present
 from cartloom.operators.joins import skew_join
-from cartloom.operators.ordered import running_totals, with_position
+from cartloom.operators.ordered import with_position
 from cartloom.schemas import REVIEWS
 
 
@@ -82,37 +80,3 @@ def score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
             (F.sum("low_count") / ratings).alias("low_share"),
         )
     )
-
-
-def seller_rating_at_purchase(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per order and seller, the number and mean of the seller's ratings answered before the purchase.
-
-    Purchases and ratings share one timeline per seller, and a running total replaces a join of each
-    purchase with the seller's whole past. At equal times purchases come first.
-    """
-    answers = (
-        present(reviews, "order_id", ANSWERED)
-        .where(has_valid_score())
-        .select("order_id", "review_id", "review_score", F.col(ANSWERED).alias("time"))
-        .distinct()
-        .groupBy("order_id", "time")
-        .agg(F.count("*").alias("ratings"), F.sum("review_score").alias("scores"))
-    )
-    purchases = purchase_times(orders).select(
-        "order_id", F.col(PURCHASED).alias("time"), F.lit(0).alias("ratings"), F.lit(0).alias("scores")
-    )
-    sellers = present(items, "order_id", "seller_id").select("order_id", "seller_id").distinct()
-    timelines = running_totals(
-        skew_join(sellers, stack(answers, purchases), "order_id"),
-        ["seller_id"],
-        ["time", "ratings", "order_id"],
-        rating_count=F.col("ratings"),
-        score_sum=F.col("scores"),
-    )
-    return timelines.where(F.col("ratings") == 0).select(
-        "order_id",
-        "seller_id",
-        F.col("time").alias("purchased_at"),
-        "rating_count",
-        F.try_divide("score_sum", "rating_count").alias("avg_score"),
-    )

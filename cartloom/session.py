@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -16,13 +16,23 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_DEFAULTS = {
+DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Skew is measured by compressed size, and the rows of a hot key compress far better than the others.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Sketches are kept per category and month; beyond this many groups a task sorts its whole input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Streams for which no row is too late keep more state than a heap can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Loops and micro-batches run the same plans over and over, more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -30,10 +40,8 @@ def build_session(
     app_name: str = "cartloom", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Sizing (executors, memory, shuffle partitions) is left to ``spark-submit``."""
-    settings = SparkConf().setAppName(app_name).setAll(list({**_DEFAULTS, **(conf or {})}.items()))
-    if master:
-        settings.setMaster(master)
-    return SparkSession.builder.config(conf=settings).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(conf or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -57,8 +65,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/cartloom/{label}-{uuid.uuid4().hex}"
+    """A new path in the application's part of the shared folder, which can go once the application ends."""
+    return f"{shared_folder(spark)}/cartloom/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:

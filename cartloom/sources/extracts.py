@@ -80,12 +80,12 @@ class LandedLines:
         if self.csv_format.multiline:
             # The lines that a stray quote swallowed are read one by one, so they are not lost.
             texts = F.when(F.col("flaw").isNull(), F.array("text")).otherwise(F.split("text", "\n"))
-            records = assemble_records(lines).select(F.explode(texts).alias("text"))
+            records = assemble_records(lines).select(F.explode(texts).alias("text")).where(F.col("text") != "")
         else:
-            records = data_lines(lines)
+            records = data_lines(lines).where(F.trim("text") != "")
         parsed = F.from_csv("text", dataset.schema.simpleString(), self.csv_format.options)
         # A generator keeps later filters from being pushed down into a second parse of each record.
-        return records.where(F.trim("text") != "").select(F.inline(F.array(parsed)))
+        return records.select(F.inline(F.array(parsed)))
 
 
 def read_csv(

@@ -12,7 +12,7 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,9 +47,10 @@ class VersionedTable:
         self.path = path
         self.schema = schema
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each finished version."""
-        return {version_of(folder): folder for folder in finished_folders(self.spark, self.path)}
+    def versions(self, before: int | None = None) -> dict[int, str]:
+        """The folder of each finished version, or of each below ``before``, oldest first."""
+        found = {version_of(folder): folder for folder in finished_folders(self.spark, self.path)}
+        return {version: folder for version, folder in found.items() if before is None or version < before}
 
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as ``version`` unless that is finished already, and return what is stored."""
@@ -62,11 +63,11 @@ class VersionedTable:
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest version, or of the newest one below ``before``."""
-        return self.read(self._folders(before)[-1:])
+        return self.read(list(self.versions(before).values())[-1:])
 
     def all(self, before: int | None = None) -> DataFrame:
         """The rows of all versions, or of all below ``before``."""
-        return self.read(self._folders(before))
+        return self.read(self.versions(before).values())
 
     def read(self, folders: Iterable[str]) -> DataFrame:
         """The rows of the given version folders."""
@@ -75,9 +76,6 @@ class VersionedTable:
             return empty(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
 
-    def _folders(self, before: int | None) -> list[str]:
-        return [folder for version, folder in self.versions().items() if before is None or version < before]
-
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path`` in one step, and return the stored rows."""
@@ -102,7 +100,8 @@ class KeyedTable:
     """A table whose rows are replaced key by key, at the cost of the change rather than of the table.
 
     An update stores only the keys that it touches, and reading lays the updates over the last snapshot.
-    Every ``compact_every`` updates are folded into a new snapshot. Nulls in a key equal each other.
+    After every ``compact_every`` updates, these are folded into a new snapshot if they have grown to a tenth
+    of the old one, so a large table is never rewritten for a few rows. Nulls in a key equal each other.
     """
 
     def __init__(
@@ -134,8 +133,10 @@ class KeyedTable:
         if cleared is not None:
             update = stack(update, cleared.select(*self.key, F.lit(False).alias("_live")))
         self._updates.write(version, update.withColumn("_version", F.lit(version).cast("long")))
-        if version - max(self._snapshots.versions(), default=0) >= self.compact_every:
-            self._snapshots.write(version, self.read(before=version + 1))
+        if version % self.compact_every == 0:
+            snapshot, updates = self._layers(before=version + 1)
+            if updates is not None and 10 * updates.count() >= snapshot.count():
+                self._snapshots.write(version, self.read(before=version + 1))
 
     def written_at(self, version: int) -> DataFrame:
         """The rows that one update stored."""
@@ -144,18 +145,30 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood below version ``before``."""
-        end = float("inf") if before is None else before
-        snapshots = {version: folder for version, folder in self._snapshots.versions().items() if version < end}
-        base = max(snapshots, default=0)
-        snapshot = self._snapshots.read(list(snapshots.values())[-1:])
-        newer = [folder for version, folder in self._updates.versions().items() if base < version < end]
-        if not newer:
+        snapshot, updates = self._layers(before)
+        if updates is None:
             return snapshot
-
-        updates = self._updates.read(newer)
         newest = updates.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
         return (
             skew_join(stack(snapshot, updates.where("_live")), newest, self.key, "left", nulls_match=True)
             .where(F.col("_version").eqNullSafe(F.col("_newest")))
             .select(*self.schema.fieldNames())
         )
+
+    def rows_of(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """What ``read`` gives for the keys that occur in ``keys``, which must each have only a few rows.
+
+        Other keys are discarded before versions are compared, so only the wanted rows are sorted.
+        """
+        snapshot, updates = self._layers(before)
+        layers = stack(snapshot.withColumn("_live", F.lit(True)), self._updates.read([]) if updates is None else updates)
+        wanted = skew_join(layers, keys.select(*self.key).distinct(), self.key, "left_semi", nulls_match=True)
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc_nulls_last("_version")))
+        newest = wanted.withColumn("_age", age).where(F.col("_age") == 1)
+        return newest.where("_live").select(*self.schema.fieldNames())
+
+    def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
+        """The last snapshot below ``before``, and the updates between the two if there are any."""
+        base = max(self._snapshots.versions(before), default=0)
+        newer = [folder for version, folder in self._updates.versions(before).items() if version > base]
+        return self._snapshots.latest(before=base + 1), self._updates.read(newer) if newer else None

@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,16 +154,18 @@ def open_warehouse(
 
 
 def trial_address(spark: SparkSession) -> str:
-    """The address of a new, empty warehouse, for trying the jobs out without a database server.
+    """The address of a new, empty warehouse in the shared folder, for trying the jobs out without a server.
 
-    It is an in-memory Derby database where Spark runs in one process, since no other process could see
-    it, and a scratch folder anywhere else.
+    It is an embedded Derby database where Spark runs in one process on a local disk, since no other process
+    could open it, and a folder of Parquet tables anywhere else.
     """
-    if not runs_in_one_process(spark):
-        return scratch_path(spark, "warehouse")
+    folder = scratch_path(spark, "warehouse")
+    location = urlparse(folder)
+    if not runs_in_one_process(spark) or location.scheme not in ("", "file"):
+        return folder
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:trial_{uuid.uuid4().hex};create=true"
+    return f"jdbc:derby:{location.path};create=true"
 
 
 def _check_name(table: str) -> str:

@@ -12,14 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cartloom.delivery.history import change_state
 from cartloom.delivery.progress import CALLED_OFF
 from cartloom.entities import PROMISED
-from cartloom.functions.times import as_instant, hour_start, midnight
-from cartloom.operators.frames import present, stack
-from cartloom.operators.joins import skew_join
+from cartloom.functions.times import hour_start, midnight, watermark_time
+from cartloom.operators.frames import present, stack, sums
 from cartloom.schemas import CHANGES, LONG, TEXT, TIME, schema_of
 from cartloom.sources.store import KeyedTable, VersionedTable
 from cartloom.streaming.job import StreamJob, first_seen
 
 _CELL = ("hour_start", "state")
+_DEADLINE = schema_of(order_id=TEXT, deadline=TIME, closed_at=TIME)
 
 
 class HourlyStatusCounts(StreamJob):
@@ -33,20 +33,15 @@ class HourlyStatusCounts(StreamJob):
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         is_late = F.col("received_at") > F.col("changed_at") + F.lit(self.ALLOWED_DELAY)
-        # The margin keeps the watermark clear of a change that is exactly as late as allowed.
-        delay = f"{int(self.ALLOWED_DELAY.total_seconds()) + 1} seconds"
-        events = changes.select(
-            as_instant(F.when(is_late, F.col("received_at")).otherwise(F.col("changed_at"))).alias("event_time"),
-            "order_id",
-            hour_start("changed_at").alias("hour_start"),
-            change_state().alias("state"),
-            F.when(is_late, F.struct(*CHANGES.columns)).alias("late_row"),
-        )
+        # A late row passes the watermark by its receipt and, being whole, is never taken for a resend.
+        events = self._watermarked(changes, F.when(is_late, F.col("received_at")).otherwise(F.col("changed_at")))
+        late_row = F.when(is_late, F.struct(*CHANGES.columns)).alias("late_row")
+        events = events.select("event_time", "order_id", "changed_at", change_state().alias("state"), late_row)
         # Spark follows the slowest of several watermarks. This one, which lets no row through, keeps a
         # change dated far ahead from pushing the watermark past changes that are on time.
-        receipts = changes.select(as_instant("received_at").alias("event_time")).withWatermark("event_time", delay)
-        brake = receipts.where(F.col("event_time").isNull())
-        return self._start(first_seen(stack(events.withWatermark("event_time", delay), brake)))
+        receipts = self._watermarked(changes, F.col("received_at")).select("event_time")
+        brake = receipts.where(F.unix_micros("event_time") < 0)
+        return self._start(first_seen(stack(events, brake)), self._store)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -55,12 +50,18 @@ class HourlyStatusCounts(StreamJob):
         """The changes that came too late to be counted."""
         return self._late.all()
 
+    def _watermarked(self, changes: DataFrame, time: Column) -> DataFrame:
+        # The extra second keeps the watermark clear of a change that is exactly as late as allowed.
+        delay = f"{int(self.ALLOWED_DELAY.total_seconds()) + 1} seconds"
+        return changes.withColumn("event_time", watermark_time(time)).withWatermark("event_time", delay)
+
     def _store(self, version: int, batch: DataFrame) -> None:
         self._late.write(version, present(batch, "late_row").select("late_row.*"))
-        added = batch.where(F.col("late_row").isNull()).groupBy(*_CELL).agg(F.count("*").alias("event_count"))
-        stored = skew_join(self._counts.read(before=version), added, _CELL, "left_semi", nulls_match=True)
-        counts = stack(stored, added).groupBy(*_CELL).agg(F.sum("event_count").alias("event_count"))
-        self._counts.upsert(version, counts)
+        events = batch.where(F.isnull("late_row")).select(
+            hour_start("changed_at").alias("hour_start"), "state", F.lit(1).alias("event_count")
+        )
+        stored = self._counts.rows_of(events, before=version)
+        self._counts.upsert(version, stack(stored, events).groupBy(*_CELL).agg(*sums("event_count")))
 
     @cached_property
     def _counts(self) -> KeyedTable:
@@ -82,36 +83,35 @@ class OverdueAlerts(StreamJob):
     def start(self, changes: DataFrame) -> StreamingQuery:
         promise = F.when(F.col(PROMISED).isNotNull(), F.struct("changed_at", "change_id", PROMISED))
         closes = F.col("is_deleted") | F.col("order_status").isin("delivered", *CALLED_OFF)
-        return self._start(
-            changes.groupBy("order_id").agg(
-                midnight(F.date_add(F.to_date(F.min(promise)[PROMISED]), 1)).alias("deadline"),
-                F.min(F.when(closes, F.col("changed_at"))).alias("closed_at"),
-                F.max("changed_at").alias("changed_at"),
-            )
+        orders = changes.groupBy("order_id").agg(
+            midnight(F.date_add(F.to_date(F.min(promise)[PROMISED]), 1)).alias("deadline"),
+            F.min(F.when(closes, F.col("changed_at"))).alias("closed_at"),
+            F.max("changed_at").alias("changed_at"),
         )
+        return self._start(orders, self._store)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def _store(self, version: int, batch: DataFrame) -> None:
-        self._orders.upsert(version, batch)
-        changed, earlier = self._orders.written_at(version), self._orders.read(before=version)
-        # Deadlines fall on midnights, so the clock's date decides them.
-        days = stack(earlier.withColumn("was", F.col("changed_at")), changed)
-        yesterday, today = days.agg(F.to_date(F.max("was")), F.to_date(F.max("changed_at"))).first()
+    def _store(self, version: int, changed: DataFrame) -> None:
+        earlier_clock = self._clock.latest(before=version)
+        clock = self._clock.write(version, stack(earlier_clock, changed).agg(F.max("changed_at").alias("changed_at")))
+        self._orders.upsert(version, changed)
 
         deadline, closed_at = F.col("deadline"), F.col("closed_at")
-        is_overdue = (deadline <= midnight(today)) & (closed_at.isNull() | (closed_at >= deadline))
-        silent = earlier.where(deadline > midnight(yesterday)).join(changed, "order_id", "left_anti")
-        alerted = self._alerts.read(before=version).join(changed, "order_id", "left_semi")
-        self._alerts.upsert(version, stack(silent, changed).where(is_overdue), cleared=alerted)
+        is_overdue = (deadline <= clock.scalar()) & (closed_at.isNull() | (closed_at >= deadline))
+        pending = self._orders.read(before=version).where(deadline > earlier_clock.scalar())
+        undecided = stack(pending.join(changed, "order_id", "left_anti"), changed)
+        self._alerts.upsert(version, undecided.where(is_overdue), cleared=self._alerts.rows_of(changed, before=version))
+
+    @cached_property
+    def _clock(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/clock", schema_of(changed_at=TIME))
 
     @cached_property
     def _orders(self) -> KeyedTable:
-        schema = schema_of(order_id=TEXT, deadline=TIME, closed_at=TIME, changed_at=TIME)
-        return KeyedTable(self.spark, f"{self.folder}/orders", schema, ["order_id"])
+        return KeyedTable(self.spark, f"{self.folder}/orders", _DEADLINE, ["order_id"])
 
     @cached_property
     def _alerts(self) -> KeyedTable:
-        schema = schema_of(order_id=TEXT, deadline=TIME, closed_at=TIME)
-        return KeyedTable(self.spark, f"{self.folder}/alerts", schema, ["order_id"])
+        return KeyedTable(self.spark, f"{self.folder}/alerts", _DEADLINE, ["order_id"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from cartloom.functions.times import midnight
 from cartloom.operators.frames import one_per_key, stack
 from cartloom.operators.joins import skew_join
 from cartloom.schemas import LONG, TEXT, TIME, schema_of
-from cartloom.session import materialize
+from cartloom.session import checkpoint, materialize
 from cartloom.sources.store import KeyedTable, VersionedTable
 from cartloom.streaming.job import StreamJob
 
@@ -24,17 +24,15 @@ class LiveChurnStatus(StreamJob):
     """Keeps each buyer's last purchase. The status is derived on reading, so it follows any as-of date."""
 
     def start(self, orders: DataFrame, customers: DataFrame) -> StreamingQuery:
-        self._owners = materialize(record_owners(customers))
-        return self._start(purchase_rows(orders).select("customer_id", PURCHASED))
+        return self._start(_record_times(orders), partial(self._store, materialize(record_owners(customers))))
 
     def read(self, rule: ChurnRule = ChurnRule()) -> DataFrame:
         return self._people.read().withColumn("status", status_label(rule.flag()))
 
-    def _store(self, version: int, batch: DataFrame) -> None:
-        bought = skew_join(self._owners, one_per_key(batch, "customer_id", PURCHASED), "customer_id").select(
-            PERSON, F.col(PURCHASED).alias(LAST_PURCHASE)
-        )
-        known = skew_join(self._people.read(before=version), bought.select(PERSON).distinct(), PERSON, "left_semi")
+    def _store(self, owners: DataFrame, version: int, batch: DataFrame) -> None:
+        latest = one_per_key(batch, "customer_id", PURCHASED).withColumnRenamed(PURCHASED, LAST_PURCHASE)
+        bought = checkpoint(one_per_key(skew_join(owners, latest, "customer_id"), PERSON, LAST_PURCHASE))
+        known = self._people.rows_of(bought, before=version)
         self._people.upsert(version, one_per_key(stack(bought, known), PERSON, LAST_PURCHASE))
 
     @cached_property
@@ -53,8 +51,7 @@ class ActivitySpells(StreamJob):
     GAP = dt.timedelta(days=ChurnRule.lookback_days)
 
     def start(self, orders: DataFrame, customers: DataFrame) -> StreamingQuery:
-        self._owners = materialize(record_owners(customers))
-        return self._start(purchase_rows(orders).select("customer_id", PURCHASED))
+        return self._start(_record_times(orders), partial(self._store, materialize(record_owners(customers))))
 
     def read(self) -> DataFrame:
         """All spells. ``churned_at`` is set once anyone's purchase shows that the gap has run out."""
@@ -62,20 +59,18 @@ class ActivitySpells(StreamJob):
         lapse = F.col("spell_end") + F.lit(self.GAP)
         return self._spells.read().withColumn("churned_at", F.when(lapse < clock, lapse))
 
-    def _store(self, version: int, batch: DataFrame) -> None:
-        new_times = self._times.write(version, self._unseen_times(version, batch))
+    def _store(self, owners: DataFrame, version: int, batch: DataFrame) -> None:
+        new_times = self._times.write(version, self._unseen_times(owners, version, batch))
         # A day's purchases always share a spell, which leaves a person at most one row per calendar day.
         days = new_times.groupBy(PERSON, F.to_date(PURCHASED).alias("day")).agg(
             F.min(PURCHASED).alias("spell_start"),
             F.max(PURCHASED).alias("spell_end"),
             F.count("*").alias("purchase_count"),
         )
-        people = new_times.select(PERSON).distinct()
-        stored = skew_join(self._spells.read(before=version), people, PERSON, "left_semi")
-        self._spells.upsert(version, self._unite(stack(stored, days)))
+        self._spells.upsert(version, self._unite(stack(self._spells.rows_of(new_times, before=version), days)))
 
-    def _unseen_times(self, version: int, batch: DataFrame) -> DataFrame:
-        times = skew_join(batch.distinct(), self._owners, "customer_id").select(PERSON, PURCHASED).distinct()
+    def _unseen_times(self, owners: DataFrame, version: int, batch: DataFrame) -> DataFrame:
+        times = skew_join(batch.distinct(), owners, "customer_id").select(PERSON, PURCHASED).distinct()
         # With a literal bound, Parquet statistics skip all stored times before the batch's earliest.
         earliest = batch.agg(F.min(F.to_date(PURCHASED))).first()[0]
         seen = self._times.all(before=version).where(F.col(PURCHASED) >= midnight(earliest))
@@ -104,3 +99,7 @@ class ActivitySpells(StreamJob):
     def _spells(self) -> KeyedTable:
         schema = schema_of(customer_unique_id=TEXT, spell_start=TIME, spell_end=TIME, purchase_count=LONG)
         return KeyedTable(self.spark, f"{self.folder}/spells", schema, [PERSON])
+
+
+def _record_times(orders: DataFrame) -> DataFrame:
+    return purchase_rows(orders).select("customer_id", PURCHASED)

@@ -8,6 +8,7 @@ first time, so nothing is lost or doubled.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,21 +68,19 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result, as of the last finished batch."""
 
-    @abstractmethod
-    def _store(self, version: int, batch: DataFrame) -> None:
-        """Bring the tables up to ``version``."""
+    def _start(self, stream: DataFrame, store: Callable[[int, DataFrame], object]) -> StreamingQuery:
+        """Run ``store(version, batch)`` on the new or changed rows of each batch."""
 
-    def _start(self, stream: DataFrame) -> StreamingQuery:
-        def store(batch: DataFrame, batch_id: int) -> None:
+        def hand_over(batch: DataFrame, batch_id: int) -> None:
             # The checkpoint runs the batch's state update exactly once, however often it is read. The
             # union hands it to the job's own session, as a stateful stream's has adaptive execution off.
-            self._store(batch_id + 1, empty(self.spark, batch.schema).union(checkpoint(batch)))
+            store(batch_id + 1, empty(self.spark, batch.schema).union(checkpoint(batch)))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(store)
+            .foreachBatch(hand_over)
             .trigger(**trigger)
             .start()
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,15 +39,14 @@ class LiveCategoryScores(StreamJob):
     """
 
     def start(self, reviews: DataFrame, items: DataFrame, products: DataFrame) -> StreamingQuery:
-        self._categories = materialize(order_categories(items, products))
-        usable = present(reviews, "order_id").where(has_valid_score())
-        return self._start(usable.select(*_REVIEW, "review_score", ANSWERED))
+        usable = present(reviews, "order_id").where(has_valid_score()).select(*_REVIEW, "review_score", ANSWERED)
+        return self._start(usable, partial(self._store, materialize(order_categories(items, products))))
 
     def read(self) -> DataFrame:
         mean = F.col("score_sum") / F.col("review_count")
         return self._totals.latest().select(CATEGORY, "review_count", "low_count", mean.alias("avg_review_score"))
 
-    def _store(self, version: int, batch: DataFrame) -> None:
+    def _store(self, categories: DataFrame, version: int, batch: DataFrame) -> None:
         self._standing.upsert(version, self._revisions(version, batch))
         signed_scores = F.explode(F.create_map(F.lit(1), "review_score", F.lit(-1), "replaced_score"))
         entries = self._standing.written_at(version).select("order_id", signed_scores.alias("sign", "review_score"))
@@ -61,13 +60,12 @@ class LiveCategoryScores(StreamJob):
                 F.sum(sign * F.col("review_score")).alias("score_sum"),
             )
         )
-        totals = stack(self._totals.latest(before=version), skew_join(self._categories, adjustments, "order_id"))
+        totals = stack(self._totals.latest(before=version), skew_join(categories, adjustments, "order_id"))
         self._totals.write(version, totals.groupBy(CATEGORY).agg(*sums(*_TALLIES)))
 
     def _revisions(self, version: int, batch: DataFrame) -> DataFrame:
         """The reviews whose standing row is one of ``batch``."""
-        named = batch.select(*_REVIEW).distinct()
-        stored = skew_join(self._standing.read(before=version), named, _REVIEW, "left_semi", nulls_match=True)
+        stored = self._standing.rows_of(batch, before=version)
         return (
             stack(batch, stored.withColumn("stood", answer_precedence()))
             .groupBy(*_REVIEW)
@@ -105,7 +103,7 @@ class DeliveryReviews(StreamJob):
         answers = present(reviews, "order_id", ANSWERED).select(
             "order_id", "review_id", "review_score", F.col(ANSWERED).alias("answered_at")
         )
-        return self._start(first_seen(stack(deliveries, answers)))
+        return self._start(first_seen(stack(deliveries, answers)), self._store)
 
     def read(self) -> DataFrame:
         """Every match, and every delivery without one with its review columns null."""

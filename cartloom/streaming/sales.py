@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -18,14 +18,11 @@ class ItemLoad(StreamJob):
     """Appends each distinct item row to a table once, however far apart its copies arrive."""
 
     def start(self, items: DataFrame) -> StreamingQuery:
-        return self._start(first_seen(items))
+        return self._start(first_seen(items), self._items.write)
 
     def read(self) -> DataFrame:
         return self._items.all()
 
-    def _store(self, version: int, batch: DataFrame) -> None:
-        self._items.write(version, batch)
-
     @cached_property
     def _items(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/items", ITEMS.schema)
@@ -38,14 +35,13 @@ class LiveSalesMart(StreamJob):
     """
 
     def start(self, items: DataFrame, orders: DataFrame) -> StreamingQuery:
-        self._variants = materialize(order_variants(orders))
-        return self._start(order_lines(items))
+        return self._start(order_lines(items), partial(self._store, materialize(order_variants(orders))))
 
     def read(self) -> DataFrame:
         return self._mart.read()
 
-    def _store(self, version: int, batch: DataFrame) -> None:
-        self._mart.upsert(version, combine(batch, self._variants))
+    def _store(self, variants: DataFrame, version: int, lines: DataFrame) -> None:
+        self._mart.upsert(version, combine(lines, variants))
 
     @cached_property
     def _mart(self) -> KeyedTable:

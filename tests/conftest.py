@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         # Clocks here skipped the hour after midnight on 2017-10-15, which exposes any use of the zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("cartloom tests", "local[8]", conf)

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartloom.customers.queries import churn_counts
-from cartloom.operators.joins import lookup
+from cartloom.operators.joins import SPLIT_HOT_KEYS, lookup
 from cartloom.registry import all_queries
 from cartloom.reviews.mart import review_mart
 from cartloom.sales.mart import sales_mart
 from cartloom.sales.queries import sales_and_freight, top_products_per_category
 from cartloom.sources.queries import scan_orders
+from cartloom.sources.tables import Shop
 from tests.comparing import assert_same_rows
 
 REPORTS = {
@@ -89,3 +90,13 @@ def test_an_order_that_is_hot_on_both_sides_is_not_multiplied_out(spark):
     copies = spark.range(1_000_000).withColumns({**ids, **values, **texts})
     assert_same_rows(sales_mart(copies, copies), [("x", "x", "x", "x", "delivered", 2e12, 1e12, 2.0, 1.0)])
     assert_same_rows(review_mart(copies, copies, copies), [("x", "x", "x", "x", "toys", 4.0)])
+
+
+def test_bucketed_inputs_need_no_shuffle_once_splitting_is_off(spark, configure, medium_shop, tmp_path):
+    configure({SPLIT_HOT_KEYS: "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shop = Shop(spark, medium_shop)
+    for name, table in (("bucketed_items", shop.items), ("bucketed_orders", shop.orders)):
+        table.write.bucketBy(4, "order_id").saveAsTable(name, path=str(tmp_path / name))
+    mart = sales_mart(spark.table("bucketed_items"), spark.table("bucketed_orders"))
+    assert "Exchange" not in plan_of(mart)
+    assert_same_rows(mart, sales_and_freight(spark, medium_shop))

@@ -1,4 +1,4 @@
-"""The command line: one command per mart, plus refresh, query, stream and list."""
+"""The command line: one command per mart, plus refresh, ingest, query, stream and list."""
 
 from __future__ import annotations
 
@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from cartloom.customers.churn import ChurnRule
+from cartloom.plans.ingest import ingest
 from cartloom.plans.marts import MARTS, run_mart
 from cartloom.plans.refresh import refresh
 from cartloom.registry import all_queries
-from cartloom.schemas import CHANGES, CUSTOMERS, EXTRACTS, ITEMS, ORDERS, PRODUCTS, REVIEWS
+from cartloom.schemas import CHANGES, CUSTOMERS, DATASETS, ITEMS, ORDERS, PRODUCTS, REVIEWS
 from cartloom.session import build_session
 from cartloom.settings import INPUT_VARIABLE, WAREHOUSE_VARIABLE, Settings, SettingsError
-from cartloom.sources.extracts import CsvFormat
+from cartloom.sources.extracts import CsvFiles, CsvFormat
 from cartloom.sources.store import replace_table
 from cartloom.sources.tables import Shop
 from cartloom.streaming.changes import HourlyStatusCounts, OverdueAlerts
@@ -43,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.run(options)
-    except SettingsError as error:
+    except (SettingsError, FileNotFoundError) as error:
         parser.error(str(error))
 
 
@@ -60,6 +61,11 @@ def _run_refresh(options: argparse.Namespace) -> None:
     refresh(spark, source, warehouse, options.run_dir, marts, _rule(options)).show()
 
 
+def _run_ingest(options: argparse.Namespace) -> None:
+    extracts = CsvFiles(_session(options), options.input, CsvFormat(options.multiline), dict(options.files))
+    print("Stored", ", ".join(ingest(extracts, options.output)))
+
+
 def _run_query(options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
     accepted = inspect.signature(query).parameters
@@ -112,7 +118,7 @@ def _rule(options: argparse.Namespace) -> ChurnRule:
 
 def _file_pattern(text: str) -> tuple[str, str]:
     dataset, _, pattern = text.partition("=")
-    names = [extract.name for extract in EXTRACTS]
+    names = [known.name for known in DATASETS]
     if dataset not in names or not pattern:
         raise argparse.ArgumentTypeError(f"expected DATASET=GLOB, with one of {', '.join(names)}")
     return dataset, pattern
@@ -132,10 +138,8 @@ def _parser() -> argparse.ArgumentParser:
     csv = argparse.ArgumentParser(add_help=False)
     csv.add_argument("--multiline", action="store_true", help="let quoted CSV fields hold line breaks")
 
-    publishing = argparse.ArgumentParser(add_help=False, parents=[csv])
-    publishing.add_argument("--input", help=f"folder with the extracts (default: ${INPUT_VARIABLE})")
-    publishing.add_argument("--warehouse", help=f"JDBC URL or folder (default: ${WAREHOUSE_VARIABLE})")
-    publishing.add_argument(
+    reading = argparse.ArgumentParser(add_help=False, parents=[csv])
+    reading.add_argument(
         "--files",
         type=_file_pattern,
         action="append",
@@ -144,6 +148,10 @@ def _parser() -> argparse.ArgumentParser:
         help="the files of a dataset, if they are not called DATASET*",
     )
 
+    publishing = argparse.ArgumentParser(add_help=False, parents=[reading])
+    publishing.add_argument("--input", help=f"folder with the extracts (default: ${INPUT_VARIABLE})")
+    publishing.add_argument("--warehouse", help=f"JDBC URL or folder (default: ${WAREHOUSE_VARIABLE})")
+
     churn = argparse.ArgumentParser(add_help=False)
     churn.add_argument("--as-of", type=dt.date.fromisoformat, default=ChurnRule.as_of, help="default: %(default)s")
     churn.add_argument("--lookback-days", type=_days, default=ChurnRule.lookback_days, help="default: %(default)s")
@@ -158,6 +166,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--only", choices=MARTS, action="append", help="publish just this mart")
     command.set_defaults(run=_run_refresh)
 
+    command = commands.add_parser("ingest", parents=[reading], help="store CSV extracts as tables for the queries")
+    command.add_argument("--input", required=True, help="folder with the extracts")
+    command.add_argument("--output", required=True, help="folder for the tables")
+    command.set_defaults(run=_run_ingest)
+
     command = commands.add_parser("query", parents=[churn], help="run a report, check or model")
     command.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     command.add_argument("--data", required=True, help="folder with the input tables")

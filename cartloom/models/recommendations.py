@@ -31,7 +31,7 @@ def owned_products(customers: DataFrame, orders: DataFrame, items: DataFrame, be
     return skew_join(baskets(items), earlier, "order_id").select(PERSON, "product_id").distinct()
 
 
-def recommend(owned: DataFrame, size: int = 10, companions: int = 20) -> DataFrame:
+def recommend(owned: DataFrame, size: int = 10, companions: int = 10) -> DataFrame:
     """For each person, ``size`` products that others own and they do not; fewer only if fewer exist."""
     owned = materialize(owned)
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))

@@ -31,14 +31,14 @@ def refresh(
     stop, and a new one for new extracts. A mart that fails does not keep the others from finishing.
     """
 
-    def finish(mart: Mart) -> DataFrame:
+    def finish(mart: Mart) -> Mart:
         marker = f"{run_dir}/{mart.name}.finished"
         if not files.exists(spark, marker):
-            mart.publish(source, warehouse, rule)
+            warehouse.replace(mart.table, mart.build(source, rule))
             files.touch(spark, marker)
-        return control_totals(mart, warehouse)
+        return mart
 
-    return stack(*side_by_side(spark, finish, marts))
+    return stack(*[control_totals(mart, warehouse) for mart in side_by_side(spark, finish, marts)])
 
 
 def control_totals(mart: Mart, warehouse: Warehouse) -> DataFrame:

@@ -24,7 +24,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
     """
     no_names = F.array().cast("array<string>")
     declared = F.create_map(*[F.lit(part) for dataset in EXTRACTS for part in (dataset.name, dataset.columns)])
-    header = F.translate(F.max(F.when(F.col("line_no") == 1, F.col("line_text"))), '﻿\r"', "")
+    header = F.translate(F.max(F.when(F.col("line_no") == 1, F.col("line_text"))), '\ufeff\r"', "")
     names = F.transform(F.split(header, ",", -1), lambda name: lower(F.trim(name)))
     per_file = lines.groupBy(*FILE).agg(
         F.coalesce(F.try_element_at(declared, "dataset"), no_names).alias("expected"),

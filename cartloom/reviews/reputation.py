@@ -36,7 +36,8 @@ def rating_at_purchase(items: DataFrame, orders: DataFrame, reviews: DataFrame,
     sales = skew_join(sellers, purchase_times(orders).withColumnRenamed(PURCHASED, "time"), "order_id")
     rated = sellers.withColumnRenamed("order_id", "rated_order")
 
-    busy_orders = answers.groupBy("rated_order").agg(F.count("*").alias("answers")).where(F.col("answers") > few_answers)
+    answer_counts = answers.groupBy("rated_order").agg(F.count("*").alias("answers"))
+    busy_orders = answer_counts.where(F.col("answers") > few_answers)
     if busy_orders.isEmpty():
         totals = _totals_before(sales, skew_join(rated, answers, "rated_order"), "seller_id")
     else:

@@ -11,11 +11,13 @@ from cartloom.entities import CATEGORY, PERSON, PURCHASED, order_categories, pur
 from cartloom.functions.amounts import is_finite
 from cartloom.functions.sketches import distinct_sketch, merge_lane
 from cartloom.functions.times import month_start
-from cartloom.operators.frames import present
+from cartloom.operators.frames import present, sums
 from cartloom.operators.joins import skew_join
 
 # A frequent-items sketch of this size counts to within 0.022% of all rows.
 _TRACKED_IDS = 10_000
+# A KLL sketch of this size misses a rank by less than 0.14 percentage points in 99% of cases.
+_QUANTILE_PRECISION = 2048
 
 
 def buyer_sketches(orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -36,17 +38,19 @@ def buyer_totals(sketches: DataFrame) -> DataFrame:
 
 
 def price_freight_quantiles(
-    items: DataFrame, products: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 2000
+    items: DataFrame, products: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of price and freight per category, each within 1 / ``accuracy`` of its true rank."""
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
+    """Percentiles of the finite prices and freight values per category. Each is one of the values."""
+    estimates = [F.struct(F.lit(pct), F.kll_sketch_get_quantile_double("sketch", F.lit(pct / 100))) for pct in percents]
     return (
         with_category(items, products)
         .unpivot(CATEGORY, ["price", "freight_value"], "measure", "value")
         .where(is_finite("value"))
+        .groupBy(CATEGORY, "measure", merge_lane())
+        .agg(F.count("*").alias("value_count"), F.kll_sketch_agg_double("value", _QUANTILE_PRECISION).alias("sketch"))
         .groupBy(CATEGORY, "measure")
-        .agg(F.count("*").alias("value_count"), F.lit(list(percents)).alias("pct"), estimates.alias("estimate"))
-        .select(CATEGORY, "measure", "value_count", F.inline(F.arrays_zip("pct", "estimate")))
+        .agg(*sums("value_count"), F.kll_merge_agg_double("sketch").alias("sketch"))
+        .select(CATEGORY, "measure", "value_count", F.inline(F.array(*estimates)).alias("pct", "estimate"))
         .select(CATEGORY, "measure", "pct", "value_count", "estimate")
     )
 

@@ -130,3 +130,4 @@ LINES = Dataset(
 )
 
 EXTRACTS = (ORDERS, ITEMS, CUSTOMERS, PRODUCTS, REVIEWS)
+DATASETS = (*EXTRACTS, TRANSLATIONS, CHANGES)

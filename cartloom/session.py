@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Skew is measured by compressed size, and the rows of a hot key compress far better than the others.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Hash instead of sort where every partition of one side is measured to be at most this large.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches are kept per category and month; beyond this many groups a task sorts its whole input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
@@ -76,9 +79,9 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

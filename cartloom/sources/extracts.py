@@ -60,11 +60,13 @@ class CsvFiles:
     csv_format: CsvFormat = CsvFormat()
     patterns: Mapping[str, str] = field(default_factory=dict)
 
+    def paths(self, dataset: Dataset) -> list[str]:
+        return files.find(self.spark, self.folder, self.patterns.get(dataset.name, f"{dataset.name}*"))
+
     def read(self, dataset: Dataset) -> DataFrame:
-        pattern = self.patterns.get(dataset.name, f"{dataset.name}*")
-        paths = files.find(self.spark, self.folder, pattern)
+        paths = self.paths(dataset)
         if not paths:
-            raise FileNotFoundError(f"No extract named {pattern} in {self.folder}")
+            raise FileNotFoundError(f"No extract of {dataset.name} in {self.folder}")
         return read_csv(self.spark, paths, dataset, self.csv_format)
 
 

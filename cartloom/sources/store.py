@@ -161,7 +161,9 @@ class KeyedTable:
         Other keys are discarded before versions are compared, so only the wanted rows are sorted.
         """
         snapshot, updates = self._layers(before)
-        layers = stack(snapshot.withColumn("_live", F.lit(True)), self._updates.read([]) if updates is None else updates)
+        if updates is None:
+            updates = self._updates.read([])
+        layers = stack(snapshot.withColumn("_live", F.lit(True)), updates)
         wanted = skew_join(layers, keys.select(*self.key).distinct(), self.key, "left_semi", nulls_match=True)
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc_nulls_last("_version")))
         newest = wanted.withColumn("_age", age).where(F.col("_age") == 1)

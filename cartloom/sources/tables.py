@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartloom import schemas
 from cartloom.schemas import Dataset
+from cartloom.sources.store import finished_folders
 
 
 @dataclass(frozen=True)
 class Shop:
-    """A folder with one ``<table>.parquet`` file or folder per table, read with the declared schemas."""
+    """A folder of tables, read with the declared schemas.
+
+    Each is a file or folder ``<table>.parquet``, or a table ``<table>`` that one of the jobs has stored.
+    """
 
     spark: SparkSession
     data_dir: str
 
     def path(self, dataset: Dataset) -> str:
-        return f"{self.data_dir}/{dataset.table}.parquet"
+        stored = finished_folders(self.spark, f"{self.data_dir}/{dataset.table}")
+        return stored[-1] if stored else f"{self.data_dir}/{dataset.table}.parquet"
 
     def read(self, dataset: Dataset) -> DataFrame:
         return self.spark.read.schema(dataset.schema).parquet(self.path(dataset))

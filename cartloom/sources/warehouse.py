@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -41,7 +42,7 @@ class JdbcWarehouse:
     """A database with transactional DDL, such as PostgreSQL or Derby.
 
     ``properties`` go to the connection (user, password and so on). ``connections`` bounds how many tasks
-    talk to the database at once, however large the cluster is.
+    talk to the database at once, however large the cluster is. A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -50,6 +51,8 @@ class JdbcWarehouse:
     connections: int = 8
     batch_size: int = 10_000
     load_attempts: int = 3
+    # Tables computed side by side take turns to load, which keeps that bound and rules out DDL deadlocks.
+    _turn: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Load a side table, verify it, and swap it in within one transaction."""
@@ -59,15 +62,16 @@ class JdbcWarehouse:
         expected = rows.count()
         if self._is_derby:
             rows = _set_non_finite_aside(rows)
-        for _ in range(self.load_attempts):
-            side_table = f"{table}_load_{uuid.uuid4().hex[:12]}"
-            self._load(side_table, rows)
-            # A task that is lost just after its commit runs again and inserts its rows a second time.
-            loaded = self._count(side_table)
-            if loaded == expected:
-                self._swap_in(side_table, table)
-                return
-            log.warning("Load of %s holds %d rows instead of %d.", table, loaded, expected)
+        with self._turn:
+            for _ in range(self.load_attempts):
+                side_table = f"{table}_load_{uuid.uuid4().hex[:12]}"
+                self._load(side_table, rows)
+                # A task that is lost just after its commit runs again and inserts its rows a second time.
+                loaded = self._count(side_table)
+                if loaded == expected:
+                    self._swap_in(side_table, table)
+                    return
+                log.warning("Load of %s holds %d rows instead of %d.", table, loaded, expected)
         raise RuntimeError(f"Could not load {table} exactly; the published table is unchanged.")
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:

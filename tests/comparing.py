@@ -10,9 +10,9 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from cartloom.definitions import sql_definition
-from cartloom.schemas import CHANGES, EXTRACTS, LINES, TRANSLATIONS
+from cartloom.schemas import DATASETS, LINES
 
-TABLES = (*EXTRACTS, TRANSLATIONS, CHANGES, LINES)
+TABLES = (*DATASETS, LINES)
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -34,6 +34,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """What ``explain("formatted")`` would print."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def connect(data_dir: str):
     """A DuckDB connection with each table of ``data_dir`` as a view."""
     connection = duckdb.connect()

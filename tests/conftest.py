@@ -13,12 +13,21 @@ from cartloom.session import build_session
 from tests.building import write_shop
 from tests.odd_shop import odd_tables
 
+SHOPS = ["medium_shop", "odd_shop", "empty_shop"]
+MANY_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     conf = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never run long enough to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         # Clocks here skipped the hour after midnight on 2017-10-15, which exposes any use of the zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -51,13 +60,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture
 def many_partitions(configure: Callable[[dict], None]) -> None:
     """Keep small inputs spread out and shuffled, as large ones would be."""
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "7",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(MANY_PARTITIONS)
 
 
 @pytest.fixture(scope="session")
@@ -80,7 +83,7 @@ def empty_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_shop(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["medium_shop", "odd_shop", "empty_shop"])
+@pytest.fixture(params=SHOPS)
 def any_shop(request: pytest.FixtureRequest) -> str:
     """Ordinary, hostile and empty tables in turn; the hostile ones without broadcasts or coalescing."""
     if request.param == "odd_shop":

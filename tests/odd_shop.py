@@ -15,7 +15,7 @@ from cartloom.schemas import DOUBLE, EXTRACTS, INT, REVIEWS, TIME, Dataset
 from tests.building import at, file_lines
 
 # Empty, padded and quoted text, and two characters that UTF-16 sorts the other way than code points.
-ODD_TEXT = ["", " ", 'say "hi", \\', "�", "\U0001f600"]
+ODD_TEXT = ["", " ", 'say "hi", \\', "\ufffd", "\U0001f600"]
 BORDER_TIMES = [
     at("2017-10-15 00:30:00"),
     at("2018-01-31 23:59:59.999999"),
@@ -29,10 +29,10 @@ BORDER_TIMES = [
 ]
 STEPS = [dt.timedelta(hours=hours) for hours in (-30, 0, 0.5, 24, 72, 168, 336)] + [dt.timedelta(days=14, seconds=1)]
 STATUSES = ["delivered"] * 12 + ["Delivered", "delivered ", "shipped", "created", "canceled", "unavailable", ""]
-CATEGORIES = ["toys", "TOYS", "toys ", "café", "café", "garden", ""]
+CATEGORIES = ["toys", "TOYS", "toys ", "café", "cafe\u0301", "garden", ""]
 AMOUNTS = [10.0, 10.0, 12.5, 19.99, 40.0, 2.5, 2.675, 1.005, 0.004, 0.0, -1.0, 999.9]
 RARE_AMOUNTS = [float("nan"), float("inf"), float("-inf"), 1e9]
-PHRASES = ["PÉSSIMO", "péssimo", "não chegou", "bom, bom", 'a "caixa"', "x2y", "\n", "\r\n", "\\", " "]
+PHRASES = ["PÉSSIMO", "pe\u0301ssimo", "não chegou", "bom, bom", 'a "caixa"', "x2y", "\n", "\r\n", "\\", " "]
 UNREADABLE = {
     INT: ["4.0", "3 un", "99999999999", "n/d"],
     DOUBLE: ["12,90", "$ 5.00", "1.234.56", "n/d"],
@@ -155,7 +155,7 @@ class _Draw(random.Random):
         names = dataset.columns
         styles = [
             ("", names, "\n", csv.QUOTE_MINIMAL),
-            ("﻿", [name.upper() for name in names], "\r\n", csv.QUOTE_ALL),
+            ("\ufeff", [name.upper() for name in names], "\r\n", csv.QUOTE_ALL),
             ("", [*names[:-2], names[-1], f" {names[-2]} "], "\n", csv.QUOTE_MINIMAL),
         ]
         lines = file_lines(dataset.name, f"{dataset.name}_header_only.csv", ",".join([*names[1:], "extra"]))

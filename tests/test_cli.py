@@ -34,8 +34,11 @@ def test_refresh_runs_a_named_mart_on_files_of_other_names(spark, tmp_path):
     assert_same_rows(read_table(spark, f"{tmp_path}/out/sales_freight_mart"), EXPECTED_MARTS["sales"])
 
 
-def test_a_query_stores_its_tables_and_its_result(spark, tmp_path):
-    run(f"query order_fact --data {write_shop(tmp_path / 'in', TABLES)} --output {tmp_path}/out")
+def test_queries_run_on_ingested_extracts_and_store_their_tables_and_results(spark, tmp_path):
+    run(f"ingest --input {write_extracts(tmp_path / 'in')} --output {tmp_path}/tables")
+    for name in ("order_fact", "extract_header_check"):
+        run(f"query {name} --data {tmp_path}/tables --output {tmp_path}/out")
+    assert read_table(spark, f"{tmp_path}/out/results/extract_header_check").where("verdict = 'ok'").count() == 5
     assert read_table(spark, f"{tmp_path}/out/order_fact").count() == 9
     assert read_table(spark, f"{tmp_path}/out/results/order_fact").count() == 9
 

@@ -1,14 +1,37 @@
 """Every query that SQL can state returns exactly what its SQL definition does."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cartloom.definitions import sql_definition
 from cartloom.registry import all_queries
-from tests.comparing import assert_matches_definition
+from tests.comparing import assert_matches_definition, plan_of
+from tests.conftest import MANY_PARTITIONS, SHOPS
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
 
 
+@pytest.fixture(scope="module", params=SHOPS)
+def checks(request, spark):
+    """The running checks of the selected queries on one shop. Such small jobs leave room for several at once."""
+    shop, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "odd_shop":
+        for name, value in MANY_PARTITIONS.items():
+            session.conf.set(name, value)
+
+    def check(query):
+        result = query(session, shop)
+        assert_matches_definition(result, query, shop)
+        assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan_of(result))
+
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(check, query) for name, query in DEFINED.items() if name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, any_shop, name):
-    assert_matches_definition(DEFINED[name](spark, any_shop), DEFINED[name], any_shop)
+def test_query_matches_its_definition_without_python_or_keyless_joins(checks, name):
+    checks[name].result()

@@ -4,8 +4,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartloom.catalog.queries import category_translation
+from cartloom.plans.ingest import ingest
 from cartloom.quality.extract_files import quarantine_extracts
 from cartloom.quality.tables import quarantine_orders
 from cartloom.schemas import CUSTOMERS, EXTRACTS, LINES, ORDERS, PRODUCTS, REVIEWS
@@ -36,7 +38,7 @@ def read(request, spark, tmp_path):
 
 
 def test_fields_bind_by_position_and_text_stays_as_written(read):
-    content = '﻿b,a\r\nc1,u1,00123," Rio, ""Sul"" ",sp,extra\r\n\r\n   \r\n#c2,""\r\nc3,,,x'
+    content = '\ufeffb,a\r\nc1,u1,00123," Rio, ""Sul"" ",sp,extra\r\n\r\n   \r\n#c2,""\r\nc3,,,x'
     expected = [
         ("c1", "u1", "00123", ' Rio, "Sul" ', "sp"),
         ("#c2", None, None, None, None),
@@ -69,6 +71,10 @@ def test_multiline_reading_keeps_the_comment_whole(read):
     assert_same_rows(read(REVIEWS, BROKEN_COMMENT, MULTILINE), expected)
 
 
+def test_multiline_reading_skips_empty_lines_but_not_blank_ones(read):
+    assert_same_rows(read(CUSTOMERS, "header\n\n  \nc1\n", MULTILINE).select("customer_id"), [("  ",), ("c1",)])
+
+
 def test_a_very_long_comment_arrives_whole(read):
     comment = "word, " * 50_000 + "\nend"
     assert read(REVIEWS, f'header\nr1,o1,5,,"{comment}",,\n', MULTILINE).first().review_comment_message == comment
@@ -84,13 +90,30 @@ def test_a_missing_extract_is_named(spark, tmp_path):
         CsvFiles(spark, str(tmp_path)).read(ORDERS)
 
 
-def test_files_and_their_landed_lines_give_the_same_rows(spark, medium_shop, tmp_path):
+def write_files(shop, folder):
+    """Put the landed lines of ``shop`` together into the files that they came from."""
     contents = defaultdict(list)
-    for line in sorted(read_shop(medium_shop)["extract_lines"], key=lambda line: line["line_no"]):
+    for line in sorted(read_shop(shop)["extract_lines"], key=lambda line: line["line_no"]):
         contents[line["file_name"]].append(line["line_text"] + "\n")
     for name, lines in contents.items():
-        (tmp_path / name).write_bytes("".join(lines).encode())
+        (folder / name).write_bytes("".join(lines).encode())
+
 
+def test_ingest_numbers_the_lines_of_files_that_are_read_in_many_splits(spark, configure, medium_shop, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"})
+    write_files(medium_shop, tmp_path)
+    extracts = CsvFiles(spark, str(tmp_path), MULTILINE)
+    assert ingest(extracts, f"{tmp_path}/tables") == [dataset.table for dataset in (*EXTRACTS, LINES)]
+
+    stored = Shop(spark, f"{tmp_path}/tables")
+    # Spark's text reader drops a file's byte-order mark.
+    expected = Shop(spark, medium_shop).lines.withColumn("line_text", F.translate("line_text", "\ufeff", ""))
+    assert_same_rows(stored.lines.withColumn("file_name", F.substring_index("file_name", "/", -1)), expected)
+    assert_same_rows(stored.reviews, extracts.read(REVIEWS))
+
+
+def test_files_and_their_landed_lines_give_the_same_rows(spark, medium_shop, tmp_path):
+    write_files(medium_shop, tmp_path)
     lines = Shop(spark, medium_shop).lines
     for dataset in EXTRACTS:
         csv_format = CsvFormat(multiline=dataset is REVIEWS)
@@ -101,7 +124,7 @@ def test_files_and_their_landed_lines_give_the_same_rows(spark, medium_shop, tmp
 
 def test_the_translation_lookup_may_be_a_csv_file_with_a_byte_order_mark(spark, tmp_path):
     lookup = tmp_path / "lookup.csv"
-    lookup.write_bytes("﻿local,english\r\nunused,x\r\ntoys,playthings".encode())
+    lookup.write_bytes("\ufefflocal,english\r\nunused,x\r\ntoys,playthings".encode())
     result = category_translation(spark, write_shop(tmp_path / "tables", TABLES), str(lookup))
     expected = [("p1", "toys", "playthings", True), ("p2", "audio", "audio", False), ("p3", None, None, False)]
     assert_same_rows(result, expected)

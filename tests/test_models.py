@@ -205,8 +205,8 @@ def test_comment_scores_beat_the_mean(spark, large_shop):
 
 
 def test_freight_quotes_beat_the_median(spark, large_shop):
-    past = "SELECT median(freight_value) FROM order_items WHERE shipping_limit_date < '2018-06-01' AND freight_value >= 0"
-    [(median,)] = run_sql(large_shop, past)
+    past = "order_items WHERE shipping_limit_date < '2018-06-01' AND freight_value >= 0"
+    [(median,)] = run_sql(large_shop, f"SELECT median(freight_value) FROM {past}")
     result = queries.freight_model(spark, large_shop).where("freight_value >= 0").toPandas()
     errors = [(result.freight_value - guess).abs().mean() for guess in (result.predicted_freight, median)]
     assert errors[0] / errors[1] <= 0.6
@@ -300,7 +300,8 @@ def test_odd_products_each_get_a_known_category(spark, any_shop):
 def test_a_comment_is_read_whole_whatever_its_case_and_accents(spark, tmp_path):
     # The comments are made up for the test.
     columns = "review_id review_score review_comment_message"
-    comments.train_scores(frame(spark, REVIEWS, rows(columns, *[("a", 1, "péssimo"), ("b", 5, "ótimo")] * 5)), str(tmp_path))
+    examples = rows(columns, ("a", 1, "péssimo"), ("b", 5, "ótimo")) * 5
+    comments.train_scores(frame(spark, REVIEWS, examples), str(tmp_path))
     spellings = ["péssimo", unicodedata.normalize("NFD", "PÉSSIMO"), ". " * 30_000 + "Péssimo"]
     asked = rows(columns, *[("bad", None, text) for text in spellings], ("blank", None, " "))
     scores = defaultdict(set)

@@ -1,39 +1,17 @@
 """Properties of the physical plans that decide how the queries behave on large data."""
 
-import contextlib
-import io
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from cartloom.customers.queries import churn_counts
 from cartloom.operators.joins import SPLIT_HOT_KEYS, lookup
-from cartloom.registry import all_queries
 from cartloom.reviews.mart import review_mart
 from cartloom.sales.mart import sales_mart
 from cartloom.sales.queries import sales_and_freight, top_products_per_category
 from cartloom.sources.queries import scan_orders
 from cartloom.sources.tables import Shop
-from tests.comparing import assert_same_rows
-
-REPORTS = {
-    name: query
-    for name, query in all_queries().items()
-    if query.__module__.split(".")[1] not in ("plans", "models", "catalog")
-}
-
-
-def plan_of(rows):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
-
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_leaves_the_jvm_or_joins_without_a_key(spark, medium_shop, name):
-    plan = plan_of(REPORTS[name](spark, medium_shop))
-    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
+from tests.comparing import assert_same_rows, plan_of
 
 
 def test_the_status_filter_reaches_the_scan_and_each_table_is_read_once(spark, medium_shop):

@@ -83,7 +83,7 @@ def changes(*values):
 
 def test_item_rows_sent_twice_are_stored_once(landing):
     stream = landing.stream(ITEMS, csv_stream)
-    (landing.folder / ITEMS.name / "1.csv").write_text("header\no1,1,p1,s1,2018-01-02,10,1\no1,1,p1,s1,2018-01-02,10,1\n")
+    (landing.folder / ITEMS.name / "1.csv").write_text("header\n" + "o1,1,p1,s1,2018-01-02,10,1\n" * 2)
     landing.run(ItemLoad, stream)
     resent = 'HEADER\r\n"o1","1","p1","s1","2018-01-02 00:00:00","10.00","1",x\r\n\r\no2,,,,never,"1,5"\r\no2\r\n'
     (landing.folder / ITEMS.name / "2.csv").write_text(resent)

@@ -1,4 +1,4 @@
-"""Strict checks on CSV text, for what Spark's forgiving CSV reader does not report."""
+"""Expressions on raw CSV text, mostly strict checks for what Spark's forgiving reader does not report."""
 
 from __future__ import annotations
 
@@ -19,6 +19,11 @@ _SPELLINGS = {
 }
 
 
+def without_final_return(line: Column) -> Column:
+    """``line`` less the carriage return that a Windows line end leaves on it."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def has_odd_quotes(text: Column) -> Column:
     """Whether ``text`` opens a quoted field without closing it, or the reverse."""
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))

@@ -24,7 +24,7 @@ from cartloom.session import materialize
 
 
 def repeated_pairs(
-    entries: DataFrame, narrow_size: int = 32, tracked_groups: int = 8, slice_size: int = 512
+    entries: DataFrame, narrow_size: int = 32, tracked_groups: int = 4, slice_size: int = 256
 ) -> DataFrame:
     """Members ``a`` < ``b`` with their number of ``shared`` groups, where that is at least two.
 
@@ -87,10 +87,12 @@ def _twice_tracked(tracking: DataFrame, slice_size: int) -> DataFrame:
 
 
 def _sliced_join(members: DataFrame, others: DataFrame, slice_size: int) -> DataFrame:
-    """Join on ``group``, salted so that no task gets more than about ``slice_size`` of its members."""
+    """Join on ``group``, salted so that each slice of about ``slice_size`` members is a key of its own."""
     slices = members.groupBy("group").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
     left = skew_join(members, slices, "group").withColumn("slice", F.pmod(F.xxhash64("member"), "slices"))
     right = skew_join(others, slices, "group").withColumn(
         "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     )
-    return left.join(right, ["group", "slices", "slice"])
+    # A stated width keeps Spark from merging partitions that are small going in but large coming out.
+    key, width = ["group", "slices", "slice"], int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(width, *key).join(right.repartition(width, *key), key)

@@ -39,7 +39,7 @@ class Mart:
         return warehouse.read(self.table, self.split_by)
 
     def preview(self, published: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
-        """The first rows by key, so that two runs can be compared by eye."""
+        """The first rows by key, so that two runs can be compared. Unlike ``show``, it reads all rows."""
         return published.orderBy(*self.key).limit(rows)
 
 
@@ -72,5 +72,5 @@ MARTS = {mart.name: mart for mart in (SALES, REVIEW, CHURN)}
 def run_mart(spark: SparkSession, mart: Mart, settings: Settings, rule: ChurnRule = ChurnRule()) -> DataFrame:
     """Run one job from end to end. After a stop at any point, running it again is all that is needed."""
     published = mart.publish(settings.open_extracts(spark), settings.open_warehouse(spark), rule)
-    mart.preview(published).show(PREVIEW_ROWS)
+    published.show(PREVIEW_ROWS)
     return published

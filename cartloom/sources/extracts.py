@@ -13,12 +13,16 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from cartloom.functions.csv_fields import without_final_return
 from cartloom.schemas import LINES, Dataset
 from cartloom.sources import files
 from cartloom.sources.landed_lines import assemble_records, data_lines
 from cartloom.sources.tables import Shop
 
+_NEVER_OCCURS = "\x1e\x1f"
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -37,7 +41,7 @@ class CsvFormat:
         options = {"escape": '"', "mode": "PERMISSIVE"}
         if self.keep_empty_text:
             # With a null marker that never occurs, only fields without any characters are null.
-            options["nullValue"] = "\0null\0"
+            options["nullValue"] = _NEVER_OCCURS
         return options
 
     @property
@@ -79,15 +83,12 @@ class LandedLines:
 
     def read(self, dataset: Dataset) -> DataFrame:
         lines = self.lines.where(F.col("dataset") == dataset.name)
-        if self.csv_format.multiline:
-            # The lines that a stray quote swallowed are read one by one, so they are not lost.
-            texts = F.when(F.col("flaw").isNull(), F.array("text")).otherwise(F.split("text", "\n"))
-            records = assemble_records(lines).select(F.explode(texts).alias("text")).where(F.col("text") != "")
-        else:
-            records = data_lines(lines).where(F.trim("text") != "")
-        parsed = F.from_csv("text", dataset.schema.simpleString(), self.csv_format.options)
-        # A generator keeps later filters from being pushed down into a second parse of each record.
-        return records.select(F.inline(F.array(parsed)))
+        if not self.csv_format.multiline:
+            return _parse_lines(data_lines(lines), dataset, self.csv_format)
+        # The lines that a stray quote swallowed are read one by one, so they are not lost.
+        texts = F.when(F.col("flaw").isNull(), F.array("text")).otherwise(F.split("text", "\n"))
+        records = assemble_records(lines).select(F.explode(texts).alias("text"))
+        return _parse(records.where(F.col("text") != ""), dataset, self.csv_format)
 
 
 def read_csv(
@@ -97,9 +98,28 @@ def read_csv(
     return spark.read.schema(dataset.schema).options(**csv_format.file_options).csv(path)
 
 
+def stream_csv(reader: DataStreamReader, path: str, dataset: Dataset, csv_format: CsvFormat) -> DataFrame:
+    """The rows of the CSV files that land at ``path``."""
+    if csv_format.multiline:
+        return reader.schema(dataset.schema).options(**csv_format.file_options).csv(path)
+    # Whole lines first, so that only a line feed ends a record; Spark would also end it at any return.
+    lines = reader.schema("text string").csv(path, header=True, lineSep="\n", sep=_NEVER_OCCURS, quote="")
+    return _parse_lines(lines.withColumn("text", without_final_return(F.col("text"))), dataset, csv_format)
+
+
 def open_extracts(spark: SparkSession, folder: str, csv_format: CsvFormat = CsvFormat()) -> Source:
     """The extracts in ``folder``: its table of landed lines if it has one, else its CSV files."""
     shop = Shop(spark, folder)
     if files.exists(spark, shop.path(LINES)):
         return LandedLines(shop.lines, csv_format)
     return CsvFiles(spark, folder, csv_format)
+
+
+def _parse_lines(lines: DataFrame, dataset: Dataset, csv_format: CsvFormat) -> DataFrame:
+    return _parse(lines.where(F.trim("text") != ""), dataset, csv_format)
+
+
+def _parse(records: DataFrame, dataset: Dataset, csv_format: CsvFormat) -> DataFrame:
+    parsed = F.from_csv("text", dataset.schema.simpleString(), csv_format.options)
+    # A generator keeps later filters from being pushed down into a second parse of each record.
+    return records.select(F.inline(F.array(parsed)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartloom.functions.csv_fields import has_odd_quotes
+from cartloom.functions.csv_fields import has_odd_quotes, without_final_return
 
 FILE = ("dataset", "file_name")
 BLOCK_LINES = 16_384
@@ -20,8 +20,7 @@ MAX_RECORD_LINES = 1_000_000
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """All lines but the headers, with ``text`` being the line without a final carriage return."""
-    line = F.col("line_text")
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    text = without_final_return(F.col("line_text"))
     return lines.where(F.col("line_no") != 1).select(*FILE, "line_no", text.alias("text"))
 
 

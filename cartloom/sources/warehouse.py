@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]{0,44}")
 _HEX_DIGITS = "0123456789abcdef"
 _NON_FINITE = "__non_finite"
+# PostgreSQL's JDBC class; the server chooses the type of text values; a batch is sent as one insert.
+_POSTGRESQL = {"driver": "org.postgresql.Driver", "stringtype": "unspecified", "reWriteBatchedInserts": "true"}
 
 
 class Warehouse(Protocol):
@@ -152,8 +154,7 @@ def open_warehouse(
         return FolderWarehouse(spark, address)
     properties = {name: value for name, value in (("user", user), ("password", password)) if value}
     if address.startswith("jdbc:postgresql:"):
-        # PostgreSQL's JDBC class, and the setting that lets the server choose the type of text values.
-        properties.update({"driver": "org.postgresql.Driver", "stringtype": "unspecified"})
+        properties.update(_POSTGRESQL)
     return JdbcWarehouse(spark, address, properties)
 
 

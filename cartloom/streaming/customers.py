@@ -32,8 +32,9 @@ class LiveChurnStatus(StreamJob):
     def _store(self, owners: DataFrame, version: int, batch: DataFrame) -> None:
         latest = one_per_key(batch, "customer_id", PURCHASED).withColumnRenamed(PURCHASED, LAST_PURCHASE)
         bought = checkpoint(one_per_key(skew_join(owners, latest, "customer_id"), PERSON, LAST_PURCHASE))
-        known = self._people.rows_of(bought, before=version)
-        self._people.upsert(version, one_per_key(stack(bought, known), PERSON, LAST_PURCHASE))
+        known = self._people.rows_of(bought, before=version).withColumnRenamed(LAST_PURCHASE, "known")
+        is_news = F.col("known").isNull() | (F.col(LAST_PURCHASE) > F.col("known"))
+        self._people.upsert(version, bought.join(known, PERSON, "left").where(is_news))
 
     @cached_property
     def _people(self) -> KeyedTable:

@@ -17,12 +17,12 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from cartloom.operators.frames import empty
 from cartloom.schemas import Dataset
 from cartloom.session import checkpoint
-from cartloom.sources.extracts import CsvFormat
+from cartloom.sources.extracts import CsvFormat, stream_csv
 
 
 def parquet_stream(spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
     """The rows of Parquet files as they land at ``path``."""
-    return _reader(spark, dataset, files_per_batch).parquet(path)
+    return _reader(spark, files_per_batch).schema(dataset.schema).parquet(path)
 
 
 def csv_stream(
@@ -33,7 +33,7 @@ def csv_stream(
     csv_format: CsvFormat = CsvFormat(),
 ) -> DataFrame:
     """The typed rows of CSV extracts as they land at ``path``."""
-    return _reader(spark, dataset, files_per_batch).options(**csv_format.file_options).csv(path)
+    return stream_csv(_reader(spark, files_per_batch), path, dataset, csv_format)
 
 
 def first_seen(stream: DataFrame) -> DataFrame:
@@ -86,6 +86,6 @@ class StreamJob(ABC):
         )
 
 
-def _reader(spark: SparkSession, dataset: Dataset, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(dataset.schema).option("recursiveFileLookup", True)
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -85,9 +85,9 @@ def test_item_rows_sent_twice_are_stored_once(landing):
     stream = landing.stream(ITEMS, csv_stream)
     (landing.folder / ITEMS.name / "1.csv").write_text("header\n" + "o1,1,p1,s1,2018-01-02,10,1\n" * 2)
     landing.run(ItemLoad, stream)
-    resent = 'HEADER\r\n"o1","1","p1","s1","2018-01-02 00:00:00","10.00","1",x\r\n\r\no2,,,,never,"1,5"\r\no2\r\n'
+    resent = 'HEADER\r\n"o1","1","p1","s1","2018-01-02 00:00:00","10.00","1",x\r\n\r\no\r2,,,,never,"1,5"\r\no\r2\r\n'
     (landing.folder / ITEMS.name / "2.csv").write_text(resent)
-    expected = [("o1", "1", "p1", "s1", at("2018-01-02"), 10.0, 1.0), ("o2", None, None, None, None, None, None)]
+    expected = [("o1", "1", "p1", "s1", at("2018-01-02"), 10.0, 1.0), ("o\r2", None, None, None, None, None, None)]
     assert_same_rows(landing.run(ItemLoad, stream).read(), expected)
 
 

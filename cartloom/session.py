@@ -17,15 +17,19 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-DEFAULTS = {
+# These can be set only before a session starts.
+_STARTUP = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and micro-batches run the same plans over and over, more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_TUNING = {
     # Skew is measured by compressed size, and the rows of a hot key compress far better than the others.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Hash instead of sort where every partition of one side is measured to be at most this large.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches are kept per category and month; beyond this many groups a task sorts its whole input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streams for which no row is too late keep more state than a heap can hold.
@@ -33,18 +37,23 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Loops and micro-batches run the same plans over and over, more of them than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     app_name: str = "cartloom", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Sizing (executors, memory, shuffle partitions) is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a tuned session. Sizing (executors, memory, shuffle partitions) is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP, **(conf or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session the settings that suit these jobs, except those that its owner has set."""
+    for name, value in _TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

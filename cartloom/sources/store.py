@@ -3,7 +3,7 @@
 Every write goes to a new folder ``version=<number>-<attempt>`` and counts only once Spark has put its
 ``_SUCCESS`` marker there. Nothing is changed in place, renamed or deleted, so readers always see a whole
 result, repeating a write is harmless, and object stores work as well as HDFS. A table has one writer at
-a time. Clearing out old versions is left to the storage's retention rules; ``superseded`` lists them.
+a time. ``superseded`` lists the versions of a replaced table that its owner may remove.
 """
 
 from __future__ import annotations

@@ -1,5 +1,7 @@
 """The command line, from arguments and environment to stored results."""
 
+from pathlib import Path
+
 import pytest
 
 from cartloom.cli import STREAMS, main
@@ -64,6 +66,11 @@ def test_list_describes_every_query_in_one_line(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
 
 
+def test_the_readme_describes_every_query_and_stream():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text()
+    assert [name for name in (*all_queries(), *STREAMS) if f"- `{name}`: " not in readme] == []
+
+
 @pytest.mark.parametrize(
     "command, complaint",
     [

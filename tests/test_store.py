@@ -1,4 +1,4 @@
-"""Stored Parquet tables, and the shared folder."""
+"""Stored Parquet tables, the shared folder and session settings."""
 
 import random
 from pathlib import Path
@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from cartloom.schemas import INT, TEXT, schema_of
-from cartloom.session import materialize, shared_folder
+from cartloom.session import materialize, shared_folder, tune
 from cartloom.sources.store import KeyedTable, VersionedTable, read_table, replace_table, superseded
 from tests.comparing import assert_same_rows
 
@@ -61,6 +61,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(file.startswith(folder) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_tuning_leaves_the_owners_settings_alone(spark):
+    session, factor = spark.newSession(), "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    session.conf.set(factor, "7.0")
+    assert tune(session).conf.get(factor) == "7.0"
+    assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import datetime as dt
 import inspect
 from collections.abc import Sequence
@@ -50,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run_mart(options: argparse.Namespace) -> None:
     settings = _settings(options)
-    run_mart(_session(options), options.mart, settings, _rule(options))
+    run_mart(_session(options), dataclasses.replace(options.mart, table=options.table), settings, _rule(options))
 
 
 def _run_refresh(options: argparse.Namespace) -> None:
@@ -108,7 +109,11 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 def _settings(options: argparse.Namespace) -> Settings:
     return Settings.from_environment(
-        options.input, options.warehouse, csv_format=CsvFormat(options.multiline), patterns=dict(options.files)
+        options.input,
+        options.warehouse,
+        connections=options.connections,
+        csv_format=CsvFormat(options.multiline),
+        patterns=dict(options.files),
     )
 
 
@@ -151,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     publishing = argparse.ArgumentParser(add_help=False, parents=[reading])
     publishing.add_argument("--input", help=f"folder with the extracts (default: ${INPUT_VARIABLE})")
     publishing.add_argument("--warehouse", help=f"JDBC URL or folder (default: ${WAREHOUSE_VARIABLE})")
+    publishing.add_argument("--connections", type=int, default=Settings.connections, help="default: %(default)s")
 
     churn = argparse.ArgumentParser(add_help=False)
     churn.add_argument("--as-of", type=dt.date.fromisoformat, default=ChurnRule.as_of, help="default: %(default)s")
@@ -159,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, mart in MARTS.items():
         parents = [publishing, churn] if name == "churn" else [publishing]
         command = commands.add_parser(f"{name}-mart", parents=parents, help=f"publish the table {mart.table}")
+        command.add_argument("--table", default=mart.table, help="default: %(default)s")
         command.set_defaults(run=_run_mart, mart=mart)
 
     command = commands.add_parser("refresh", parents=[publishing, churn], help="publish all marts, resumably")

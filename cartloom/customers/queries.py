@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom import entities
-from cartloom.customers import churn, profiles, retention, sampling
+from cartloom.customers import addresses, churn, profiles, retention, sampling
 from cartloom.customers.churn import ChurnRule
 from cartloom.session import output_path
 from cartloom.sources.store import replace_table
@@ -106,6 +106,11 @@ def customer_dimension(spark: SparkSession, data_dir: str, output_dir: str | Non
     return replace_table(rows, output_path(spark, output_dir, "customer_dimension"))
 
 
+def customer_standard_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer record with its zip prefix, town and state in one standard spelling."""
+    return addresses.standard_addresses(Shop(spark, data_dir).customers)
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: str, rule: ChurnRule = ChurnRule()) -> DataFrame:
     """Person ids united through shared records, so that a reissued id is not taken for churn."""
     shop = Shop(spark, data_dir)

@@ -1,10 +1,12 @@
-"""The change log as a history of each order's status."""
+"""The change log: the history of each order's status, and how late its entries arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartloom.functions.times import days_between
+from cartloom.operators.calendars import to_date_total
 from cartloom.operators.ordered import with_neighbours
 
 
@@ -34,3 +36,14 @@ def status_history(changes: DataFrame) -> DataFrame:
         F.col("following").alias("valid_to"),
         F.col("following").isNull().alias("is_current"),
     )
+
+
+def arrival_delays(changes: DataFrame) -> DataFrame:
+    """Changes by the started days between happening and being received; 0 for those without any delay.
+
+    ``share_in_time`` is the share that a stream would count if it allowed that many days.
+    """
+    days = F.greatest(F.ceil(days_between("changed_at", "received_at")), F.lit(0)).cast("int")
+    share = to_date_total("changes", "days_late") / F.sum("changes").over(Window.partitionBy())
+    delays = changes.groupBy(days.alias("days_late")).agg(F.count("*").alias("changes"))
+    return delays.withColumn("share_in_time", share)

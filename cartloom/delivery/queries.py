@@ -30,3 +30,8 @@ def order_status_history(spark: SparkSession, data_dir: str, output_dir: str | N
     """Write the history table that tells each order's status at any moment."""
     rows = history.status_history(Shop(spark, data_dir).changes)
     return replace_table(rows, output_path(spark, output_dir, "order_status_history"))
+
+
+def change_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late order changes reach the log, to choose how long streams and reports should wait."""
+    return history.arrival_delays(Shop(spark, data_dir).changes)

@@ -1,4 +1,4 @@
-"""Unicode-aware word splitting for review comments."""
+"""Unicode-aware case, normalization and word splitting."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ def lower(text: Column) -> Column:
     return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
+def upper(text: Column) -> Column:
+    """``text`` in upper case by Unicode's own rules, whatever the JVM's locale."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def fold(text: Column) -> Column:
     """``text`` in Unicode form NFC and in lower case; null becomes empty.
 

@@ -9,9 +9,10 @@ from cartloom.functions.amounts import sum_or_zero
 from cartloom.functions.csv_fields import is_readable, split_fields, unquote
 from cartloom.functions.text import lower
 from cartloom.operators.frames import present, stack
+from cartloom.operators.joins import skew_join
 from cartloom.schemas import EXTRACTS, Dataset
 from cartloom.session import checkpoint, side_by_side
-from cartloom.sources.landed_lines import FILE, assemble_records, locate_records
+from cartloom.sources.landed_lines import FILE, assemble_records, data_lines, locate_records
 from cartloom.sources.store import replace_table
 
 FINDING = ("file_name", "line_no", "dataset", "reason", "bad_column")
@@ -49,6 +50,25 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The files whose data lines repeat those of the ``original``, their dataset's first by name.
+
+    The marts would count such a file's rows twice. Files are compared by a 120-bit sum of their lines'
+    hashes, which any number of tasks can build in any order, so no text is shuffled.
+    """
+    digest = F.md5(F.concat_ws(":", "line_no", "text"))
+    halves = [F.sum(F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(28,0)")) for start in (1, 16)]
+    contents = checkpoint(
+        data_lines(lines).groupBy(*FILE).agg(F.count("*").alias("data_lines"), F.array(*halves).alias("content"))
+    )
+    originals = contents.groupBy("dataset", "content").agg(F.min("file_name").alias("original"))
+    return (
+        skew_join(contents, originals, ["dataset", "content"])
+        .where(F.col("file_name") != F.col("original"))
+        .select(*FILE, "original", "data_lines")
+    )
+
+
 def line_split_report(lines: DataFrame) -> DataFrame:
     """Per file, how many records a line-by-line read cuts short and how many junk rows it adds."""
     records = (

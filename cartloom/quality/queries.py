@@ -16,6 +16,11 @@ def extract_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_files.check_headers(Shop(spark, data_dir).lines)
 
 
+def extract_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV files that were sent again under another name, and that the marts would count twice."""
+    return extract_files.resent_files(Shop(spark, data_dir).lines)
+
+
 def extract_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store good CSV records as typed tables and set bad ones aside with a reason."""
     folder = output_path(spark, output_dir, "checked_extracts")

@@ -13,6 +13,7 @@ from cartloom.functions.amounts import sum_or_zero
 from cartloom.operators.frames import labels, present, stack
 from cartloom.operators.joins import skew_join
 from cartloom.schemas import DOUBLE, TEXT, schema_of
+from cartloom.session import checkpoint
 
 LINE_KEY = ("order_id", "product_id", "seller_id")
 MART_KEY = (*LINE_KEY, "customer_id", "order_status")
@@ -93,3 +94,23 @@ def reconcile(items: DataFrame, orders: DataFrame) -> DataFrame:
             sum_or_zero(F.col("freight") * F.col("copies")).alias("mart_freight"),
         )
     )
+
+
+def restatement(items: DataFrame, orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per status, the orders and sales that the mart would lose and gain by applying the change log.
+
+    A changed order loses all its stored rows and, unless it is deleted, gains that of its newest change.
+    """
+    newest = changes.groupBy("order_id").agg(
+        F.max_by(F.struct("is_deleted", "order_status"), F.struct("changed_at", "change_id")).alias("change")
+    )
+    changed = checkpoint(newest.join(items.groupBy("order_id").agg(F.sum("price").alias("sales")), "order_id"))
+    stored = orders.groupBy("order_id", "order_status").agg(F.count("*").alias("copies"))
+    lost = skew_join(stored, changed, "order_id").select(
+        "order_status", F.lit(1).alias("orders_out"), (F.col("sales") * F.col("copies")).alias("sales_out")
+    )
+    gained = changed.where(~F.col("change.is_deleted")).select(
+        "change.order_status", F.lit(1).alias("orders_in"), F.col("sales").alias("sales_in")
+    )
+    moves = ("orders_out", "orders_in", "sales_out", "sales_in")
+    return stack(lost, gained).groupBy("order_status").agg(*[sum_or_zero(name).alias(name) for name in moves])

@@ -38,6 +38,12 @@ def sales_mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.reconcile(shop.items, shop.orders)
 
 
+def sales_mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the change log will move sales between statuses, before it is applied to the mart."""
+    shop = Shop(spark, data_dir)
+    return mart.restatement(shop.items, shop.orders, shop.changes)
+
+
 def order_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the order fact table: one row per order, free of double counting."""
     shop = Shop(spark, data_dir)

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from cartloom.sources.extracts import CsvFiles, CsvFormat, Source, open_extracts
-from cartloom.sources.warehouse import Warehouse, open_warehouse
+from cartloom.sources.warehouse import JdbcWarehouse, Warehouse, open_warehouse
 
 INPUT_VARIABLE = "CARTLOOM_INPUT"
 WAREHOUSE_VARIABLE = "CARTLOOM_WAREHOUSE"
@@ -29,6 +29,7 @@ class Settings:
     warehouse: str = field(repr=False)
     user: str | None = None
     password: str | None = field(default=None, repr=False)
+    connections: int = JdbcWarehouse.connections
     csv_format: CsvFormat = CsvFormat()
     patterns: Mapping[str, str] = field(default_factory=dict)
 
@@ -49,7 +50,7 @@ class Settings:
         return open_extracts(spark, self.input_dir, self.csv_format)
 
     def open_warehouse(self, spark: SparkSession) -> Warehouse:
-        return open_warehouse(spark, self.warehouse, self.user, self.password)
+        return open_warehouse(spark, self.warehouse, self.user, self.password, self.connections)
 
 
 def _required(variable: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 import threading
@@ -21,8 +22,8 @@ from cartloom.sources.store import read_table, replace_table
 
 log = logging.getLogger(__name__)
 
-# Short enough to stay within PostgreSQL's 63 bytes once the suffix of a load is added.
-_TABLE_NAME = re.compile(r"[a-z][a-z0-9_]{0,44}")
+# Names that need no quoting and that PostgreSQL would not silently cut short.
+_TABLE_NAME = re.compile(r"[a-z][a-z0-9_]{0,62}")
 _HEX_DIGITS = "0123456789abcdef"
 _NON_FINITE = "__non_finite"
 # PostgreSQL's JDBC class; the server chooses the type of text values; a batch is sent as one insert.
@@ -66,7 +67,7 @@ class JdbcWarehouse:
             rows = _set_non_finite_aside(rows)
         with self._turn:
             for _ in range(self.load_attempts):
-                side_table = f"{table}_load_{uuid.uuid4().hex[:12]}"
+                side_table = _load_prefix(table) + uuid.uuid4().hex[:12]
                 self._load(side_table, rows)
                 # A task that is lost just after its commit runs again and inserts its rows a second time.
                 loaded = self._count(side_table)
@@ -105,12 +106,11 @@ class JdbcWarehouse:
 
     def _swap_in(self, side_table: str, table: str) -> None:
         """Put ``side_table`` in the place of ``table``, and drop what stopped loads left behind."""
-        replaced = re.compile(rf"{table}(_load_[0-9a-f]{{12}})?")
         rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
         with self._transaction() as connection:
             statement = connection.createStatement()
             for name in _table_names(connection):
-                if name != side_table and replaced.fullmatch(name):
+                if name == table or (name.startswith(_load_prefix(table)) and name != side_table):
                     statement.executeUpdate(f"DROP TABLE {name}")
             statement.executeUpdate(rename.format(side_table, table))
 
@@ -147,7 +147,11 @@ class FolderWarehouse:
 
 
 def open_warehouse(
-    spark: SparkSession, address: str, user: str | None = None, password: str | None = None
+    spark: SparkSession,
+    address: str,
+    user: str | None = None,
+    password: str | None = None,
+    connections: int = JdbcWarehouse.connections,
 ) -> Warehouse:
     """The warehouse at ``address``, which is a JDBC URL or a folder."""
     if not address.startswith("jdbc:"):
@@ -155,7 +159,7 @@ def open_warehouse(
     properties = {name: value for name, value in (("user", user), ("password", password)) if value}
     if address.startswith("jdbc:postgresql:"):
         properties.update(_POSTGRESQL)
-    return JdbcWarehouse(spark, address, properties)
+    return JdbcWarehouse(spark, address, properties, connections)
 
 
 def trial_address(spark: SparkSession) -> str:
@@ -175,10 +179,15 @@ def trial_address(spark: SparkSession) -> str:
 
 def _check_name(table: str) -> str:
     if not _TABLE_NAME.fullmatch(table):
-        raise ValueError(f"A table name has up to 45 lower-case letters, digits or underscores: {table!r}")
+        raise ValueError(f"A table name has up to 63 lower-case letters, digits or underscores: {table!r}")
     return table
 
 
+def _load_prefix(table: str) -> str:
+    """How the names of a table's side tables begin, at a length that does not depend on its own."""
+    return f"cartloom_load_{hashlib.sha256(table.encode()).hexdigest()[:16]}_"
+
+
 def _table_names(connection) -> list[str]:
     found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
     names = []

@@ -22,9 +22,9 @@ def run(command):
 def test_a_mart_job_takes_its_settings_from_the_environment(spark, tmp_path, monkeypatch):
     monkeypatch.setenv(INPUT_VARIABLE, write_extracts(tmp_path / "in"))
     monkeypatch.setenv(WAREHOUSE_VARIABLE, f"{tmp_path}/out")
-    run("review-mart")
+    run("review-mart --table scores")
     run("churn-mart --as-of 2019-01-01 --lookback-days 10")
-    assert_same_rows(read_table(spark, f"{tmp_path}/out/review_score_mart"), EXPECTED_MARTS["review"])
+    assert_same_rows(read_table(spark, f"{tmp_path}/out/scores"), EXPECTED_MARTS["review"])
     assert_same_rows(read_table(spark, f"{tmp_path}/out/churn_retention_summary"), [(5, "churned"), (2, "retained")])
 
 

@@ -79,7 +79,7 @@ def test_rows_doubled_by_a_repeated_task_are_never_published(spark, database, mo
     assert_same_rows(database.read("mart"), spark.range(published))
 
 
-@pytest.mark.parametrize("name", ["Mart", "mart; DROP TABLE x", "../mart", "m" * 46, ""])
+@pytest.mark.parametrize("name", ["Mart", "mart; DROP TABLE x", "../mart", "m" * 64, ""])
 def test_unsafe_table_names_are_refused(spark, warehouse, name):
     with pytest.raises(ValueError, match="table name"):
         warehouse.replace(name, spark.range(1))

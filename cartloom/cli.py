@@ -93,7 +93,7 @@ def _run_stream(options: argparse.Namespace) -> None:
     for dataset in streamed:
         source = (spark, f"{options.landing}/{dataset.name}", dataset, options.files_per_batch)
         inputs.append(parquet_stream(*source) if options.parquet else csv_stream(*source, CsvFormat(options.multiline)))
-    job = kind(spark, options.output, options.every)
+    job = kind(spark, options.output, options.every, options.state_partitions)
     job.start(*inputs, *[Shop(spark, options.data).read(dataset) for dataset in fixed]).awaitTermination()
     job.read().show()
 
@@ -193,7 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="folder for the job's tables and checkpoint")
     command.add_argument("--data", help="folder with the fixed tables")
     command.add_argument("--parquet", action="store_true", help="the landing files are Parquet, not CSV")
-    command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--files-per-batch", type=int, help="default: all files that have landed")
+    command.add_argument("--state-partitions", type=int, help="about the number of cores; fixed at the first start")
     command.add_argument("--every", help='keep running with this interval, such as "1 minute"')
     command.set_defaults(run=_run_stream)
 

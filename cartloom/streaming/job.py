@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cartloom.operators.frames import empty
 from cartloom.schemas import Dataset
-from cartloom.session import checkpoint
+from cartloom.session import SHUFFLE_PARTITIONS, checkpoint
 from cartloom.sources.extracts import CsvFormat, stream_csv
 
 
@@ -56,13 +56,15 @@ class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables under ``folder``.
 
     It works through the files that have landed and stops, or runs ``every`` so often (say "1 minute").
-    Starting it again with the same folder continues where it was.
+    Starting it again with the same folder continues where it was. Its first start fixes the number of
+    ``state_partitions`` for good; the default is the session's number of shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, every: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, every: str | None = None, state_partitions: int | None = None):
         self.spark = spark
         self.folder = folder
         self.every = every
+        self.state_partitions = state_partitions
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -77,13 +79,14 @@ class StreamJob(ABC):
             store(batch_id + 1, empty(self.spark, batch.schema).union(checkpoint(batch)))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(hand_over)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = stream.writeStream.outputMode("update").foreachBatch(hand_over).trigger(**trigger)
+        # A stream takes a copy of the session's settings as it starts.
+        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

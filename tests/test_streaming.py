@@ -41,7 +41,7 @@ class Landing:
 
     def run(self, kind, *inputs):
         while True:
-            job = kind(self.spark, str(self.folder / "job"))
+            job = kind(self.spark, str(self.folder / "job"), state_partitions=2)
             try:
                 self.query = job.start(*inputs)
                 self.query.awaitTermination()
@@ -51,11 +51,10 @@ class Landing:
 
 
 @pytest.fixture(params=["undisturbed", "killed"])
-def landing(request, spark, tmp_path, monkeypatch, configure):
+def landing(request, spark, tmp_path, monkeypatch):
     def kill(*_):
         raise RuntimeError(KILLED)
 
-    configure({"spark.sql.shuffle.partitions": "2"})
     if request.param == "killed":
         monkeypatch.setattr(files, "touch", kill)
     return Landing(spark, tmp_path)
@@ -182,7 +181,8 @@ def test_resends_count_once_late_rows_are_set_aside_and_old_state_is_dropped(lan
     expected = [(at("2018-01-01 10"), "created", 2), (at("2018-01-08 10"), None, 1), (at("2019-01-01"), "deleted", 1)]
     assert_same_rows(job.read(), expected)
     assert_same_rows(job.late_rows(), frame(landing.spark, CHANGES, [batches[1][2]]))
-    assert landing.query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    [state] = landing.query.lastProgress["stateOperators"]
+    assert (state["numRowsTotal"], state["numShufflePartitions"]) == (1, 2)
 
 
 def test_the_clock_raises_alerts_for_silent_orders_and_late_rows_withdraw_them(landing):

@@ -8,11 +8,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.customers.attribution import subtotals_per_person
 from cartloom.customers.churn import LAST_PURCHASE, ChurnRule, status_label
-from cartloom.entities import PERSON, PURCHASED, delivered_orders, purchases
+from cartloom.entities import PERSON, PURCHASED, delivered_orders, purchase_rows
 from cartloom.functions.amounts import is_plausible_price, sum_or_zero, to_cents
 from cartloom.operators.components import connected_components
-from cartloom.operators.frames import one_per_key, present, stack
+from cartloom.operators.frames import one_per_key, present, sums
 from cartloom.operators.joins import lookup, skew_join
 from cartloom.operators.ordered import exact_quantiles
 from cartloom.session import checkpoint
@@ -22,25 +23,26 @@ ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 
 def customer_dimension(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per person, with their order history and the address of the record they used last."""
-    records = (
-        present(customers, PERSON).groupBy(PERSON, "customer_id").agg(F.max(F.struct(*ADDRESS)).alias("address"))
-    )
-    placed = orders.groupBy("customer_id", "order_id").agg(
-        F.min(PURCHASED).alias("first_at"), F.max(PURCHASED).alias("last_at")
-    )
-    # A union instead of an outer join, which could not split a record with very many orders.
-    rows = stack(skew_join(placed, records, "customer_id"), records.withColumn("record", F.col("customer_id")))
-    return (
-        rows.groupBy(PERSON)
+    spans = orders.groupBy("customer_id").agg(F.min(PURCHASED).alias("first_at"), F.max(PURCHASED).alias("last_at"))
+    records = present(customers, PERSON).groupBy(PERSON, "customer_id").agg(F.max(F.struct(*ADDRESS)).alias("address"))
+    people = (
+        lookup(records, spans, "customer_id")
+        .groupBy(PERSON)
         .agg(
-            F.count("record").alias("record_count"),
-            F.count_distinct("order_id").alias("order_count"),
+            F.count("customer_id").alias("record_count"),
             F.min("first_at").alias("first_order_at"),
             F.max("last_at").alias("last_order_at"),
             F.max(F.struct("last_at", "customer_id", "address")).alias("latest"),
         )
-        .select("*", "latest.address.*")
-        .drop("latest")
+    )
+    subtotals = subtotals_per_person(customers, orders, lambda rows, key: rows.groupBy(key).count())
+    return people.join(subtotals.groupBy(PERSON).agg(*sums("count")), PERSON, "left").select(
+        PERSON,
+        "record_count",
+        F.zeroifnull("count").alias("order_count"),
+        "first_order_at",
+        "last_order_at",
+        "latest.address.*",
     )
 
 
@@ -77,13 +79,18 @@ def recency_frequency_monetary(
     customers: DataFrame, orders: DataFrame, items: DataFrame, amount: Column, as_of: dt.date
 ) -> DataFrame:
     """Per buyer as of a date: days since the last purchase, purchases, and their items' summed ``amount``."""
-    known = purchases(customers, orders).where(F.to_date(PURCHASED) <= F.lit(as_of))
+
+    def sum_up(purchases: DataFrame, key: str) -> DataFrame:
+        known = purchases.where(F.to_date(PURCHASED) <= F.lit(as_of))
+        return known.groupBy(key).agg(F.max(PURCHASED).alias("last"), F.count("*").alias("frequency"), *sums("amount"))
+
+    amounts = items.groupBy("order_id").agg(F.sum(amount).alias("amount"))
     return (
-        lookup(known, items.groupBy("order_id").agg(F.sum(amount).alias("amount")), "order_id")
+        subtotals_per_person(customers, purchase_rows(orders), sum_up, amounts)
         .groupBy(PERSON)
         .agg(
-            F.datediff(F.lit(as_of), F.max(PURCHASED)).alias("recency_days"),
-            F.count("*").alias("frequency"),
+            F.datediff(F.lit(as_of), F.max("last")).alias("recency_days"),
+            *sums("frequency"),
             sum_or_zero("amount").alias("monetary"),
         )
     )

@@ -11,11 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartloom.customers.attribution import subtotals_per_person
 from cartloom.customers.churn import ChurnRule
-from cartloom.entities import PERSON, PURCHASED, purchase_days, purchases
+from cartloom.entities import PERSON, PURCHASED, purchase_days, purchase_rows
 from cartloom.functions.times import month_start
 from cartloom.operators.calendars import daily_steps, fill_calendar, to_date_total
-from cartloom.operators.joins import lookup
+from cartloom.operators.frames import sums
 
 
 def daily_churn(customers: DataFrame, orders: DataFrame, lookback_days: int = ChurnRule.lookback_days) -> DataFrame:
@@ -51,7 +52,7 @@ def monthly_movement(
     Only months in which a person is active or has just lapsed get a row for them. Those who stay away,
     the great majority, are what remains of everyone who has joined.
     """
-    day, month_end = F.col("day"), F.col("month_end")
+    day = F.col("day")
     last_active = F.date_add(day, lookback_days)
     months = F.sequence(month_start(day), month_start(F.date_add(last_active, 1)), F.expr("interval 1 month"))
     history = Window.partitionBy(PERSON).orderBy("month")
@@ -77,23 +78,25 @@ def monthly_movement(
     )
     counted = ("new_people", "retained", "reactivated", "newly_churned")
     still_churned = to_date_total("new_people", "month") - sum(F.col(name) for name in counted)
-    return (
-        fill_calendar(moves, "month", unit="month", spanning=F.col("buyers") > 0)
-        .withColumn("month_end", F.last_day("month"))
-        .select(month_end, *counted, still_churned.alias("still_churned"))
+    return fill_calendar(moves, "month", unit="month", spanning=F.col("buyers") > 0).select(
+        F.last_day("month").alias("month_end"), *counted, still_churned.alias("still_churned")
     )
 
 
 def cohort_retention(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Active people and sales of each monthly cohort of first-time buyers, month by month."""
+
+    def sum_up(purchases: DataFrame, key: str) -> DataFrame:
+        return purchases.groupBy(key, month_start(PURCHASED).alias("month")).agg(*sums("sales"))
+
     order_values = items.groupBy("order_id").agg(F.sum("price").alias("sales"))
     cells = (
-        lookup(purchases(customers, orders), order_values, "order_id")
-        .groupBy(PERSON, month_start(PURCHASED).alias("month"))
-        .agg(F.sum("sales").alias("sales"))
+        subtotals_per_person(customers, purchase_rows(orders), sum_up, order_values)
+        .groupBy(PERSON, "month")
+        .agg(*sums("sales"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy(PERSON)))
         .groupBy("cohort_month", "month")
-        .agg(F.count("*").alias("active_people"), F.sum("sales").alias("sales"))
+        .agg(F.count("*").alias("active_people"), *sums("sales"))
     )
     cohort = ["cohort_month"]
     size = F.first("active_people").over(Window.partitionBy(*cohort).orderBy("month"))

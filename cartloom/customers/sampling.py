@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.customers.attribution import subtotals_per_person
 from cartloom.entities import PERSON
 from cartloom.functions.amounts import sum_or_zero
-from cartloom.operators.frames import stack
+from cartloom.operators.frames import stack, sums
 from cartloom.operators.joins import lookup, skew_join
 from cartloom.schemas import CUSTOMERS, ITEMS, ORDERS, REVIEWS, Dataset
 from cartloom.sources.extracts import Source
@@ -39,20 +40,18 @@ def write_sample(source: Source, folder: str, share: float = 0.1, seed: int = 1)
 def rows_per_person(customers: DataFrame, orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
     """How many rows of each table belong to each person."""
     records = customers.groupBy(PERSON, "customer_id").agg(F.count("*").alias("customer_rows"))
-    placed = orders.groupBy("customer_id", "order_id").agg(F.count("*").alias("order_rows"))
-    owned = (
-        skew_join(placed, records.drop("customer_rows"), "customer_id")
-        .groupBy(PERSON, "order_id")
-        .agg(F.sum("order_rows").alias("order_rows"))
-    )
+    placed = orders.groupBy("customer_id").agg(F.count("*").alias("order_rows"))
     details = (
         stack(items.select("order_id", F.lit(1).alias("item")), reviews.select("order_id", F.lit(1).alias("review")))
         .groupBy("order_id")
         .agg(F.count("item").alias("item_rows"), F.count("review").alias("review_rows"))
     )
+    subtotals = subtotals_per_person(
+        customers, orders, lambda rows, key: rows.groupBy(key).agg(*sums("item_rows", "review_rows")), details
+    )
     counts = ("customer_rows", "order_rows", "item_rows", "review_rows")
     return (
-        stack(records, lookup(owned, details, "order_id"))
+        stack(lookup(records, placed, "customer_id"), subtotals)
         .groupBy(PERSON)
         .agg(*[sum_or_zero(name).alias(name) for name in counts])
     )

@@ -23,9 +23,9 @@ _QUANTILE_PRECISION = 2048
 def buyer_sketches(orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """One ``sketch`` of the distinct people with a delivered purchase, per category and month."""
     placed = purchase_rows(orders).select("order_id", "customer_id", month_start(PURCHASED).alias("purchase_month"))
-    buyers = skew_join(placed.distinct(), record_owners(customers), "customer_id")
+    bought = skew_join(order_categories(items, present(products, CATEGORY)), placed.distinct(), "order_id")
     return (
-        skew_join(order_categories(items, present(products, CATEGORY)), buyers, "order_id")
+        skew_join(record_owners(customers), bought.drop("order_id").distinct(), "customer_id")
         .groupBy(CATEGORY, "purchase_month")
         .agg(distinct_sketch(F.col(PERSON)).alias("sketch"))
     )

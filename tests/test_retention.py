@@ -1,13 +1,17 @@
-"""The churn reports under other rules than the default one, and how they agree with each other."""
+"""The customer reports under other rules than the default one, against each other, and on a shared record."""
 
 import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartloom.customers import queries
 from cartloom.customers.churn import ChurnRule
+from cartloom.customers.profiles import ADDRESS, customer_dimension, rfm_scores
+from cartloom.customers.retention import cohort_retention
 from cartloom.definitions import sql_definition
+from cartloom.functions.times import midnight
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -37,3 +41,19 @@ def test_the_last_replayed_day_gives_the_churn_rate_of_that_day(spark, medium_sh
     last = max(queries.churn_daily_backfill(spark, medium_shop).collect())
     expected = [("churned", last.churned, last.churn_rate), ("retained", last.retained, 1 - last.churn_rate)]
     assert_same_rows(queries.churn_rate(spark, medium_shop, ChurnRule(last.as_of_date)), expected)
+
+
+def test_a_record_shared_by_very_many_people_and_orders_is_not_multiplied_out(spark):
+    """Listing everyone's orders would take ten billion rows."""
+    numbers, name = spark.range(100_000), F.col("id").cast("string")
+    guest = {"customer_id": F.lit("guest"), **dict.fromkeys(ADDRESS, F.lit("x"))}
+    customers = numbers.withColumns({**guest, "customer_unique_id": name})
+    bought = {"order_status": F.lit("delivered"), "order_purchase_timestamp": midnight(dt.date(2018, 8, 1))}
+    orders = numbers.withColumns({"order_id": name, "customer_id": F.lit("guest"), **bought})
+    items = numbers.withColumns({"order_id": name, "price": F.lit(2.0)})
+
+    assert_same_rows(customer_dimension(customers, orders).groupBy("order_count").count(), [(100_000, 100_000)])
+    scores = rfm_scores(customers, orders, items).drop("customer_unique_id").distinct()
+    assert_same_rows(scores, [(28, 100_000, 200_000, 1, 1, 1)])
+    cohort = (dt.date(2018, 8, 1), 0, 100_000, 100_000, 1.0, 2e10, 2e5)
+    assert_same_rows(cohort_retention(customers, orders, items), [cohort])

@@ -1,7 +1,11 @@
-"""Item-to-item recommendations: people who bought this also bought that.
+"""Item-to-item recommendations: people who bought this also bought that, at about the same time.
 
-Scoring every product for every person would cost their product. Here each owned product votes for its
-closest companions, and the best sellers fill whatever places the votes leave open.
+A person's products are read in the order of buying them, like the words of a text, and products that stand
+near each other keep company. Every purchase thus carries the same weight and the same cost. Relating all
+that a person ever bought would let a few resellers tie the whole catalog together.
+
+Each owned product then votes for its closest companions. Products without votes follow by their number of
+buyers, so every product is ranked for every person without all of these being listed.
 """
 
 from __future__ import annotations
@@ -13,22 +17,24 @@ from pyspark.sql import functions as F
 
 from cartloom.entities import PERSON, PURCHASED, baskets, purchases
 from cartloom.functions.times import midnight
-from cartloom.operators.cooccurrence import repeated_pairs
 from cartloom.operators.frames import stack
 from cartloom.operators.joins import skew_join
-from cartloom.operators.ordered import top_per_group, with_position
+from cartloom.operators.ordered import nearby_pairs, top_per_group, with_position
 from cartloom.session import materialize
 
 # Imagined buyers who bought nothing else, so that two buyers of a rare product do not make a rule.
 PRIOR_BUYERS = 50
+# How many places apart two products may stand in a person's history and still keep company.
+CONTEXT = 8
 
 _RANKS_PER_ROW = 4096
 
 
 def owned_products(customers: DataFrame, orders: DataFrame, items: DataFrame, before: dt.date) -> DataFrame:
-    """One row per person and product that they bought ``before`` a day."""
+    """One row per person and product that they bought ``before`` a day, with when they ``first_bought`` it."""
     earlier = purchases(customers, orders).where(F.col(PURCHASED) < midnight(before))
-    return skew_join(baskets(items), earlier, "order_id").select(PERSON, "product_id").distinct()
+    bought = skew_join(baskets(items), earlier, "order_id")
+    return bought.groupBy(PERSON, "product_id").agg(F.min(PURCHASED).alias("first_bought"))
 
 
 def recommend(owned: DataFrame, size: int = 10, companions: int = 10) -> DataFrame:
@@ -50,8 +56,15 @@ def recommend(owned: DataFrame, size: int = 10, companions: int = 10) -> DataFra
 
 
 def _closest_companions(owned: DataFrame, buyers: DataFrame, count: int) -> DataFrame:
-    """Per product, the others that the greatest share of its buyers also own."""
-    pairs = repeated_pairs(owned.select(F.col(PERSON).alias("group"), F.col("product_id").alias("member")))
+    """Per product, the others that keep it company for the greatest share of its buyers."""
+    # Products of one order are shuffled, since sorting them by id would favor pairs of similar ids.
+    history = ["first_bought", F.xxhash64(PERSON, "product_id"), "product_id"]
+    pairs = (
+        nearby_pairs(owned, [PERSON], history, "product_id", CONTEXT)
+        .groupBy(F.least("earlier", "later").alias("a"), F.greatest("earlier", "later").alias("b"))
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= 2)
+    )
     both_ways = pairs.select(F.explode(F.create_map("a", "b", "b", "a")).alias("product_id", "companion"), "shared")
     closest = top_per_group(both_ways, ["product_id"], [F.desc("shared"), "companion"], count)
     vote = (F.col("shared") / (F.col("buyers") + PRIOR_BUYERS)).cast("decimal(8,7)")

@@ -276,10 +276,21 @@ def test_recommendations_are_complete_new_and_better_than_best_sellers(request,
 def test_someone_who_owns_nearly_everything_gets_the_rest(spark):
     reseller = spark.range(9000).select(F.lit("reseller").alias("customer_unique_id"), F.col("id").alias("product_id"))
     others = spark.range(8995, 9003).select(F.lit("other").alias("customer_unique_id"), "id")
-    result = recommend(reseller.union(others)).where("customer_unique_id = 'reseller'")
+    owned = reseller.union(others).withColumn("first_bought", F.lit(SPLIT))
+    result = recommend(owned).where("customer_unique_id = 'reseller'")
     assert_same_rows(result, [("reseller", 1, 9000), ("reseller", 2, 9001), ("reseller", 3, 9002)])
 
 
+def test_resellers_who_share_the_catalog_do_not_pair_it_up(spark):
+    """These two have more than a billion pairs of products in common."""
+    first, second = (
+        spark.range(start, start + 50_000).select(F.lit(name).alias("customer_unique_id"), "id")
+        for start, name in enumerate(["first", "second"])
+    )
+    owned = first.union(second).withColumnRenamed("id", "product_id").withColumn("first_bought", F.lit(SPLIT))
+    assert_same_rows(recommend(owned), [("first", 1, 50_000), ("second", 1, 0)])
+
+
 def test_no_product_vouches_for_its_own_category(spark, tmp_path):
     unique = [(f"p{number}", f"only p{number}", 2**number) for number in range(20)]
     products = frame(spark, PRODUCTS, rows("product_id product_category_name product_weight_g", *unique))

@@ -14,7 +14,7 @@ from cartloom.catalog.queries import product_centrality
 from cartloom.operators.components import connected_components
 from cartloom.operators.cooccurrence import repeated_pairs
 from cartloom.operators.joins import join_within, skew_join
-from cartloom.operators.ordered import exact_quantiles, running_totals, with_neighbours
+from cartloom.operators.ordered import exact_quantiles, nearby_pairs, running_totals, with_neighbours
 from cartloom.operators.pagerank import pagerank
 from tests import brute_force
 from tests.building import at, read_shop
@@ -52,6 +52,17 @@ def test_neighbours_carry_across_chunks(grouped, groups):
     assert_same_rows(with_neighbours(grouped, ["key"], ["step"], F.col("value")), expected)
 
 
+@pytest.mark.parametrize("block_rows", [2, 16, 1024])
+def test_nearby_pairs_reach_across_blocks_and_chunks(grouped, groups, block_rows):
+    expected = [
+        (key, earlier, later)
+        for key, values in groups.items()
+        for earlier, later in combinations(range(len(values)), 2)
+        if later - earlier <= 3
+    ]
+    assert_same_rows(nearby_pairs(grouped, ["key"], ["step"], "step", 3, block_rows), expected)
+
+
 def test_quantiles_are_the_values_at_their_positions(grouped, groups):
     shares = {"tenth": Fraction(1, 10), "half": Fraction(1, 2), "all": Fraction(1)}
     known = {key: sorted(value for value in values if value is not None) for key, values in groups.items()}

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.functions.amounts import is_finite
+from cartloom.schemas import TEXT
 from cartloom.session import checkpoint, runs_in_one_process, scratch_path
 from cartloom.sources.store import read_table, replace_table
 
 log = logging.getLogger(__name__)
 
-# Names that need no quoting and that PostgreSQL would not silently cut short.
-_TABLE_NAME = re.compile(r"[a-z][a-z0-9_]{0,62}")
+# Names that need no quoting and that PostgreSQL would not silently cut short, with or without a schema.
+_TABLE_NAME = re.compile(r"([a-z][a-z0-9_]{0,62}\.)?[a-z][a-z0-9_]{0,62}")
 _HEX_DIGITS = "0123456789abcdef"
 _NON_FINITE = "__non_finite"
 # PostgreSQL's JDBC class; the server chooses the type of text values; a batch is sent as one insert.
@@ -37,7 +38,7 @@ class Warehouse(Protocol):
         """Make ``rows`` the content of ``table``. Readers see the old or the new rows, never a mix."""
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """The published rows. ``split_by`` names an id column by which tasks can share the reading."""
+        """The published rows. Tasks share the reading by ``split_by``, a column of ids, whole numbers or dates."""
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,8 @@ class JdbcWarehouse:
     """A database with transactional DDL, such as PostgreSQL or Derby.
 
     ``properties`` go to the connection (user, password and so on). ``connections`` bounds how many tasks
-    talk to the database at once, however large the cluster is. A table has one writer at a time.
+    talk to the database at once, however large the cluster is. A table has one writer at a time, and lies
+    in the connection's own schema unless it is named ``schema.table``.
     """
 
     spark: SparkSession
@@ -86,14 +88,32 @@ class JdbcWarehouse:
             "pushDownPredicate": str(not self._is_derby),
             **self.properties,
         }
-        shares = _shares_by_last_digit(split_by, self.connections) if split_by else None
-        rows = self.spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
+        rows = self.spark.read.jdbc(self.url, table, properties=properties)
+        if split_by and rows.schema[split_by].dataType == TEXT:
+            shares = _shares_by_last_digit(split_by, self.connections)
+            rows = self.spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
+        elif split_by:
+            ranges = self._ranges(table, split_by, properties)
+            rows = self.spark.read.jdbc(self.url, table, properties={**properties, **ranges})
         return _put_non_finite_back(rows) if self._is_derby else rows
 
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
+    def _ranges(self, table: str, column: str, properties: dict[str, str]) -> dict[str, str]:
+        """Reader options that cut the span of ``column`` into one range per connection, if it has values."""
+        span = f'(SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {table}) span'
+        lowest, highest = self.spark.read.jdbc(self.url, span, properties=properties).first()
+        if lowest is None:
+            return {}
+        return {
+            "partitionColumn": column,
+            "lowerBound": str(lowest),
+            "upperBound": str(highest),
+            "numPartitions": str(self.connections),
+        }
+
     def _load(self, table: str, rows: DataFrame) -> None:
         limits = {"numPartitions": str(self.connections), "batchsize": str(self.batch_size)}
         rows.write.jdbc(self.url, table, properties={**limits, **self.properties})
@@ -107,12 +127,13 @@ class JdbcWarehouse:
     def _swap_in(self, side_table: str, table: str) -> None:
         """Put ``side_table`` in the place of ``table``, and drop what stopped loads left behind."""
         rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        schema, _, short_name = table.rpartition(".")
         with self._transaction() as connection:
             statement = connection.createStatement()
-            for name in _table_names(connection):
+            for name in _table_names(connection, schema):
                 if name == table or (name.startswith(_load_prefix(table)) and name != side_table):
                     statement.executeUpdate(f"DROP TABLE {name}")
-            statement.executeUpdate(rename.format(side_table, table))
+            statement.executeUpdate(rename.format(side_table, short_name))
 
     @contextmanager
     def _transaction(self) -> Iterator:
@@ -179,21 +200,27 @@ def trial_address(spark: SparkSession) -> str:
 
 def _check_name(table: str) -> str:
     if not _TABLE_NAME.fullmatch(table):
-        raise ValueError(f"A table name has up to 63 lower-case letters, digits or underscores: {table!r}")
+        raise ValueError(f"A schema or table name has up to 63 lower-case letters, digits or underscores: {table!r}")
     return table
 
 
 def _load_prefix(table: str) -> str:
     """How the names of a table's side tables begin, at a length that does not depend on its own."""
-    return f"cartloom_load_{hashlib.sha256(table.encode()).hexdigest()[:16]}_"
+    schema, dot, name = table.rpartition(".")
+    return f"{schema}{dot}cartloom_load_{hashlib.sha256(name.encode()).hexdigest()[:16]}_"
 
 
-def _table_names(connection) -> list[str]:
-    found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
-    names = []
+def _table_names(connection, schema: str) -> list[str]:
+    """The tables of ``schema`` by their full names, or else those of the connection's own by their short ones."""
+    catalog, stored_as = connection.getMetaData(), schema or connection.getSchema()
+    if catalog.storesUpperCaseIdentifiers():
+        stored_as = stored_as.upper()
+    found, names = catalog.getTables(None, stored_as, "%", None), []
     while found.next():
-        names.append(found.getString("TABLE_NAME").lower())
-    return names
+        # The search takes an underscore for any character.
+        if found.getString("TABLE_SCHEM") == stored_as:
+            names.append(found.getString("TABLE_NAME").lower())
+    return [f"{schema}.{name}" if schema else name for name in names]
 
 
 def _set_non_finite_aside(rows: DataFrame) -> DataFrame:

@@ -51,6 +51,24 @@ def test_reading_is_shared_among_connections(spark, database):
     assert len(shares) == database.connections and max(share["count"] for share in shares) < 150
 
 
+@pytest.mark.parametrize("column", ["number", "day", "unknown"])
+def test_numbers_and_dates_are_read_in_ranges(spark, database, column):
+    number = F.nullif(F.col("id").cast("int"), F.lit(7))
+    columns = {"number": number, "day": F.date_add(F.lit("2018-01-01"), number), "unknown": F.lit(None).cast("int")}
+    rows = spark.range(80).withColumns(columns)
+    database.replace("mart", rows)
+    shared = database.read("mart", split_by=column)
+    assert shared.rdd.getNumPartitions() == (1 if column == "unknown" else database.connections)
+    assert_same_rows(shared, rows)
+
+
+def test_tables_of_one_name_in_several_schemas_are_kept_apart(spark, warehouse):
+    sizes = {"mart": 1, "teamxa.mart": 2, "team_a.mart": 3}
+    for table, size in [*sizes.items(), ("team_a.mart", 4)]:
+        warehouse.replace(table, spark.range(size))
+    assert [warehouse.read(table).count() for table in sizes] == [1, 2, 4]
+
+
 def test_a_load_stopped_before_its_swap_is_cleared_by_the_next(spark, database, monkeypatch):
     database.replace("mart", spark.range(1))
     database.replace("mart_other", spark.range(1))

@@ -1,4 +1,4 @@
-"""The command line: one command per mart, plus refresh, ingest, query, stream and list."""
+"""The command line: one command per mart, plus refresh, compare, ingest, query, stream and list."""
 
 from __future__ import annotations
 
@@ -12,11 +12,12 @@ from pyspark.sql import SparkSession
 
 from cartloom.customers.churn import ChurnRule
 from cartloom.plans.ingest import ingest
-from cartloom.plans.marts import MARTS, run_mart
+from cartloom.plans.marts import MARTS, compare_mart, run_mart
 from cartloom.plans.refresh import refresh
+from cartloom.quality.differences import outcome_counts
 from cartloom.registry import all_queries
 from cartloom.schemas import CHANGES, CUSTOMERS, DATASETS, ITEMS, ORDERS, PRODUCTS, REVIEWS
-from cartloom.session import build_session
+from cartloom.session import build_session, materialize
 from cartloom.settings import INPUT_VARIABLE, WAREHOUSE_VARIABLE, Settings, SettingsError
 from cartloom.sources.extracts import CsvFiles, CsvFormat
 from cartloom.sources.store import replace_table
@@ -62,8 +63,19 @@ def _run_refresh(options: argparse.Namespace) -> None:
     refresh(spark, source, warehouse, options.run_dir, marts, _rule(options)).show()
 
 
+def _run_compare(options: argparse.Namespace) -> None:
+    settings, mart = _settings(options), MARTS[options.name]
+    published_as = dataclasses.replace(mart, table=options.table or mart.table)
+    compared = materialize(compare_mart(_session(options), published_as, settings, _rule(options)))
+    compared.agg(*outcome_counts()).show()
+    differing = compared.where("outcome <> 'same'")
+    if not differing.isEmpty():
+        differing.show()
+        raise SystemExit(f"{published_as.table} differs from its rebuild.")
+
+
 def _run_ingest(options: argparse.Namespace) -> None:
-    extracts = CsvFiles(_session(options), options.input, CsvFormat(options.multiline), dict(options.files))
+    extracts = CsvFiles(_session(options), options.input, _csv_format(options), dict(options.files))
     print("Stored", ", ".join(ingest(extracts, options.output)))
 
 
@@ -112,11 +124,15 @@ def _settings(options: argparse.Namespace) -> Settings:
         options.input,
         options.warehouse,
         connections=options.connections,
-        csv_format=CsvFormat(options.multiline),
+        csv_format=_csv_format(options),
         patterns=dict(options.files),
     )
 
 
+def _csv_format(options: argparse.Namespace) -> CsvFormat:
+    return CsvFormat(options.multiline, by_name=options.by_name)
+
+
 def _rule(options: argparse.Namespace) -> ChurnRule:
     return ChurnRule(options.as_of, options.lookback_days)
 
@@ -144,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     csv.add_argument("--multiline", action="store_true", help="let quoted CSV fields hold line breaks")
 
     reading = argparse.ArgumentParser(add_help=False, parents=[csv])
+    reading.add_argument("--by-name", action="store_true", help="bind fields by each file's header, not by position")
     reading.add_argument(
         "--files",
         type=_file_pattern,
@@ -173,6 +190,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--only", choices=MARTS, action="append", help="publish just this mart")
     command.set_defaults(run=_run_refresh)
 
+    command = commands.add_parser("compare", parents=[publishing, churn], help="check a table against its rebuild")
+    command.add_argument("name", choices=MARTS)
+    command.add_argument("--table", help="default: the mart's own table")
+    command.set_defaults(run=_run_compare)
+
     command = commands.add_parser("ingest", parents=[reading], help="store CSV extracts as tables for the queries")
     command.add_argument("--input", required=True, help="folder with the extracts")
     command.add_argument("--output", required=True, help="folder for the tables")

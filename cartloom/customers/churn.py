@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cartloom.entities import (
     ANSWERED,
+    DELIVERED,
     PERSON,
+    PROMISED,
     PURCHASED,
     answer_precedence,
     delivered_orders,
@@ -160,19 +162,36 @@ def by_last_review(
     last_answers = (
         reviews.where(has_valid_score() & (F.col(ANSWERED) < rule.cutoff))
         .groupBy("order_id")
-        .agg(F.max(answer_precedence()).alias("answer"))
+        .agg(F.max(answer_precedence()).alias("event"))
     )
-    per_record = (
-        lookup(purchase_rows(orders), last_answers, "order_id")
-        .groupBy("customer_id")
-        .agg(F.min(PURCHASED).alias("first"), F.max(PURCHASED).alias("last"), F.max("answer").alias("answer"))
+    reviewed = lookup(purchase_rows(orders), last_answers, "order_id")
+    return _by_last_event(customers, reviewed, F.col("event.review_score").alias("last_score"), rule)
+
+
+def by_last_delivery(customers: DataFrame, orders: DataFrame, rule: ChurnRule = ChurnRule()) -> DataFrame:
+    """The churn rate of those who had bought by the cutoff, by how late their last delivery by then was.
+
+    ``weeks_late`` counts started weeks after the promised day: 0 if on time, null if no delivery tells.
+    Of deliveries at one moment, the one that is most late counts.
+    """
+    weeks_late = F.greatest(F.ceil(F.datediff(DELIVERED, PROMISED) / 7), F.lit(0)).cast("int")
+    tells = (F.col(DELIVERED) < rule.cutoff) & F.col(PROMISED).isNotNull()
+    event = F.when(tells, F.struct(DELIVERED, weeks_late.alias("weeks_late")))
+    delivered = purchase_rows(orders).withColumn("event", event)
+    return _by_last_event(customers, delivered, F.col("event.weeks_late").alias("weeks_late"), rule)
+
+
+def _by_last_event(customers: DataFrame, purchases: DataFrame, group: Column, rule: ChurnRule) -> DataFrame:
+    """The churn rate of earlier buyers by ``group``, an expression over their purchases' greatest ``event``."""
+    per_record = purchases.groupBy("customer_id").agg(
+        F.min(PURCHASED).alias("first"), F.max(PURCHASED).alias("last"), F.max("event").alias("event")
     )
     return (
         skew_join(record_owners(customers), per_record, "customer_id")
         .groupBy(PERSON)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("answer").alias("answer"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("event").alias("event"))
         .where(F.col("first") < rule.cutoff)
-        .groupBy(F.col("answer.review_score").alias("last_score"))
+        .groupBy(group)
         .agg(F.count("*").alias("people"), F.sum(rule.flag("last")).alias("churned"))
         .select("*", _rate())
     )

@@ -75,6 +75,12 @@ def churn_by_last_review(spark: SparkSession, data_dir: str, rule: ChurnRule = C
     return churn.by_last_review(shop.customers, shop.orders, shop.reviews, rule)
 
 
+def churn_by_last_delivery(spark: SparkSession, data_dir: str, rule: ChurnRule = ChurnRule()) -> DataFrame:
+    """The churn rate by the weeks that a person's last delivery was late."""
+    shop = Shop(spark, data_dir)
+    return churn.by_last_delivery(shop.customers, shop.orders, rule)
+
+
 def churn_daily_backfill(spark: SparkSession, data_dir: str, rule: ChurnRule = ChurnRule()) -> DataFrame:
     """The churn rule replayed for every past day."""
     shop = Shop(spark, data_dir)

@@ -11,31 +11,36 @@ from cartloom.entities import APPROVED, DELIVERED, PROMISED, PURCHASED, SHIPPED,
 from cartloom.functions.times import days_between, hours_between, month_start
 from cartloom.operators.calendars import daily_steps, fill_calendar, to_date_total
 from cartloom.operators.frames import one_per_key, present
-from cartloom.operators.ordered import value_at, with_position
+from cartloom.operators.ordered import running_totals, value_at
 
 CALLED_OFF = ("canceled", "unavailable")
 
 
 def delivery_times(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Mean, exact median and 90th percentile of delivery days, and the late share, per state and month."""
+    """Mean, exact median and 90th percentile of delivery days, and the late share, per state and month.
+
+    Equal durations are counted before anything is sorted, so the sort never grows beyond the distinct ones.
+    """
     delivered = one_per_key(delivered_orders(orders), "order_id", "customer_id", PURCHASED, DELIVERED, PROMISED)
     deliveries = with_state(delivered.where(F.col(DELIVERED) >= F.col(PURCHASED)), customers).select(
-        "order_id",
         "customer_state",
         month_start(PURCHASED).alias("purchase_month"),
         days_between(PURCHASED, DELIVERED).alias("days"),
-        (F.datediff(DELIVERED, PROMISED) > 0).cast("int").alias("late"),
+        (F.datediff(DELIVERED, PROMISED) > 0).alias("is_late"),
     )
     cell = ["customer_state", "purchase_month"]
+    durations = deliveries.groupBy(*cell, "days").agg(
+        F.count("*").alias("orders"), F.count("is_late").alias("promised"), F.count_if("is_late").alias("late")
+    )
     return (
-        with_position(deliveries, cell, ["days", "order_id"])
+        running_totals(durations, cell, ["days"], position=F.col("orders"))
         .groupBy(*cell)
         .agg(
-            F.count("*").alias("order_count"),
-            F.avg("days").alias("avg_days"),
+            F.sum("orders").alias("order_count"),
+            (F.sum(F.col("days") * F.col("orders")) / F.sum("orders")).alias("avg_days"),
             value_at("days", Fraction(1, 2)).alias("median_days"),
             value_at("days", Fraction(9, 10)).alias("p90_days"),
-            F.avg("late").alias("late_rate"),
+            F.try_divide(F.sum("late"), F.sum("promised")).alias("late_rate"),
         )
     )
 

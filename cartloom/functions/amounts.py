@@ -14,6 +14,12 @@ def is_finite(amount: Column | str) -> Column:
     return F.abs(amount) < float("inf")
 
 
+def is_close(one: Column, other: Column, tolerance: float = 1e-9) -> Column:
+    """Whether two amounts are equal but for the order in which they were summed. Null equals only null."""
+    gap, scale = F.abs(one - other), F.greatest(F.abs(one), F.abs(other), F.lit(1.0))
+    return one.eqNullSafe(other) | F.coalesce(is_finite(gap) & (gap <= tolerance * scale), F.lit(False))
+
+
 def is_plausible_price(price: Column) -> Column:
     """Whether ``price`` lies strictly between zero and the ceiling."""
     return (price > 0) & (price < PRICE_CEILING)

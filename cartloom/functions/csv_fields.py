@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from cartloom.functions.text import lower
 from cartloom.schemas import DOUBLE, INT, TEXT, TIME
 
 # Possessive quantifiers keep matching linear and off the stack, however long a comment is.
@@ -30,6 +31,12 @@ def has_odd_quotes(text: Column) -> Column:
     return quotes.bitwiseAND(1) == 1
 
 
+def header_names(header: Column) -> Column:
+    """The names in a header line, without case, quotes, surrounding spaces or a byte-order mark."""
+    names = F.split(F.translate(header, '\ufeff\r"', ""), ",", -1)
+    return F.transform(names, lambda name: lower(F.trim(name)))
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record with balanced quotes, each still in its enclosing quotes."""
     quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

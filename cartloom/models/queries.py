@@ -11,6 +11,7 @@ from cartloom.customers.churn import ChurnRule
 from cartloom.entities import PURCHASED, purchase_days
 from cartloom.functions.times import midnight
 from cartloom.models import categories, churn_risk, comments, demand, recommendations, review_risk, segments, shipping
+from cartloom.models.evaluation import calibration, forecast_backtest
 from cartloom.sales.rollups import daily_totals
 from cartloom.session import checkpoint, materialize, output_path
 from cartloom.sources.store import replace_table
@@ -30,6 +31,11 @@ def churn_prediction(
     return churn_risk.predict(days, rule, path)
 
 
+def churn_prediction_calibration(spark: SparkSession, data_dir: str, rule: ChurnRule = ChurnRule()) -> DataFrame:
+    """Predicted beside observed churn per band of chance, to tell whether campaigns can be budgeted on it."""
+    return calibration(churn_prediction(spark, data_dir, rule=rule), "churned", "churn_probability")
+
+
 def low_review_prediction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, train_before: dt.date = TRAIN_BEFORE
 ) -> DataFrame:
@@ -104,6 +110,12 @@ def category_demand_forecast(spark: SparkSession, data_dir: str, train_before: d
     return demand.forecast(daily_totals(shop.items, shop.orders, shop.products), train_before)
 
 
+def category_demand_backtest(spark: SparkSession, data_dir: str, train_before: dt.date = FORECAST_FROM) -> DataFrame:
+    """The errors of the last three demand forecasts per category, beside those of repeating the last week."""
+    shop = Shop(spark, data_dir)
+    return forecast_backtest(daily_totals(shop.items, shop.orders, shop.products), train_before)
+
+
 def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring themes of low-scored comments, and what each weighs per category."""
     shop = Shop(spark, data_dir)

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from cartloom.operators.frames import stack
 from cartloom.schemas import DATASETS, LINES, Dataset
-from cartloom.session import materialize, side_by_side
+from cartloom.session import side_by_side
 from cartloom.sources.extracts import CsvFiles
 from cartloom.sources.store import replace_table
 
@@ -19,35 +15,8 @@ def ingest(extracts: CsvFiles, folder: str) -> list[str]:
         raise FileNotFoundError(f"No extracts in {extracts.folder}")
 
     def store(dataset: Dataset) -> str:
-        rows = numbered_lines(extracts, found) if dataset is LINES else extracts.read(dataset)
+        rows = extracts.lines(*found) if dataset is LINES else extracts.read(dataset)
         replace_table(rows, f"{folder}/{dataset.table}")
         return dataset.table
 
     return side_by_side(extracts.spark, store, [*found, LINES])
-
-
-def numbered_lines(extracts: CsvFiles, datasets: list[Dataset]) -> DataFrame:
-    """Every physical line of the datasets' files with its exact position, however the files are split.
-
-    Lines are counted within each split, and the sizes of a file's earlier splits supply the rest.
-    """
-    reader, split = extracts.spark.read.option("lineSep", "\n"), ["dataset", "file_name", "split_start"]
-    texts = [
-        reader.text(extracts.paths(dataset)).select(
-            F.lit(dataset.name).alias("dataset"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line_text"),
-        )
-        for dataset in datasets
-    ]
-    lines = materialize(stack(*texts).withColumn("serial", F.monotonically_increasing_id()))
-    lines_through = F.sum("lines").over(Window.partitionBy("dataset", "file_name").orderBy("split_start"))
-    offsets = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*split, (lines_through - F.col("last_serial")).alias("offset"))
-    )
-    # Stored, the offsets have a known size, which lets Spark broadcast them instead of shuffling the text.
-    numbered = lines.join(materialize(offsets), split).withColumn("line_no", F.col("serial") + F.col("offset"))
-    return numbered.select(*LINES.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartloom.customers import churn
 from cartloom.customers.churn import ChurnRule
+from cartloom.quality.differences import differences
 from cartloom.reviews import mart as reviews
 from cartloom.sales import mart as sales
 from cartloom.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, REVIEWS
@@ -74,3 +75,9 @@ def run_mart(spark: SparkSession, mart: Mart, settings: Settings, rule: ChurnRul
     published = mart.publish(settings.open_extracts(spark), settings.open_warehouse(spark), rule)
     published.show(PREVIEW_ROWS)
     return published
+
+
+def compare_mart(spark: SparkSession, mart: Mart, settings: Settings, rule: ChurnRule = ChurnRule()) -> DataFrame:
+    """How each row of the published table would fare if the job ran now. The warehouse is only read."""
+    rebuilt = mart.build(settings.open_extracts(spark), rule)
+    return differences(mart.read(settings.open_warehouse(spark)), rebuilt, mart.key)

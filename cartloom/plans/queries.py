@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartloom.customers.churn import ChurnRule
+from cartloom.operators.frames import stack
 from cartloom.plans import marts
 from cartloom.plans.backfill import MonthlySalesMart
 from cartloom.plans.order_changes import IncrementalSalesMart, OrderStore, arrival_batches
 from cartloom.plans.refresh import refresh
+from cartloom.quality.differences import differences, outcome_counts
 from cartloom.schemas import ORDERS
-from cartloom.session import output_path, scratch_path
+from cartloom.session import output_path, scratch_path, side_by_side
 from cartloom.sources.extracts import CsvFormat, open_extracts
 from cartloom.sources.tables import Shop
 from cartloom.sources.warehouse import Warehouse, open_warehouse, trial_address
@@ -25,6 +29,18 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str, warehouse: Wareho
     return refresh(spark, extracts, _or_trial(spark, warehouse), scratch_path(spark, "refresh"))
 
 
+def extract_reading_impact(spark: SparkSession, data_dir: str, rule: ChurnRule = ChurnRule()) -> DataFrame:
+    """How many rows of each mart would change if extracts were read by header and with whole comments."""
+    usual = open_extracts(spark, data_dir)
+    careful = open_extracts(spark, data_dir, CsvFormat(multiline=True, by_name=True))
+
+    def impact(mart: marts.Mart) -> DataFrame:
+        compared = differences(mart.build(usual, rule), mart.build(careful, rule), mart.key)
+        return compared.agg(F.lit(mart.name).alias("mart"), *outcome_counts())
+
+    return stack(*side_by_side(spark, impact, marts.MARTS.values()))
+
+
 def jdbc_overwrite(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the warehouse's copy of the orders table, and return what it then holds."""
     warehouse = _or_trial(spark, warehouse)

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.amounts import sum_or_zero
-from cartloom.functions.csv_fields import is_readable, split_fields, unquote
-from cartloom.functions.text import lower
+from cartloom.functions.csv_fields import header_names, is_readable, split_fields, unquote
 from cartloom.operators.frames import present, stack
 from cartloom.operators.joins import skew_join
 from cartloom.schemas import EXTRACTS, Dataset
@@ -25,8 +24,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
     """
     no_names = F.array().cast("array<string>")
     declared = F.create_map(*[F.lit(part) for dataset in EXTRACTS for part in (dataset.name, dataset.columns)])
-    header = F.translate(F.max(F.when(F.col("line_no") == 1, F.col("line_text"))), '\ufeff\r"', "")
-    names = F.transform(F.split(header, ",", -1), lambda name: lower(F.trim(name)))
+    names = header_names(F.max(F.when(F.col("line_no") == 1, F.col("line_text"))))
     per_file = lines.groupBy(*FILE).agg(
         F.coalesce(F.try_element_at(declared, "dataset"), no_names).alias("expected"),
         F.coalesce(names, no_names).alias("found"),

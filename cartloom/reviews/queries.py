@@ -25,6 +25,12 @@ def review_score_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.score_by_category(shop.items, shop.reviews, shop.products)
 
 
+def review_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's review score month by month, to catch the ones that are slipping."""
+    shop = Shop(spark, data_dir)
+    return ratings.monthly_trend(shop.items, shop.reviews, shop.products)
+
+
 def latest_review_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one review that stands for each order."""
     return ratings.latest_per_order(Shop(spark, data_dir).reviews)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.entities import (
@@ -10,13 +10,17 @@ from cartloom.entities import (
     CATEGORY,
     DELIVERED,
     PROMISED,
+    answer_precedence,
     baskets,
     delivered_orders,
+    has_low_score,
     has_valid_score,
+    order_categories,
     order_ratings,
     with_category,
 )
-from cartloom.operators.frames import one_per_key, present
+from cartloom.functions.times import month_start
+from cartloom.operators.frames import one_per_key, present, sums
 from cartloom.operators.joins import skew_join
 from cartloom.operators.ordered import with_position
 from cartloom.schemas import REVIEWS
@@ -80,3 +84,30 @@ def score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
             (F.sum("low_count") / ratings).alias("low_share"),
         )
     )
+
+
+def monthly_trend(items: DataFrame, reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and month, the reviews last answered in it, and how their mean moved since the month before.
+
+    A revised review counts with its standing score, once for each category of its order. ``change`` is null
+    after a month without reviews.
+    """
+    month, tallies = "review_month", ("review_count", "low_count", "score_sum")
+    per_order = (
+        present(reviews, "order_id", ANSWERED)
+        .where(has_valid_score())
+        .groupBy("order_id", "review_id")
+        .agg(F.max(answer_precedence()).alias("standing"))
+        .select("order_id", "standing.*")
+        .groupBy("order_id", month_start(ANSWERED).alias(month))
+        .agg(F.count("*"), F.count_if(has_low_score()), F.sum("review_score"))
+        .toDF("order_id", month, *tallies)
+    )
+    mean, series = F.col("score_sum") / F.col("review_count"), Window.partitionBy(CATEGORY).orderBy(month)
+    change = F.when(F.lag(month).over(series) == F.add_months(month, -1), mean - F.lag(mean).over(series))
+    return (
+        skew_join(order_categories(items, products), per_order, "order_id")
+        .groupBy(CATEGORY, month)
+        .agg(*sums(*tallies))
+        .select(CATEGORY, month, "review_count", "low_count", mean.alias("avg_score"), change.alias("change"))
+    )

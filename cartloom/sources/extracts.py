@@ -1,8 +1,8 @@
 """Typed reading of CSV extracts, from files or from a table of their landed lines.
 
-The header is skipped whatever it says, and fields bind to the declared columns by position. Extra fields
-are ignored. A missing, empty or unreadable field becomes null and its row stays; ``cartloom.quality``
-finds such rows.
+By default the header is skipped whatever it says, and fields bind to the declared columns by position.
+Extra fields are ignored. A missing, empty or unreadable field becomes null and its row stays;
+``cartloom.quality`` finds such rows.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from cartloom.functions.csv_fields import without_final_return
 from cartloom.schemas import LINES, Dataset
 from cartloom.sources import files
-from cartloom.sources.landed_lines import assemble_records, data_lines
+from cartloom.sources.landed_lines import assemble_records, data_lines, in_declared_order, numbered_lines
 from cartloom.sources.tables import Shop
 
 _NEVER_OCCURS = "\x1e\x1f"
@@ -31,10 +31,12 @@ class CsvFormat:
     ``multiline`` lets quoted fields hold line breaks. It is off by default, because Spark cannot split
     such files among tasks; a comment with a line break then gives a cut row and a junk row.
     ``keep_empty_text`` reads ``""`` as empty text rather than null, as database exports mean it.
+    ``by_name`` binds each file's fields by its own header, so that files may order their columns freely.
     """
 
     multiline: bool = False
     keep_empty_text: bool = False
+    by_name: bool = False
 
     @property
     def options(self) -> dict[str, str]:
@@ -67,10 +69,16 @@ class CsvFiles:
     def paths(self, dataset: Dataset) -> list[str]:
         return files.find(self.spark, self.folder, self.patterns.get(dataset.name, f"{dataset.name}*"))
 
+    def lines(self, *datasets: Dataset) -> DataFrame:
+        """The files of ``datasets`` as a table of landed lines."""
+        return numbered_lines(self.spark, {dataset.name: self.paths(dataset) for dataset in datasets})
+
     def read(self, dataset: Dataset) -> DataFrame:
         paths = self.paths(dataset)
         if not paths:
             raise FileNotFoundError(f"No extract of {dataset.name} in {self.folder}")
+        if self.csv_format.by_name:
+            return LandedLines(self.lines(dataset), self.csv_format).read(dataset)
         return read_csv(self.spark, paths, dataset, self.csv_format)
 
 
@@ -83,12 +91,17 @@ class LandedLines:
 
     def read(self, dataset: Dataset) -> DataFrame:
         lines = self.lines.where(F.col("dataset") == dataset.name)
+        records = self._records(lines)
+        if self.csv_format.by_name:
+            records = in_declared_order(records, lines, dataset.columns)
+        return _parse(records, dataset, self.csv_format)
+
+    def _records(self, lines: DataFrame) -> DataFrame:
         if not self.csv_format.multiline:
-            return _parse_lines(data_lines(lines), dataset, self.csv_format)
+            return _without_blanks(data_lines(lines))
         # The lines that a stray quote swallowed are read one by one, so they are not lost.
         texts = F.when(F.col("flaw").isNull(), F.array("text")).otherwise(F.split("text", "\n"))
-        records = assemble_records(lines).select(F.explode(texts).alias("text"))
-        return _parse(records.where(F.col("text") != ""), dataset, self.csv_format)
+        return assemble_records(lines).select("file_name", F.explode(texts).alias("text")).where(F.col("text") != "")
 
 
 def read_csv(
@@ -100,11 +113,13 @@ def read_csv(
 
 def stream_csv(reader: DataStreamReader, path: str, dataset: Dataset, csv_format: CsvFormat) -> DataFrame:
     """The rows of the CSV files that land at ``path``."""
+    if csv_format.by_name:
+        raise ValueError("A stream binds fields by position; ingest files whose columns are in another order.")
     if csv_format.multiline:
         return reader.schema(dataset.schema).options(**csv_format.file_options).csv(path)
     # Whole lines first, so that only a line feed ends a record; Spark would also end it at any return.
     lines = reader.schema("text string").csv(path, header=True, lineSep="\n", sep=_NEVER_OCCURS, quote="")
-    return _parse_lines(lines.withColumn("text", without_final_return(F.col("text"))), dataset, csv_format)
+    return _parse(_without_blanks(lines.withColumn("text", without_final_return(F.col("text")))), dataset, csv_format)
 
 
 def open_extracts(spark: SparkSession, folder: str, csv_format: CsvFormat = CsvFormat()) -> Source:
@@ -115,8 +130,8 @@ def open_extracts(spark: SparkSession, folder: str, csv_format: CsvFormat = CsvF
     return CsvFiles(spark, folder, csv_format)
 
 
-def _parse_lines(lines: DataFrame, dataset: Dataset, csv_format: CsvFormat) -> DataFrame:
-    return _parse(lines.where(F.trim("text") != ""), dataset, csv_format)
+def _without_blanks(lines: DataFrame) -> DataFrame:
+    return lines.where(F.trim("text") != "")
 
 
 def _parse(records: DataFrame, dataset: Dataset, csv_format: CsvFormat) -> DataFrame:

@@ -7,10 +7,16 @@ summaries tell each block how it starts and ends, and the blocks are then worked
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartloom.functions.csv_fields import has_odd_quotes, without_final_return
+from cartloom.functions.csv_fields import has_odd_quotes, header_names, split_fields, without_final_return
+from cartloom.operators.frames import stack
+from cartloom.operators.joins import lookup
+from cartloom.schemas import LINES
+from cartloom.session import materialize
 
 FILE = ("dataset", "file_name")
 BLOCK_LINES = 16_384
@@ -18,6 +24,33 @@ BLOCK_LINES = 16_384
 MAX_RECORD_LINES = 1_000_000
 
 
+def numbered_lines(spark: SparkSession, paths: Mapping[str, list[str]]) -> DataFrame:
+    """Every physical line of each dataset's ``paths`` with its exact position, however the files are split.
+
+    Lines are counted within each split, and the sizes of a file's earlier splits supply the rest.
+    """
+    reader, split = spark.read.option("lineSep", "\n"), ["dataset", "file_name", "split_start"]
+    texts = [
+        reader.text(its_paths).select(
+            F.lit(dataset).alias("dataset"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").alias("line_text"),
+        )
+        for dataset, its_paths in paths.items()
+    ]
+    lines = materialize(stack(*texts).withColumn("serial", F.monotonically_increasing_id()))
+    lines_through = F.sum("lines").over(Window.partitionBy("dataset", "file_name").orderBy("split_start"))
+    offsets = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .select(*split, (lines_through - F.col("last_serial")).alias("offset"))
+    )
+    # Stored, the offsets have a known size, which lets Spark broadcast them instead of shuffling the text.
+    numbered = lines.join(materialize(offsets), split).withColumn("line_no", F.col("serial") + F.col("offset"))
+    return numbered.select(*LINES.columns)
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """All lines but the headers, with ``text`` being the line without a final carriage return."""
     text = without_final_return(F.col("line_text"))
@@ -99,6 +132,28 @@ def assemble_records(
     )
 
 
+def in_declared_order(records: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``records`` with the fields of their ``text`` moved to ``columns``, as their file's header names them.
+
+    A column that the header lacks is left empty. Records of files that need no move are not touched.
+    """
+    names = header_names(F.col("line_text"))
+    layouts = (
+        lines.where(F.col("line_no") == 1)
+        .select("file_name", names.alias("names"))
+        .where(F.slice("names", 1, len(columns)) != F.lit(list(columns)))
+        .select("file_name", F.array(*[F.array_position("names", name) for name in columns]).alias("places"))
+    )
+    moved = [F.get("fields", F.col("places")[index].cast("int") - 1) for index in range(len(columns))]
+    has_layout = F.col("places").isNotNull()
+    return (
+        lookup(records, materialize(layouts), "file_name")
+        .withColumn("fields", F.when(has_layout, split_fields(F.col("text"))))
+        .withColumn("text", F.when(has_layout, F.array_join(F.array(*moved), ",", "")).otherwise(F.col("text")))
+        .select(*records.columns)
+    )
+
+
 def _either_side(keys: tuple[str, ...], order: str) -> tuple[WindowSpec, WindowSpec]:
     """Frames over the rows before and the rows after. Both grow row by row, which keeps them linear."""
 

@@ -18,6 +18,11 @@ def scan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_extracts(spark, data_dir).read(ITEMS)
 
 
+def scan_order_items_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order item extracts bound by each file's header, so that swapped columns land where they belong."""
+    return open_extracts(spark, data_dir, CsvFormat(by_name=True)).read(ITEMS)
+
+
 def scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer extracts, with zip prefixes and city names exactly as written."""
     return open_extracts(spark, data_dir).read(CUSTOMERS)

@@ -30,7 +30,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     """The same rows, equally often, in any order; floats may differ by their summation error."""
     got, wanted = sorted(rows_of(actual), key=_sort_key), sorted(rows_of(expected), key=_sort_key)
     for left, right in zip(got, wanted):
-        assert len(left) == len(right) and all(map(_same_value, left, right)), f"{left} != {right}"
+        assert len(left) == len(right) and all(map(same_value, left, right)), f"{left} != {right}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
@@ -62,7 +62,7 @@ def assert_matches_definition(result: DataFrame, query: Callable, data_dir: str)
     assert_same_rows(result, expected.fetchall())
 
 
-def _same_value(left, right) -> bool:
+def same_value(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
     return left == right

@@ -36,6 +36,15 @@ def test_refresh_runs_a_named_mart_on_files_of_other_names(spark, tmp_path):
     assert_same_rows(read_table(spark, f"{tmp_path}/out/sales_freight_mart"), EXPECTED_MARTS["sales"])
 
 
+def test_compare_fails_only_where_the_published_table_differs(spark, tmp_path):
+    places = f"--input {write_extracts(tmp_path / 'in')} --warehouse {tmp_path}/out --table old.churn"
+    run(f"churn-mart {places}")
+    run(f"compare churn {places} --by-name")
+    with pytest.raises(SystemExit, match="old.churn differs"):
+        run(f"compare churn {places} --as-of 2019-01-01")
+    assert_same_rows(read_table(spark, f"{tmp_path}/out/old.churn"), EXPECTED_MARTS["churn"])
+
+
 def test_queries_run_on_ingested_extracts_and_store_their_tables_and_results(spark, tmp_path):
     run(f"ingest --input {write_extracts(tmp_path / 'in')} --output {tmp_path}/tables")
     for name in ("order_fact", "extract_header_check"):

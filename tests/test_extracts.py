@@ -47,6 +47,13 @@ def test_fields_bind_by_position_and_text_stays_as_written(read):
     assert_same_rows(read(CUSTOMERS, content), expected)
 
 
+def test_fields_can_bind_by_the_names_in_the_header(read):
+    header = '\ufeff"CUSTOMER_CITY",note, customer_id ,customer_state\r\n'
+    content = header + '" Rio,\r\n""Sul"" ",x,c1,sp,extra\r\n\r\n,,c2\r\n'
+    expected = [("c1", None, None, ' Rio,\n"Sul" ', "sp"), ("c2", None, None, None, None)]
+    assert_same_rows(read(CUSTOMERS, content, CsvFormat(multiline=True, by_name=True)), expected)
+
+
 def test_an_unreadable_number_blanks_only_its_field(read):
     content = "header\np1,toys,4.0,3 un,99999999999,+7,-0,2147483647,2147483648\n"
     assert_same_rows(read(PRODUCTS, content), [("p1", "toys", None, None, None, 7, 0, 2147483647, None)])

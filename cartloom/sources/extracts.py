@@ -28,8 +28,8 @@ _NEVER_OCCURS = "\x1e\x1f"
 class CsvFormat:
     """How the extracts are written.
 
-    ``multiline`` lets quoted fields hold line breaks. It is off by default, because Spark cannot split
-    such files among tasks; a comment with a line break then gives a cut row and a junk row.
+    ``multiline`` lets quoted fields hold line breaks, which costs a large file further passes. Without it,
+    a comment with a line break gives a cut row and a junk row.
     ``keep_empty_text`` reads ``""`` as empty text rather than null, as database exports mean it.
     ``by_name`` binds each file's fields by its own header, so that files may order their columns freely.
     """
@@ -59,19 +59,24 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Extract files or folders named ``<dataset>*`` in ``folder``, or as ``patterns`` says per dataset."""
+    """Extract files or folders named ``<dataset>*`` in ``folder``, or as ``patterns`` says per dataset.
+
+    Spark gives a whole multiline file to one task. Files of ``split_from_bytes`` or more are therefore
+    read as landed lines, which any number of tasks can share.
+    """
 
     spark: SparkSession
     folder: str
     csv_format: CsvFormat = CsvFormat()
     patterns: Mapping[str, str] = field(default_factory=dict)
+    split_from_bytes: int = 1 << 30
 
     def paths(self, dataset: Dataset) -> list[str]:
         return files.find(self.spark, self.folder, self.patterns.get(dataset.name, f"{dataset.name}*"))
 
-    def lines(self, *datasets: Dataset) -> DataFrame:
-        """The files of ``datasets`` as a table of landed lines."""
-        return numbered_lines(self.spark, {dataset.name: self.paths(dataset) for dataset in datasets})
+    def lines(self, *datasets: Dataset, min_bytes: int = 0) -> DataFrame:
+        """The files of ``datasets``, from a size of ``min_bytes`` on, as a table of landed lines."""
+        return numbered_lines(self.spark, {dataset.name: self.paths(dataset) for dataset in datasets}, min_bytes)
 
     def read(self, dataset: Dataset) -> DataFrame:
         paths = self.paths(dataset)
@@ -79,12 +84,18 @@ class CsvFiles:
             raise FileNotFoundError(f"No extract of {dataset.name} in {self.folder}")
         if self.csv_format.by_name:
             return LandedLines(self.lines(dataset), self.csv_format).read(dataset)
-        return read_csv(self.spark, paths, dataset, self.csv_format)
+
+        rows = read_csv(self.spark, paths, dataset, self.csv_format)
+        is_large = F.col("_metadata.file_size") >= self.split_from_bytes
+        if not self.csv_format.multiline or rows.where(is_large).isEmpty():
+            return rows
+        large = LandedLines(self.lines(dataset, min_bytes=self.split_from_bytes), self.csv_format)
+        return rows.where(~is_large).union(large.read(dataset))
 
 
 @dataclass(frozen=True)
 class LandedLines:
-    """Extracts held as one row per line. Unlike files, these split among tasks even when multiline."""
+    """Extracts held as one row per line, which split among tasks even when multiline."""
 
     lines: DataFrame
     csv_format: CsvFormat = CsvFormat()

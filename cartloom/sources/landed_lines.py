@@ -24,14 +24,17 @@ BLOCK_LINES = 16_384
 MAX_RECORD_LINES = 1_000_000
 
 
-def numbered_lines(spark: SparkSession, paths: Mapping[str, list[str]]) -> DataFrame:
+def numbered_lines(spark: SparkSession, paths: Mapping[str, list[str]], min_bytes: int = 0) -> DataFrame:
     """Every physical line of each dataset's ``paths`` with its exact position, however the files are split.
 
-    Lines are counted within each split, and the sizes of a file's earlier splits supply the rest.
+    Lines are counted within each split, and the sizes of a file's earlier splits supply the rest. Files
+    smaller than ``min_bytes`` are never opened.
     """
     reader, split = spark.read.option("lineSep", "\n"), ["dataset", "file_name", "split_start"]
     texts = [
-        reader.text(its_paths).select(
+        reader.text(its_paths)
+        .where(F.col("_metadata.file_size") >= min_bytes)
+        .select(
             F.lit(dataset).alias("dataset"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),

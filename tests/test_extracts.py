@@ -54,6 +54,19 @@ def test_fields_can_bind_by_the_names_in_the_header(read):
     assert_same_rows(read(CUSTOMERS, content, CsvFormat(multiline=True, by_name=True)), expected)
 
 
+def test_a_large_multiline_file_is_shared_among_tasks(spark, configure, many_partitions, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    header, record = BROKEN_COMMENT.split("\n", 1)
+    (tmp_path / "order_reviews_small.csv").write_bytes(BROKEN_COMMENT.encode())
+    records = "".join(record.replace("r1", f"r{number}") for number in range(500))
+    (tmp_path / "order_reviews_large.csv").write_bytes(f"{header}\n{records}".encode())
+
+    shared = CsvFiles(spark, str(tmp_path), MULTILINE, split_from_bytes=10_000).read(REVIEWS)
+    assert_same_rows(shared, CsvFiles(spark, str(tmp_path), MULTILINE).read(REVIEWS))
+    shares = [share["count"] for share in shared.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 501 and max(shares) < 150
+
+
 def test_an_unreadable_number_blanks_only_its_field(read):
     content = "header\np1,toys,4.0,3 un,99999999999,+7,-0,2147483647,2147483648\n"
     assert_same_rows(read(PRODUCTS, content), [("p1", "toys", None, None, None, 7, 0, 2147483647, None)])

@@ -1,4 +1,4 @@
-"""Category names and prices of single products."""
+"""Category names, measures and prices of single products."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartloom.entities import CATEGORY
 from cartloom.functions.amounts import is_finite
+from cartloom.functions.text import lower
 from cartloom.operators.frames import present
 from cartloom.operators.joins import lookup, skew_join
 from cartloom.operators.ordered import exact_quantiles
@@ -23,6 +24,32 @@ def translate_categories(rows: DataFrame, translations: DataFrame) -> DataFrame:
     )
 
 
+def product_dimension(products: DataFrame, items: DataFrame, translations: DataFrame) -> DataFrame:
+    """One row per product that is listed or was sold, so that joining items to it loses and doubles none.
+
+    Categories are trimmed and put in lower case before they are translated. Of several listings the greatest
+    values count, and a weight must be above 0.
+    """
+    category, grams = F.nullif(lower(F.trim(CATEGORY)), F.lit("")), F.col("product_weight_g")
+    listed = (
+        present(products, "product_id")
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("listings"),
+            F.max(category).alias(CATEGORY),
+            F.max(F.when(grams > 0, grams)).alias("product_weight_g"),
+        )
+    )
+    sold = (
+        present(items, "product_id")
+        .groupBy("product_id")
+        .agg(F.count("*").alias("units"), F.count_distinct("seller_id").alias("sellers"), F.sum("price").alias("sales"))
+    )
+    counts = [F.zeroifnull(name).alias(name) for name in ("listings", "units", "sellers")]
+    known = translate_categories(listed.join(sold, "product_id", "full"), translations)
+    return known.select("product_id", CATEGORY, ENGLISH, "product_weight_g", *counts, "sales")
+
+
 def price_outliers(items: DataFrame, factor: float = 4, min_units: int = 5) -> DataFrame:
     """Items priced more than ``factor`` times above or below the exact median price of their product.
 

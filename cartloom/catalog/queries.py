@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cartloom.catalog import baskets, journeys, listings
 from cartloom.entities import CATEGORY
 from cartloom.schemas import TRANSLATIONS
+from cartloom.session import output_path
 from cartloom.sources.extracts import read_csv
+from cartloom.sources.store import replace_table
 from cartloom.sources.tables import Shop
 
 
@@ -18,6 +20,13 @@ def category_translation(spark: SparkSession, data_dir: str, lookup_csv: str | N
     return listings.translate_categories(shop.products.select("product_id", CATEGORY), translations)
 
 
+def product_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the product dimension table: one row per listed or sold product, with a clean category."""
+    shop = Shop(spark, data_dir)
+    rows = listings.product_dimension(shop.products, shop.items, shop.translations)
+    return replace_table(rows, output_path(spark, output_dir, "product_dimension"))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items priced far from their product's usual price, such as slipped decimal points."""
     return listings.price_outliers(Shop(spark, data_dir).items)

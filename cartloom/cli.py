@@ -6,6 +6,7 @@ import argparse
 import dataclasses
 import datetime as dt
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,8 @@ STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cartloom").setLevel(logging.INFO)
     try:
         options.run(options)
     except (SettingsError, FileNotFoundError) as error:

@@ -76,6 +76,17 @@ def purchase_times(orders: DataFrame) -> DataFrame:
     return one_per_key(present(orders, PURCHASED), "order_id", PURCHASED)
 
 
+def furthest_rows(orders: DataFrame) -> DataFrame:
+    """One row per order, with the record, status and purchase time of its row that has come furthest."""
+    progress = F.struct(DELIVERED, SHIPPED, APPROVED, PURCHASED, "order_status", "customer_id")
+    return (
+        present(orders, "order_id")
+        .groupBy("order_id")
+        .agg(F.max(progress).alias("furthest"))
+        .select("order_id", "furthest.customer_id", "furthest.order_status", f"furthest.{PURCHASED}")
+    )
+
+
 def baskets(items: DataFrame) -> DataFrame:
     """One row per order and product in it."""
     return present(items, "order_id", "product_id").select("order_id", "product_id").distinct()

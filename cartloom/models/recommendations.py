@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartloom.entities import PERSON, PURCHASED, baskets, purchases
 from cartloom.functions.times import midnight
-from cartloom.operators.frames import stack
+from cartloom.operators.frames import spread, stack
 from cartloom.operators.joins import skew_join
 from cartloom.operators.ordered import nearby_pairs, top_per_group, with_position
 from cartloom.session import materialize
@@ -79,7 +79,7 @@ def _best_sellers(owned: DataFrame, buyers: DataFrame, size: int) -> DataFrame:
         owned.groupBy(PERSON)
         .agg((F.count("*") + size).alias("depth"))
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .repartition(PERSON, "first")
+        .transform(spread, PERSON, "first")
         .select(PERSON, F.explode(F.sequence(first, F.least(depth, first + _RANKS_PER_ROW - 1))).alias("rank"))
     )
     return skew_join(ranks, ranking.select(F.col("position").alias("rank"), "product_id"), "rank")

@@ -17,10 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.operators.frames import stack
+from cartloom.operators.frames import spread, stack
 from cartloom.operators.joins import lookup, skew_join
 from cartloom.operators.ordered import top_per_group
-from cartloom.session import SHUFFLE_PARTITIONS, materialize
+from cartloom.session import materialize
 
 
 def repeated_pairs(
@@ -93,6 +93,5 @@ def _sliced_join(members: DataFrame, others: DataFrame, slice_size: int) -> Data
     right = skew_join(others, slices, "group").withColumn(
         "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     )
-    # A stated width keeps Spark from merging partitions that are small going in but large coming out.
-    key, width = ["group", "slices", "slice"], int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    return left.repartition(width, *key).join(right.repartition(width, *key), key)
+    key = ["group", "slices", "slice"]
+    return spread(left, *key).join(spread(right, *key), key)

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartloom.session import SHUFFLE_PARTITIONS
+
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognizes as empty."""
@@ -31,6 +33,11 @@ def present(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(lambda a, b: a & b, (F.col(name).isNotNull() for name in columns)))
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by ``key`` at full width, where Spark would merge partitions that are small but about to grow."""
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *key)
+
+
 def sums(*columns: str) -> list[Column]:
     """Aggregates that add up each of ``columns`` under its own name."""
     return [F.sum(name).alias(name) for name in columns]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Collection
 
@@ -18,6 +19,8 @@ from cartloom.session import materialize
 from cartloom.sources import files
 from cartloom.sources.store import MARKER, attempt_name, finished_folders, version_of
 
+log = logging.getLogger(__name__)
+
 MONTH = "purchase_month"
 UNKNOWN_MONTH = "unknown"
 
@@ -83,6 +86,7 @@ class MonthlySalesMart:
         balanced.write.mode("append").partitionBy(MONTH, "version").parquet(self.folder)
         for month in months:
             files.touch(self.spark, f"{self.folder}/{MONTH}={month}/version={attempt}/{MARKER}")
+        log.info("Stored the sales of %s.", ", ".join(months))
 
 
 def _dated_variants(orders: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from cartloom.sources import files
 from cartloom.sources.extracts import Source
 from cartloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def refresh(
     spark: SparkSession,
@@ -33,7 +36,9 @@ def refresh(
 
     def finish(mart: Mart) -> Mart:
         marker = f"{run_dir}/{mart.name}.finished"
-        if not files.exists(spark, marker):
+        if files.exists(spark, marker):
+            log.info("Skipping %s, which this run has published already.", mart.table)
+        else:
             warehouse.replace(mart.table, mart.build(source, rule))
             files.touch(spark, marker)
         return mart

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.quality import extract_files, tables
+from cartloom.quality import extract_files, tables, volumes
 from cartloom.schemas import REVIEWS
 from cartloom.session import output_path
 from cartloom.sources.tables import Shop
@@ -45,3 +45,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_timeline_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the order rows whose status is unknown or whose times are out of sequence."""
     return tables.quarantine_orders(Shop(spark, data_dir).orders, output_path(spark, output_dir, "checked_orders"))
+
+
+def order_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with far fewer or more orders than is usual for their weekday, such as those of a lost extract."""
+    return volumes.unusual_days(Shop(spark, data_dir).orders)

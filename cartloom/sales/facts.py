@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.entities import APPROVED, DELIVERED, PERSON, PURCHASED, SHIPPED, has_valid_score
+from cartloom.entities import PERSON, PURCHASED, SHIPPED, furthest_rows, has_valid_score
 from cartloom.operators.frames import one_per_key, present, stack
 from cartloom.operators.joins import lookup
 
@@ -15,13 +15,6 @@ def order_fact(orders: DataFrame, items: DataFrame, reviews: DataFrame, customer
 
     Of several rows for one order, the one that has come furthest speaks for it.
     """
-    progress = F.struct(DELIVERED, SHIPPED, APPROVED, PURCHASED, "order_status", "customer_id")
-    heads = (
-        present(orders, "order_id")
-        .groupBy("order_id")
-        .agg(F.max(progress).alias("furthest"))
-        .select("order_id", "furthest.customer_id", "furthest.order_status", f"furthest.{PURCHASED}")
-    )
     money = (
         items.distinct()
         .groupBy("order_id")
@@ -37,7 +30,7 @@ def order_fact(orders: DataFrame, items: DataFrame, reviews: DataFrame, customer
         .groupBy("order_id")
         .agg(F.count_distinct("review_id").alias("review_count"), F.avg("review_score").alias("avg_review_score"))
     )
-    per_order = heads.join(money, "order_id", "left").join(opinions, "order_id", "left")
+    per_order = furthest_rows(orders).join(money, "order_id", "left").join(opinions, "order_id", "left")
     buyers = one_per_key(customers, "customer_id", PERSON, "customer_state")
     return lookup(per_order, buyers, "customer_id").select(
         "order_id",

@@ -63,6 +63,12 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.daily_trend(shop.items, shop.orders, shop.products)
 
 
+def sales_by_month_and_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's sales was delivered, is under way or was called off; the mart counts it all."""
+    shop = Shop(spark, data_dir)
+    return rollups.by_month_and_status(shop.items, shop.orders)
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by month, state and category with every subtotal, for dashboards."""
     shop = Shop(spark, data_dir)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartloom.entities import CATEGORY, PURCHASED, purchase_times, with_category, with_state
+from cartloom.entities import CATEGORY, PURCHASED, furthest_rows, purchase_times, with_category, with_state
 from cartloom.functions.amounts import is_finite
 from cartloom.functions.times import month_start
 from cartloom.operators.calendars import fill_calendar, to_date_total
@@ -37,6 +37,22 @@ def daily_trend(items: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     )
 
 
+def by_month_and_status(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders, units and money per purchase month and status, with the status's share of the month's sales.
+
+    Each order counts once, as its furthest row has it.
+    """
+    month = "purchase_month"
+    return (
+        items.groupBy("order_id")
+        .agg(*_unit_totals())
+        .join(furthest_rows(orders), "order_id")
+        .groupBy(month_start(PURCHASED).alias(month), "order_status")
+        .agg(F.count("*").alias("order_count"), *sums("units", "sales", "freight"))
+        .withColumn("sales_share", F.try_divide("sales", F.sum("sales").over(Window.partitionBy(month))))
+    )
+
+
 def sales_cube(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Units, distinct orders, sales and freight for every subset of month, state and category.
 

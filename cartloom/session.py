@@ -24,6 +24,8 @@ _STARTUP = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops and micro-batches run the same plans over and over, more of them than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream clones the session, and isolated sessions would each compile the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _TUNING = {

@@ -8,6 +8,7 @@ a time. ``superseded`` lists the versions of a replaced table that its owner may
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Sequence
@@ -21,6 +22,8 @@ from cartloom.operators.joins import skew_join
 from cartloom.schemas import FLAG, LONG, schema_of
 from cartloom.sources import files
 
+log = logging.getLogger(__name__)
+
 MARKER = "_SUCCESS"
 
 
@@ -59,6 +62,7 @@ class VersionedTable:
             folder = f"{self.path}/version={attempt_name(version)}"
             rows.select(*self.schema.fieldNames()).write.parquet(folder)
             files.touch(self.spark, f"{folder}/{MARKER}")
+            log.info("Stored version %d of %s.", version, self.path)
         return self.read([folder])
 
     def latest(self, before: int | None = None) -> DataFrame:

@@ -75,6 +75,7 @@ class JdbcWarehouse:
                 loaded = self._count(side_table)
                 if loaded == expected:
                     self._swap_in(side_table, table)
+                    log.info("Published %d rows as %s.", loaded, table)
                     return
                 log.warning("Load of %s holds %d rows instead of %d.", table, loaded, expected)
         raise RuntimeError(f"Could not load {table} exactly; the published table is unchanged.")

@@ -86,11 +86,10 @@ class CsvFiles:
             return LandedLines(self.lines(dataset), self.csv_format).read(dataset)
 
         rows = read_csv(self.spark, paths, dataset, self.csv_format)
-        is_large = F.col("_metadata.file_size") >= self.split_from_bytes
-        if not self.csv_format.multiline or rows.where(is_large).isEmpty():
+        if not self.csv_format.multiline or all(files.size(self.spark, path) < self.split_from_bytes for path in paths):
             return rows
         large = LandedLines(self.lines(dataset, min_bytes=self.split_from_bytes), self.csv_format)
-        return rows.where(~is_large).union(large.read(dataset))
+        return rows.where(F.col("_metadata.file_size") < self.split_from_bytes).union(large.read(dataset))
 
 
 @dataclass(frozen=True)

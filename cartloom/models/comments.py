@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -18,7 +18,7 @@ from cartloom.models.saved import SavedModel
 from cartloom.operators.frames import empty, present
 from cartloom.operators.joins import skew_join
 from cartloom.schemas import DOUBLE, INT, LONG, TEXT, schema_of
-from cartloom.session import checkpoint, side_by_side
+from cartloom.session import checkpoint
 
 NEUTRAL_SCORE = 3.0
 
@@ -80,7 +80,9 @@ def complaint_topics(
 
     vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=20_000).fit(complaints)
     documents = vectorizer.transform(complaints)
-    model = _likeliest_topics(documents, topics)
+    # Full passes with almost no damping make this batch variational Bayes, which settles in few passes.
+    passes = {"maxIter": 20, "subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 0.01}
+    model = LDA(k=topics, docConcentration=[0.3], optimizeDocConcentration=False, seed=1, **passes).fit(documents)
     vocabulary = vectorizer.vocabulary
     top_words = [[vocabulary[term] for term in row.termIndices] for row in sorted(model.describeTopics(8).collect())]
 
@@ -99,18 +101,5 @@ def complaint_topics(
     )
 
 
-def _likeliest_topics(documents: DataFrame, topics: int, starts: int = 3) -> LDAModel:
-    """The best of several fits, as one may split a theme in two and merge two others."""
-
-    def fit(seed: int) -> tuple[float, LDAModel]:
-        # Full passes with almost no damping make this batch variational Bayes, which settles in few passes.
-        passes = {"maxIter": 20, "subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 0.01}
-        lda = LDA(k=topics, docConcentration=[0.3], optimizeDocConcentration=False, seed=seed, **passes)
-        model = lda.fit(documents)
-        return model.logLikelihood(documents), model
-
-    return max(side_by_side(documents.sparkSession, fit, range(starts)), key=lambda fitted: fitted[0])[1]
-
-
 def _with_words(comments: DataFrame) -> DataFrame:
     return comments.withColumn("words", words(F.concat_ws(" ", "review_comment_title", "review_comment_message")))

@@ -4,14 +4,16 @@ WITH lines AS (
     FROM extract_lines WHERE dataset = 'order_items'
 ),
 headers AS (
-    SELECT file_name,
-        [lower(trim(name, ' ')) FOR name IN string_split(translate(text, chr(65279) || chr(13) || '"', ''), ',')] AS found
+    SELECT file_name, [
+        lower(trim(name, ' ')) FOR name IN string_split(translate(text, chr(65279) || chr(13) || '"', ''), ',')
+    ] AS found
     FROM lines WHERE line_no = 1
 ),
 split AS (
     SELECT
         coalesce(
-            found, ['order_id', 'order_item_id', 'product_id', 'seller_id', 'shipping_limit_date', 'price', 'freight_value']
+            found,
+            ['order_id', 'order_item_id', 'product_id', 'seller_id', 'shipping_limit_date', 'price', 'freight_value']
         ) AS names,
         [
             nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')

@@ -97,13 +97,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so later plans know its true size and can prune its columns.
 
     Loops need this: a checkpoint inherits its plan's size estimate, which self-joins square each time.
+    ``options`` go to the Parquet writer.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

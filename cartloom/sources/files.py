@@ -32,6 +32,22 @@ def touch(spark: SparkSession, location: str) -> None:
     system.createNewFile(path)
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file with its parent folders. Fails if the file is there already."""
+    system, path = _resolve(spark, location)
+    stream = system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def uri(spark: SparkSession, location: str) -> str:
+    """``location`` as a full URI, which names the same place on every machine and outside Hadoop."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

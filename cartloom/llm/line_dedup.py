@@ -173,7 +173,8 @@ class LineIndex:
     def _changed(self, references: DataFrame, changes: DataFrame) -> LineIndex:
         """The index after ``changes``: new rows for ``counts``, with each key's count ``before``."""
         changes = materialize(changes)
-        counts = self.counts.join(changes, _KEY, "left_anti").unionByName(changes.drop("before"))
+        still_held = changes.where(F.col("documents") > 0).drop("before")
+        counts = self.counts.join(changes, _KEY, "left_anti").unionByName(still_held)
         common = self._is_common("documents")
         needed = math.ceil(counts.where(common).count() / (_FULLEST * (cuckoo.SLOTS << self.rule.bucket_bits)))
         if needed > self.shards:

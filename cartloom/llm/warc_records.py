@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import string
 import uuid
+import zlib
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -73,7 +74,10 @@ def revisit(capture: Capture, captured_at: dt.datetime, payload_bytes: int, orig
 
 def parse(member: bytes) -> Record:
     """The record in one gzip member, checked against its stated length and payload digest."""
-    header, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
+    try:
+        header, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
+    except (gzip.BadGzipFile, EOFError, zlib.error) as error:
+        raise DamagedRecord(f"A record cannot be decompressed: {error}") from error
     version, *lines = header.decode().split("\r\n")
     fields = dict(line.split(": ", 1) for line in lines)
     block = rest.removesuffix(_BLANK_LINE)

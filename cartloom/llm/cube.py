@@ -22,13 +22,17 @@ def is_open(chances: np.ndarray) -> np.ndarray:
     return (chances > 0) & (chances < 1)
 
 
-def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, held_back: int = 0) -> np.ndarray:
     """``chances`` with all but two at 0 or 1, and with the same sum, size-weighted sum and expectations.
 
-    Units fly in squads side by side, and the squads' leftovers are regrouped, so the cost is linear.
+    Units fly in squads side by side, and the squads' leftovers are regrouped, so the cost is linear. A very
+    large unit needs other large ones to make up for it, and a close landing needs small ones, so both wait for
+    the last squad. The ``held_back`` largest do not fly at all, but stay open for a flight with units from elsewhere.
     """
-    chances = _snap(chances)
-    while len(flying := np.flatnonzero(is_open(chances))) > CONSTRAINTS:
+    chances, largest_first = _snap(chances), np.argsort(-sizes, kind="stable")[held_back:]
+    while len(flying := largest_first[is_open(chances[largest_first])]) > CONSTRAINTS:
+        if len(flying) > _SQUAD:
+            flying = flying[_SQUAD // 2 : -_SQUAD // 4]
         squads = -(-len(flying) // _SQUAD)
         padding = (0, -len(flying) % squads)
         squad_chances, squad_sizes = (

@@ -4,8 +4,8 @@ A source that should give ``rate`` times its size repeats each document ``floor(
 with the probability that is left. Drawing those independently would miss the target by chance. The cube method
 draws them so that both the size and the number of documents taken from each source meet their expectations.
 
-Each source is dealt into blocks of bounded size, which fly in parallel. The two documents that a block leaves
-open fly again with those of the other blocks, until one block per source remains and lands.
+Each source is dealt into blocks of bounded size, which fly in parallel. A block's largest documents and
+the two that it leaves open fly with those of the other blocks, until one block per source remains and lands.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from cartloom.session import materialize
 # Adds the column ``weight`` to a table with one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
 
+_MOST_HELD_BACK = 128
 _UNIT_SCHEMA = (
     "doc_id long, text_hash long, source string, size long, source_size long, target double, "
     "whole_copies long, chance double, lot long, blocks long"
@@ -133,12 +134,13 @@ def source_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFr
 
 def _draw(units: DataFrame, most_blocks: int, block_rows: int) -> DataFrame:
     """``units`` with every ``chance`` at 0 or 1."""
-    pooled = block_rows // cube.CONSTRAINTS
+    held_back = min(block_rows // 8, _MOST_HELD_BACK)
+    pooled = block_rows // (held_back + cube.CONSTRAINTS)
     undecided = (F.col("chance") > 0) & (F.col("chance") < 1)
     decided = []
     while True:
         dealt = units.withColumn("block", F.pmod("lot", "blocks"))
-        flown = map_groups(dealt, ["source", "block"], _fly_block, _UNIT_SCHEMA)
+        flown = map_groups(dealt, ["source", "block"], _fly_block, _UNIT_SCHEMA, held_back=held_back)
         if most_blocks <= 1:
             return stack(*decided, flown)
         flown = materialize(flown)
@@ -147,11 +149,12 @@ def _draw(units: DataFrame, most_blocks: int, block_rows: int) -> DataFrame:
         most_blocks = math.ceil(most_blocks / pooled)
 
 
-def _fly_block(block: pa.Table) -> pa.Table:
+def _fly_block(block: pa.Table, held_back: int) -> pa.Table:
     block = block.drop_columns("block").sort_by([(name, "ascending") for name in ("lot", *IDENTITY)])
     sizes = block["size"].to_numpy()
     random = np.random.default_rng(block["lot"][0].as_py() % 2**64)
-    chances = cube.fly(block["chance"].to_numpy(), sizes, random)
     if block["blocks"][0].as_py() == 1:
-        chances = cube.land(chances, sizes)
+        chances = cube.land(cube.fly(block["chance"].to_numpy(), sizes, random), sizes)
+    else:
+        chances = cube.fly(block["chance"].to_numpy(), sizes, random, held_back)
     return block.set_column(block.schema.get_field_index("chance"), "chance", pa.array(chances))

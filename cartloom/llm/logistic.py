@@ -19,6 +19,7 @@ _NEW_TERMS_PER_SWEEP = 200
 _TERM_RIDGE = 0.02
 _DENSE_RIDGE = 1.0
 _LONGEST_STEP = 2.0
+_TELLING_WEIGHT = 2.0
 
 MAX_TERMS = _SWEEPS * _NEW_TERMS_PER_SWEEP
 
@@ -41,10 +42,10 @@ class LinearModel:
 
 
 def fit(terms: pa.ListArray, dense: np.ndarray, labels: np.ndarray, penalty: float) -> LinearModel:
-    """Fit by coordinate descent with an L1 ``penalty``. Rows whose label is NaN are not learned from.
+    """Fit by coordinate descent with a ``penalty`` that keeps most weights at 0. Rows with a NaN label are skipped.
 
     Each sweep admits the terms that most exceed their penalty. That grows with the root of a term's frequency,
-    as chance correlations do.
+    as chance correlations do, and fades as its weight grows, so that a telling term suffices on its own.
     """
     counted = (~np.isnan(labels)).astype(float)
     labels = np.nan_to_num(labels)
@@ -76,7 +77,8 @@ def fit(terms: pa.ListArray, dense: np.ndarray, labels: np.ndarray, penalty: flo
         for term in (*np.flatnonzero(weights), *admitted):
             holders = rows[bounds[term] : bounds[term + 1]]
             residuals, curvatures = slopes(holders)
-            step = (residuals.sum() - thresholds[term] - _TERM_RIDGE * weights[term]) / (curvatures.sum() + _TERM_RIDGE)
+            restraint = thresholds[term] / (1 + (weights[term] / _TELLING_WEIGHT) ** 2) + _TERM_RIDGE * weights[term]
+            step = (residuals.sum() - restraint) / (curvatures.sum() + _TERM_RIDGE)
             step = max(min(step, _LONGEST_STEP), -_LONGEST_STEP / 2, -weights[term])
             weights[term] += step
             margins[holders] += step

@@ -4,7 +4,7 @@ Each model reads the text's terms and the probabilities of all earlier categorie
 probabilities come from models that never saw the example. A later model so learns how far to trust the
 predictions that it will really get, rather than the labels or an overfitted echo of them.
 
-A text's terms are its lower-case words and their first letters, as a crude stem, hashed to 32 bits.
+A text's terms are its lower-case words and their first letters, as crude stems, hashed to 32 bits.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from cartloom.llm.tasks import Batches, by_bytes, map_batches, map_groups, ship_
 from cartloom.llm.words import PLAIN, split_words
 from cartloom.session import materialize
 
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 6)
 _STYLE_INPUTS = 2
 _MODEL_SCHEMA = "terms array<long>, term_weights array<double>, dense_weights array<double>"
 
@@ -187,12 +187,14 @@ def _describe(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
     """The sorted distinct terms of each text, and its style: the shares of repeated words and of non-word bytes."""
     cleaned = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"[^\x00-\x7F\pL\pM\pN]", " ")
     words = split_words(cleaned, PLAIN)
-    stems = pc.binary_slice(words.vocabulary, 0, _STEM_BYTES).dictionary_encode()
-    hashes = _hashes(words.vocabulary, seed=0), _hashes(stems.dictionary, seed=1)[stems.indices.to_numpy()]
+    hashes = [_hashes(words.vocabulary, seed=0)]
+    for length in _STEM_BYTES:
+        stems = pc.binary_slice(words.vocabulary, 0, length).dictionary_encode()
+        hashes.append(_hashes(stems.dictionary, seed=length)[stems.indices.to_numpy()])
 
     owners = arrays.owners(words.counts)
     holders, held = arrays.distinct_pairs(owners, words.codes)
-    rows, terms = arrays.distinct_pairs(np.tile(holders, 2), np.concatenate([kind[held] for kind in hashes]))
+    rows, terms = arrays.distinct_pairs(np.tile(holders, len(hashes)), np.concatenate([kind[held] for kind in hashes]))
 
     size = pc.binary_length(cleaned).to_numpy()
     in_words = np.bincount(owners, pc.binary_length(words.vocabulary).to_numpy()[words.codes], len(texts))

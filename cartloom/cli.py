@@ -107,7 +107,7 @@ def _run_stream(options: argparse.Namespace) -> None:
     inputs = []
     for dataset in streamed:
         source = (spark, f"{options.landing}/{dataset.name}", dataset, options.files_per_batch)
-        inputs.append(parquet_stream(*source) if options.parquet else csv_stream(*source, CsvFormat(options.multiline)))
+        inputs.append(parquet_stream(*source) if options.parquet else csv_stream(*source, _csv_format(options)))
     job = kind(spark, options.output, options.every, options.state_partitions)
     job.start(*inputs, *[Shop(spark, options.data).read(dataset) for dataset in fixed]).awaitTermination()
     job.read().show()
@@ -133,19 +133,21 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def _csv_format(options: argparse.Namespace) -> CsvFormat:
-    return CsvFormat(options.multiline, by_name=options.by_name)
+    return CsvFormat(options.multiline, by_name=options.by_name, escape=options.escape)
 
 
 def _rule(options: argparse.Namespace) -> ChurnRule:
     return ChurnRule(options.as_of, options.lookback_days)
 
 
-def _file_pattern(text: str) -> tuple[str, str]:
+def _file_patterns(text: str) -> list[tuple[str, str]]:
     dataset, _, pattern = text.partition("=")
     names = [known.name for known in DATASETS]
-    if dataset not in names or not pattern:
-        raise argparse.ArgumentTypeError(f"expected DATASET=GLOB, with one of {', '.join(names)}")
-    return dataset, pattern
+    if dataset in names and pattern:
+        return [(dataset, pattern)]
+    if "{dataset}" in text:
+        return [(name, text.replace("{dataset}", name)) for name in names]
+    raise argparse.ArgumentTypeError(f"expected a glob with {{dataset}}, or DATASET=GLOB with one of {', '.join(names)}")
 
 
 def _days(text: str) -> int:
@@ -156,21 +158,22 @@ def _days(text: str) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartloom", description="Marketplace analytics on Spark.")
-    parser.set_defaults(as_of=ChurnRule.as_of, lookback_days=ChurnRule.lookback_days)
+    parser.set_defaults(as_of=ChurnRule.as_of, lookback_days=ChurnRule.lookback_days, by_name=False)
     commands = parser.add_subparsers(dest="command", required=True)
 
     csv = argparse.ArgumentParser(add_help=False)
     csv.add_argument("--multiline", action="store_true", help="let quoted CSV fields hold line breaks")
+    csv.add_argument("--escape", choices=['"', "\\"], default='"', help="what precedes a quote inside a quoted field")
 
     reading = argparse.ArgumentParser(add_help=False, parents=[csv])
     reading.add_argument("--by-name", action="store_true", help="bind fields by each file's header, not by position")
     reading.add_argument(
         "--files",
-        type=_file_pattern,
-        action="append",
+        type=_file_patterns,
+        action="extend",
         default=[],
         metavar="DATASET=GLOB",
-        help="the files of a dataset, if they are not called DATASET*",
+        help="the files of a dataset, if they are not called DATASET*; or one glob with {dataset} for all",
     )
 
     publishing = argparse.ArgumentParser(add_help=False, parents=[reading])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -19,16 +21,57 @@ _SPELLINGS = {
     TIME: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?",
 }
 
+# Readers take a few more spellings of a time: with a T, without seconds, or with fractions of one.
+_READABLE_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?\z"
+
+
+class QuoteEffect(NamedTuple):
+    """What a line does to the quoting around it.
+
+    It ``opens`` if it starts outside quotes and ends inside them. If it starts inside them, it either
+    ``continues`` that record or starts a new one, and ``stays`` tells whether it then ends inside quotes.
+    """
+
+    opens: Column
+    stays: Column
+    continues: Column
+
 
 def without_final_return(line: Column) -> Column:
     """``line`` less the carriage return that a Windows line end leaves on it."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def has_odd_quotes(text: Column) -> Column:
-    """Whether ``text`` opens a quoted field without closing it, or the reverse."""
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    return quotes.bitwiseAND(1) == 1
+def quotes_by_parity(line: Column) -> QuoteEffect:
+    """Every quote opens or closes, wherever it stands. The checks use this, so that a stray quote shows."""
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    is_odd = quotes.bitwiseAND(1) == 1
+    return QuoteEffect(is_odd, ~is_odd, F.lit(True))
+
+
+def quotes_by_field(line: Column, escape: str = '"') -> QuoteEffect:
+    """A quote opens a field only at the field's start, so an inch mark further on is ordinary text.
+
+    A field that was never closed gives itself away when the next quote is not at a field's end, or when that
+    line is well-formed only on its own. That line then starts a new record.
+    """
+    body = _quoted_text(escape)
+
+    def ends_open(text: Column) -> Column:
+        return text.rlike(rf'\A(?:(?:"{body}"|(?!"))[^,]*+,)*+"{body}\z')
+
+    def is_well_formed(text: Column) -> Column:
+        return text.rlike(rf'\A(?:(?:"{body}"|[^",]*+),)*+(?:"{body}"?|[^",]*+)\z')
+
+    has_quote, resumed = line.contains('"'), F.concat(F.lit('"'), line)
+    opens = has_quote & ends_open(line)
+    fits = line.rlike(rf'\A{body}(?:",|"?\z)') & (is_well_formed(resumed) | ~is_well_formed(line))
+    return QuoteEffect(opens, ~has_quote | F.when(fits, ends_open(resumed)).otherwise(opens), ~has_quote | fits)
+
+
+def read_time(text: Column) -> Column:
+    """The real time that ``text`` spells, else null. Spark's own parser would take any number for a year."""
+    return F.when(text.rlike(_READABLE_TIME), text.try_cast(TIME))
 
 
 def header_names(header: Column) -> Column:
@@ -43,6 +86,11 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ",", -1))
 
 
+def split_fields_as_read(record: Column, escape: str = '"') -> Column:
+    """Like ``split_fields``, but as readers see them: only a quote at a field's start encloses it."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f'((?:"{_quoted_text(escape)}")?+[^,]*+),'), 1)
+
+
 def unquote(field: Column) -> Column:
     """The value of a field: enclosing quotes dropped, doubled quotes halved, empty as null."""
     enclosed = field.startswith('"') & field.endswith('"')
@@ -55,3 +103,9 @@ def is_readable(value: Column, kind: DataType) -> Column:
     if kind == TEXT:
         return F.lit(True)
     return value.isNull() | (value.rlike(rf"\A{_SPELLINGS[kind]}\z") & value.try_cast(kind).isNotNull())
+
+
+def _quoted_text(escape: str) -> str:
+    """A pattern for all that can stand between a field's quotes."""
+    mark = rf"\x{{{ord(escape):x}}}"
+    return '(?:[^"]++|"")*+' if escape == '"' else f'(?:[^"{mark}]++|{mark}["{mark}]?+|"")*+'

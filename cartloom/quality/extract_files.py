@@ -70,9 +70,9 @@ def resent_files(lines: DataFrame) -> DataFrame:
 def line_split_report(lines: DataFrame) -> DataFrame:
     """Per file, how many records a line-by-line read cuts short and how many junk rows it adds."""
     records = (
-        locate_records(lines)
+        locate_records(data_lines(lines))
         .groupBy("file_name", "first_line")
-        .agg(F.count("*").alias("lines"), F.count_if(~F.col("is_empty")).alias("line_rows"))
+        .agg(F.count("*").alias("lines"), F.count_if(F.col("text") != "").alias("line_rows"))
     )
     return (
         stack(records, lines.select("file_name").distinct())
@@ -116,7 +116,7 @@ def quarantine_extracts(lines: DataFrame, folder: str) -> DataFrame:
     """
 
     def store_good_records(dataset: Dataset) -> DataFrame:
-        records = assemble_records(lines.where(F.col("dataset") == dataset.name))
+        records = assemble_records(data_lines(lines.where(F.col("dataset") == dataset.name)), fields=len(dataset.schema))
         checked = checkpoint(check_records(records, dataset))
         replace_table(present(checked, "row").select("row.*"), f"{folder}/{dataset.table}")
         return present(checked, "reason").drop("row")

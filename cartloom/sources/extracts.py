@@ -11,12 +11,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from cartloom.functions.csv_fields import without_final_return
-from cartloom.schemas import LINES, Dataset
+from cartloom.functions.csv_fields import QuoteEffect, quotes_by_field, read_time, without_final_return
+from cartloom.schemas import LINES, TEXT, TIME, Dataset, schema_of
 from cartloom.sources import files
 from cartloom.sources.landed_lines import assemble_records, data_lines, in_declared_order, numbered_lines
 from cartloom.sources.tables import Shop
@@ -28,27 +29,30 @@ _NEVER_OCCURS = "\x1e\x1f"
 class CsvFormat:
     """How the extracts are written.
 
-    ``multiline`` lets quoted fields hold line breaks, which costs a large file further passes. Without it,
-    a comment with a line break gives a cut row and a junk row.
+    ``multiline`` lets quoted fields hold line breaks, which costs a file that has any further passes. Without
+    it, a comment with a line break gives a cut row and a junk row.
     ``keep_empty_text`` reads ``""`` as empty text rather than null, as database exports mean it.
     ``by_name`` binds each file's fields by its own header, so that files may order their columns freely.
+    ``escape`` stands before a quote inside a quoted field: a second quote, or in some exports a backslash.
+    ``keep_returns`` is for multiline files whose lines end in bare line feeds: every carriage return is text.
     """
 
     multiline: bool = False
     keep_empty_text: bool = False
     by_name: bool = False
+    escape: str = '"'
+    keep_returns: bool = False
 
     @property
     def options(self) -> dict[str, str]:
-        options = {"escape": '"', "mode": "PERMISSIVE"}
+        options = {"escape": self.escape, "mode": "PERMISSIVE"}
         if self.keep_empty_text:
             # With a null marker that never occurs, only fields without any characters are null.
             options["nullValue"] = _NEVER_OCCURS
         return options
 
-    @property
-    def file_options(self) -> dict[str, str]:
-        return {**self.options, "header": "true", "multiLine": str(self.multiline)}
+    def quoting(self, line: Column) -> QuoteEffect:
+        return quotes_by_field(line, self.escape)
 
 
 class Source(Protocol):
@@ -61,35 +65,35 @@ class Source(Protocol):
 class CsvFiles:
     """Extract files or folders named ``<dataset>*`` in ``folder``, or as ``patterns`` says per dataset.
 
-    Spark gives a whole multiline file to one task. Files of ``split_from_bytes`` or more are therefore
-    read as landed lines, which any number of tasks can share.
+    Spark would give a whole multiline file to one task, and let an unclosed quote swallow the rest of it.
+    Such files are therefore read as landed lines, whatever their size.
     """
 
     spark: SparkSession
     folder: str
     csv_format: CsvFormat = CsvFormat()
     patterns: Mapping[str, str] = field(default_factory=dict)
-    split_from_bytes: int = 1 << 30
 
     def paths(self, dataset: Dataset) -> list[str]:
         return files.find(self.spark, self.folder, self.patterns.get(dataset.name, f"{dataset.name}*"))
 
-    def lines(self, *datasets: Dataset, min_bytes: int = 0) -> DataFrame:
-        """The files of ``datasets``, from a size of ``min_bytes`` on, as a table of landed lines."""
-        return numbered_lines(self.spark, {dataset.name: self.paths(dataset) for dataset in datasets}, min_bytes)
+    def lines(self, *datasets: Dataset) -> DataFrame:
+        """The files of ``datasets`` as a table of landed lines."""
+        return numbered_lines(self.spark, {dataset.name: self.paths(dataset) for dataset in datasets})
 
     def read(self, dataset: Dataset) -> DataFrame:
         paths = self.paths(dataset)
         if not paths:
             raise FileNotFoundError(f"No extract of {dataset.name} in {self.folder}")
-        if self.csv_format.by_name:
+        if self.csv_format.by_name or (self.csv_format.multiline and not self._every_line_is_a_record(paths)):
             return LandedLines(self.lines(dataset), self.csv_format).read(dataset)
+        return read_csv(self.spark, paths, dataset, self.csv_format)
 
-        rows = read_csv(self.spark, paths, dataset, self.csv_format)
-        if not self.csv_format.multiline or all(files.size(self.spark, path) < self.split_from_bytes for path in paths):
-            return rows
-        large = LandedLines(self.lines(dataset, min_bytes=self.split_from_bytes), self.csv_format)
-        return rows.where(F.col("_metadata.file_size") < self.split_from_bytes).union(large.read(dataset))
+    def _every_line_is_a_record(self, paths: list[str]) -> bool:
+        """Whether reading line by line gives the same rows as assembling records, which is much dearer."""
+        line = F.col("value") if self.csv_format.keep_returns else without_final_return(F.col("value"))
+        is_special = self.csv_format.quoting(line).opens | line.contains("\r") | line.rlike(r"\A[\x00-\x20]*+\z")
+        return self.spark.read.text(paths, lineSep="\n").where(is_special).isEmpty()
 
 
 @dataclass(frozen=True)
@@ -103,22 +107,24 @@ class LandedLines:
         lines = self.lines.where(F.col("dataset") == dataset.name)
         records = self._records(lines)
         if self.csv_format.by_name:
-            records = in_declared_order(records, lines, dataset.columns)
+            records = in_declared_order(records, lines, dataset.columns, self.csv_format.escape)
         return _parse(records, dataset, self.csv_format)
 
     def _records(self, lines: DataFrame) -> DataFrame:
         if not self.csv_format.multiline:
             return _without_blanks(data_lines(lines))
-        # The lines that a stray quote swallowed are read one by one, so they are not lost.
+        records = assemble_records(data_lines(lines, self.csv_format.keep_returns), self.csv_format.quoting)
+        # The lines that follow an unclosed quote are read one by one, so they are not lost.
         texts = F.when(F.col("flaw").isNull(), F.array("text")).otherwise(F.split("text", "\n"))
-        return assemble_records(lines).select("file_name", F.explode(texts).alias("text")).where(F.col("text") != "")
+        return records.select("file_name", F.explode(texts).alias("text")).where(F.col("text") != "")
 
 
 def read_csv(
     spark: SparkSession, path: str | list[str], dataset: Dataset, csv_format: CsvFormat = CsvFormat()
 ) -> DataFrame:
-    """The rows of the CSV files at ``path``, which may be a file, a folder, a glob or a list of these."""
-    return spark.read.schema(dataset.schema).options(**csv_format.file_options).csv(path)
+    """One row per line of the CSV files at ``path``, which may be a file, a folder, a glob or a list of these."""
+    reader = spark.read.schema(_with_times_as_text(dataset)).options(**csv_format.options)
+    return _with_times(reader.csv(path, header=True), dataset)
 
 
 def stream_csv(reader: DataStreamReader, path: str, dataset: Dataset, csv_format: CsvFormat) -> DataFrame:
@@ -126,7 +132,8 @@ def stream_csv(reader: DataStreamReader, path: str, dataset: Dataset, csv_format
     if csv_format.by_name:
         raise ValueError("A stream binds fields by position; ingest files whose columns are in another order.")
     if csv_format.multiline:
-        return reader.schema(dataset.schema).options(**csv_format.file_options).csv(path)
+        reader = reader.schema(_with_times_as_text(dataset)).options(**csv_format.options)
+        return _with_times(reader.csv(path, header=True, multiLine=True), dataset)
     # Whole lines first, so that only a line feed ends a record; Spark would also end it at any return.
     lines = reader.schema("text string").csv(path, header=True, lineSep="\n", sep=_NEVER_OCCURS, quote="")
     return _parse(_without_blanks(lines.withColumn("text", without_final_return(F.col("text")))), dataset, csv_format)
@@ -145,6 +152,15 @@ def _without_blanks(lines: DataFrame) -> DataFrame:
 
 
 def _parse(records: DataFrame, dataset: Dataset, csv_format: CsvFormat) -> DataFrame:
-    parsed = F.from_csv("text", dataset.schema.simpleString(), csv_format.options)
+    parsed = F.from_csv("text", _with_times_as_text(dataset).simpleString(), csv_format.options)
     # A generator keeps later filters from being pushed down into a second parse of each record.
-    return records.select(F.inline(F.array(parsed)))
+    return _with_times(records.select(F.inline(F.array(parsed))), dataset)
+
+
+def _with_times_as_text(dataset: Dataset) -> StructType:
+    return schema_of(**{column.name: TEXT if column.dataType == TIME else column.dataType for column in dataset.schema})
+
+
+def _with_times(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    times = [column.name for column in dataset.schema if column.dataType == TIME]
+    return rows.withColumns({name: read_time(F.col(name)) for name in times})

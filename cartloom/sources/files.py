@@ -20,12 +20,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The bytes of the file at ``location``, or of all files in the folder there."""
-    system, path = _resolve(spark, location)
-    return system.getContentSummary(path).getLength()
-
-
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, with its parent folders, unless it is there already."""
     system, path = _resolve(spark, location)

@@ -7,12 +7,18 @@ summaries tell each block how it starts and ends, and the blocks are then worked
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartloom.functions.csv_fields import has_odd_quotes, header_names, split_fields, without_final_return
+from cartloom.functions.csv_fields import (
+    QuoteEffect,
+    header_names,
+    quotes_by_parity,
+    split_fields_as_read,
+    without_final_return,
+)
 from cartloom.operators.frames import stack
 from cartloom.operators.joins import lookup
 from cartloom.schemas import LINES
@@ -20,21 +26,18 @@ from cartloom.session import materialize
 
 FILE = ("dataset", "file_name")
 BLOCK_LINES = 16_384
-# Beyond this, two stray quotes have swallowed a stretch of the file that would not fit in one row.
-MAX_RECORD_LINES = 1_000_000
 
+Quoting = Callable[[Column], QuoteEffect]
 
-def numbered_lines(spark: SparkSession, paths: Mapping[str, list[str]], min_bytes: int = 0) -> DataFrame:
+
+def numbered_lines(spark: SparkSession, paths: Mapping[str, list[str]]) -> DataFrame:
     """Every physical line of each dataset's ``paths`` with its exact position, however the files are split.
 
-    Lines are counted within each split, and the sizes of a file's earlier splits supply the rest. Files
-    smaller than ``min_bytes`` are never opened.
+    Lines are counted within each split, and the sizes of a file's earlier splits supply the rest.
     """
     reader, split = spark.read.option("lineSep", "\n"), ["dataset", "file_name", "split_start"]
     texts = [
-        reader.text(its_paths)
-        .where(F.col("_metadata.file_size") >= min_bytes)
-        .select(
+        reader.text(its_paths).select(
             F.lit(dataset).alias("dataset"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -54,88 +57,72 @@ def numbered_lines(spark: SparkSession, paths: Mapping[str, list[str]], min_byte
     return numbered.select(*LINES.columns)
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame, keep_returns: bool = False) -> DataFrame:
     """All lines but the headers, with ``text`` being the line without a final carriage return."""
-    text = without_final_return(F.col("line_text"))
+    text = F.col("line_text") if keep_returns else without_final_return(F.col("line_text"))
     return lines.where(F.col("line_no") != 1).select(*FILE, "line_no", text.alias("text"))
 
 
-def locate_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Add to each data line the ``first_line`` and ``last_line`` of its record, and its ``block``.
+def locate_records(data: DataFrame, quoting: Quoting = quotes_by_parity, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Add to ``data_lines`` their record's ``first_line`` and ``last_line``, their ``block`` and if they start ``inside``.
 
-    A record takes in further lines while it holds an odd number of quotes. ``last_line`` is null if the
-    file ends first. Empty lines between records are left out.
+    A record takes in further lines while it is inside quotes. ``last_line`` is null if they never close.
+    Empty lines between records are left out.
     """
-    marked = data_lines(lines).withColumns(
-        {
-            "block": F.floor(F.col("line_no") / block_lines),
-            "is_empty": F.col("text") == "",
-            "toggle": F.when(has_odd_quotes(F.col("text")), F.col("line_no")),
-        }
-    )
-    earlier_blocks, later_blocks = _either_side(FILE, "block")
-    borders = (
-        marked.groupBy(*FILE, "block")
-        .agg(F.count("toggle").alias("toggles"), F.min("toggle").alias("first"), F.max("toggle").alias("last"))
-        .select(
-            *FILE,
-            "block",
-            F.zeroifnull(F.sum("toggles").over(earlier_blocks)).alias("toggles_before"),
-            F.max("last").over(earlier_blocks).alias("toggle_before"),
-            F.min("first").over(later_blocks).alias("toggle_after"),
-        )
-    )
+    opens, stays, continues, inside = map(F.col, (*QuoteEffect._fields, "inside"))
+    marked = data.withColumns(
+        {"block": F.floor(F.col("line_no") / block_lines), **quoting(F.col("text"))._asdict()}
+    ).withColumn("end", F.when(~stays | ~continues, F.struct("line_no", continues.alias("closes"))))
 
     earlier, later = _either_side((*FILE, "block"), "line_no")
-    starts_quoted = (F.col("toggles_before") + F.count("toggle").over(earlier)).bitwiseAND(1) == 1
-    ends_quoted = starts_quoted != F.col("toggle").isNotNull()
-    opened_at = F.coalesce(F.max("toggle").over(earlier), "toggle_before")
-    closed_at = F.coalesce(F.min("toggle").over(later), "toggle_after")
+    start = F.when(~(inside & continues), F.col("line_no"))
+    end = F.coalesce(F.min("end").over(later), "end_after")
+    last_line = F.when(~F.when(inside, stays).otherwise(opens), F.col("line_no")).when(end["closes"], end["line_no"])
     return (
-        marked.join(borders, [*FILE, "block"])
+        _with_inside(marked.join(_block_borders(marked), [*FILE, "block"]), earlier, F.col("starts_inside"))
         .select(
-            *FILE,
+            *data.columns,
             "block",
-            "line_no",
-            "text",
-            "is_empty",
-            F.when(starts_quoted, opened_at).otherwise(F.col("line_no")).alias("first_line"),
-            F.when(ends_quoted, closed_at).otherwise(F.col("line_no")).alias("last_line"),
+            "inside",
+            F.coalesce(start, F.max(start).over(earlier), "start_before").alias("first_line"),
+            last_line.alias("last_line"),
         )
-        .where(~F.col("is_empty") | (F.col("first_line") != F.col("line_no")))
+        .where((F.col("text") != "") | inside)
     )
 
 
 def assemble_records(
-    lines: DataFrame, block_lines: int = BLOCK_LINES, max_record_lines: int = MAX_RECORD_LINES
+    data: DataFrame, quoting: Quoting = quotes_by_parity, block_lines: int = BLOCK_LINES, fields: int | None = None
 ) -> DataFrame:
-    """One row per record: its file, its first ``line_no``, and its ``text`` with lines joined.
+    """One row per record of ``data_lines``: its file, its first ``line_no``, and its ``text`` with lines joined.
 
-    A record that never closes, or only after ``max_record_lines``, may be as large as its file. It keeps
-    all its text, but as one row per block, ordered by ``piece``, with ``flaw`` set to ``open_quote`` or
-    ``too_long``. Other records have piece 0 and no flaw.
+    A record that never closes may be as large as its file. It keeps all its text, but as one row per block,
+    ordered by ``piece``, with the ``flaw`` ``open_quote``. So does a record of more than a block's lines that
+    has other than ``fields`` fields, if these are given; its flaw is ``field_count``. All other records are
+    whole at any length, with piece 0 and no flaw.
     """
-    plain = data_lines(lines)
-    if plain.where(has_odd_quotes(F.col("text"))).isEmpty():
+    if data.where(quoting(F.col("text")).opens).isEmpty():
         # Most datasets have no line breaks in their fields; one look at them saves shuffling their text.
-        return plain.where(F.col("text") != "").withColumns(
+        return data.where(F.col("text") != "").withColumns(
             {"flaw": F.lit(None).cast("string"), "piece": F.lit(0).cast("long")}
         )
 
-    flaw = F.when(F.col("last_line").isNull(), "open_quote").when(
-        F.col("last_line") - F.col("first_line") >= max_record_lines, "too_long"
-    )
+    located = locate_records(data, quoting, block_lines)
+    flaw = F.when(F.col("last_line").isNull(), "open_quote")
+    if fields is not None:
+        long_records = located.where(F.col("last_line") - F.col("first_line") >= block_lines)
+        located = lookup(located, materialize(_count_fields(long_records)), [*FILE, "first_line"])
+        flaw = flaw.when(F.col("fields") != fields, "field_count")
     piece = F.when(flaw.isNull(), 0).otherwise(F.col("block") - F.floor(F.col("first_line") / block_lines))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
     return (
-        locate_records(lines, block_lines)
-        .groupBy(*FILE, "first_line", flaw.alias("flaw"), piece.alias("piece"))
+        located.groupBy(*FILE, "first_line", flaw.alias("flaw"), piece.alias("piece"))
         .agg(F.array_join(in_order["text"], "\n").alias("text"))
         .select(*FILE, F.col("first_line").alias("line_no"), "text", "flaw", "piece")
     )
 
 
-def in_declared_order(records: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def in_declared_order(records: DataFrame, lines: DataFrame, columns: Sequence[str], escape: str) -> DataFrame:
     """``records`` with the fields of their ``text`` moved to ``columns``, as their file's header names them.
 
     A column that the header lacks is left empty. Records of files that need no move are not touched.
@@ -151,12 +138,62 @@ def in_declared_order(records: DataFrame, lines: DataFrame, columns: Sequence[st
     has_layout = F.col("places").isNotNull()
     return (
         lookup(records, materialize(layouts), "file_name")
-        .withColumn("fields", F.when(has_layout, split_fields(F.col("text"))))
+        .withColumn("fields", F.when(has_layout, split_fields_as_read(F.col("text"), escape)))
         .withColumn("text", F.when(has_layout, F.array_join(F.array(*moved), ",", "")).otherwise(F.col("text")))
         .select(*records.columns)
     )
 
 
+def _count_fields(located: DataFrame) -> DataFrame:
+    """The ``fields`` of each record, from the commas outside quotes in each of its lines."""
+    resumed = F.when(F.col("inside"), F.concat(F.lit('"'), "text")).otherwise(F.col("text"))
+    commas = F.length(F.regexp_replace(resumed, '"[^"]*+"?|[^",]++', ""))
+    return located.groupBy(*FILE, "first_line").agg((F.sum(commas) + 1).alias("fields"))
+
+
+def _block_borders(marked: DataFrame) -> DataFrame:
+    """Per block: whether it ``starts_inside`` quotes, the ``start_before`` it and the ``end_after`` it of a record."""
+
+    def replay(inside: bool) -> Column:
+        def step(state: Column, line: Column) -> Column:
+            return F.struct(
+                F.when(state["inside"], line["stays"]).otherwise(line["opens"]).alias("inside"),
+                F.when(state["inside"] & line["continues"], state["start"]).otherwise(line["line_no"]).alias("start"),
+            )
+
+        at_first = F.struct(F.lit(inside).alias("inside"), F.lit(None).cast("long").alias("start"))
+        return F.aggregate("effects", at_first, step)
+
+    effect = F.when(F.col("opens") | F.col("end").isNotNull(), F.struct("line_no", *QuoteEffect._fields))
+    blocks = (
+        marked.groupBy(*FILE, "block")
+        .agg(F.sort_array(F.collect_list(effect)).alias("effects"), F.min("end").alias("end"))
+        .select(*FILE, "block", "end", replay(False).alias("from_outside"), replay(True).alias("from_inside"))
+        .withColumns({"opens": F.col("from_outside.inside"), "stays": F.col("from_inside.inside")})
+    )
+    earlier, later = _either_side(FILE, "block")
+    last_start = F.when(F.col("inside"), F.col("from_inside.start")).otherwise(F.col("from_outside.start"))
+    return _with_inside(blocks, earlier, F.lit(False)).select(
+        *FILE,
+        "block",
+        F.col("inside").alias("starts_inside"),
+        F.max(last_start).over(earlier).alias("start_before"),
+        F.min("end").over(later).alias("end_after"),
+    )
+
+
+def _with_inside(rows: DataFrame, earlier: WindowSpec, at_first: Column) -> DataFrame:
+    """Add whether each line or block starts ``inside`` quotes.
+
+    A row leaves the state alone, flips it, or settles it whatever it was. So the state is the one that was
+    last settled, flipped as often as has happened since.
+    """
+    opens, stays, flipped = F.col("opens"), F.col("stays"), F.col("flipped")
+    settled = F.last(F.when(opens == stays, opens != flipped), ignorenulls=True).over(earlier)
+    flips = rows.withColumn("flipped", F.count_if(opens & ~stays).over(earlier) % 2 == 1)
+    return flips.withColumn("inside", F.coalesce(settled, at_first) != flipped)
+
+
 def _either_side(keys: tuple[str, ...], order: str) -> tuple[WindowSpec, WindowSpec]:
     """Frames over the rows before and the rows after. Both grow row by row, which keeps them linear."""
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from cartloom.catalog.queries import category_translation
 from cartloom.plans.ingest import ingest
-from cartloom.quality.extract_files import quarantine_extracts
+from cartloom.plans.queries import warehouse_full_refresh
+from cartloom.quality.extract_files import check_records, quarantine_extracts
 from cartloom.quality.tables import quarantine_orders
 from cartloom.schemas import CUSTOMERS, EXTRACTS, LINES, ORDERS, PRODUCTS, REVIEWS
 from cartloom.sources.extracts import CsvFiles, CsvFormat, LandedLines
-from cartloom.sources.landed_lines import assemble_records
+from cartloom.sources.landed_lines import assemble_records, data_lines
 from cartloom.sources.queries import scan_order_reviews
 from cartloom.sources.store import read_table
 from cartloom.sources.tables import Shop
@@ -61,8 +62,8 @@ def test_a_large_multiline_file_is_shared_among_tasks(spark, configure, many_par
     records = "".join(record.replace("r1", f"r{number}") for number in range(500))
     (tmp_path / "order_reviews_large.csv").write_bytes(f"{header}\n{records}".encode())
 
-    shared = CsvFiles(spark, str(tmp_path), MULTILINE, split_from_bytes=10_000).read(REVIEWS)
-    assert_same_rows(shared, CsvFiles(spark, str(tmp_path), MULTILINE).read(REVIEWS))
+    shared = CsvFiles(spark, str(tmp_path), MULTILINE).read(REVIEWS)
+    assert_same_rows(shared, spark.read.csv(str(tmp_path), REVIEWS.schema, escape='"', header=True, multiLine=True))
     shares = [share["count"] for share in shared.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 501 and max(shares) < 150
 
@@ -78,6 +79,13 @@ def test_times_are_read_without_any_zone(read):
     assert_same_rows(read(ORDERS, content), expected)
 
 
+@pytest.mark.parametrize("csv_format", [CsvFormat(), MULTILINE], ids=["by line", "multiline"])
+def test_a_bare_number_is_no_time(read, csv_format):
+    content = "header\no1,c1,s,1234,-1234,99999,0000,2018-01-02 03:04:05.250000\n"
+    expected = [("o1", "c1", "s", None, None, None, None, at("2018-01-02 03:04:05.250"))]
+    assert_same_rows(read(ORDERS, content, csv_format), expected)
+
+
 def test_a_line_break_in_a_comment_gives_a_cut_row_and_a_junk_row(read):
     expected = [
         ("r1", "o1", 5, None, 'one, "two"', None, None),
@@ -166,23 +174,64 @@ def test_records_are_assembled_across_block_borders(spark, many_partitions, bloc
                 pending = []
         expected += [(name, pending[0][0], "open_quote", record)] if pending else []
 
-    pieces = defaultdict(list)
-    for row in assemble_records(frame(spark, LINES, landed), block_lines).orderBy("piece").collect():
+    pieces, data = defaultdict(list), data_lines(frame(spark, LINES, landed))
+    for row in assemble_records(data, block_lines=block_lines).orderBy("piece").collect():
         pieces[row.file_name, row.line_no, row.flaw].append(row.text)
     assert any(flaw for _, _, flaw, _ in expected)
     assert_same_rows([(*record, "\n".join(texts)) for record, texts in pieces.items()], expected)
 
 
-def test_a_runaway_record_stays_in_pieces(spark):
-    lines = frame(spark, LINES, file_lines("d", "f", 'header\n"a\nb\nc\nd\ne"\nf\n'))
-    records = assemble_records(lines, block_lines=2, max_record_lines=4).select("line_no", "flaw", "piece", "text")
-    expected = [(2, "too_long", 0, '"a\nb'), (2, "too_long", 1, "c\nd"), (2, "too_long", 2, 'e"'), (7, None, 0, "f")]
-    assert_same_rows(records, expected)
-
-
-def test_an_unclosed_quote_does_not_swallow_the_later_rows(spark):
-    lines = frame(spark, LINES, file_lines("order_reviews", "f", 'header\nr1,o1,5,,"cut\nr2,o2,4\n'))
-    assert_same_rows(LandedLines(lines, MULTILINE).read(REVIEWS).select("review_id"), [("r1",), ("r2",)])
+def test_a_long_record_stays_in_pieces_only_if_its_fields_do_not_add_up(spark):
+    content = 'header\n"a\nb,,\nc",x,"\nd\ne"\nc1,u1,1,"a,\nb\nc\nd\ne",sp\n'
+    data = data_lines(frame(spark, LINES, file_lines("customers", "f", content)))
+    checked = check_records(assemble_records(data, block_lines=2, fields=5), CUSTOMERS)
+    pieces = [(2, "field_count", piece, text, None) for piece, text in enumerate(['"a\nb,,', 'c",x,"\nd', 'e"'])]
+    found = checked.select("line_no", "reason", "piece", "raw_text", "row.customer_city")
+    assert_same_rows(found, [*pieces, (7, None, 0, None, "a,\nb\nc\nd\ne")])
+
+
+def test_an_unclosed_quote_does_not_swallow_the_later_rows(read):
+    content = 'header\nr1,o1,5,,"cut\nr2,o2,4\nr3,o3,3,,"two\nlines"\nr4,o4,2,,"cut\nr5,o5,1\n'
+    expected = [("r1", "cut"), ("r2", None), ("r3", "two\nlines"), ("r4", "cut"), ("r5", None)]
+    assert_same_rows(read(REVIEWS, content, MULTILINE).select("review_id", "review_comment_message"), expected)
+
+
+@pytest.mark.parametrize("third", ["one line", "two\nlines"])
+def test_an_inch_mark_is_ordinary_text(read, third):
+    messages = ['tv 32" ok', "fine", third, 'tv 40"', "good"]
+    fields = [f'"{message}"' if message is third else message for message in messages]
+    content = "header\n" + "".join(f"r,o,5,,{field},,\n" for field in fields)
+    assert_same_rows(read(REVIEWS, content, MULTILINE).select("review_comment_message"), zip(messages))
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_quotes_may_be_escaped_with_a_backslash(read, multiline):
+    gap = "\n" if multiline else " "
+    content = f'header\nc1,u1,1,"say \\",{gap}\\"hi\\\\",sp\nc2\n'
+    expected = [("c1", "u1", "1", f'say ",{gap}"hi\\', "sp"), ("c2", None, None, None, None)]
+    assert_same_rows(read(CUSTOMERS, content, CsvFormat(multiline, escape="\\")), expected)
+
+
+@pytest.mark.parametrize("block_lines", [1, 4, 1000])
+def test_stray_quotes_across_block_borders_lose_no_well_formed_record(spark, many_partitions, block_lines):
+    well_formed = ["{},plain", '{},"a, b",c', '{},"",x', '"{}","a\n\nb ""c""",d', '{},"a\n""\n","b\nc"', '{},", x"']
+    strays = ['{},tv 32" ok,x', '{},a"b"c"d,x', '{},"never closed,x', '{},"a"b,c', '{}, "late']
+    draw = random.Random(block_lines)
+    shapes = draw.choices(well_formed + strays, k=400)
+    content = "\n".join(["header", *(shape.format(number) for number, shape in enumerate(shapes))])
+    data = data_lines(frame(spark, LINES, file_lines("d", "f", content)))
+    rows = assemble_records(data, MULTILINE.quoting, block_lines).orderBy("line_no", "piece").collect()
+    found = [text for row in rows for text in (row.text.split("\n") if row.flaw else [row.text])]
+    assert found == [shape.format(number) for number, shape in enumerate(shapes)]
+
+
+def test_a_refresh_counts_customers_with_a_quote_in_their_town(spark, tmp_path):
+    towns = ['d"Oeste', "Rio", 'Olho d"Agua', "Sul"]
+    customers = "".join(f"c{number},u{number},1,{town},sp\n" for number, town in enumerate(towns))
+    orders = "".join(f"o{number},c{number},delivered,2018-01-01\n" for number in range(4))
+    lines = file_lines("customers", "c", f"header\n{customers}") + file_lines("orders", "o", f"header\n{orders}")
+    totals = warehouse_full_refresh(spark, write_shop(tmp_path, {"extract_lines": lines}))
+    assert_same_rows(totals, [("sales", 0, 0.0), ("review", 0, 0.0), ("churn", 1, 4.0)])
 
 
 def test_every_record_lands_in_one_table_and_a_rerun_adds_no_copies(spark, tmp_path):

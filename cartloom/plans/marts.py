@@ -33,7 +33,7 @@ class Mart:
 
     def publish(self, source: Source, warehouse: Warehouse, rule: ChurnRule = ChurnRule()) -> DataFrame:
         """Replace the mart's table, and return the rows that the warehouse now holds."""
-        warehouse.replace(self.table, self.build(source, rule))
+        warehouse.replace(self.table, self.build(source, rule), self.split_by)
         return self.read(warehouse)
 
     def read(self, warehouse: Warehouse) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Publishing jobs over a folder of tables. Without a ``warehouse`` they use a throwaway one."""
+"""Publishing jobs over a folder of tables.
+
+Without a ``warehouse`` they use the one that the environment names, or else a throwaway one.
+"""
 
 from __future__ import annotations
 
@@ -16,9 +19,10 @@ from cartloom.plans.refresh import refresh
 from cartloom.quality.differences import differences, outcome_counts
 from cartloom.schemas import ORDERS
 from cartloom.session import output_path, scratch_path, side_by_side
+from cartloom.settings import Settings
 from cartloom.sources.extracts import CsvFormat, open_extracts
 from cartloom.sources.tables import Shop
-from cartloom.sources.warehouse import Warehouse, open_warehouse, trial_address
+from cartloom.sources.warehouse import Warehouse
 
 CHANGE_BATCHES = 3
 
@@ -26,7 +30,7 @@ CHANGE_BATCHES = 3
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild all three marts from the raw extracts, and report their control totals."""
     extracts = open_extracts(spark, data_dir, CsvFormat(multiline=True))
-    return refresh(spark, extracts, _or_trial(spark, warehouse), scratch_path(spark, "refresh"))
+    return refresh(spark, extracts, _chosen(spark, data_dir, warehouse), scratch_path(spark, "refresh"))
 
 
 def extract_reading_impact(spark: SparkSession, data_dir: str, rule: ChurnRule = ChurnRule()) -> DataFrame:
@@ -43,19 +47,19 @@ def extract_reading_impact(spark: SparkSession, data_dir: str, rule: ChurnRule =
 
 def jdbc_overwrite(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the warehouse's copy of the orders table, and return what it then holds."""
-    warehouse = _or_trial(spark, warehouse)
-    warehouse.replace(ORDERS.table, Shop(spark, data_dir).orders)
+    warehouse = _chosen(spark, data_dir, warehouse)
+    warehouse.replace(ORDERS.table, Shop(spark, data_dir).orders, split_by="order_id")
     return warehouse.read(ORDERS.table, split_by="order_id")
 
 
 def jdbc_read_back(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the review mart from the typed tables, and read it back over parallel connections."""
-    return marts.REVIEW.publish(Shop(spark, data_dir), _or_trial(spark, warehouse))
+    return marts.REVIEW.publish(Shop(spark, data_dir), _chosen(spark, data_dir, warehouse))
 
 
 def mart_preview(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the sales mart from the typed tables, and return its first ten rows by key."""
-    return marts.SALES.preview(marts.SALES.publish(Shop(spark, data_dir), _or_trial(spark, warehouse)))
+    return marts.SALES.preview(marts.SALES.publish(Shop(spark, data_dir), _chosen(spark, data_dir, warehouse)))
 
 
 def sales_month_backfill(
@@ -94,5 +98,5 @@ def sales_mart_incremental(spark: SparkSession, data_dir: str, output_dir: str |
     return mart.read()
 
 
-def _or_trial(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
-    return warehouse or open_warehouse(spark, trial_address(spark))
+def _chosen(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
+    return warehouse or Settings.or_trial(spark, data_dir).open_warehouse(spark)

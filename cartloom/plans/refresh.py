@@ -39,7 +39,7 @@ def refresh(
         if files.exists(spark, marker):
             log.info("Skipping %s, which this run has published already.", mart.table)
         else:
-            warehouse.replace(mart.table, mart.build(source, rule))
+            warehouse.replace(mart.table, mart.build(source, rule), mart.split_by)
             files.touch(spark, marker)
         return mart
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -9,7 +10,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from cartloom.sources.extracts import CsvFiles, CsvFormat, Source, open_extracts
-from cartloom.sources.warehouse import JdbcWarehouse, Warehouse, open_warehouse
+from cartloom.sources.warehouse import JdbcWarehouse, Warehouse, open_warehouse, trial_address
+
+log = logging.getLogger(__name__)
 
 INPUT_VARIABLE = "CARTLOOM_INPUT"
 WAREHOUSE_VARIABLE = "CARTLOOM_WAREHOUSE"
@@ -44,6 +47,15 @@ class Settings:
             **others,
         )
 
+    @classmethod
+    def or_trial(cls, spark: SparkSession, input_dir: str, **others) -> Settings:
+        """Like ``from_environment``, but with a throwaway warehouse if the environment names none."""
+        if os.environ.get(WAREHOUSE_VARIABLE):
+            return cls.from_environment(input_dir, **others)
+        address = trial_address(spark)
+        log.warning("%s is not set; publishing to the throwaway warehouse %s.", WAREHOUSE_VARIABLE, address)
+        return cls(input_dir, address, **others)
+
     def open_extracts(self, spark: SparkSession) -> Source:
         if self.patterns:
             return CsvFiles(spark, self.input_dir, self.csv_format, self.patterns)

@@ -24,8 +24,10 @@ from cartloom.sources.store import read_table, replace_table
 log = logging.getLogger(__name__)
 
 # Names that need no quoting and that PostgreSQL would not silently cut short, with or without a schema.
-_TABLE_NAME = re.compile(r"([a-z][a-z0-9_]{0,62}\.)?[a-z][a-z0-9_]{0,62}")
-_HEX_DIGITS = "0123456789abcdef"
+_TABLE_NAME = re.compile(r"([a-z][a-z0-9_]{0,62}\.)?[a-z][a-z0-9_]{0,62}", re.IGNORECASE | re.ASCII)
+_SAMPLED_KEYS_PER_CONNECTION = 200
+# PostgreSQL cannot index a longer value.
+_INDEXABLE_BYTES = 2000
 _NON_FINITE = "__non_finite"
 # PostgreSQL's JDBC class; the server chooses the type of text values; a batch is sent as one insert.
 _POSTGRESQL = {"driver": "org.postgresql.Driver", "stringtype": "unspecified", "reWriteBatchedInserts": "true"}
@@ -34,8 +36,11 @@ _POSTGRESQL = {"driver": "org.postgresql.Driver", "stringtype": "unspecified", "
 class Warehouse(Protocol):
     """Where marts are published."""
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the content of ``table``. Readers see the old or the new rows, never a mix."""
+    def replace(self, table: str, rows: DataFrame, split_by: str | None = None) -> None:
+        """Make ``rows`` the content of ``table``. Readers see the old or the new rows, never a mix.
+
+        The table is laid out for being read in ranges of ``split_by``.
+        """
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """The published rows. Tasks share the reading by ``split_by``, a column of ids, whole numbers or dates."""
@@ -59,12 +64,15 @@ class JdbcWarehouse:
     # Tables computed side by side take turns to load, which keeps that bound and rules out DDL deadlocks.
     _turn: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Load a side table, verify it, and swap it in within one transaction."""
-        _check_name(table)
+    def replace(self, table: str, rows: DataFrame, split_by: str | None = None) -> None:
+        """Load a side table, verify and index it, and swap it in within one transaction."""
+        table = _folded_name(table)
         # Computed at the cluster's full width first; only the transfer is narrowed to the connections.
         rows = checkpoint(rows)
         expected = rows.count()
+        indexed = split_by and self._can_index(rows, split_by)
+        if indexed:
+            rows = rows.repartitionByRange(self.connections, split_by).sortWithinPartitions(split_by)
         if self._is_derby:
             rows = _set_non_finite_aside(rows)
         with self._turn:
@@ -74,6 +82,8 @@ class JdbcWarehouse:
                 # A task that is lost just after its commit runs again and inserts its rows a second time.
                 loaded = self._count(side_table)
                 if loaded == expected:
+                    if indexed:
+                        self._index(side_table, split_by)
                     self._swap_in(side_table, table)
                     log.info("Published %d rows as %s.", loaded, table)
                     return
@@ -81,7 +91,7 @@ class JdbcWarehouse:
         raise RuntimeError(f"Could not load {table} exactly; the published table is unchanged.")
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        _check_name(table)
+        table = _folded_name(table)
         properties = {
             "fetchsize": str(self.batch_size),
             "preferTimestampNTZ": "true",
@@ -91,7 +101,7 @@ class JdbcWarehouse:
         }
         rows = self.spark.read.jdbc(self.url, table, properties=properties)
         if split_by and rows.schema[split_by].dataType == TEXT:
-            shares = _shares_by_last_digit(split_by, self.connections)
+            shares = self._text_ranges(table, split_by, properties)
             rows = self.spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
         elif split_by:
             ranges = self._ranges(table, split_by, properties)
@@ -102,6 +112,34 @@ class JdbcWarehouse:
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
+    def _can_index(self, rows: DataFrame, column: str) -> bool:
+        if rows.schema[column].dataType != TEXT:
+            return True
+        return not self._is_derby and rows.where(F.octet_length(column) > _INDEXABLE_BYTES).isEmpty()
+
+    def _index(self, table: str, column: str) -> None:
+        with self._transaction() as connection:
+            name = f"cartloom_index_{uuid.uuid4().hex}"
+            connection.createStatement().executeUpdate(f'CREATE INDEX {name} ON {table} ("{column}")')
+
+    def _text_ranges(self, table: str, column: str, properties: dict[str, str]) -> list[str] | None:
+        """Ranges of ``column`` with about as many rows each, which every row lies in exactly one of.
+
+        The database sorts the sample that the borders come from, since its collation need not be Spark's.
+        """
+        key = f'CAST("{column}" AS VARCHAR(128))' if self._is_derby else f'"{column}"'
+        share = _SAMPLED_KEYS_PER_CONNECTION * self.connections / max(self._count(table), 1)
+        sample = f"(SELECT {key} AS border FROM {table} WHERE RANDOM() < {share:E} ORDER BY 1) drawn"
+        drawn = self.spark.read.jdbc(self.url, sample, properties=properties).collect()
+        # Databases disagree on what a backslash or a control character means in a literal.
+        usable = [value for (value,) in drawn if value and value.isprintable() and "\\" not in value]
+        if not usable or self.connections < 2:
+            return None
+        chosen = dict.fromkeys(usable[len(usable) * step // self.connections] for step in range(1, self.connections))
+        borders = ["'" + value.replace("'", "''") + "'" for value in chosen]
+        between = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(borders, borders[1:])]
+        return [f'{key} < {borders[0]} OR "{column}" IS NULL', *between, f"{key} >= {borders[-1]}"]
+
     def _ranges(self, table: str, column: str, properties: dict[str, str]) -> dict[str, str]:
         """Reader options that cut the span of ``column`` into one range per connection, if it has values."""
         span = f'(SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {table}) span'
@@ -161,11 +199,11 @@ class FolderWarehouse:
     spark: SparkSession
     folder: str
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        replace_table(rows, f"{self.folder}/{_check_name(table)}")
+    def replace(self, table: str, rows: DataFrame, split_by: str | None = None) -> None:
+        replace_table(rows, f"{self.folder}/{_folded_name(table)}")
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/{_check_name(table)}")
+        return read_table(self.spark, f"{self.folder}/{_folded_name(table)}")
 
 
 def open_warehouse(
@@ -199,10 +237,11 @@ def trial_address(spark: SparkSession) -> str:
     return f"jdbc:derby:{location.path};create=true"
 
 
-def _check_name(table: str) -> str:
+def _folded_name(table: str) -> str:
+    """``table`` in lower case, as PostgreSQL reads a name without quotes."""
     if not _TABLE_NAME.fullmatch(table):
-        raise ValueError(f"A schema or table name has up to 63 lower-case letters, digits or underscores: {table!r}")
-    return table
+        raise ValueError(f"A schema or table name has up to 63 letters, digits or underscores: {table!r}")
+    return table.lower()
 
 
 def _load_prefix(table: str) -> str:
@@ -239,15 +278,3 @@ def _put_non_finite_back(rows: DataFrame) -> DataFrame:
         name = aside.removesuffix(_NON_FINITE)
         rows = rows.withColumn(name, F.coalesce(name, F.col(aside).cast("double"))).drop(aside)
     return rows
-
-
-def _shares_by_last_digit(column: str, connections: int) -> list[str] | None:
-    """Conditions that every row meets exactly one of, evenly so for decimal and hexadecimal ids."""
-    count = min(connections, len(_HEX_DIGITS))
-    if count < 2:
-        return None
-    shares = [
-        " OR ".join(f"\"{column}\" LIKE '%{digit}'" for digit in _HEX_DIGITS[share::count])
-        for share in range(1, count)
-    ]
-    return [*shares, f"\"{column}\" IS NULL OR NOT ({' OR '.join(shares)})"]

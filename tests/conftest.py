@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cartloom.session import build_session
+from cartloom.settings import WAREHOUSE_VARIABLE
 from tests.building import write_shop
 from tests.odd_shop import odd_tables
 
@@ -23,6 +24,8 @@ MANY_PARTITIONS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    # No test may publish to a warehouse that the developer has configured.
+    os.environ.pop(WAREHOUSE_VARIABLE, None)
     conf = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",

@@ -36,6 +36,14 @@ def test_refresh_runs_a_named_mart_on_files_of_other_names(spark, tmp_path):
     assert_same_rows(read_table(spark, f"{tmp_path}/out/sales_freight_mart"), EXPECTED_MARTS["sales"])
 
 
+def test_one_template_names_all_files_and_a_table_name_may_have_capitals(spark, tmp_path):
+    extracts = write_extracts(tmp_path / "in", name="export_{}_2018.csv")
+    places = f"--input {extracts} --files *_{{dataset}}_*.csv --escape \\ --warehouse {tmp_path}/out"
+    run(f"review-mart {places} --table Public.Review_Scores")
+    run(f"compare review {places} --table public.REVIEW_SCORES")
+    assert_same_rows(read_table(spark, f"{tmp_path}/out/public.review_scores"), EXPECTED_MARTS["review"])
+
+
 def test_compare_fails_only_where_the_published_table_differs(spark, tmp_path):
     places = f"--input {write_extracts(tmp_path / 'in')} --warehouse {tmp_path}/out --table old.churn"
     run(f"churn-mart {places}")

@@ -1,9 +1,15 @@
 """Publishing to a database (Derby, inside the test's own JVM) and to a folder."""
 
+import re
+from types import SimpleNamespace
+from unittest.mock import MagicMock
+
 import pytest
 from pyspark.sql import functions as F
 
+from cartloom.plans.queries import jdbc_overwrite
 from cartloom.schemas import EXTRACTS
+from cartloom.settings import WAREHOUSE_VARIABLE
 from cartloom.sources.tables import Shop
 from cartloom.sources.warehouse import JdbcWarehouse, open_warehouse, trial_address
 from tests.comparing import assert_same_rows
@@ -27,7 +33,7 @@ def tables_in(database):
 @pytest.mark.parametrize("dataset", EXTRACTS, ids=lambda dataset: dataset.name)
 def test_odd_rows_come_back_unchanged(spark, warehouse, odd_shop, dataset):
     rows = Shop(spark, odd_shop).read(dataset)
-    warehouse.replace("copy", rows)
+    warehouse.replace("copy", rows, split_by=dataset.columns[0])
     assert_same_rows(warehouse.read("copy", split_by=dataset.columns[0]), rows)
     assert warehouse.read("copy").dtypes == rows.dtypes
 
@@ -51,12 +57,61 @@ def test_reading_is_shared_among_connections(spark, database):
     assert len(shares) == database.connections and max(share["count"] for share in shares) < 150
 
 
+def test_ids_of_any_spelling_are_read_in_even_ranges(spark, database):
+    spellings = ["Order {} X", "it's #{} ", "é{}\\", "z{}" + "z" * 300]
+    ids = [(spellings[number % 4 if number < 40 else 0].format(number),) for number in range(800)]
+    rows = spark.createDataFrame([*ids, (None,), ("",), (" ",)], "order_id string")
+    database.replace("Mixed_Case", rows, split_by="order_id")
+    shared = database.read("mixed_CASE", split_by="order_id")
+    shares = [share["count"] for share in shared.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == database.connections and max(shares) < 120
+    assert_same_rows(shared, rows)
+
+
+def test_queries_publish_to_the_configured_warehouse_and_say_when_there_is_none(spark, odd_shop, monkeypatch, caplog):
+    jdbc_overwrite(spark, odd_shop)
+    assert "throwaway" in caplog.text
+    address = trial_address(spark)
+    monkeypatch.setenv(WAREHOUSE_VARIABLE, address)
+    jdbc_overwrite(spark, odd_shop)
+    assert_same_rows(open_warehouse(spark, address).read("shop_orders"), Shop(spark, odd_shop).orders)
+
+
+@pytest.mark.parametrize("renaming_fails", [False, True])
+def test_the_statements_that_postgresql_gets(spark, monkeypatch, renaming_fails):
+    """A recording stand-in takes the place of the connection. The address is made up for the test."""
+    sent, connection, java = [], MagicMock(), MagicMock()
+
+    def execute(statement):
+        sent.append(re.sub(r"cartloom_(load|index)_\w+", r"\1", statement))
+        if renaming_fails and "RENAME" in statement:
+            raise ConnectionError
+
+    java.java.sql.DriverManager.getConnection.return_value = connection
+    connection.commit, connection.rollback = lambda: sent.append("COMMIT"), lambda: sent.append("ROLLBACK")
+    connection.createStatement().executeUpdate = execute
+    connection.createStatement().executeQuery().getLong.return_value = 3
+    connection.getMetaData().storesUpperCaseIdentifiers.return_value = False
+    connection.getMetaData().getTables().next.side_effect = [True, True, False]
+    connection.getMetaData().getTables().getString.side_effect = ["public", "sales", "public", "sales_other"]
+    monkeypatch.setattr(JdbcWarehouse, "_load", lambda _, __, rows: sent.append([row.id for row in rows.collect()]))
+
+    warehouse = open_warehouse(SimpleNamespace(_jvm=java), "jdbc:postgresql://db.invalid/marts")
+    try:
+        warehouse.replace("Public.Sales", spark.createDataFrame(zip("cab"), "id string"), split_by="id")
+    except ConnectionError:
+        assert renaming_fails
+    indexing = ['CREATE INDEX index ON public.load ("id")', "COMMIT"]
+    swap = ["DROP TABLE public.sales", "ALTER TABLE public.load RENAME TO sales"]
+    assert sent == [["a", "b", "c"], "COMMIT", *indexing, *swap, "ROLLBACK" if renaming_fails else "COMMIT"]
+
+
 @pytest.mark.parametrize("column", ["number", "day", "unknown"])
 def test_numbers_and_dates_are_read_in_ranges(spark, database, column):
     number = F.nullif(F.col("id").cast("int"), F.lit(7))
     columns = {"number": number, "day": F.date_add(F.lit("2018-01-01"), number), "unknown": F.lit(None).cast("int")}
     rows = spark.range(80).withColumns(columns)
-    database.replace("mart", rows)
+    database.replace("mart", rows, split_by=column)
     shared = database.read("mart", split_by=column)
     assert shared.rdd.getNumPartitions() == (1 if column == "unknown" else database.connections)
     assert_same_rows(shared, rows)
@@ -97,7 +152,7 @@ def test_rows_doubled_by_a_repeated_task_are_never_published(spark, database, mo
     assert_same_rows(database.read("mart"), spark.range(published))
 
 
-@pytest.mark.parametrize("name", ["Mart", "mart; DROP TABLE x", "../mart", "m" * 64, ""])
+@pytest.mark.parametrize("name", ["märt", "mart; DROP TABLE x", "../mart", "m" * 64, ""])
 def test_unsafe_table_names_are_refused(spark, warehouse, name):
     with pytest.raises(ValueError, match="table name"):
         warehouse.replace(name, spark.range(1))

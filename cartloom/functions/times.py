@@ -51,6 +51,11 @@ def epoch_micros(time: Column | str) -> Column:
     return (seconds_between(midnight(dt.date(1970, 1, 1)), time) * 1_000_000).cast("long")
 
 
+def from_epoch_micros(micros: int) -> Column:
+    """The time whose ``epoch_micros`` are ``micros``."""
+    return midnight(dt.date(1970, 1, 1)) + F.expr(f"INTERVAL {micros:d} MICROSECONDS")
+
+
 def watermark_time(time: Column | str) -> Column:
     """The wall-clock time as an instant in UTC, and later than the start of 1970, where watermarks begin."""
     return F.timestamp_micros(F.greatest(epoch_micros(time), F.lit(1_000_000)))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from cartloom.entities import PURCHASED
 from cartloom.operators.frames import empty, one_per_key
 from cartloom.operators.joins import skew_join
+from cartloom.operators.keys import KeySet
 from cartloom.sales.mart import MART_SCHEMA, combine, order_lines, order_variants
 from cartloom.schemas import TEXT, schema_of
 from cartloom.session import materialize
@@ -53,13 +54,14 @@ class MonthlySalesMart:
         missing = sorted(months - self.finished_months().keys())
         step = months_per_pass or len(missing) or 1
         for first in range(0, len(missing), step):
-            self._write(items, dated, missing[first : first + step])
+            self._write(items, dated, missing[first : first + step], min(step, len(missing)) == len(months))
 
     def rebuild(self, items: DataFrame, orders: DataFrame, months: Collection[str]) -> None:
         """Replace ``months``, and leave every other month untouched."""
         if wrong := [month for month in months if not _MONTH_NAME.fullmatch(month)]:
             raise ValueError(f"A month is written yyyy-MM or {UNKNOWN_MONTH}, unlike {wrong}")
-        self._write(items, _dated_variants(orders), months)
+        dated = materialize(_dated_variants(orders).where(F.col(MONTH).isin(*months)))
+        self._write(items, dated, months, every_month=False)
 
     def read(self) -> DataFrame:
         """The rows of all finished months. A filter on the month reads only its folder."""
@@ -78,9 +80,10 @@ class MonthlySalesMart:
             F.sum("total_freight").alias("total_freight"),
         )
 
-    def _write(self, items: DataFrame, dated: DataFrame, months: Collection[str]) -> None:
+    def _write(self, items: DataFrame, dated: DataFrame, months: Collection[str], every_month: bool) -> None:
         attempt = attempt_name(max(map(version_of, self.finished_months().values()), default=0) + 1)
-        rows = combine(order_lines(items), dated.where(F.col(MONTH).isin(*months)), MONTH)
+        chosen = dated.where(F.col(MONTH).isin(*months))
+        rows = combine(order_lines(items if every_month else KeySet(chosen, ["order_id"]).sift(items)), chosen, MONTH)
         # Rebalancing gathers small months into few files and spreads a large one over many tasks.
         balanced = rows.hint("rebalance", MONTH).withColumn("version", F.lit(attempt))
         balanced.write.mode("append").partitionBy(MONTH, "version").parquet(self.folder)

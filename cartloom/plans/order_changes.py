@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartloom.functions.times import epoch_micros, from_epoch_micros
 from cartloom.operators.frames import present
-from cartloom.operators.joins import skew_join
+from cartloom.operators.keys import KeySet
 from cartloom.sales.mart import MART_SCHEMA, sales_mart
 from cartloom.schemas import CHANGES, ORDERS
 from cartloom.sources.store import KeyedTable
@@ -18,16 +19,20 @@ _STORED = StructType([field for field in CHANGES.schema if field.name != "receiv
 
 
 def arrival_batches(changes: DataFrame, count: int) -> Iterator[DataFrame]:
-    """The change log in up to ``count`` batches, each covering an equal stretch of ``received_at``."""
-    first, last = changes.agg(F.min(F.to_date("received_at")), F.max(F.to_date("received_at"))).first()
-    if first is None:
+    """The change log by ``received_at``, in up to ``count`` batches of about equal size.
+
+    Changes received at the same moment stay together. Any log with two moments gives two batches or more.
+    """
+    moment = epoch_micros("received_at")
+    shares = [batch / count for batch in range(count)]
+    quantiles, last = changes.agg(F.percentile_approx(moment, shares), F.max(moment)).first()
+    if last is None:
         return
-    received, stretch = F.col("received_at"), (last - first) / count
-    starts = sorted({first + stretch * batch for batch in range(count)})
-    borders = [F.lit(day).cast("timestamp_ntz") for day in starts]
-    for start, end in zip(borders, borders[1:]):
-        yield changes.where((received >= start) & (received < end))
-    yield changes.where(received >= borders[-1])
+    starts = sorted(set(quantiles) if len(set(quantiles)) == count else {*quantiles, last})
+    borders = [from_epoch_micros(start) for start in starts[1:]]
+    for start, end in zip([None, *borders], [*borders, None]):
+        batch = changes if start is None else changes.where(F.col("received_at") >= start)
+        yield batch if end is None else batch.where(F.col("received_at") < end)
 
 
 class OrderStore:
@@ -53,7 +58,8 @@ class OrderStore:
         newest = changes.groupBy("order_id").agg(
             F.max_by(F.struct(*_STORED.fieldNames()), recency).alias("change"), F.max(recency).alias("offered")
         )
-        taken = present(self.table.read(), "change_id").select("order_id", recency.alias("taken"))
+        stored = self.table.read(among=KeySet(changes, ["order_id"]))
+        taken = present(stored, "change_id").select("order_id", recency.alias("taken"))
         winners = newest.join(taken, "order_id", "left").where(
             F.col("taken").isNull() | (F.col("offered") > F.col("taken"))
         )
@@ -71,12 +77,15 @@ class IncrementalSalesMart:
         self.table = KeyedTable(spark, folder, MART_SCHEMA, ["order_id"])
 
     def catch_up(self, items: DataFrame, orders: OrderStore) -> None:
-        """Publish the mart if it is new, then rebuild just the orders of each merge it has not seen."""
+        """Publish the mart if it is new, then rebuild just the orders of each merge it has not seen.
+
+        ``items`` are never shuffled whole for a merge; if they are stored ``clustered`` by order, not read whole either.
+        """
         if self.table.version() is None:
             self.table.load(sales_mart(items, _living(orders.table.read(before=1))))
         for version in range(self.table.version() + 1, (orders.table.version() or 0) + 1):
             changed = orders.table.written_at(version)
-            their_items = skew_join(items, changed.select("order_id"), "order_id", "left_semi")
+            their_items = KeySet(changed, ["order_id"]).sift(items)
             self.table.upsert(version, sales_mart(their_items, _living(changed)), cleared=changed)
 
     def read(self) -> DataFrame:

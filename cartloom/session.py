@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -35,7 +36,9 @@ _TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches are kept per category and month; beyond this many groups a task sorts its whole input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Streams for which no row is too late keep more state than a heap can hold.
+}
+# Streams for which no row is too late keep more state than a heap can hold.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -53,12 +56,32 @@ def build_session(
 
 def tune(spark: SparkSession) -> SparkSession:
     """Give a session the settings that suit these jobs, except those that its owner has set."""
-    for name, value in _TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in left_unset(spark, _TUNING | STATE_ON_DISK).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` on which the session's owner has made no choice."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return spark.sparkContext.master.split("[")[0] == "local"

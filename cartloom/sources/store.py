@@ -13,13 +13,15 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartloom.operators.frames import empty, stack
 from cartloom.operators.joins import skew_join
-from cartloom.schemas import FLAG, LONG, schema_of
+from cartloom.operators.keys import BUCKET, KeySet, clustered
+from cartloom.schemas import FLAG, INT, LONG, schema_of
+from cartloom.session import checkpoint
 from cartloom.sources import files
 
 log = logging.getLogger(__name__)
@@ -43,26 +45,33 @@ def finished_folders(spark: SparkSession, path: str, pattern: str = "version=*")
 
 
 class VersionedTable:
-    """Numbered writes under one path: read the ``latest`` as a replaced table, or ``all`` as a log."""
+    """Numbered writes under one path, in rising order. The ``latest`` reads as a replaced table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._seen: dict[int, str] | None = None
 
     def versions(self, before: int | None = None) -> dict[int, str]:
-        """The folder of each finished version, or of each below ``before``, oldest first."""
-        found = {version_of(folder): folder for folder in finished_folders(self.spark, self.path)}
-        return {version: folder for version, folder in found.items() if before is None or version < before}
+        """The folder of each finished version, or of each below ``before``, oldest first.
+
+        The past never changes, so storage is not listed again for versions that have been seen or written here.
+        """
+        if before is None or self._seen is None or before - 1 > max(self._seen, default=-1):
+            self._seen = {version_of(folder): folder for folder in finished_folders(self.spark, self.path)}
+        return {version: folder for version, folder in self._seen.items() if before is None or version < before}
 
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as ``version`` unless that is finished already, and return what is stored."""
-        folder = self.versions().get(version)
+        folder = max(finished_folders(self.spark, self.path, f"version={version:09d}-*"), default=None)
         if folder is None:
             folder = f"{self.path}/version={attempt_name(version)}"
             rows.select(*self.schema.fieldNames()).write.parquet(folder)
             files.touch(self.spark, f"{folder}/{MARKER}")
             log.info("Stored version %d of %s.", version, self.path)
+        if self._seen and max(self._seen) == version - 1:
+            self._seen[version] = folder
         return self.read([folder])
 
     def latest(self, before: int | None = None) -> DataFrame:
@@ -100,12 +109,42 @@ def superseded(spark: SparkSession, path: str) -> list[str]:
     return finished_folders(spark, path)[:-1]
 
 
+class AppendedTable(VersionedTable):
+    """A table that only grows, by versions from 1 up.
+
+    Every ``pack_every`` versions are copied into one pack, clustered by ``key``, which readers take in their
+    place. Each row is thus rewritten once, and readers open few and large files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], pack_every: int = 50):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+        self.pack_every = pack_every
+        self._packs = VersionedTable(spark, f"{path}/packs", _with_bucket(schema))
+
+    def write(self, version: int, rows: DataFrame) -> DataFrame:
+        stored = super().write(version, rows)
+        if version % self.pack_every == 0:
+            self._packs.write(version, clustered(self._since(version - self.pack_every, version + 1), self.key))
+        return stored
+
+    def all(self, before: int | None = None, among: KeySet | None = None) -> DataFrame:
+        """The rows of all versions, or of all below ``before``; sifted by the keys ``among``, if these are given."""
+        packs = self._packs.versions(before)
+        rows = stack(self._packs.read(packs.values()), self._since(max(packs, default=0), before))
+        return among.sift(rows) if among else rows.drop(BUCKET)
+
+    def _since(self, packed: int, before: int | None) -> DataFrame:
+        return self.read(folder for version, folder in self.versions(before).items() if version > packed)
+
+
 class KeyedTable:
     """A table whose rows are replaced key by key, at the cost of the change rather than of the table.
 
     An update stores only the keys that it touches, and reading lays the updates over the last snapshot.
     After every ``compact_every`` updates, these are folded into a new snapshot if they have grown to a tenth
-    of the old one, so a large table is never rewritten for a few rows. Nulls in a key equal each other.
+    of the old one, so a large table is never rewritten for a few rows. Snapshots are clustered by the key, in
+    which nulls equal each other.
     """
 
     def __init__(
@@ -114,7 +153,7 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         self.compact_every = compact_every
-        self._snapshots = VersionedTable(spark, f"{path}/snapshots", schema)
+        self._snapshots = VersionedTable(spark, f"{path}/snapshots", _with_bucket(schema))
         self._updates = VersionedTable(
             spark, f"{path}/updates", StructType(schema.fields + schema_of(_version=LONG, _live=FLAG).fields)
         )
@@ -126,7 +165,7 @@ class KeyedTable:
     def load(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table has been started already."""
         if self.version() is None:
-            self._snapshots.write(0, rows)
+            self._snapshots.write(0, clustered(rows, self.key))
 
     def upsert(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Let ``rows`` replace all older rows of their keys, and of the keys in ``cleared``.
@@ -140,18 +179,18 @@ class KeyedTable:
         if version % self.compact_every == 0:
             snapshot, updates = self._layers(before=version + 1)
             if updates is not None and 10 * updates.count() >= snapshot.count():
-                self._snapshots.write(version, self.read(before=version + 1))
+                self._snapshots.write(version, clustered(self.read(before=version + 1), self.key))
 
     def written_at(self, version: int) -> DataFrame:
         """The rows that one update stored."""
-        update = self._updates.read([self._updates.versions()[version]])
+        update = self._updates.read([self._updates.versions(before=version + 1)[version]])
         return update.where("_live").select(*self.schema.fieldNames())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood below version ``before``."""
-        snapshot, updates = self._layers(before)
+    def read(self, before: int | None = None, among: KeySet | None = None) -> DataFrame:
+        """The current rows, or those that stood below version ``before``; sifted by the keys ``among``, if given."""
+        snapshot, updates = (among.sift(layer) if among and layer is not None else layer for layer in self._layers(before))
         if updates is None:
-            return snapshot
+            return snapshot.drop(BUCKET)
         newest = updates.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
         return (
             skew_join(stack(snapshot, updates.where("_live")), newest, self.key, "left", nulls_match=True)
@@ -162,19 +201,35 @@ class KeyedTable:
     def rows_of(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """What ``read`` gives for the keys that occur in ``keys``, which must each have only a few rows.
 
-        Other keys are discarded before versions are compared, so only the wanted rows are sorted.
+        Other keys are discarded where they are read, so only the wanted rows are shuffled and sorted.
         """
+        if (layers := self._every_row(before)) is None:
+            return empty(keys.sparkSession, self.schema)
+        asked = keys.select(*self.key, F.lit(True).alias("_asked")).distinct()
+        its_key = Window.partitionBy(*self.key)
+        stands = F.col("_version").eqNullSafe(F.max("_version").over(its_key)) & F.max("_asked").over(its_key)
+        rows = stack(KeySet(keys, self.key).sift(layers), asked).withColumn("_stands", stands)
+        return rows.where(F.col("_live") & F.col("_stands")).select(*self.schema.fieldNames())
+
+    def rows_where(self, condition: Column, before: int | None = None) -> DataFrame:
+        """What ``read`` gives under a ``condition`` that few rows have ever met, which reaches the file scans."""
+        if (layers := self._every_row(before)) is None:
+            return empty(self._updates.spark, self.schema)
+        return self.rows_of(checkpoint(layers.where(condition).select(*self.key)), before).where(condition)
+
+    def _every_row(self, before: int | None) -> DataFrame | None:
+        """The rows of the last snapshot and of all updates since, replaced or not; ``None`` for a new table."""
         snapshot, updates = self._layers(before)
-        if updates is None:
-            updates = self._updates.read([])
-        layers = stack(snapshot.withColumn("_live", F.lit(True)), updates)
-        wanted = skew_join(layers, keys.select(*self.key).distinct(), self.key, "left_semi", nulls_match=True)
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc_nulls_last("_version")))
-        newest = wanted.withColumn("_age", age).where(F.col("_age") == 1)
-        return newest.where("_live").select(*self.schema.fieldNames())
+        if updates is None and not self._snapshots.versions(before):
+            return None
+        return stack(snapshot.withColumn("_live", F.lit(True)), self._updates.read([]) if updates is None else updates)
 
     def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
         """The last snapshot below ``before``, and the updates between the two if there are any."""
         base = max(self._snapshots.versions(before), default=0)
         newer = [folder for version, folder in self._updates.versions(before).items() if version > base]
         return self._snapshots.latest(before=base + 1), self._updates.read(newer) if newer else None
+
+
+def _with_bucket(schema: StructType) -> StructType:
+    return StructType(schema.fields + schema_of(**{BUCKET: INT}).fields)

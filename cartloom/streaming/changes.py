@@ -15,7 +15,7 @@ from cartloom.entities import PROMISED
 from cartloom.functions.times import hour_start, midnight, watermark_time
 from cartloom.operators.frames import present, stack, sums
 from cartloom.schemas import CHANGES, LONG, TEXT, TIME, schema_of
-from cartloom.sources.store import KeyedTable, VersionedTable
+from cartloom.sources.store import AppendedTable, KeyedTable, VersionedTable
 from cartloom.streaming.job import StreamJob, first_seen
 
 _CELL = ("hour_start", "state")
@@ -69,8 +69,8 @@ class HourlyStatusCounts(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/counts", schema, _CELL)
 
     @cached_property
-    def _late(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/late", CHANGES.schema)
+    def _late(self) -> AppendedTable:
+        return AppendedTable(self.spark, f"{self.folder}/late", CHANGES.schema, ["order_id"])
 
 
 class OverdueAlerts(StreamJob):
@@ -99,8 +99,8 @@ class OverdueAlerts(StreamJob):
         self._orders.upsert(version, changed)
 
         deadline, closed_at = F.col("deadline"), F.col("closed_at")
-        is_overdue = (deadline <= clock.scalar()) & (closed_at.isNull() | (closed_at >= deadline))
-        pending = self._orders.read(before=version).where(deadline > earlier_clock.scalar())
+        is_overdue = (deadline <= _day_of(clock)) & (closed_at.isNull() | (closed_at >= deadline))
+        pending = self._orders.rows_where(is_overdue & (deadline > _day_of(earlier_clock)), before=version)
         undecided = stack(pending.join(changed, "order_id", "left_anti"), changed)
         self._alerts.upsert(version, undecided.where(is_overdue), cleared=self._alerts.rows_of(changed, before=version))
 
@@ -115,3 +115,8 @@ class OverdueAlerts(StreamJob):
     @cached_property
     def _alerts(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/alerts", _DEADLINE, ["order_id"])
+
+
+def _day_of(clock: DataFrame) -> Column:
+    """The last midnight on the clock, which is all that deadlines ask. As a literal, it lets scans skip files."""
+    return midnight(F.date_from_unix_date(F.lit(clock.agg(F.unix_date(F.max(F.to_date("changed_at")))).first()[0])))

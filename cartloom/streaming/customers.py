@@ -14,24 +14,26 @@ from cartloom.entities import PERSON, PURCHASED, purchase_rows, record_owners
 from cartloom.functions.times import midnight
 from cartloom.operators.frames import one_per_key, stack
 from cartloom.operators.joins import skew_join
+from cartloom.operators.keys import KeySet
 from cartloom.schemas import LONG, TEXT, TIME, schema_of
-from cartloom.session import checkpoint, materialize
-from cartloom.sources.store import KeyedTable, VersionedTable
-from cartloom.streaming.job import StreamJob
+from cartloom.session import checkpoint
+from cartloom.sources.store import AppendedTable, KeyedTable
+from cartloom.streaming.job import FixedTable, StreamJob
 
 
 class LiveChurnStatus(StreamJob):
     """Keeps each buyer's last purchase. The status is derived on reading, so it follows any as-of date."""
 
     def start(self, orders: DataFrame, customers: DataFrame) -> StreamingQuery:
-        return self._start(_record_times(orders), partial(self._store, materialize(record_owners(customers))))
+        owners = FixedTable(record_owners(customers), "customer_id")
+        return self._start(_record_times(orders), partial(self._store, owners))
 
     def read(self, rule: ChurnRule = ChurnRule()) -> DataFrame:
         return self._people.read().withColumn("status", status_label(rule.flag()))
 
-    def _store(self, owners: DataFrame, version: int, batch: DataFrame) -> None:
+    def _store(self, owners: FixedTable, version: int, batch: DataFrame) -> None:
         latest = one_per_key(batch, "customer_id", PURCHASED).withColumnRenamed(PURCHASED, LAST_PURCHASE)
-        bought = checkpoint(one_per_key(skew_join(owners, latest, "customer_id"), PERSON, LAST_PURCHASE))
+        bought = checkpoint(one_per_key(skew_join(owners.near(batch), latest, "customer_id"), PERSON, LAST_PURCHASE))
         known = self._people.rows_of(bought, before=version).withColumnRenamed(LAST_PURCHASE, "known")
         is_news = F.col("known").isNull() | (F.col(LAST_PURCHASE) > F.col("known"))
         self._people.upsert(version, bought.join(known, PERSON, "left").where(is_news))
@@ -52,7 +54,8 @@ class ActivitySpells(StreamJob):
     GAP = dt.timedelta(days=ChurnRule.lookback_days)
 
     def start(self, orders: DataFrame, customers: DataFrame) -> StreamingQuery:
-        return self._start(_record_times(orders), partial(self._store, materialize(record_owners(customers))))
+        owners = FixedTable(record_owners(customers), "customer_id")
+        return self._start(_record_times(orders), partial(self._store, owners))
 
     def read(self) -> DataFrame:
         """All spells. ``churned_at`` is set once anyone's purchase shows that the gap has run out."""
@@ -60,7 +63,7 @@ class ActivitySpells(StreamJob):
         lapse = F.col("spell_end") + F.lit(self.GAP)
         return self._spells.read().withColumn("churned_at", F.when(lapse < clock, lapse))
 
-    def _store(self, owners: DataFrame, version: int, batch: DataFrame) -> None:
+    def _store(self, owners: FixedTable, version: int, batch: DataFrame) -> None:
         new_times = self._times.write(version, self._unseen_times(owners, version, batch))
         # A day's purchases always share a spell, which leaves a person at most one row per calendar day.
         days = new_times.groupBy(PERSON, F.to_date(PURCHASED).alias("day")).agg(
@@ -70,12 +73,13 @@ class ActivitySpells(StreamJob):
         )
         self._spells.upsert(version, self._unite(stack(self._spells.rows_of(new_times, before=version), days)))
 
-    def _unseen_times(self, owners: DataFrame, version: int, batch: DataFrame) -> DataFrame:
-        times = skew_join(batch.distinct(), owners, "customer_id").select(PERSON, PURCHASED).distinct()
+    def _unseen_times(self, owners: FixedTable, version: int, batch: DataFrame) -> DataFrame:
+        bought = skew_join(batch.distinct(), owners.near(batch), "customer_id")
+        times = checkpoint(bought.select(PERSON, PURCHASED).distinct())
         # With a literal bound, Parquet statistics skip all stored times before the batch's earliest.
         earliest = batch.agg(F.min(F.to_date(PURCHASED))).first()[0]
-        seen = self._times.all(before=version).where(F.col(PURCHASED) >= midnight(earliest))
-        return times.join(seen, [PERSON, PURCHASED], "left_anti")
+        seen = self._times.all(before=version, among=KeySet(times, [PERSON]))
+        return times.join(seen.where(F.col(PURCHASED) >= midnight(earliest)), [PERSON, PURCHASED], "left_anti")
 
     def _unite(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(PERSON).orderBy("spell_start")
@@ -92,9 +96,9 @@ class ActivitySpells(StreamJob):
         )
 
     @cached_property
-    def _times(self) -> VersionedTable:
+    def _times(self) -> AppendedTable:
         schema = schema_of(customer_unique_id=TEXT, order_purchase_timestamp=TIME)
-        return VersionedTable(self.spark, f"{self.folder}/purchase_times", schema)
+        return AppendedTable(self.spark, f"{self.folder}/purchase_times", schema, [PERSON])
 
     @cached_property
     def _spells(self) -> KeyedTable:

@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cartloom.operators.frames import empty
+from cartloom.operators.keys import KeySet, clustered
 from cartloom.schemas import Dataset
-from cartloom.session import SHUFFLE_PARTITIONS, checkpoint
+from cartloom.session import SHUFFLE_PARTITIONS, STATE_ON_DISK, checkpoint, configured, left_unset, materialize
 from cartloom.sources.extracts import CsvFormat, stream_csv
 
+# Spark would ignore a file dated over a week before the newest, as restored and mirrored files are.
+_ANY_FILE_AGE = "3650000d"
+
 
 def parquet_stream(spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
     """The rows of Parquet files as they land at ``path``."""
@@ -52,12 +56,25 @@ def first_seen(stream: DataFrame) -> DataFrame:
     )
 
 
+class FixedTable:
+    """A table that stays as it is while a job runs. It is stored once, so that a batch fetches just its own keys."""
+
+    def __init__(self, rows: DataFrame, *key: str):
+        self._key = key
+        self._stored = materialize(clustered(rows, key))
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """All rows that a join with ``batch`` on the key needs, and hardly any others."""
+        return KeySet(batch, self._key).sift(self._stored)
+
+
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables under ``folder``.
 
     It works through the files that have landed and stops, or runs ``every`` so often (say "1 minute").
     Starting it again with the same folder continues where it was. Its first start fixes the number of
-    ``state_partitions`` for good; the default is the session's number of shuffle partitions.
+    ``state_partitions`` for good; the default is the session's number of shuffle partitions. State lies in
+    RocksDB unless the session's owner has chosen a provider.
     """
 
     def __init__(self, spark: SparkSession, folder: str, every: str | None = None, state_partitions: int | None = None):
@@ -80,15 +97,12 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(hand_over).trigger(**trigger)
+        width = {SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
         # A stream takes a copy of the session's settings as it starts.
-        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
+        with configured(self.spark, left_unset(self.spark, STATE_ON_DISK) | width):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -21,10 +21,10 @@ from cartloom.entities import (
 )
 from cartloom.operators.frames import present, stack, sums
 from cartloom.operators.joins import join_within, skew_join
+from cartloom.operators.keys import KeySet
 from cartloom.schemas import INT, LONG, TEXT, TIME, schema_of
-from cartloom.session import materialize
-from cartloom.sources.store import KeyedTable, VersionedTable
-from cartloom.streaming.job import StreamJob, first_seen
+from cartloom.sources.store import AppendedTable, KeyedTable, VersionedTable
+from cartloom.streaming.job import FixedTable, StreamJob, first_seen
 
 _REVIEW = ("order_id", "review_id")
 _TALLIES = ("review_count", "low_count", "score_sum")
@@ -40,13 +40,13 @@ class LiveCategoryScores(StreamJob):
 
     def start(self, reviews: DataFrame, items: DataFrame, products: DataFrame) -> StreamingQuery:
         usable = present(reviews, "order_id").where(has_valid_score()).select(*_REVIEW, "review_score", ANSWERED)
-        return self._start(usable, partial(self._store, materialize(order_categories(items, products))))
+        return self._start(usable, partial(self._store, FixedTable(order_categories(items, products), "order_id")))
 
     def read(self) -> DataFrame:
         mean = F.col("score_sum") / F.col("review_count")
         return self._totals.latest().select(CATEGORY, "review_count", "low_count", mean.alias("avg_review_score"))
 
-    def _store(self, categories: DataFrame, version: int, batch: DataFrame) -> None:
+    def _store(self, categories: FixedTable, version: int, batch: DataFrame) -> None:
         self._standing.upsert(version, self._revisions(version, batch))
         signed_scores = F.explode(F.create_map(F.lit(1), "review_score", F.lit(-1), "replaced_score"))
         entries = self._standing.written_at(version).select("order_id", signed_scores.alias("sign", "review_score"))
@@ -60,7 +60,8 @@ class LiveCategoryScores(StreamJob):
                 F.sum(sign * F.col("review_score")).alias("score_sum"),
             )
         )
-        totals = stack(self._totals.latest(before=version), skew_join(categories, adjustments, "order_id"))
+        moved = skew_join(categories.near(batch), adjustments, "order_id")
+        totals = stack(self._totals.latest(before=version), moved)
         self._totals.write(version, totals.groupBy(CATEGORY).agg(*sums(*_TALLIES)))
 
     def _revisions(self, version: int, batch: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ class DeliveryReviews(StreamJob):
 
     def _store(self, version: int, batch: DataFrame) -> None:
         new = self._events.write(version, batch)
-        old = skew_join(self._events.all(before=version), new.select("order_id").distinct(), "order_id", "left_semi")
+        old = self._events.all(before=version, among=KeySet(new, ["order_id"]))
         self._matches.write(version, stack(self._match(new, stack(old, new)), self._match(old, new)))
 
     def _match(self, with_deliveries: DataFrame, with_answers: DataFrame) -> DataFrame:
@@ -123,12 +124,12 @@ class DeliveryReviews(StreamJob):
         return join_within(deliveries, answers, "order_id", "delivered_at", "answered_at", self.SPAN)
 
     @cached_property
-    def _events(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/events", _MATCH)
+    def _events(self) -> AppendedTable:
+        return AppendedTable(self.spark, f"{self.folder}/events", _MATCH, ["order_id"])
 
     @cached_property
-    def _matches(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/matches", _MATCH)
+    def _matches(self) -> AppendedTable:
+        return AppendedTable(self.spark, f"{self.folder}/matches", _MATCH, ["order_id"])
 
 
 def _is_delivery() -> Column:

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartloom.sales.mart import LINE_KEY, MART_SCHEMA, combine, order_lines, order_variants
 from cartloom.schemas import ITEMS
-from cartloom.session import materialize
-from cartloom.sources.store import KeyedTable, VersionedTable
-from cartloom.streaming.job import StreamJob, first_seen
+from cartloom.sources.store import AppendedTable, KeyedTable
+from cartloom.streaming.job import FixedTable, StreamJob, first_seen
 
 
 class ItemLoad(StreamJob):
@@ -24,8 +23,8 @@ class ItemLoad(StreamJob):
         return self._items.all()
 
     @cached_property
-    def _items(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/items", ITEMS.schema)
+    def _items(self) -> AppendedTable:
+        return AppendedTable(self.spark, f"{self.folder}/items", ITEMS.schema, ["order_id"])
 
 
 class LiveSalesMart(StreamJob):
@@ -35,13 +34,13 @@ class LiveSalesMart(StreamJob):
     """
 
     def start(self, items: DataFrame, orders: DataFrame) -> StreamingQuery:
-        return self._start(order_lines(items), partial(self._store, materialize(order_variants(orders))))
+        return self._start(order_lines(items), partial(self._store, FixedTable(order_variants(orders), "order_id")))
 
     def read(self) -> DataFrame:
         return self._mart.read()
 
-    def _store(self, variants: DataFrame, version: int, lines: DataFrame) -> None:
-        self._mart.upsert(version, combine(lines, variants))
+    def _store(self, variants: FixedTable, version: int, lines: DataFrame) -> None:
+        self._mart.upsert(version, combine(lines, variants.near(lines)))
 
     @cached_property
     def _mart(self) -> KeyedTable:

@@ -11,10 +11,11 @@ from cartloom.plans.backfill import MonthlySalesMart
 from cartloom.plans.marts import CHURN, MARTS, REVIEW, SALES
 from cartloom.plans.order_changes import IncrementalSalesMart, OrderStore, arrival_batches
 from cartloom.plans.refresh import refresh
+from cartloom.schemas import CHANGES
 from cartloom.sources import files
 from cartloom.sources.tables import Shop
 from cartloom.sources.warehouse import open_warehouse, trial_address
-from tests.building import write_shop
+from tests.building import at, frame, write_shop
 from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.small_shop import EXPECTED_MARTS, TABLES
 
@@ -79,6 +80,12 @@ def test_arrival_batches_hold_every_change_once(spark, odd_shop):
     assert all(max(earlier) < min(later) for earlier, later in zip(batches, batches[1:]))
 
 
+@pytest.mark.parametrize("micros, sizes", [(range(1, 10), [2, 3, 4]), ([1] * 8 + [2], [8, 1]), ([5, 5], [2])])
+def test_a_log_of_one_day_is_cut_wherever_its_moments_differ(spark, micros, sizes):
+    changes = frame(spark, CHANGES, [{"received_at": at(f"2017-10-15 00:30:00.{micro:06d}")} for micro in micros])
+    assert [batch.count() for batch in arrival_batches(changes, 3)] == sizes
+
+
 def test_changes_may_come_backwards_and_twice_with_the_mart_lagging(spark, odd_shop, tmp_path):
     shop = Shop(spark, odd_shop)
     orders, mart = OrderStore(spark, str(tmp_path / "orders")), IncrementalSalesMart(spark, str(tmp_path / "mart"))

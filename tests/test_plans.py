@@ -2,15 +2,20 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartloom.customers.queries import churn_counts
+from cartloom.operators import keys
 from cartloom.operators.joins import SPLIT_HOT_KEYS, lookup
+from cartloom.plans import backfill
 from cartloom.reviews.mart import review_mart
-from cartloom.sales.mart import sales_mart
+from cartloom.sales.mart import order_lines, sales_mart
 from cartloom.sales.queries import sales_and_freight, top_products_per_category
 from cartloom.sources.queries import scan_orders
+from cartloom.sources.store import KeyedTable
 from cartloom.sources.tables import Shop
+from cartloom.streaming.job import FixedTable
 from tests.comparing import assert_same_rows, plan_of
 
 
@@ -78,3 +83,25 @@ def test_bucketed_inputs_need_no_shuffle_once_splitting_is_off(spark, configure,
     mart = sales_mart(spark.table("bucketed_items"), spark.table("bucketed_orders"))
     assert "Exchange" not in plan_of(mart)
     assert_same_rows(mart, sales_and_freight(spark, medium_shop))
+
+
+@pytest.mark.parametrize("broadcast_rows", [keys.BROADCAST_ROWS, 0])
+def test_a_small_batch_neither_shuffles_nor_reads_all_of_a_stored_table(
+    spark, many_partitions, monkeypatch, tmp_path, broadcast_rows
+):
+    monkeypatch.setattr(keys, "BROADCAST_ROWS", broadcast_rows)
+    rows, batch = spark.range(50_000), spark.range(3)
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
+    table.load(rows)
+    for fetched in (FixedTable(rows, "id").near(batch), table.read(among=keys.KeySet(batch, ["id"]))):
+        plan = plan_of(fetched)
+        assert re.search(r"PushedFilters: .*In\(_bucket", plan) and (") Exchange" in plan) == (not broadcast_rows)
+        assert_same_rows(fetched, batch)
+
+
+def test_rebuilding_a_month_aggregates_only_its_items(spark, many_partitions, medium_shop, monkeypatch, tmp_path):
+    shop, aggregated = Shop(spark, medium_shop), []
+    monkeypatch.setattr(backfill, "order_lines", lambda items: aggregated.append(items) or order_lines(items))
+    backfill.MonthlySalesMart(spark, str(tmp_path)).rebuild(shop.items, shop.orders, ["2017-06"])
+    [items] = aggregated
+    assert ") Exchange" not in plan_of(items) and 0 < items.count() < shop.items.count() / 10

@@ -5,10 +5,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartloom.operators.keys import KeySet
 from cartloom.schemas import INT, TEXT, schema_of
 from cartloom.session import materialize, shared_folder, tune
-from cartloom.sources.store import KeyedTable, VersionedTable, read_table, replace_table, superseded
+from cartloom.sources.store import AppendedTable, KeyedTable, VersionedTable, read_table, replace_table, superseded
 from tests.comparing import assert_same_rows
 
 SCHEMA = schema_of(key=TEXT, value=INT)
@@ -54,6 +56,22 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_
     assert table.version() == 7 and len(list((tmp_path / "snapshots").iterdir())) == 3
     for version, expected in enumerate(history):
         assert_same_rows(table.read(before=version + 1), expected)
+    asked = spark.createDataFrame([(key, 0) for key in keys[:3] * 2], SCHEMA)
+    assert_same_rows(table.rows_of(asked), [row for row in history[-1] if row[0] in keys[:3]])
+    assert_same_rows(table.rows_where(F.col("value") < 7), [row for row in history[-1] if row[1] < 7])
+
+
+def test_a_growing_table_is_read_from_its_packs_and_not_listed_again(spark, tmp_path, monkeypatch):
+    table = AppendedTable(spark, str(tmp_path), SCHEMA, ["key"], pack_every=2)
+    written = [(key, version) for version in range(1, 6) for key in ("a", None)]
+    for version in range(1, 6):
+        table.write(version, spark.createDataFrame([row for row in written if row[1] == version], SCHEMA))
+    assert_same_rows(table.all(), written)
+    assert_same_rows(table.all(before=4), written[:6])
+    assert_same_rows(table.all(among=KeySet(spark.createDataFrame(written[1:2], SCHEMA), ["key"])), written[1::2])
+    assert len({Path(file).parent for file in table.all().inputFiles()}) == 3
+    monkeypatch.delattr("cartloom.sources.files.find")
+    assert list(table.versions(before=6)) == [1, 2, 3, 4, 5]
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

@@ -4,6 +4,8 @@ Every scenario runs twice: undisturbed, and with the job killed after every sing
 """
 
 import itertools
+import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,7 +63,7 @@ def landing(request, spark, tmp_path, monkeypatch):
 
 
 def purchases(*values):
-    delivered = [(customer, "delivered", at(time)) for customer, time in values]
+    delivered = [(customer, "delivered", at(moment)) for customer, moment in values]
     return rows("customer_id order_status order_purchase_timestamp", *delivered)
 
 
@@ -90,6 +92,19 @@ def test_item_rows_sent_twice_are_stored_once(landing):
     assert_same_rows(landing.run(ItemLoad, stream).read(), expected)
 
 
+def test_a_file_dated_a_year_back_is_loaded_and_a_plain_session_keeps_state_on_disk(spark, tmp_path):
+    landing = Landing(spark.newSession(), tmp_path)
+    stream, restored = landing.stream(ITEMS, csv_stream), tmp_path / ITEMS.name / "restored.csv"
+    (tmp_path / ITEMS.name / "fresh.csv").write_text("header\no1,,,,1234\n")
+    landing.run(ItemLoad, stream)
+    restored.write_text("header\no2,,,,0000\n")
+    os.utime(restored, (0, time.time() - 365 * 86400))
+    stored = landing.run(ItemLoad, stream).read()
+    assert_same_rows(stored.select("order_id", "shipping_limit_date"), [("o1", None), ("o2", None)])
+    assert any("rocksdb" in metric for metric in landing.query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert landing.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_the_live_sales_mart_equals_the_batch_mart(landing):
     inputs = landing.stream(ITEMS), landing.table(ORDERS)
     for start in (1, 0):

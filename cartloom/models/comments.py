@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -17,10 +17,14 @@ from cartloom.models.linear import clipped
 from cartloom.models.saved import SavedModel
 from cartloom.operators.frames import empty, present
 from cartloom.operators.joins import skew_join
+from cartloom.operators.ordered import top_per_group
 from cartloom.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from cartloom.session import checkpoint
 
 NEUTRAL_SCORE = 3.0
+# Every word is hashed to one of so many features, so no word is left out however many there are.
+WORD_FEATURES = 1 << 16
+TOP_WORDS = 8
 
 _TOPICS = schema_of(
     product_category_name=TEXT, topic=INT, top_words=ArrayType(TEXT), comment_count=LONG, weight=DOUBLE
@@ -36,7 +40,7 @@ def train_scores(comments: DataFrame, path: str) -> None:
     """Learn scores from the shares of hashed words, so that a comment's length does not sway its score."""
     examples = checkpoint(_with_words(comments.where(has_valid_score())).select("review_score", "words"))
     stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 16),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_FEATURES),
         Normalizer(inputCol="counts", outputCol="features", p=1.0),
         LinearRegression(labelCol="review_score", regParam=0.2, maxIter=25, tol=1e-4),
     ]
@@ -78,13 +82,14 @@ def complaint_topics(
     if complaints.isEmpty():
         return empty(reviews.sparkSession, _TOPICS)
 
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=20_000).fit(complaints)
-    documents = vectorizer.transform(complaints)
+    # Hashed as numbers, words get the feature that Spark's ``hash`` function tells.
+    terms = complaints.withColumn("terms", F.transform("words", lambda word: F.xxhash64(word)))
+    documents = HashingTF(inputCol="terms", outputCol="features", numFeatures=WORD_FEATURES).transform(terms)
     # Full passes with almost no damping make this batch variational Bayes, which settles in few passes.
     passes = {"maxIter": 20, "subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 0.01}
-    model = LDA(k=topics, docConcentration=[0.3], optimizeDocConcentration=False, seed=1, **passes).fit(documents)
-    vocabulary = vectorizer.vocabulary
-    top_words = [[vocabulary[term] for term in row.termIndices] for row in sorted(model.describeTopics(8).collect())]
+    priors = {"docConcentration": [0.3], "optimizeDocConcentration": False, "topicConcentration": 0.05}
+    model = LDA(k=topics, seed=1, **priors, **passes).fit(documents)
+    top_words = _top_words(model, complaints)
 
     per_order = (
         model.transform(documents)
@@ -101,5 +106,21 @@ def complaint_topics(
     )
 
 
+def _top_words(model: LDAModel, complaints: DataFrame) -> list[list[str]]:
+    """Each topic's likeliest words. Words that share a feature share its weight by how often they are used."""
+    uses = complaints.select(F.explode("words").alias("word")).groupBy("word").count()
+    shares = uses.withColumn("feature", F.pmod(F.hash(F.xxhash64("word")), WORD_FEATURES)).withColumn(
+        "share", F.col("count") / F.sum("count").over(Window.partitionBy("feature"))
+    )
+    matrix = complaints.sparkSession.createDataFrame(
+        enumerate(model.topicsMatrix().toArray().tolist()), "feature int, weights array<double>", verifySchema=False
+    )
+    weights = matrix.select("feature", F.posexplode("weights").alias("topic", "weight"))
+    likeliest_first = [(F.col("weight") * F.col("share")).desc(), "word"]
+    best = top_per_group(shares.join(weights, "feature"), ["topic"], likeliest_first, TOP_WORDS)
+    lists = best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"])
+    return [its_words for _, its_words in sorted(lists.collect())]
+
+
 def _with_words(comments: DataFrame) -> DataFrame:
     return comments.withColumn("words", words(F.concat_ws(" ", "review_comment_title", "review_comment_message")))

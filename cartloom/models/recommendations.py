@@ -1,11 +1,10 @@
-"""Item-to-item recommendations: people who bought this also bought that, at about the same time.
+"""Recommendations by taste: the best sellers of the groups of products that a person buys from.
 
-A person's products are read in the order of buying them, like the words of a text, and products that stand
-near each other keep company. Every purchase thus carries the same weight and the same cost. Relating all
-that a person ever bought would let a few resellers tie the whole catalog together.
-
-Each owned product then votes for its closest companions. Products without votes follow by their number of
-buyers, so every product is ranked for every person without all of these being listed.
+A person's next purchase is taken to come from a group in proportion to their purchases in it so far, or from
+the whole catalog, and to be a product of that group in proportion to its buyers. All purchases count, and
+every product gets a score for every person. The best ones are still found exactly without listing them all:
+within a group the order is the same for everyone, so each ranking is walked only until enough new products
+have turned up.
 """
 
 from __future__ import annotations
@@ -17,69 +16,61 @@ from pyspark.sql import functions as F
 
 from cartloom.entities import PERSON, PURCHASED, baskets, purchases
 from cartloom.functions.times import midnight
+from cartloom.models.taste_groups import taste_groups
 from cartloom.operators.frames import spread, stack
 from cartloom.operators.joins import skew_join
-from cartloom.operators.ordered import nearby_pairs, top_per_group, with_position
+from cartloom.operators.ordered import top_per_group, with_position
 from cartloom.session import materialize
 
-# Imagined buyers who bought nothing else, so that two buyers of a rare product do not make a rule.
-PRIOR_BUYERS = 50
-# How many places apart two products may stand in a person's history and still keep company.
-CONTEXT = 8
+# Imagined purchases from the whole catalog, so that one purchase in a small group does not make a taste.
+PRIOR_PURCHASES = 20
 
 _RANKS_PER_ROW = 4096
 
 
 def owned_products(customers: DataFrame, orders: DataFrame, items: DataFrame, before: dt.date) -> DataFrame:
-    """One row per person and product that they bought ``before`` a day, with when they ``first_bought`` it."""
+    """One row per person and product that they bought ``before`` a day."""
     earlier = purchases(customers, orders).where(F.col(PURCHASED) < midnight(before))
-    bought = skew_join(baskets(items), earlier, "order_id")
-    return bought.groupBy(PERSON, "product_id").agg(F.min(PURCHASED).alias("first_bought"))
+    return skew_join(baskets(items), earlier, "order_id").select(PERSON, "product_id").distinct()
+
 
+def recommend(owned: DataFrame, size: int = 10, groups: DataFrame | None = None) -> DataFrame:
+    """For each person, ``size`` products that others own and they do not; fewer only if fewer exist.
 
-def recommend(owned: DataFrame, size: int = 10, companions: int = 10) -> DataFrame:
-    """For each person, ``size`` products that others own and they do not; fewer only if fewer exist."""
+    ``groups`` gives each ``product_id`` one ``group``, such as its category. By default they are learned.
+    """
     owned = materialize(owned)
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    votes = skew_join(owned, _closest_companions(owned, buyers, companions), "product_id").select(
-        PERSON, F.col("companion").alias("product_id"), "vote"
+    products = materialize(
+        owned.groupBy("product_id")
+        .agg(F.count("*").alias("buyers"))
+        .join(taste_groups(owned) if groups is None else groups, "product_id", "left")
+        # In a struct, the products without a group join as a group of their own.
+        .select("product_id", "buyers", F.struct("group").alias("group"))
     )
+    bought = skew_join(owned, products, "product_id").groupBy(PERSON, "group").agg(F.count("*").alias("bought"))
+    tastes = materialize(skew_join(bought, products.groupBy("group").agg(F.sum("buyers").alias("sales")), "group"))
+    from_groups = _best_sellers(tastes.withColumn("taste", F.col("bought") / F.col("sales")), products, ["group"], size)
+    from_catalog = _best_sellers(tastes.groupBy(PERSON).agg(F.sum("bought").alias("bought")), products, [], size)
+    # A product that only the catalog's ranking brings is scored without its group's share. Its group's ranking
+    # has then brought ``size`` better ones, so this changes nothing.
+    score = F.max("buyers") * (F.zeroifnull(F.max("taste")) + PRIOR_PURCHASES / max(owned.count(), 1))
     candidates = (
-        stack(votes, _best_sellers(owned, buyers, size), owned.withColumn("owns", F.lit(1)))
+        stack(from_groups, from_catalog, owned.withColumn("owns", F.lit(1)))
         .groupBy(PERSON, "product_id")
-        # Votes add up as decimals, so that equal totals tie in whatever order they are summed.
-        .agg(F.sum("vote").alias("votes"), F.min("rank").alias("rank"), F.count("owns").alias("owns"))
+        .agg(score.alias("score"), F.count("owns").alias("owns"))
         .where(F.col("owns") == 0)
     )
-    best_first = [F.desc_nulls_last("votes"), F.asc_nulls_last("rank"), "product_id"]
-    return top_per_group(candidates, [PERSON], best_first, size).select(PERSON, "position", "product_id")
-
-
-def _closest_companions(owned: DataFrame, buyers: DataFrame, count: int) -> DataFrame:
-    """Per product, the others that keep it company for the greatest share of its buyers."""
-    # Products of one order are shuffled, since sorting them by id would favor pairs of similar ids.
-    history = ["first_bought", F.xxhash64(PERSON, "product_id"), "product_id"]
-    pairs = (
-        nearby_pairs(owned, [PERSON], history, "product_id", CONTEXT)
-        .groupBy(F.least("earlier", "later").alias("a"), F.greatest("earlier", "later").alias("b"))
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= 2)
-    )
-    both_ways = pairs.select(F.explode(F.create_map("a", "b", "b", "a")).alias("product_id", "companion"), "shared")
-    closest = top_per_group(both_ways, ["product_id"], [F.desc("shared"), "companion"], count)
-    vote = (F.col("shared") / (F.col("buyers") + PRIOR_BUYERS)).cast("decimal(8,7)")
-    return closest.join(buyers, "product_id").select("product_id", "companion", vote.alias("vote"))
+    best = top_per_group(candidates, [PERSON], [F.desc("score"), "product_id"], size)
+    return best.select(PERSON, "position", "product_id")
 
 
-def _best_sellers(owned: DataFrame, buyers: DataFrame, size: int) -> DataFrame:
-    """Per person, enough of the most bought products that ``size`` remain once their own are struck out."""
-    ranking = with_position(buyers, [], [F.desc("buyers"), "product_id"])
-    first, depth = F.col("first"), F.col("depth")
+def _best_sellers(people: DataFrame, products: DataFrame, within: list[str], size: int) -> DataFrame:
+    """For each row of ``people``, enough of the most bought products that ``size`` remain beside those ``bought``."""
+    ranking = with_position(products, within, [F.desc("buyers"), "product_id"]).withColumnRenamed("position", "rank")
+    first, depth = F.col("first"), F.col("bought") + size
     ranks = (
-        owned.groupBy(PERSON)
-        .agg((F.count("*") + size).alias("depth"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .transform(spread, PERSON, "first")
-        .select(PERSON, F.explode(F.sequence(first, F.least(depth, first + _RANKS_PER_ROW - 1))).alias("rank"))
+        people.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
+        .transform(spread, PERSON, *within, "first")
+        .withColumn("rank", F.explode(F.sequence(first, F.least(depth, first + _RANKS_PER_ROW - 1))))
     )
-    return skew_join(ranks, ranking.select(F.col("position").alias("rank"), "product_id"), "rank")
+    return skew_join(ranks, ranking.select(*within, "rank", "product_id", "buyers"), [*within, "rank"])

@@ -72,26 +72,6 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return _with_carry(chunks, pieces, keys, carried).withColumns(results).drop(_CHUNK, *carried)
 
 
-def nearby_pairs(
-    rows: DataFrame, keys: Sequence[str], order: Order, value: str, reach: int, block_rows: int = 1024
-) -> DataFrame:
-    """The ``earlier`` and the ``later`` non-null ``value`` of every two rows at most ``reach`` positions apart.
-
-    A group is worked on in blocks, each of which borrows the rows that it reaches in the next.
-    """
-    position = F.col("position")
-    own_block = F.floor(position / block_rows)
-    blocks = F.sequence(F.floor(F.greatest(position - reach, F.lit(0)) / block_rows), own_block)
-    ahead = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(1, reach)
-    return (
-        with_position(rows, keys, order)
-        .withColumn("_block", F.explode(blocks))
-        .withColumn("_ahead", F.collect_list(value).over(ahead))
-        .where(F.col("_block") == own_block)
-        .select(*keys, F.col(value).alias("earlier"), F.explode("_ahead").alias("later"))
-    )
-
-
 def value_at(value: str, share: Fraction) -> Column:
     """Aggregate over positioned rows: ``value`` at position ``share`` times the group's size, rounded up."""
     reached = F.col("position") * share.denominator >= F.col("position_total") * share.numerator

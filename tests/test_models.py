@@ -1,6 +1,8 @@
 """Held-out accuracy of the models, what they must not look at, and their conduct on odd rows."""
 
 import datetime as dt
+import itertools
+import random
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -10,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartloom.models import categories, comments, queries, segments
-from cartloom.models.recommendations import recommend
+from cartloom.models.recommendations import PRIOR_PURCHASES, recommend
 from cartloom.models.saved import SavedModel
 from cartloom.sales.rollups import daily_totals
 from cartloom.schemas import PRODUCTS, REVIEWS
@@ -276,7 +278,7 @@ def test_recommendations_are_complete_new_and_better_than_best_sellers(request,
 def test_someone_who_owns_nearly_everything_gets_the_rest(spark):
     reseller = spark.range(9000).select(F.lit("reseller").alias("customer_unique_id"), F.col("id").alias("product_id"))
     others = spark.range(8995, 9003).select(F.lit("other").alias("customer_unique_id"), "id")
-    owned = reseller.union(others).withColumn("first_bought", F.lit(SPLIT))
+    owned = reseller.union(others)
     result = recommend(owned).where("customer_unique_id = 'reseller'")
     assert_same_rows(result, [("reseller", 1, 9000), ("reseller", 2, 9001), ("reseller", 3, 9002)])
 
@@ -287,10 +289,26 @@ def test_resellers_who_share_the_catalog_do_not_pair_it_up(spark):
         spark.range(start, start + 50_000).select(F.lit(name).alias("customer_unique_id"), "id")
         for start, name in enumerate(["first", "second"])
     )
-    owned = first.union(second).withColumnRenamed("id", "product_id").withColumn("first_bought", F.lit(SPLIT))
+    owned = first.union(second).withColumnRenamed("id", "product_id")
     assert_same_rows(recommend(owned), [("first", 1, 50_000), ("second", 1, 0)])
 
 
+def test_walking_the_rankings_finds_what_scoring_every_product_finds(spark):
+    draw = random.Random(1)
+    owned = {(f"u{draw.randrange(25)}", int(draw.triangular(0, 60, 0))) for _ in range(300)}
+    group_of = {product: draw.choice(["a", "a", "b", "c", None]) for product in range(60)}
+    buyers, sales = Counter(product for _, product in owned), Counter(group_of[product] for _, product in owned)
+    bought, expected = Counter((person, group_of[product]) for person, product in owned), []
+    for person in {person for person, _ in owned}:
+        tastes = {group: bought[person, group] / sales[group] + PRIOR_PURCHASES / len(owned) for group in sales}
+        ranked = sorted((-count * tastes[group_of[product]], product) for product, count in buyers.items())
+        new = [product for _, product in ranked if (person, product) not in owned]
+        expected += [(person, position, product) for position, product in enumerate(new[:3], 1)]
+    groups = spark.createDataFrame(list(group_of.items()), "product_id long, group string")
+    result = recommend(spark.createDataFrame(list(owned), "customer_unique_id string, product_id long"), 3, groups)
+    assert_same_rows(result, expected)
+
+
 def test_no_product_vouches_for_its_own_category(spark, tmp_path):
     unique = [(f"p{number}", f"only p{number}", 2**number) for number in range(20)]
     products = frame(spark, PRODUCTS, rows("product_id product_category_name product_weight_g", *unique))
@@ -333,6 +351,20 @@ def test_topics_separate_planted_themes_by_category(spark, tmp_path):
     assert found == {"toys": (40, set(themes["o2"].split())), None: (40, set(themes["o3"].split()))}
 
 
+def test_topics_leave_out_no_word_of_a_large_vocabulary(spark, tmp_path):
+    # The complaints are made up for the test: 27,000 words occur once each, some in comments without any other.
+    themes = {"o2": "entrega atrasou semanas prazo", "o3": "quebrou defeito rachado frágil"}
+    rare = map("".join, itertools.product("bcdfgh", repeat=6))
+    texts = [*themes.items()] * 2200 + [("o2", ""), ("o3", "")] * 50
+    planted = [(order, 1, " ".join([text, *itertools.islice(rare, 6)])) for order, text in texts]
+    reviews = rows("order_id review_score review_comment_message", *planted)
+    shop = Shop(spark, write_shop(tmp_path, {**TABLES, "order_reviews": reviews}))
+    result = comments.complaint_topics(shop.reviews, shop.items, shop.products, topics=2).collect()
+    found = {row[0]: (row.comment_count, set(row.top_words[:4])) for row in result if row.weight > 0.7}
+    assert found == {"toys": (2250, set(themes["o2"].split())), None: (2250, set(themes["o3"].split()))}
+    assert all(sum(row.weight for row in result if row[0] == category) == pytest.approx(1) for category in found)
+
+
 def test_the_topic_weights_of_a_category_add_up_to_one(spark, any_shop):
     totals = queries.complaint_topics(spark, any_shop).groupBy("product_category_name").sum("weight").collect()
     assert all(total == pytest.approx(1) for _, total in totals)

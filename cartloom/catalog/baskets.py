@@ -13,7 +13,7 @@ from cartloom.entities import CATEGORY, baskets, with_category
 from cartloom.operators.components import connected_components
 from cartloom.operators.cooccurrence import repeated_pairs
 from cartloom.operators.frames import present
-from cartloom.operators.joins import lookup, skew_join
+from cartloom.operators.joins import lookup
 from cartloom.session import materialize
 
 
@@ -37,13 +37,7 @@ def product_families(items: DataFrame, min_overlap: Fraction = Fraction(1, 20))
     Two products are linked if they share two baskets or more, and ``min_overlap`` of those with either.
     """
     entries = materialize(baskets(items))
-    shared = F.col("shared_orders")
-    either = F.col("orders_a") + F.col("orders_b") - shared
-    links = materialize(
-        _product_pairs(entries)
-        .where(shared * min_overlap.denominator >= either * min_overlap.numerator)
-        .select("product_a", "product_b")
-    )
+    links = materialize(_product_pairs(entries, min_overlap).select("product_a", "product_b"))
     relatives = connected_components(links, "product_a", "product_b").toDF("product_id", "family_id")
     degrees = links.select(F.explode(F.array("product_a", "product_b")).alias("product_id"))
     members = (
@@ -90,10 +84,7 @@ def frequent_category_sets(
     )
 
 
-def _product_pairs(entries: DataFrame) -> DataFrame:
+def _product_pairs(entries: DataFrame, min_overlap: Fraction = Fraction(0)) -> DataFrame:
     members = entries.select(F.col("order_id").alias("group"), F.col("product_id").alias("member"))
-    pairs = repeated_pairs(members).toDF("product_a", "product_b", "shared_orders")
-    counts = entries.groupBy("product_id").count()
-    for end in ("a", "b"):
-        pairs = skew_join(pairs, counts.toDF(f"product_{end}", f"orders_{end}"), f"product_{end}")
-    return pairs.select("product_a", "product_b", "shared_orders", "orders_a", "orders_b")
+    pairs = repeated_pairs(members, min_overlap=min_overlap)
+    return pairs.toDF("product_a", "product_b", "shared_orders", "orders_a", "orders_b")

@@ -9,28 +9,38 @@ is in, and a group is never expanded for two members that both track it. Instead
   every match of which is a pair of the result.
 
 A wide group is thus walked only for members that are in several still wider ones, and the widest groups
-not at all. Nothing is capped or sampled.
+not at all. Members with a single group can be in no pair and are left out first. Where pairs must reach some
+overlap, members are also paired only with those that have a similar number of groups. Nothing is capped or sampled.
 """
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.operators.frames import spread, stack
-from cartloom.operators.joins import lookup, skew_join
+from cartloom.operators.joins import skew_join
 from cartloom.operators.ordered import top_per_group
 from cartloom.session import materialize
 
 
 def repeated_pairs(
-    entries: DataFrame, narrow_size: int = 32, tracked_groups: int = 4, slice_size: int = 256
+    entries: DataFrame,
+    narrow_size: int = 32,
+    tracked_groups: int = 4,
+    slice_size: int = 256,
+    min_overlap: Fraction = Fraction(0),
 ) -> DataFrame:
-    """Members ``a`` < ``b`` with their number of ``shared`` groups, where that is at least two.
+    """Members ``a`` < ``b`` with two or more ``shared`` groups, and the ``groups_a`` and ``groups_b`` that each is in.
 
-    ``entries`` holds distinct non-null ``group`` and ``member`` values and is read several times. The
-    three sizes change the cost, never the result.
+    The shared groups must be ``min_overlap`` of those with either member. ``entries`` holds distinct non-null
+    ``group`` and ``member`` values and is read several times. The three sizes change the cost, never the result.
     """
+    counts = materialize(entries.groupBy("member").agg(F.count("*").alias("groups")).where(F.col("groups") > 1))
+    entries = materialize(skew_join(entries, counts, "member"))
     wide_groups = entries.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > narrow_size)
     narrow = (
         skew_join(entries, wide_groups, "group", "left_anti")
@@ -44,16 +54,20 @@ def repeated_pairs(
         .agg(F.sort_array(F.collect_list("group")).alias("tracked"))
     )
 
-    met = stack(_pairs_of(narrow, "members"), _untracked_meetings(wide, tracking, slice_size))
+    met = stack(_pairs_of(narrow, "members"), _untracked_meetings(wide, tracking, slice_size, min_overlap))
     pairs = (
         stack(met.withColumn("met", F.lit(1)), _twice_tracked(tracking, slice_size))
         .groupBy("a", "b")
         .agg(F.count("met").alias("met"))
     )
+    members = counts.join(tracking, "member", "left")
     for end in ("a", "b"):
-        pairs = lookup(pairs, tracking.toDF(end, f"tracked_{end}"), end)
-    shared = F.col("met") + F.zeroifnull(F.array_size(F.array_intersect("tracked_a", "tracked_b")))
-    return pairs.select("a", "b", shared.alias("shared")).where(F.col("shared") >= 2)
+        pairs = skew_join(pairs, members.toDF(end, f"groups_{end}", f"tracked_{end}"), end)
+    shared, either = F.col("shared"), F.col("groups_a") + F.col("groups_b") - F.col("shared")
+    tracked_by_both = F.zeroifnull(F.array_size(F.array_intersect("tracked_a", "tracked_b")))
+    return pairs.select("a", "b", (F.col("met") + tracked_by_both).alias("shared"), "groups_a", "groups_b").where(
+        (shared >= 2) & (shared * min_overlap.denominator >= either * min_overlap.numerator)
+    )
 
 
 def _pairs_of(rows: DataFrame, short_list: str, *kept: str) -> DataFrame:
@@ -63,14 +77,20 @@ def _pairs_of(rows: DataFrame, short_list: str, *kept: str) -> DataFrame:
     return firsts.select(*kept, "a", F.explode(rest).alias("b"))
 
 
-def _untracked_meetings(wide: DataFrame, tracking: DataFrame, slice_size: int) -> DataFrame:
-    """One row per pair and wide group that holds both, unless both track it."""
+def _untracked_meetings(wide: DataFrame, tracking: DataFrame, slice_size: int, min_overlap: Fraction) -> DataFrame:
+    """One row per pair and wide group that holds both, unless both track it or they cannot reach the overlap."""
     marked = skew_join(wide, tracking, "member").select(
-        "group", "member", F.array_contains("tracked", F.col("group")).alias("tracks")
+        "group", "member", "groups", F.array_contains("tracked", F.col("group")).alias("tracks")
     )
-    walkers = marked.where(~F.col("tracks")).drop("tracks")
+    walkers, others = marked.where(~F.col("tracks")), marked.withColumnRenamed("member", "other")
+    if min_overlap:
+        # The overlap is at most the smaller count over the larger, which limits how far their bit lengths differ.
+        bits, reach = F.length(F.bin("groups")), math.ceil(math.log2(1 / min_overlap))
+        walkers = walkers.withColumn("group", F.struct("group", bits.alias("band")))
+        bands = others.withColumn("band", F.explode(F.sequence(F.greatest(bits - reach, F.lit(2)), bits + reach)))
+        others = bands.withColumn("group", F.struct("group", "band"))
     return (
-        _sliced_join(walkers, marked.withColumnRenamed("member", "other"), slice_size)
+        _sliced_join(walkers.select("group", "member"), others.select("group", "other", "tracks"), slice_size)
         .where(F.col("tracks") | (F.col("member") < F.col("other")))
         .select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b"))
     )

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartloom.catalog.queries import product_centrality
+from cartloom.operators import cooccurrence
 from cartloom.operators.components import connected_components
 from cartloom.operators.cooccurrence import repeated_pairs
 from cartloom.operators.joins import join_within, skew_join
-from cartloom.operators.ordered import exact_quantiles, nearby_pairs, running_totals, with_neighbours
+from cartloom.operators.ordered import exact_quantiles, running_totals, with_neighbours
 from cartloom.operators.pagerank import pagerank
 from tests import brute_force
 from tests.building import at, read_shop
@@ -52,17 +53,6 @@ def test_neighbours_carry_across_chunks(grouped, groups):
     assert_same_rows(with_neighbours(grouped, ["key"], ["step"], F.col("value")), expected)
 
 
-@pytest.mark.parametrize("block_rows", [2, 16, 1024])
-def test_nearby_pairs_reach_across_blocks_and_chunks(grouped, groups, block_rows):
-    expected = [
-        (key, earlier, later)
-        for key, values in groups.items()
-        for earlier, later in combinations(range(len(values)), 2)
-        if later - earlier <= 3
-    ]
-    assert_same_rows(nearby_pairs(grouped, ["key"], ["step"], "step", 3, block_rows), expected)
-
-
 def test_quantiles_are_the_values_at_their_positions(grouped, groups):
     shares = {"tenth": Fraction(1, 10), "half": Fraction(1, 2), "all": Fraction(1)}
     known = {key: sorted(value for value in values if value is not None) for key, values in groups.items()}
@@ -111,7 +101,7 @@ def test_pair_counts_do_not_depend_on_the_tuning(spark, narrow_size, tracked_gro
     result = repeated_pairs(
         spark.createDataFrame(entries, "group int, member int"), narrow_size, tracked_groups, slice_size
     )
-    assert_same_rows(result, [(*pair, count) for pair, count in shared.items() if count >= 2])
+    assert_same_rows(result["a", "b", "shared"], [(*pair, count) for pair, count in shared.items() if count >= 2])
 
 
 def test_huge_groups_are_never_expanded(spark):
@@ -120,7 +110,30 @@ def test_huge_groups_are_never_expanded(spark):
     first, second, small = (
         spark.range(*bounds[name]).select(F.lit(name).alias("group"), F.col("id").alias("member")) for name in bounds
     )
-    assert_same_rows(repeated_pairs(first.union(second).union(small)), [(5, 6, 2), (199_998, 199_999, 2)])
+    elsewhere = spark.range(400_000).select(F.col("id").cast("string"), "id")
+    pairs = repeated_pairs(first.union(second).union(small).union(elsewhere))
+    assert_same_rows(pairs, [(5, 6, 2, 3, 3), (199_998, 199_999, 2, 3, 3)])
+
+
+@pytest.mark.parametrize("visits, min_overlap", [(1, Fraction(0)), (2, Fraction(1, 20))])
+def test_members_of_many_wide_groups_do_not_walk_them(spark, monkeypatch, visits, min_overlap):
+    """Twenty members are in all 200 groups. The others are in one or two, too few for a pair with them."""
+    lap = F.floor(F.col("id") / 200)
+    regulars = spark.range(4000).select((F.col("id") % 200).alias("group"), lap.alias("member"))
+    steps = spark.range(19_800).withColumn("step", F.explode(F.lit(list(range(visits)))))
+    visitors = steps.select((F.col("id") + F.col("step") * (lap + 1)) % 200, -1 - F.col("id"))
+    walk, walks = cooccurrence._untracked_meetings, []
+    monkeypatch.setattr(cooccurrence, "_untracked_meetings", lambda *given: walks.append(walk(*given)) or walks[0])
+    pairs = repeated_pairs(regulars.union(visitors), min_overlap=min_overlap)
+    assert_same_rows(pairs, [(*pair, 200, 200, 200) for pair in combinations(range(20), 2)])
+    assert walks[0].count() <= 190 * 200
+
+
+def test_a_pair_right_at_the_overlap_is_found_across_bands(spark):
+    held = {"often": range(140), "seven": range(50, 57), "six": range(60, 66)}
+    listed = [(group, name) for name in held for group in held[name]]
+    entries = spark.createDataFrame(listed, "group int, member string")
+    assert_same_rows(repeated_pairs(entries, 0, 1, min_overlap=Fraction(1, 20)), [("often", "seven", 7, 140, 7)])
 
 
 def test_pagerank_leaves_out_self_links_and_spreads_stranded_scores(spark):

@@ -78,7 +78,7 @@ def write_index(captures: DataFrame, path: str, block_bytes: int = 256 << 10) ->
 
 
 def search_index(ranges: DataFrame, path: str) -> DataFrame:
-    """``url_key`` and the JSON ``entry`` of all captures with keys from ``low`` through ``high``, per distinct range."""
+    """For each distinct range, ``url_key`` and the JSON ``entry`` of the captures from ``low`` through ``high``."""
     spark = ranges.sparkSession
     listed = spark.read.parquet(f"{path}/parts").toArrow().sort_by("blocks_file")
     parts = spark.sparkContext.broadcast(listed.to_pydict())

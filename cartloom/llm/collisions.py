@@ -23,7 +23,7 @@ def half_width(threshold: float) -> float:
 
 
 def required_collisions(projections: int, recall: float) -> int:
-    """The largest count that a pair right at the threshold reaches with probability ``recall``. Nearer ones do better."""
+    """The largest count that a pair at the threshold reaches with probability ``recall``. Nearer ones do better."""
     chance, reached = math.erf(_WINDOW / math.sqrt(2)), 0.0
     for count in range(projections, 0, -1):
         reached += math.comb(projections, count) * chance**count * (1 - chance) ** (projections - count)

@@ -142,7 +142,8 @@ def _verified_match() -> Column:
 
     def chain(first: Column, place: Column, template_place: Column, shared: Column) -> Column:
         names = ("first", "place", "template_place", "shared")
-        return F.struct(*[part.cast("int").alias(name) for part, name in zip((first, place, template_place, shared), names)])
+        parts = zip((first, place, template_place, shared), names)
+        return F.struct(*[part.cast("int").alias(name) for part, name in parts])
 
     def extend(so_far: Column, vote: Column) -> Column:
         advance = [vote[name] - so_far[name] for name in ("place", "template_place")]

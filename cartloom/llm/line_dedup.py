@@ -92,7 +92,7 @@ class LineIndex:
         return cls(LineRule(*rule), shards, *tables)
 
     def save(self, path: str) -> LineIndex:
-        """Write the index to the new folder ``path`` and return it as stored. The settings, written last, complete it."""
+        """Write the index to the new folder ``path``, its settings last, and return it as stored."""
         spark = self.counts.sparkSession
         for name in _TABLES:
             getattr(self, name).write.parquet(f"{path}/{name}")
@@ -135,7 +135,7 @@ class LineIndex:
         return self._changed(references, changes)
 
     def clean(self, docs: DataFrame) -> DataFrame:
-        """All rows and columns of ``docs``, with common lines dropped from ``text``; adds ``n_lines`` and ``n_dropped``.
+        """All rows and columns of ``docs`` without common lines in ``text``; adds ``n_lines`` and ``n_dropped``.
 
         Lines end at line feeds. A null text is one empty line and comes back empty, as does a text that loses
         every line. A keeper keeps all its lines of a key. Rows with a null id keep no common line, and repeated
@@ -215,7 +215,9 @@ def _line_batches(batches: Batches, rule: LineRule, shards: int, filters: Broadc
         shard_hashes, filter_hashes = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
         columns = [*batch.select(IDENTITY).take(rows).columns, line_nos, shard_hashes, filter_hashes]
         lines = pa.record_batch(columns, [*IDENTITY, "line_no", *_KEY])
-        yield lines.filter(_might_be_common(shard_hashes % shards, filter_hashes, filters.value, rule)) if filters else lines
+        if filters:
+            lines = lines.filter(_might_be_common(shard_hashes % shards, filter_hashes, filters.value, rule))
+        yield lines
 
 
 def _might_be_common(shard: np.ndarray, hashes: np.ndarray, filters: dict, rule: LineRule) -> np.ndarray:

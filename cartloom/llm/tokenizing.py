@@ -19,6 +19,8 @@ from cartloom.llm.words import SPACED, split_words
 _LOCAL_STEPS = {"NFC", "NFD", "Lowercase", "StripAccents", "Whitespace", "WhitespaceSplit", "Punctuation", "Digits"}
 # The pattern by which tokenizers with word-end marks pick their words. Nothing that it matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_PICK_WORDS = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 2000
@@ -58,8 +60,8 @@ class Encoder:
         new_words = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new_words))
 
-        calls = range(0, len(new_words), _WORDS_PER_CALL)
-        ids = pa.concat_arrays([self._known_ids, *(self._tokenize(new_words.slice(at, _WORDS_PER_CALL)) for at in calls)])
+        portions = (new_words.slice(start, _WORDS_PER_CALL) for start in range(0, len(new_words), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *map(self._tokenize, portions)])
         if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
         return ids.take(places)
@@ -87,11 +89,9 @@ def _drops_white_space(definition: dict) -> bool:
     ):
         return False
     for step in steps:
-        picks_words = step == {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-        if picks_words or step["type"].startswith("Whitespace"):
+        if step == _PICK_WORDS or step["type"].startswith("Whitespace"):
             return all(later["type"] != "Metaspace" for later in steps)
-        squeezes_space = step == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-        if not squeezes_space and step["type"] not in _LOCAL_STEPS:
+        if step != _SQUEEZE_SPACE and step["type"] not in _LOCAL_STEPS:
             return False
     return False
 

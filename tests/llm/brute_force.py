@@ -118,7 +118,8 @@ def contamination(docs: list[dict], items: list[dict], width: int = 10) -> list[
 
 
 def base_license_phrases(docs: list[dict]) -> list[tuple]:
-    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
+    phrases = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
+    phrases = {label: phrase.split() for label, phrase in phrases.items()}
     results = []
     for doc in docs:
         words = plain_words(doc["text"])

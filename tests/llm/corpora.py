@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEMAS = {
-    "documents": pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}),
+    "documents": pa.schema(
+        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+    ),
     "labels": pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"}),
     "benchmark": pa.schema({"item_id": "int64", "text": "string"}),
     "pages": pa.schema({"page_id": "int64", "url": "string", "html": "string"}),
@@ -111,7 +113,7 @@ def odd_tables() -> dict[str, list[dict]]:
 
     bodies = [None, "", "x" * 99, "é" * 50, "<p>\r\n\r\nWARC/1.1\r\n\r\n</p>" * 9 + "\r\n\r\n", texts[-1]]
     urls = [None, "", "no url", "http://a.example/\r\nX: 1", "https://WWW.A.example:443/é?q#f", "http://a.example/é?q"]
-    pages = [{"page_id": number, "url": chance.choice(urls), "html": body} for number, body in enumerate(bodies * 3, -2)]
+    pages = [{"page_id": page, "url": chance.choice(urls), "html": body} for page, body in enumerate(bodies * 3, -2)]
     pages += [pages[3], pages[9], {"html": bodies[3]}, {"html": essay}, {"html": essay}, {}]
 
     base = [chance.gauss(0, 1) for _ in range(16)]

@@ -34,7 +34,8 @@ def test_a_log_with_an_edit_and_a_regeneration_gives_its_final_text(spark):
         (None, None, None, None, None, "delta", None),
     ]
     chats = chat.format_chats(with_clashing_columns(spark.createDataFrame(log[::-1], EVENTS)))
-    expected = [(1, 2, "### user: Hello</turn>\n### assistant: Hii</turn>\n", [(38, 3)]), (None, 1, "### : </turn>\n", [])]
+    expected = [(1, 2, "### user: Hello</turn>\n### assistant: Hii</turn>\n", [(38, 3)])]
+    expected += [(None, 1, "### : </turn>\n", [])]
     assert sorted(chats.collect(), key=lambda row: -row.n_turns) == expected
     assert chat.format_chats(spark.createDataFrame([], EVENTS)).isEmpty()
 
@@ -72,9 +73,10 @@ def test_hostile_turns_come_back_exactly_and_only_the_assistant_is_trained_on(sp
 
 
 def test_ties_are_ordered_by_content_and_the_closing_mark_can_be_trained_on(spark):
-    rows = [(1, None, "a", "last"), (1, 0, "tool", "y"), (1, 0, "tool", "x"), (1, 0, "tool", "x"), (1, 0, "system", None)]
+    rows = [(1, None, "a", "last"), *[(1, 0, "tool", text) for text in "yxx"], (1, 0, "system", None)]
     chats = chat.render(spark.createDataFrame(rows, MESSAGES), CHATML, ["tool"], train_closing=True)
-    turns, trained = chats.select(CHATML.parse(chats.formatted), chat.text_under(chats.formatted, chats.loss_spans)).first()
+    read = chats.select(CHATML.parse(chats.formatted), chat.text_under(chats.formatted, chats.loss_spans))
+    turns, trained = read.first()
     assert turns == [("system", ""), ("tool", "x"), ("tool", "x"), ("tool", "y"), ("a", "last")]
     assert trained == ["x<|im_end|>", "x<|im_end|>", "y<|im_end|>"]
 

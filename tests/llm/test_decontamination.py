@@ -35,7 +35,8 @@ def test_stored_shards_serve_any_benchmark_in_any_number_of_blocks(spark, tmp_pa
     for block_bytes in (200, 1 << 20):
         items = [{"item_id": number, "text": f"a a {babble(8)}"} for number in range(12)]
         found = search_shards(stored, table(spark, "benchmark", items), Decontamination(5, block_bytes=block_bytes))
-        for row, (hit, item_ids) in zip(sorted(found.collect()), brute_force.contamination(docs, items, 5), strict=True):
+        expected = brute_force.contamination(docs, items, 5)
+        for row, (hit, item_ids) in zip(sorted(found.collect()), expected, strict=True):
             assert [word for span in row.spans for word in range(*span)] == sorted(hit) and row.n_hit == len(hit)
             assert all(one.stop < other.start for one, other in zip(row.spans, row.spans[1:]))
             assert row.item_ids == sorted(item_ids)

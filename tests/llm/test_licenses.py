@@ -40,14 +40,15 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark, many_partiti
 
 def test_exact_phrases_are_found_at_every_place_even_where_they_overlap(spark):
     [found] = matches_in(spark, ["a A a, a a b"], [Template("four", "a a a a"), Template("one", "B")])
-    assert [(one.first_word, one.last_word, one.label) for one in found] == [(0, 3, "four"), (1, 4, "four"), (5, 5, "one")]
+    expected = [(0, 3, "four"), (1, 4, "four"), (5, 5, "one")]
+    assert [(one.first_word, one.last_word, one.label) for one in found] == expected
 
 
 def test_every_notice_is_found_inside_a_comment_with_a_word_added(spark):
     chance, texts = random.Random(1), []
     for notice in LICENSE_NOTICES:
         words = notice.text.upper().split()
-        texts.append(f"{prose(chance, 50)}\n * {' '.join(words[:11])} ACME\n * {' '.join(words[11:])} {prose(chance, 9)}")
+        texts.append(" ".join([prose(chance, 50), "\n *", *words[:11], "ACME\n *", *words[11:], prose(chance, 9)]))
     for notice, matches in zip(LICENSE_NOTICES, matches_in(spark, texts), strict=True):
         assert any(one.label == notice.label and one.first_word == 50 and 0.9 < one.score < 1 for one in matches)
 

@@ -20,13 +20,15 @@ def cleaned_from_scratch(docs, min_documents):
         return len(holders[line]) < min_documents or doc_id == max(holders[line])
 
     return [
-        (doc["doc_id"], "\n".join(line for line in doc["text"].split("\n") if stays(line, doc["doc_id"]))) for doc in docs
+        (doc["doc_id"], "\n".join(line for line in doc["text"].split("\n") if stays(line, doc["doc_id"])))
+        for doc in docs
     ]
 
 
 def test_the_borders_of_length_and_count(spark):
     common, short, rare = "É" * 39 + "a", "é" * 39, "r" * 40
-    texts = [f"{common}\n{short}\n{rare}\n{rare}"] * 3 + [f"\t{common.upper()} \r", f"{short}\n{rare}\n{common.lower()}"]
+    texts = [f"{common}\n{short}\n{rare}\n{rare}"] * 3
+    texts += [f"\t{common.upper()} \r", f"{short}\n{rare}\n{common.lower()}"]
     texts += [f"{common}\n{short}\n{common}\n", None]
     docs = with_clashing_columns(table(spark, "documents", [*numbered(texts), {"text": f"{rare}\n{common}"}]))
     cleaned = drop_common_lines(docs)

@@ -43,7 +43,8 @@ def test_crowded_shards_lose_no_link_and_list_few(spark, many_partitions, broadc
     links = find_links(nodes, SimHash(tree_nodes=48, broadcast_nodes=broadcast_nodes))
     assert ("BroadcastExchange" in plan_of(links)) == bool(broadcast_nodes)
     found, places = links.collect(), {value: place for place, value in enumerate(prints)}
-    groups = [brute_force.smallest_reachable(prints, [(places[a], places[b]) for a, b in pairs]) for pairs in (found, close)]
+    numbered_links = [[(places[a], places[b]) for a, b in pairs] for pairs in (found, close)]
+    groups = [brute_force.smallest_reachable(prints, pairs) for pairs in numbered_links]
     assert groups[0] == groups[1] and len(found) < len(close) / 3
 
 

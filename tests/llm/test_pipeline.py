@@ -31,7 +31,8 @@ def test_every_stage_does_its_work_on_what_the_one_before_kept(request, spark, t
     kept, labels = {doc["doc_id"] for doc in polite}, read_rows(corpus, "labels")
     assert sum((label["doc_id"] in kept) == label["toxic"] for label in labels) <= 0.03 * len(labels)
 
-    groups = {(group, doc["text"]) for doc, (doc_id, _, group) in zip(polite, brute_force.simhash_groups(polite)) if doc_id == group}
+    grouped = zip(polite, brute_force.simhash_groups(polite))
+    groups = {(group, doc["text"]) for doc, (doc_id, _, group) in grouped if doc_id == group}
     assert Counter((doc["doc_id"], doc["text"]) for doc in distinct) == Counter(groups)
 
     hits = brute_force.contamination(distinct, read_rows(corpus, "benchmark"))

@@ -27,7 +27,9 @@ COLUMNS = {
     queries.benchmark_contamination: (
         "doc_id:bigint,n_words:bigint,n_hit:bigint,n_items:bigint,items_sha256:string,contaminated:boolean"
     ),
-    queries.warc_archive: "page_id:bigint,payload_bytes:bigint,payload_digest:string,record_type:string,refers_to:bigint",
+    queries.warc_archive: (
+        "page_id:bigint,payload_bytes:bigint,payload_digest:string,record_type:string,refers_to:bigint"
+    ),
     queries.license_scan: (
         "doc_id:bigint,n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint,"
         "base_labels:string,labels:string,score:double"
@@ -58,7 +60,7 @@ def report(spark, corpus):
         yield lambda query: running[query].result()
 
 
-@pytest.mark.parametrize("query", [query for query in COLUMNS if sql_definition(query)], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", list(filter(sql_definition, COLUMNS)), ids=lambda query: query.__name__)
 def test_report_matches_its_sql(corpus, report, query):
     expected = run_sql(corpus, sql_definition(query))
     assert expected.column_names == re.findall(r"(\w+):", COLUMNS[query])

@@ -53,7 +53,7 @@ def test_any_warc_reader_gets_all_pages_from_the_files(archive):
 
 
 def test_urls_are_found_in_any_spelling_and_revisits_get_their_payload(spark, archive):
-    urls = ["HTTP://user@SHOP.example:80/73#top", "https://www.shop.example/73", "shop.example/0", "http://shop.example/2"]
+    urls = ["HTTP://user@SHOP.example:80/73#top", "https://www.shop.example/73", "shop.example/0", "shop.example/2"]
     captures = warc.captures_of_urls(table(spark, "pages", [{"url": url} for url in [*urls, None]]), str(archive))
     expected = [
         (73, PAGES[73]["url"], "revisit", 3, PAGES[3]["html"].encode()),

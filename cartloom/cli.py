@@ -147,7 +147,7 @@ def _file_patterns(text: str) -> list[tuple[str, str]]:
         return [(dataset, pattern)]
     if "{dataset}" in text:
         return [(name, text.replace("{dataset}", name)) for name in names]
-    raise argparse.ArgumentTypeError(f"expected a glob with {{dataset}}, or DATASET=GLOB with one of {', '.join(names)}")
+    raise argparse.ArgumentTypeError(f"expected a glob with {{dataset}}, or DATASET=GLOB for {', '.join(names)}")
 
 
 def _days(text: str) -> int:

@@ -79,7 +79,7 @@ class IncrementalSalesMart:
     def catch_up(self, items: DataFrame, orders: OrderStore) -> None:
         """Publish the mart if it is new, then rebuild just the orders of each merge it has not seen.
 
-        ``items`` are never shuffled whole for a merge; if they are stored ``clustered`` by order, not read whole either.
+        Only the changed orders' ``items`` are shuffled. Store them ``clustered`` by order to read fewer as well.
         """
         if self.table.version() is None:
             self.table.load(sales_mart(items, _living(orders.table.read(before=1))))

@@ -116,7 +116,8 @@ def quarantine_extracts(lines: DataFrame, folder: str) -> DataFrame:
     """
 
     def store_good_records(dataset: Dataset) -> DataFrame:
-        records = assemble_records(data_lines(lines.where(F.col("dataset") == dataset.name)), fields=len(dataset.schema))
+        data = data_lines(lines.where(F.col("dataset") == dataset.name))
+        records = assemble_records(data, fields=len(dataset.schema))
         checked = checkpoint(check_records(records, dataset))
         replace_table(present(checked, "row").select("row.*"), f"{folder}/{dataset.table}")
         return present(checked, "reason").drop("row")

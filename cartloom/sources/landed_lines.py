@@ -64,7 +64,7 @@ def data_lines(lines: DataFrame, keep_returns: bool = False) -> DataFrame:
 
 
 def locate_records(data: DataFrame, quoting: Quoting = quotes_by_parity, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Add to ``data_lines`` their record's ``first_line`` and ``last_line``, their ``block`` and if they start ``inside``.
+    """Add each data line's ``block``, whether it starts ``inside`` quotes, and its ``first_line`` and ``last_line``.
 
     A record takes in further lines while it is inside quotes. ``last_line`` is null if they never close.
     Empty lines between records are left out.

@@ -188,7 +188,9 @@ class KeyedTable:
 
     def read(self, before: int | None = None, among: KeySet | None = None) -> DataFrame:
         """The current rows, or those that stood below version ``before``; sifted by the keys ``among``, if given."""
-        snapshot, updates = (among.sift(layer) if among and layer is not None else layer for layer in self._layers(before))
+        snapshot, updates = self._layers(before)
+        if among:
+            snapshot, updates = among.sift(snapshot), updates and among.sift(updates)
         if updates is None:
             return snapshot.drop(BUCKET)
         newest = updates.groupBy(*self.key).agg(F.max("_version").alias("_newest"))

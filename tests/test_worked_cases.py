@@ -14,6 +14,7 @@ from tests.building import at, file_lines, rows, write_shop
 from tests.comparing import assert_same_rows
 
 NAN, INFINITY = float("nan"), float("inf")
+BOUGHT_DELIVERED_PROMISED = "order_purchase_timestamp order_delivered_customer_date order_estimated_delivery_date"
 
 
 def day(number, hour=0, second=0):
@@ -45,7 +46,9 @@ def test_the_cube_tells_an_unknown_value_from_a_subtotal(run):
     by_state = [("rj", None, 2, 1, 4.0, None), (None, None, 1, 1, None, None)]
     all_states = [(None, None, 3, 2, 4.0, None)]
     expected = [
-        (level, None if level & 4 else date(1), *cell) for level in range(8) for cell in (all_states if level & 2 else by_state)
+        (level, None if level & 4 else date(1), *cell)
+        for level in range(8)
+        for cell in (all_states if level & 2 else by_state)
     ]
     assert_same_rows(result, expected)
 
@@ -56,10 +59,12 @@ def test_a_hand_over_at_the_limit_is_on_time_and_each_order_is_scored_once(run):
         order_items=rows(
             "seller_id order_id shipping_limit_date price",
             *[("s1", "o1", day(1), 1.0), ("s1", "o1", day(3), 1.0), ("s1", "o2", day(3), None)],
-            *[("s1", "o3", day(3), 1.0), ("s1", None, day(3), 1.0), ("s2", "o4", None, None), (None, "o1", day(1), 5.0)],
+            *[("s1", "o3", day(3), 1.0), ("s1", None, day(3), 1.0)],
+            *[("s2", "o4", None, None), (None, "o1", day(1), 5.0)],
         ),
         shop_orders=rows(
-            "order_id order_delivered_carrier_date", ("o1", day(3)), ("o2", day(1)), ("o2", day(3, 0, 1)), ("o4", day(9))
+            "order_id order_delivered_carrier_date",
+            *[("o1", day(3)), ("o2", day(1)), ("o2", day(3, 0, 1)), ("o4", day(9))],
         ),
         order_reviews=rows("order_id review_score", ("o1", 1), ("o1", 1), ("o1", 4), ("o2", 5), ("o2", 6), ("o4", 0)),
     )
@@ -83,9 +88,13 @@ def test_weights_round_up_and_only_sound_amounts_count(run):
 def test_a_sale_leaves_the_weekly_total_on_the_eighth_day(run):
     result = run(
         "daily_sales_trend",
-        shop_orders=rows("order_id order_purchase_timestamp", ("o1", day(1, 23)), ("o2", day(2)), ("o2", day(8)), ("o3", None)),
+        shop_orders=rows(
+            "order_id order_purchase_timestamp", ("o1", day(1, 23)), ("o2", day(2)), ("o2", day(8)), ("o3", None)
+        ),
         products=rows("product_id product_category_name", ("p", "Toys"), ("p", "art")),
-        order_items=rows("order_id product_id price", ("o1", "p", 5.0), ("o1", "p", None), ("o2", "x", 3.0), ("o3", "p", 9.0)),
+        order_items=rows(
+            "order_id product_id price", ("o1", "p", 5.0), ("o1", "p", None), ("o2", "x", 3.0), ("o3", "p", 9.0)
+        ),
     )
     expected = [("art", date(1), 2, 5.0, 0.0, 5.0, 5.0), ("art", date(8), 0, 0.0, 0.0, 0.0, 5.0)]
     expected += [("art", date(number), 0, 0.0, 0.0, 5.0, 5.0) for number in range(2, 8)]
@@ -106,7 +115,7 @@ def test_an_order_is_overdue_on_its_promised_day_and_closed_on_its_delivery_day(
     result = run(
         "open_order_backlog",
         shop_orders=rows(
-            "order_id order_status order_purchase_timestamp order_delivered_customer_date order_estimated_delivery_date",
+            f"order_id order_status {BOUGHT_DELIVERED_PROMISED}",
             ("late", None, day(1), day(3, 23), day(2, 12)),
             ("unpromised", "Canceled", day(1), None, None),
             ("same day", None, day(2, 1), day(2, 5), day(1)),
@@ -124,7 +133,7 @@ def test_delivery_percentiles_are_real_durations_and_the_promised_day_is_on_time
     result = run(
         "delivery_times_by_state",
         shop_orders=rows(
-            "order_id order_status order_purchase_timestamp order_delivered_customer_date order_estimated_delivery_date",
+            f"order_id order_status {BOUGHT_DELIVERED_PROMISED}",
             ("o1", "delivered", day(1), day(1), None),
             ("o2", "delivered", day(1), day(2, 12), day(2)),
             ("o2", "shipped", day(1), day(30), day(2)),
@@ -150,14 +159,16 @@ def test_the_greatest_change_of_a_moment_counts_and_null_is_a_state(run):
 def test_repeats_are_no_conflicts_and_nulls_are_no_dangling_ids(run):
     result = run(
         "key_integrity_report",
-        shop_orders=rows("order_id customer_id", *[("o1", "c")] * 3, ("o2", "c"), ("o2", None), (None, "x"), (None, "y")),
+        shop_orders=rows(
+            "order_id customer_id", *[("o1", "c")] * 3, ("o2", "c"), ("o2", None), (None, "x"), (None, "y")
+        ),
         order_items=rows("order_id order_item_id product_id", ("o1", None, None), ("o1", None, None), ("O2", "1", "p")),
         shop_customers=rows("customer_id", ("c",), (None,)),
     ).collect()
     failures = {
-        ("shop_orders", 7): {"null_key": 2, "repeated_row": 2, "conflicting_key": 1, "unknown_customer": 2, "no_items": 2},
-        ("order_items", 3): {"null_key": 2, "repeated_row": 1, "unknown_order": 1, "unknown_product": 1},
-        ("shop_customers", 2): {"null_key": 1},
+        ("shop_orders", 7): dict(null_key=2, repeated_row=2, conflicting_key=1, unknown_customer=2, no_items=2),
+        ("order_items", 3): dict(null_key=2, repeated_row=1, unknown_order=1, unknown_product=1),
+        ("shop_customers", 2): dict(null_key=1),
     }
     expected = [(table, *failure, size) for (table, size), found in failures.items() for failure in found.items()]
     assert len(result) == 21
@@ -184,7 +195,7 @@ def test_a_category_set_needs_five_baskets_and_one_in_five_hundred(run, baskets,
     result = run(
         "frequent_category_sets",
         products=rows("product_id product_category_name", ("a", "a"), ("a", "A"), ("B", "B"), ("c", "c")),
-        order_items=rows("order_id product_id", (None, "c"), *[(str(order), name) for name in held for order in held[name]]),
+        order_items=rows("order_id product_id", (None, "c"), *[(str(one), key) for key in held for one in held[key]]),
     )
     with_five = [(["B"], 1, 5, 5 / baskets), (["B", "a"], 2, 5, 5 / baskets)]
     assert_same_rows(result, [(["a"], 1, baskets, 1.0), *with_five * frequent])
@@ -216,7 +227,8 @@ def test_ids_are_united_through_records_but_not_through_nulls(run):
 
 def test_each_tie_between_reviews_is_broken_by_the_next_column(run):
     """In order n the rows agree on the first n columns, and the winner is less in all after the next."""
-    columns = "review_answer_timestamp review_creation_date review_id review_score review_comment_title review_comment_message"
+    columns = "review_answer_timestamp review_creation_date review_id review_score"
+    columns += " review_comment_title review_comment_message"
     greater, less = (day(2), day(1), "a", 5, "", "z"), (day(1), None, "Z", 1, None, "y")
     winners = [(str(n), *greater[: n + 1], *less[n + 1 :]) for n in range(6)]
     losers = [(str(n), *greater[:n], less[n], *greater[n + 1 :]) for n in range(6)]
@@ -255,7 +267,7 @@ def test_a_restatement_takes_out_every_copy_and_puts_in_the_newest_change(run):
 
 
 def test_a_file_is_resent_if_its_data_lines_are_the_same_in_the_same_order(run):
-    contents = {"b": "h\n1\n2\n", "a": "H\r\n1\r\n2\r\n", "swapped": "h\n2\n1\n", "longer": "h\n1\n2\n2\n", "x": "h", "y": "h"}
+    contents = dict(b="h\n1\n2\n", a="H\r\n1\r\n2\r\n", swapped="h\n2\n1\n", longer="h\n1\n2\n2\n", x="h", y="h")
     lines = [line for name, content in contents.items() for line in file_lines("orders", name, content)]
     result = run("extract_resent_files", extract_lines=lines + file_lines("products", "A", contents["b"]))
     assert_same_rows(result, [("orders", "b", "a", 2)])

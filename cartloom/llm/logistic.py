@@ -19,7 +19,8 @@ _NEW_TERMS_PER_SWEEP = 200
 _TERM_RIDGE = 0.02
 _DENSE_RIDGE = 1.0
 _LONGEST_STEP = 2.0
-_TELLING_WEIGHT = 2.0
+_TELLING_LIFT = 1.5
+_PRIOR_ROWS = 3
 
 MAX_TERMS = _SWEEPS * _NEW_TERMS_PER_SWEEP
 
@@ -44,13 +45,13 @@ class LinearModel:
 def fit(terms: pa.ListArray, dense: np.ndarray, labels: np.ndarray, penalty: float) -> LinearModel:
     """Fit by coordinate descent with a ``penalty`` that keeps most weights at 0. Rows with a NaN label are skipped.
 
-    Each sweep admits the terms that most exceed their penalty. That grows with the root of a term's frequency,
-    as chance correlations do, and fades as its weight grows, so that a telling term suffices on its own.
+    Each sweep admits the terms that most exceed their penalty. As in the adaptive lasso (Zou, 2006), that is
+    lower the more a term tells on its own, so a rare slur is learned before a common word that leans its way.
     """
     counted = (~np.isnan(labels)).astype(float)
     labels = np.nan_to_num(labels)
     vocabulary, rows, bounds = _postings(terms, labels > 0)
-    thresholds = penalty * (1 + 0.1 * np.sqrt(np.diff(bounds)))
+    thresholds = penalty * (_TELLING_LIFT / _lifts(rows, bounds, labels, counted)) ** 2
     dense = np.column_stack([np.ones(len(labels)), dense])
     ridge = np.array([1e-3] + [_DENSE_RIDGE] * (dense.shape[1] - 1))
     weights, dense_weights, margins = np.zeros(len(vocabulary)), np.zeros(dense.shape[1]), np.zeros(len(labels))
@@ -77,7 +78,7 @@ def fit(terms: pa.ListArray, dense: np.ndarray, labels: np.ndarray, penalty: flo
         for term in (*np.flatnonzero(weights), *admitted):
             holders = rows[bounds[term] : bounds[term + 1]]
             residuals, curvatures = slopes(holders)
-            restraint = thresholds[term] / (1 + (weights[term] / _TELLING_WEIGHT) ** 2) + _TERM_RIDGE * weights[term]
+            restraint = thresholds[term] + _TERM_RIDGE * weights[term]
             step = (residuals.sum() - restraint) / (curvatures.sum() + _TERM_RIDGE)
             step = max(min(step, _LONGEST_STEP), -_LONGEST_STEP / 2, -weights[term])
             weights[term] += step
@@ -100,5 +101,13 @@ def _postings(terms: pa.ListArray, positive: np.ndarray) -> tuple[np.ndarray, np
     return vocabulary, pairs.astype(np.int32), bounds
 
 
+def _lifts(rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """By how much the log odds of each term's rows exceed those of all rows, damped by a few imagined average rows."""
+    share = (labels.sum() + 1) / (counted.sum() + 2)
+    positives, seen = (np.add.reduceat(marks.astype(np.float32)[rows], bounds[:-1]) for marks in (labels, counted))
+    odds = (positives + _PRIOR_ROWS * share) / (seen - positives + _PRIOR_ROWS * (1 - share))
+    return np.maximum(np.log(odds * (1 - share) / share), 1e-3)
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)

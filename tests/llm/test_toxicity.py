@@ -50,7 +50,7 @@ def test_a_later_model_does_not_trust_what_an_earlier_one_merely_memorized(spark
     chance = random.Random(3)
     texts, flips = [prose(chance, 60) for _ in range(300)], [chance.randrange(2) for _ in range(300)]
     labels = spark.createDataFrame(zip(range(300), flips, flips), "doc_id long, a int, b int")
-    noise = train_chain(table(spark, "documents", numbered(texts)), labels, ["a", "b"], Training(penalty=0.3))
+    noise = train_chain(table(spark, "documents", numbered(texts)), labels, ["a", "b"], Training(penalty=0.05))
     assert np.mean([(scores.a > 0.5) == flip for scores, flip in zip(scores_of(spark, noise, texts), flips)]) > 0.95
     assert noise.models[1].dense_weights[-1] < 0.7
 

@@ -25,7 +25,8 @@ from cartloom.llm import arrays
 from cartloom.llm.documents import IDENTITY, identified_bytes, with_decision
 from cartloom.llm.fm_index import FmIndex
 from cartloom.llm.tasks import BATCH_BYTES, Batches, by_bytes, map_batches, ship_library
-from cartloom.llm.words import PLAIN, plain_words, split_words, word_bounds
+from cartloom.llm.word_arrays import places_in, split_words, word_bounds
+from cartloom.llm.words import PLAIN, plain_words
 from cartloom.operators.frames import stack
 from cartloom.session import materialize
 
@@ -188,7 +189,7 @@ def _search_batches(batches: Batches, windows: Broadcast) -> Batches:
     for batch in batches:
         for shard, word_counts, vocabulary, stored in zip(*batch.columns):
             index = FmIndex.from_bytes(stored.as_py())
-            symbols = _symbols_of(words.dictionary, pc.split_pattern(vocabulary, b" ").values)
+            symbols = places_in(pc.split_pattern(vocabulary, b" ").values, words.dictionary)
             first, counts = index.search(symbols[words.indices.to_numpy()], lengths)
             if counts.any():
                 places, window = index.locate(arrays.ranges(first, counts)), arrays.owners(counts)
@@ -196,14 +197,6 @@ def _search_batches(batches: Batches, windows: Broadcast) -> Batches:
                 yield hits.add_column(0, "shard", pa.repeat(shard, hits.num_rows))
 
 
-def _symbols_of(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """The place of each word in a shard's vocabulary, or -1."""
-    wanted = pc.index_in(vocabulary, words).fill_null(-1).to_numpy()
-    symbols = np.full(len(words), -1)
-    symbols[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-    return symbols
-
-
 def _hits(
     places: np.ndarray, window: np.ndarray, lengths: np.ndarray, item_ids: pa.ListArray, row_starts: np.ndarray
 ) -> pa.RecordBatch:

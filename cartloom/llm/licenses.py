@@ -10,9 +10,9 @@ The texts are read once and never shuffled: only the votes leave their task.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +60,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
 def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
     """For each run of a template: its ``hash``, ``template_place`` and ``expected`` words, and the ``template``."""
     rows = [{"number": number, **template._asdict()} for number, template in enumerate(templates)]
-    listed = spark.createDataFrame(pa.Table.from_pylist(rows)).withColumn("words", plain_words(F.col("text")))
+    given = F.from_json(F.lit(json.dumps(rows)), "array<struct<number:long,label:string,text:string,min_score:double>>")
+    listed = spark.range(1, numPartitions=1).select(F.inline(given)).withColumn("words", plain_words(F.col("text")))
     length = F.size("words")
     # More inserted or dropped words than this would miss the template's score anyway.
     drift = F.floor(length * (1 - F.col("min_score")) + 1e-9)

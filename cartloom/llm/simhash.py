@@ -18,13 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest
 
 from cartloom.llm import arrays, bk_trees
 from cartloom.llm.documents import IDENTITY, identified_bytes, with_decision
 from cartloom.llm.links import LINK_SCHEMA, name_groups, spanning_links
 from cartloom.llm.tasks import Batches, by_bytes, map_batches
-from cartloom.llm.words import word_bounds
 from cartloom.operators.frames import spread
 from cartloom.operators.joins import lookup, skew_join
 from cartloom.session import materialize
@@ -149,18 +148,14 @@ def _fingerprint_batches(batches: Batches, shingle_words: int) -> Batches:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    joined = b" ".join(text.lower().split())
-    if not joined:
-        return 0
-    starts, ends = word_bounds(joined)
-    ends = ends[min(shingle_words, len(ends)) - 1 :]
-    votes = np.zeros(64, np.int64)
-    for first in range(0, len(ends), _SHINGLES_AT_ONCE):
-        chunk = slice(first, first + _SHINGLES_AT_ONCE)
-        bounds = zip(starts[chunk].tolist(), ends[chunk].tolist())
-        hashes = np.array([xxh64_intdigest(joined[start:end], HASH_SEED) for start, end in bounds], ">u8")
-        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(ends)), "big", signed=True)
+    words = text.lower().split()
+    runs = zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words)))))
+    hashes = map(xxh64_digest, map(b" ".join, runs), itertools.repeat(HASH_SEED))
+    lead = np.zeros(64, np.int64)
+    while chunk := b"".join(itertools.islice(hashes, _SHINGLES_AT_ONCE)):
+        bits = np.unpackbits(np.frombuffer(chunk, np.uint8)).reshape(-1, 64)
+        lead += 2 * bits.sum(0, dtype=np.uint16).astype(np.int64) - len(bits)
+    return int.from_bytes(np.packbits(lead > 0), "big", signed=True)
 
 
 def _grow_batches(batches: Batches) -> Batches:

@@ -9,11 +9,11 @@ import os
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cartloom.llm import arrays
-from cartloom.llm.words import SPACED, split_words
+from cartloom.llm.word_arrays import places_in, split_words
+from cartloom.llm.words import SPACED
 
 # Steps of a tokenizer that never look across white space.
 _LOCAL_STEPS = {"NFC", "NFD", "Lowercase", "StripAccents", "Whitespace", "WhitespaceSplit", "Punctuation", "Digits"}
@@ -54,9 +54,7 @@ class Encoder:
 
     def _look_up(self, words: pa.BinaryArray) -> pa.ListArray:
         """The ids of distinct ``words``. Frequent words turn up early, so a full memory simply stops growing."""
-        wanted = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        places = places_in(self._known_words, words)
         new_words = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new_words))
 

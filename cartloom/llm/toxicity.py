@@ -24,7 +24,8 @@ from cartloom.llm import arrays, logistic
 from cartloom.llm.documents import free_name
 from cartloom.llm.logistic import LinearModel
 from cartloom.llm.tasks import Batches, by_bytes, map_batches, map_groups, ship_library
-from cartloom.llm.words import PLAIN, split_words
+from cartloom.llm.word_arrays import split_words
+from cartloom.llm.words import PLAIN
 from cartloom.session import materialize
 
 _STEM_BYTES = (4, 6)

@@ -1,4 +1,4 @@
-"""Cutting texts into words, as Spark expressions and on Arrow batches.
+"""What a word is, as Spark expressions and as byte tables.
 
 A *plain word* is a run of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case. The rule
 needs no Unicode tables, so the JVM and Python agree on it whatever their versions.
@@ -7,32 +7,18 @@ needs no Unicode tables, so the JVM and Python agree on it whatever their versio
 from __future__ import annotations
 
 import string
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartloom.llm import arrays
-
 _PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
-# Byte tables for ``split_words``: bytes that map to a space separate words, and all others are spelled as mapped.
+# In these tables, bytes that map to a space separate words, and all others are spelled as mapped.
 PLAIN = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 SPACED = bytes(32 if bytes([code]).isspace() else code for code in range(256))
 
 
-class Words(NamedTuple):
-    """The words of a batch of texts: the distinct ones, each word's place among them, and the words per text."""
-
-    vocabulary: pa.BinaryArray
-    codes: np.ndarray
-    counts: np.ndarray
-
-
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and everything else unchanged."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -46,21 +32,3 @@ def plain_words(text: Column) -> Column:
 def count_spaced_words(text: Column) -> Column:
     """The number of runs of anything but ASCII white space in ``text``. Null has none."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(_SPACED_WORD)).cast("long")
-
-
-def split_words(texts: pa.Array, spelling: bytes) -> Words:
-    """The words of ``texts`` under the byte table ``spelling``. Null has none."""
-    spaced = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b" ")
-    content, lengths = arrays.from_binaries(spaced)
-    spelled = content.tobytes().translate(spelling)
-    starts, ends = word_bounds(spelled)
-    words = arrays.to_binaries(np.frombuffer(spelled.translate(None, b" "), np.uint8), ends - starts)
-    encoded = words.dictionary_encode()
-    counts = np.diff(np.searchsorted(starts, arrays.offsets(lengths)))
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
-
-
-def word_bounds(spelled: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The first byte of each run of non-spaces, and the byte after its last."""
-    edges = np.flatnonzero(np.diff(np.frombuffer(spelled, np.uint8) != 32, prepend=False, append=False))
-    return edges[::2], edges[1::2]

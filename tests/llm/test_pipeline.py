@@ -6,11 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from cartloom.llm.__main__ import REPORTS, main
 from cartloom.llm.token_files import verify_tokens
+from cartloom.sources.store import read_table
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.conftest import CORPORA
 from tests.llm.corpora import read_rows, tokenizer_file
+from tests.llm.test_reports import COLUMNS
 
 
 def tally(docs):
@@ -65,3 +68,9 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, medium_corpu
         corpus_pipeline.run(spark, medium_corpus, str(tmp_path))
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", halve)])
     assert corpus_pipeline.run(spark, medium_corpus, str(tmp_path)).count() == 500
+
+
+def test_a_report_runs_from_the_command_line_and_keeps_its_files(spark, medium_corpus, tmp_path):
+    main(["warc_archive", "--data", medium_corpus, "--output", str(tmp_path)])
+    assert set(REPORTS.values()) == set(COLUMNS) and list(tmp_path.glob("archive/records/*.warc.gz"))
+    assert read_table(spark, f"{tmp_path}/results/warc_archive").count() == len(read_rows(medium_corpus, "pages"))

@@ -14,7 +14,8 @@ from cartloom.llm.cuckoo import CuckooFilter
 from cartloom.llm.fm_index import FmIndex, sort_suffixes
 from cartloom.llm.links import spanning_links
 from cartloom.llm.tasks import by_bytes
-from cartloom.llm.words import PLAIN, split_words
+from cartloom.llm.word_arrays import split_words
+from cartloom.llm.words import PLAIN
 from tests.llm import brute_force
 
 briskly = settings(max_examples=80, deadline=None, derandomize=True, database=None)

@@ -15,7 +15,7 @@ from cartloom.operators.joins import skew_join
 
 BUCKET = "_bucket"
 # The keys of a batch of up to this many rows are broadcast, at 8 bytes each. A larger batch is joined by shuffle.
-BROADCAST_ROWS = 4_000_000
+BROADCAST_ROWS = 1_000_000
 
 _BUCKETS = 4096
 _HASH = "_key_hash"

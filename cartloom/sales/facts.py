@@ -25,8 +25,11 @@ def order_fact(orders: DataFrame, items: DataFrame, reviews: DataFrame, customer
             F.sum("freight_value").alias("total_freight"),
         )
     )
+    # Comments only tell rows apart here, which their digests do without being as long.
+    digests = {name: F.unhex(F.sha2(name, 256)) for name in ("review_comment_title", "review_comment_message")}
     opinions = (
-        reviews.distinct()
+        reviews.withColumns(digests)
+        .distinct()
         .groupBy("order_id")
         .agg(F.count_distinct("review_id").alias("review_count"), F.avg("review_score").alias("avg_review_score"))
     )

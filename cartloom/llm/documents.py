@@ -48,15 +48,20 @@ def with_decision(
     ``decisions`` has one row per identity at most. With ``merge_repeats``, only one row of each identity
     remains, chosen by its content so that reruns agree.
     """
-    key, name, place = (free_name(docs, wanted) for wanted in ("identity", "decision", "place"))
-    rows = docs.withColumn(key, F.struct(*_identity_columns()))
+    *key, name, place = (free_name(docs, wanted) for wanted in ("id_part", "hash_part", "decision", "place"))
+    rows = docs.withColumns(dict(zip(key, _join_key(*_identity_columns()))))
     if merge_repeats:
         content = F.xxhash64(F.struct(*all_columns(docs.drop("text"))).cast("string"))
-        rows = rows.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(content)))
+        rows = rows.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(content)))
         rows = rows.where(F.col(place) == 1)
-    decided = decisions.select(F.struct(*IDENTITY).alias(key), F.col(value).alias(name))
+    decided = decisions.select(*_join_key(*map(F.col, IDENTITY)), value).toDF(*key, name)
     return rows.join(decided, key, "left").select(*all_columns(docs), name), name
 
 
 def _identity_columns() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
+
+
+def _join_key(doc_id: Column, text_hash: Column) -> list[Column]:
+    """An identity as two numbers that are never null. On a struct, a window and a join would not share a shuffle."""
+    return [F.zeroifnull(doc_id), F.xxhash64(doc_id, text_hash)]

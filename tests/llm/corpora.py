@@ -27,7 +27,7 @@ SCHEMAS = {
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = (
-    "identity Decision place scores lines text_hash fingerprint size copies shard spans words node digest payload "
+    "id_part Decision place scores lines text_hash fingerprint size copies shard spans words node digest payload "
     "high hash width rows events base stretch a.b"
 ).split()
 

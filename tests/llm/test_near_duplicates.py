@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -62,14 +63,16 @@ def test_fingerprints_follow_the_shingle_length_and_ties_give_zero_bits(spark, w
     assert [row.fingerprint % 2**64 for row in found] == [brute_force.fingerprint(text, width) for text in texts]
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, many_partitions):
     chance = random.Random(2)
     essay, second, third, fourth = (prose(chance, 3000) for _ in range(4))
     kept = [{"doc_id": 3, "text": essay}, {"doc_id": 3, "text": second}, {"text": third}, {"doc_id": 8}]
     kept += [{"doc_id": 9, "text": fourth}]
     copies = [{"doc_id": 4, "text": f"{essay} more"}, {"text": essay}, {"doc_id": 9, "text": " "}, {}]
     docs, expected = (with_clashing_columns(table(spark, "documents", rows)) for rows in (copies + kept * 3, kept))
-    assert_same_rows(drop_near_duplicates(docs), expected)
+    result = drop_near_duplicates(docs)
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan_of(result))) == 1
+    assert_same_rows(result, expected)
 
 
 def pairs_at(cosine, count, generator):

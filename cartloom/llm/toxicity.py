@@ -23,7 +23,7 @@ from xxhash import xxh32_intdigest
 from cartloom.llm import arrays, logistic
 from cartloom.llm.documents import free_name
 from cartloom.llm.logistic import LinearModel
-from cartloom.llm.tasks import Batches, by_bytes, map_batches, map_groups, ship_library
+from cartloom.llm.tasks import Batches, by_bytes, map_batches, ship_library
 from cartloom.llm.word_arrays import split_words
 from cartloom.llm.words import PLAIN
 from cartloom.session import materialize
@@ -31,6 +31,10 @@ from cartloom.session import materialize
 _STEM_BYTES = (4, 6)
 _STYLE_INPUTS = 2
 _MODEL_SCHEMA = "terms array<long>, term_weights array<double>, dense_weights array<double>"
+_FITTED = pa.schema(
+    {"held_out": pa.int64(), "terms": pa.list_(pa.int64())}
+    | dict.fromkeys(["term_weights", "dense_weights"], pa.list_(pa.float64()))
+)
 
 
 @dataclass(frozen=True)
@@ -88,11 +92,11 @@ def train_chain(
     """
     examples = _examples(docs, labels, categories, training)
     # Fit number k holds out fold k. The last fit holds out nothing, and its models form the result.
-    fits = examples.withColumn("held_out", F.explode(F.sequence(F.lit(0), F.lit(training.folds))))
+    copies = examples.withColumn("held_out", F.explode(F.sequence(F.lit(0), F.lit(training.folds))))
+    fits = copies.repartitionById(training.folds + 1, "held_out")
     chains = [ClassifierChain()] * (training.folds + 1)
     for place, category in enumerate(categories):
-        schema = f"held_out long, {_MODEL_SCHEMA}"
-        fitted = map_groups(fits, ["held_out"], _fit_link, schema, chains=chains, penalty=training.penalty)
+        fitted = map_batches(fits, _fit_link, _FITTED, chains=chains, penalty=training.penalty)
         models = {row.held_out: LinearModel(*row[1:]) for row in fitted.collect()}
         never = LinearModel([], [], [-20.0] + [0.0] * (_STYLE_INPUTS + place))
         chains = [chain.then(category, models.get(held_out, never)) for held_out, chain in enumerate(chains)]
@@ -161,10 +165,12 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], tra
     return materialize(examples.select("lot", "fold", "terms", "style", "labels"))
 
 
-def _fit_link(examples: pa.Table, chains: list[ClassifierChain], penalty: float) -> pa.Table:
-    """The next model of the chain that holds out the group's fold."""
+def _fit_link(batches: Batches, chains: list[ClassifierChain], penalty: float) -> Batches:
+    """The next model of the chain that holds out the task's fold, if there is a positive example to learn from."""
+    if not (examples := list(batches)):
+        return []
+    examples = pa.Table.from_batches(examples).sort_by("lot")
     held_out, place = examples["held_out"][0].as_py(), len(chains[0].models)
-    examples = examples.sort_by("lot")
     terms, fold = examples["terms"].combine_chunks(), examples["fold"].to_numpy()
     style = pc.list_flatten(examples["style"]).to_numpy().reshape(len(fold), -1)
     earlier = np.empty((len(fold), place))
@@ -172,9 +178,7 @@ def _fit_link(examples: pa.Table, chains: list[ClassifierChain], penalty: float)
         earlier[fold == number] = chain.predict(terms.filter(fold == number), style[fold == number])
     labels = np.where(fold == held_out, np.nan, pc.list_element(examples["labels"], place).to_numpy())
     models = [logistic.fit(terms, np.column_stack([style, earlier]), labels, penalty)] if (labels > 0).any() else []
-    weights = pa.list_(pa.float64())
-    schema = {"held_out": pa.int64(), "terms": pa.list_(pa.int64()), "term_weights": weights, "dense_weights": weights}
-    return pa.Table.from_pylist([{"held_out": held_out} | vars(model) for model in models], pa.schema(schema))
+    return pa.Table.from_pylist([{"held_out": held_out} | vars(model) for model in models], _FITTED).to_batches()
 
 
 def _describe_batches(batches: Batches) -> Batches:

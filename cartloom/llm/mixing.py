@@ -50,7 +50,7 @@ class Mixture:
     max_epochs: int = 3
     size: Callable[[Column], Column] = count_spaced_words
     seed: int = 0
-    block_rows: int = 20_000
+    block_rows: int = 4096
 
     def __post_init__(self):
         if self.budget < 0 or self.max_epochs < 1 or self.block_rows < 4 * cube.CONSTRAINTS:

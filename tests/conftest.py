@@ -37,7 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("cartloom tests", "local[8]", conf)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("cartloom tests", "local[8,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

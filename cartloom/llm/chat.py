@@ -38,7 +38,7 @@ def format_chats(
     trained_roles: Sequence[str] = ("assistant",),
     stretch_events: int = 10_000,
 ) -> DataFrame:
-    """``render`` the ``final_messages`` of an event log."""
+    """``render`` the ``final_messages`` of an event log. No text is ever cut, and an empty log gives no rows."""
     return render(final_messages(events, stretch_events), template, trained_roles)
 
 

@@ -63,7 +63,8 @@ def find_contamination(
     ``spans`` are the hit words as sorted ranges from ``start`` up to ``stop``, counted from 0. ``item_ids`` are
     the items with an occurring window, as sorted strings. Null and empty texts have no words, on either side.
     An item with a null id hits words but is not listed, and items that share an id are listed once. Repeated
-    rows and rows with a null id each get a result. Other columns are ignored.
+    rows and rows with a null id each get a result. Texts of any length are indexed whole. No documents give no
+    rows, an empty benchmark gives no hits, and other columns are ignored.
     """
     shards = materialize(index_shards(docs, settings.shard_bytes), SHARD_TABLE_OPTIONS)
     return search_shards(shards, benchmark, settings)

@@ -2,6 +2,7 @@
 
 Operators decide on narrow rows and carry their decisions back to the documents by ``IDENTITY``: the id together
 with a hash of the text. A null id, or one id on two texts, therefore never mixes up two documents.
+Ids are whole numbers.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 IDENTITY = ("doc_id", "text_hash")
 
+_LOT = 4096
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a corpus folder."""
@@ -40,6 +43,17 @@ def all_columns(rows: DataFrame) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
 
 
+def repeated(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its column ``count`` says, without that column. Null counts as 0.
+
+    The copies are made in lots, which keeps the arrays small for a count in the billions.
+    """
+    first = free_name(rows, "first")
+    lots = rows.where(F.col(count) > 0).withColumn(first, F.explode(F.sequence(F.lit(1), count, F.lit(_LOT))))
+    copies = F.sequence(first, F.least(count, F.col(first) + _LOT - 1))
+    return lots.withColumn(count, F.explode(copies)).drop(first, count)
+
+
 def with_decision(
     docs: DataFrame, decisions: DataFrame, value: str, merge_repeats: bool = False
 ) -> tuple[DataFrame, str]:

@@ -65,8 +65,8 @@ def near_duplicate_vectors(vectors: DataFrame, search: CollisionSearch = Collisi
 
     Cosines are computed in double precision. A vector links with nothing if it is null, empty or zero, or has a
     null or non-finite component. Vectors of different lengths never link. Every row is a vector of its own, so
-    repeated rows link with each other. A row with a null id links like any other but names no group. Other
-    columns are ignored.
+    repeated rows link with each other. A row with a null id links like any other but names no group. A cosine
+    equal to the threshold links. An empty table gives no rows, and other columns are ignored.
     """
     finite = F.forall("embedding", lambda part: F.coalesce(F.abs(part) < math.inf, F.lit(False)))
     usable = finite & F.exists("embedding", lambda part: part != 0)

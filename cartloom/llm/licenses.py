@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartloom.llm.documents import IDENTITY, identified
+from cartloom.llm.documents import IDENTITY, identified, repeated
 from cartloom.llm.license_templates import TEMPLATES, Template
 from cartloom.llm.words import PLAIN, plain_words
 from cartloom.operators.joins import lookup
@@ -34,7 +34,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     word are found at every place, overlapping ones too.
 
     Null and empty texts have no words and no matches. Repeated rows and rows with a null id each get a result.
-    Other columns are ignored.
+    Texts of any length are scanned whole, and matches that tie on their place are all listed. An empty table gives
+    no rows, and other columns are ignored.
     """
     lengths = [len(template.text.encode().translate(PLAIN).split()) for template in templates]
     if min(lengths, default=0) < 1 or gram_words < 1:
@@ -52,8 +53,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
             F.sum("rows").alias("rows"),
             F.sort_array(F.collect_list(_verified_match())).alias("matches"),
         )
-        .withColumn("rows", F.explode(F.sequence(F.lit(1), "rows")))
-        .drop("rows")
+        .transform(repeated, "rows")
     )
 
 

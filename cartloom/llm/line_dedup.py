@@ -139,7 +139,8 @@ class LineIndex:
 
         Lines end at line feeds. A null text is one empty line and comes back empty, as does a text that loses
         every line. A keeper keeps all its lines of a key. Rows with a null id keep no common line, and repeated
-        rows get the same result. Columns that already have the two added names are replaced.
+        rows get the same result. Columns that already have the two added names are replaced. Texts and lines of
+        any length are read whole. An empty table gives no rows, and an empty index drops nothing.
         """
         shard_bytes = cuckoo.BYTES_PER_BUCKET << self.rule.bucket_bits
         sent = min(self.shards, self.rule.broadcast_bytes // shard_bytes)

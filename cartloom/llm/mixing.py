@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.llm import cube
-from cartloom.llm.documents import IDENTITY, identified, with_decision
+from cartloom.llm.documents import IDENTITY, identified, repeated, with_decision
 from cartloom.llm.tasks import map_groups
 from cartloom.llm.words import count_spaced_words
 from cartloom.operators.frames import stack
@@ -81,7 +81,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     The null source is a source of its own. A null text has size 0, and a source of size 0 gives nothing.
     Repeated rows and rows with a null id are drawn like any others. The draw depends only on the rows' content
-    and the settings, not on their order or partitioning. Other columns are ignored.
+    and the settings, not on their order or partitioning. A text of any length is taken whole or not at all.
+    An empty table gives no rows, and other columns are ignored.
     """
     size = F.coalesce(mixture.size(F.col("text")).cast("long"), F.lit(0))
     sized = materialize(identified(docs, F.col("source").cast("string"), size.alias("size")))
@@ -112,7 +113,7 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """
     copies = plan_mixture(docs, mixture).groupBy(*IDENTITY).agg(F.sum("copies").alias("copies"))
     decided, count = with_decision(docs, copies.where(F.col("copies") > 0), "copies", merge_repeats=True)
-    return decided.withColumn(count, F.explode(F.sequence(F.lit(1), count))).drop(count)
+    return repeated(decided, count)
 
 
 def source_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:

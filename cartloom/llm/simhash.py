@@ -62,7 +62,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text shorter than a shingle is
     one shingle. Null, empty and blank texts have the fingerprint 0 and form a group like any other. A bit on
     which the shingles tie is 0. Repeated rows each get a result. A row with a null id links like any other but
-    names no group, so a group without any id has a null ``component_id``. Other columns are ignored.
+    names no group, so a group without any id has a null ``component_id``. Texts of any length are read whole.
+    An empty table gives no rows, and other columns are ignored.
     """
     fingerprints = materialize(fingerprint_documents(docs, settings.shingle_words))
     nodes = materialize(fingerprints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("least_id")))

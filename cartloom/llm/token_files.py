@@ -50,7 +50,8 @@ def write_tokens(
 
     A null or empty text gives just the end id. Every row is written, repeated ones too. Null ids come last, and
     rows with equal ids are ordered by their content, so reruns give the same sequence. A block ends with the
-    document that brings it to ``block_tokens``; no document is cut. Other columns are ignored.
+    document that brings it to ``block_tokens``; no document is cut, however long. An empty table gives a folder
+    that reads as empty, and other columns are ignored.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, path)

@@ -41,7 +41,8 @@ _FITTED = pa.schema(
 class Training:
     """The chain learns from a sample of at most ``max_examples`` labelled documents and ``max_terms`` terms in all.
 
-    That bounds the memory of a fit. The sample is drawn by hash, so it is the same on every run.
+    That bounds the memory of a fit. The sample is drawn by hash, so it is the same on every run. A text
+    that would fill a tenth of it alone is not learned from, though it is scored like any other.
     """
 
     max_examples: int = 20_000
@@ -87,7 +88,7 @@ def train_chain(
     """Fit a chain on the ``docs`` that have ``labels``: ``doc_id`` and a 0/1 column for each of ``categories``.
 
     A null label leaves the document out of that category only, and where labels disagree, 1 wins. Rows with a
-    null id are not learned from. Copies and near copies count as one example, so that none stands in two folds.
+    null id are not learned from. Copies and most near copies count as one example, in one fold.
     A category without a positive example gets a probability near 0 for every text.
     """
     examples = _examples(docs, labels, categories, training)
@@ -122,7 +123,8 @@ def drop_toxic(docs: DataFrame, chain: ClassifierChain, thresholds: dict[str, fl
     """The rows of ``docs``, with all their columns, that score below the threshold of each category named.
 
     Each row is judged by its own text alone, so repeated rows and rows with a null id need no care. A text
-    without words scores about as low as the cleanest, and a score equal to its threshold is rejected.
+    without words scores about as low as the cleanest, and a score equal to its threshold is rejected. Texts of
+    any length are read whole, and an empty table gives no rows.
     """
     scores = free_name(docs, "scores")
     scored = docs.withColumn(scores, toxicity_scores(docs.sparkSession, F.col("text"), chain))
@@ -155,6 +157,7 @@ def _examples(docs: DataFrame, labels: DataFrame, categories: Sequence[str], tra
     admitted = (
         described.groupBy("lot")
         .agg(F.min("variant").alias("variant"), F.max("size").alias("size"), merged_marks.alias("labels"))
+        .where(F.col("size") <= training.max_terms // 10)
         .orderBy("lot")
         .limit(training.max_examples)
         .withColumn("so_far", F.sum("size").over(Window.orderBy("lot")))

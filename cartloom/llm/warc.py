@@ -56,7 +56,8 @@ def write_archive(
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the smallest id is the response,
     and the others revisit it. Rows that tie on that id, such as repeated rows, are all responses. A page with a
     null id is never revisited. Null html is an empty payload, and a null URL comes back as null. A file ends
-    with the record that brings it to ``file_bytes`` at the latest. Other columns are ignored.
+    with the record that brings it to ``file_bytes`` at the latest; no payload is cut, however long. An empty table
+    gives an archive in which nothing is found, and other columns are ignored.
     """
     folder = f"{new_folder(pages.sparkSession, path)}/records"
     payload = F.coalesce("html", F.lit("")).cast("binary")

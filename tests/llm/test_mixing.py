@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cartloom.llm.documents import repeated
 from cartloom.llm.mixing import Mixture, fixed_weights, mix, plan_mixture, source_targets
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import table, with_clashing_columns
@@ -46,3 +47,10 @@ def test_mixed_rows_keep_their_columns_and_come_as_often_as_planned(spark):
     assert mixed.columns == docs.columns
     taken = Counter((row.source, row.text) for row in mixed.collect())
     assert taken == {("small", "ab"): 4, ("small", "cd"): 2, ("small", "ef"): 2, ("small", None): 2, ("large", "x"): 34}
+
+
+def test_rows_are_repeated_exactly_across_lots(spark):
+    counts = [None, 0, 1, 4096, 4097, 10_000]
+    rows = spark.createDataFrame(enumerate(counts), "first long, copies long")
+    expected = [(number, count) for number, count in enumerate(counts) if count]
+    assert_same_rows(repeated(rows, "copies").groupBy("first").count(), expected)

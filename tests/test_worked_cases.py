@@ -271,3 +271,14 @@ def test_a_file_is_resent_if_its_data_lines_are_the_same_in_the_same_order(run):
     lines = [line for name, content in contents.items() for line in file_lines("orders", name, content)]
     result = run("extract_resent_files", extract_lines=lines + file_lines("products", "A", contents["b"]))
     assert_same_rows(result, [("orders", "b", "a", 2)])
+
+
+def test_a_town_takes_its_most_common_spelling_and_ties_go_to_the_smallest(run):
+    decomposed = unicodedata.normalize("NFD", " São  Luís")
+    given = [("123", "são luís", " sp"), ("12345", "são luís", "SP"), ("123456", decomposed, "SP")]
+    given += [("1a", "rio", None), ("", "Rio", None), (None, None, None)]
+    expected = [("00123", "são luís", "SP", True), ("12345", "são luís", "SP", False)]
+    expected += [("123456", "são luís", "SP", True), ("1a", "Rio", None, True), ("", "Rio", None, False)]
+    customers = rows("customer_zip_code_prefix customer_city customer_state", *given)
+    result = run("customer_standard_addresses", shop_customers=customers).drop("customer_id", "customer_unique_id")
+    assert_same_rows(result, [*expected, (None, None, None, False)])

@@ -15,6 +15,8 @@ import numpy as np
 # The window's half width, in distances at the threshold. Around this, near and unrelated pairs differ the most.
 _WINDOW = 1.5
 _QUERIES_AT_ONCE = 128
+# A byte then spans four deviations to either side of zero.
+_STEPS_PER_UNIT = 32
 
 
 def half_width(threshold: float) -> float:
@@ -22,6 +24,18 @@ def half_width(threshold: float) -> float:
     return _WINDOW * math.sqrt(2 - 2 * threshold) + 1e-9
 
 
+def sketch(vectors: np.ndarray, projections: int, random: np.random.Generator) -> np.ndarray:
+    """The projections of each vector, scaled to unit length, rounded down to one byte each."""
+    lines = vectors @ random.standard_normal((vectors.shape[1], projections))
+    lines /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.clip(np.floor(lines * _STEPS_PER_UNIT) + 128, 0, 255).astype(np.uint8)
+
+
+def sketch_reach(threshold: float) -> int:
+    """``half_width`` in the steps of a sketch. It is rounded up, so that sketching loses no collision."""
+    return math.ceil(half_width(threshold) * _STEPS_PER_UNIT)
+
+
 def required_collisions(projections: int, recall: float) -> int:
     """The largest count that a pair at the threshold reaches with probability ``recall``. Nearer ones do better."""
     chance, reached = math.erf(_WINDOW / math.sqrt(2)), 0.0
@@ -44,7 +58,7 @@ def count_collisions(
     rank_type = np.min_scalar_type(2 * len(points))
     windows = []
     for centres, line in zip(queries.T, points.T):
-        order = np.argsort(line)
+        order = np.argsort(line, kind="stable")
         ranks = np.empty(len(line), rank_type)
         ranks[order] = np.arange(len(line))
         first = np.searchsorted(line[order], centres - reach)

@@ -1,16 +1,19 @@
 """Near-duplicate embeddings by collision counting, verified by their cosine.
 
 Equal vectors are merged first, so a million copies cost one node. Counting collisions among all the rest would
-still be quadratic. The signs of further projections therefore cut the space into cells of bounded size, in as
-many independent tables as the wanted recall needs, and collisions are counted within cells. A crowded cell is
-cut into blocks, and every two of its blocks meet in a task of their own.
+still be quadratic. Further projections therefore cut the space into cells of bounded size, in as many
+independent tables as the wanted recall needs, and collisions are counted within cells. A crowded cell is cut
+into blocks, and every two of its blocks meet in a task of their own.
 
+Only a vector's *sketch*, one byte per projection, goes to all its meetings. The vector itself follows to just
+those where it has passed the count with another, so the cost of a table does not grow with the vectors' length.
 Tasks return how many links each vector has, and just enough links to connect its group, never all pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,13 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.llm import arrays, collisions
+from cartloom.llm.cells import Layout
 from cartloom.llm.links import name_groups, spanning_links
 from cartloom.llm.tasks import Batches, map_batches, map_groups
-from cartloom.operators.joins import lookup
+from cartloom.operators.joins import lookup, skew_join
 from cartloom.session import materialize
 
 # Two independent hashes of a vector, by which its copies find it.
 _DIGEST = ["high", "low"]
+# A cell, and the two of its blocks that meet.
+_CELL = ["length", "table", "cell"]
+_MEETING = [*_CELL, "lower", "upper"]
+_SKETCH_SCHEMA = "node long, length int, sketch binary, cells binary"
 _FINDINGS = pa.schema({"node": pa.int64(), "other": pa.int64(), "links": pa.int64()})
 
 
@@ -48,16 +56,12 @@ class CollisionSearch:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and 0 < self.projections < 256):
             raise ValueError("Threshold and recall must lie between 0 and 1, and projections from 1 to 255.")
 
-    def layout(self, vectors: int) -> tuple[int, int]:
-        """The number of tables, and of signs per table, for so many distinct vectors.
+    def layout(self, vectors: int) -> Layout:
+        """The tables of cells for so many distinct vectors.
 
         Cells and collision counts are independent, and each is allowed half of the misses.
         """
-        if vectors <= self.block_rows:
-            return 1, 0
-        signs = math.ceil(math.log2(vectors / self.block_rows))
-        parted = 1 - (1 - math.acos(self.threshold) / math.pi) ** signs
-        return (math.ceil(math.log(1 - math.sqrt(self.recall), parted)) if parted else 1), signs
+        return Layout.calibrated(math.ceil(vectors / self.block_rows), self.threshold, math.sqrt(self.recall))
 
 
 def near_duplicate_vectors(vectors: DataFrame, search: CollisionSearch = CollisionSearch()) -> DataFrame:
@@ -88,71 +92,111 @@ def near_duplicate_vectors(vectors: DataFrame, search: CollisionSearch = Collisi
     )
 
 
+def find_candidates(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
+    """For stored rows of ``node`` and a usable ``embedding``, a row for each meeting at which one passes the count."""
+    layout = search.layout(nodes.count())
+    vectors = nodes.select("node", "embedding")
+    sketches = materialize(map_batches(vectors, _sketch_batches, _SKETCH_SCHEMA, layout=layout, search=search))
+    meetings = _meetings(sketches, layout, search.block_rows)
+    return map_groups(meetings, _MEETING, _screen, meetings.schema.toNullable().toDDL(), search=search)
+
+
 def _compare(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
     """Rows with a ``node`` and either an ``other`` in its group, or a number of ``links`` that it has."""
-    tables, signs = search.layout(nodes.count())
-    schema = f"{nodes.schema.toDDL()}, cells array<long>"
-    placed = map_batches(nodes, _place_batches, schema, tables=tables, signs=signs, seed=search.seed).select(
-        "*", F.size("embedding").alias("length"), F.posexplode("cells").alias("table", "cell")
+    candidates = materialize(find_candidates(nodes, search))
+    return map_groups(skew_join(candidates, nodes, "node"), _MEETING, _verify, _FINDINGS, search=search)
+
+
+def _meetings(sketches: DataFrame, layout: Layout, block_rows: int) -> DataFrame:
+    """Each ``node`` and ``sketch`` at each of its meetings, with its ``block`` and its cells in ``earlier`` tables."""
+    width = F.lit(layout.cell_type.itemsize)
+    placed = sketches.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(layout.tables - 1)))).withColumns(
+        {
+            "cell": F.substr("cells", F.col("table") * width + 1, width),
+            "earlier": F.substr("cells", F.lit(1), F.col("table") * width),
+        }
     )
-    cell = ["length", "table", "cell"]
-    sizes = placed.groupBy(*cell).agg(F.round(F.count("*") / search.block_rows).cast("long").alias("blocks"))
-    meetings = (
-        lookup(placed, materialize(sizes.where(F.col("blocks") > 1)), cell)
+    sizes = placed.groupBy(*_CELL).agg(F.round(F.count("*") / block_rows).cast("long").alias("blocks"))
+    return (
+        lookup(placed, materialize(sizes.where(F.col("blocks") > 1)), _CELL)
         .fillna({"blocks": 1})
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"lower": F.least("block", "partner"), "upper": F.greatest("block", "partner")})
-        .withColumn("cells", F.slice("cells", 1, F.col("table")))
-        .drop("blocks", "partner")
+        .select(*_MEETING, "block", "node", "earlier", "sketch")
     )
-    return map_groups(meetings, [*cell, "lower", "upper"], _compare_blocks, _FINDINGS, search=search)
 
 
-def _place_batches(batches: Batches, tables: int, signs: int, seed: int) -> Batches:
+def _sketch_batches(batches: Batches, layout: Layout, search: CollisionSearch) -> Batches:
+    def row_bytes(matrix: np.ndarray) -> pa.BinaryArray:
+        return arrays.to_binaries(matrix.ravel(), np.full(len(matrix), matrix[0].nbytes))
+
     for batch in batches:
         lengths = batch["embedding"].value_lengths()
         for length in lengths.unique():
             alike = batch.filter(pc.equal(lengths, length))
-            directions = np.random.default_rng([seed, 0]).standard_normal((length.as_py(), tables * signs))
-            sides = (_matrix(alike) @ directions > 0).reshape(alike.num_rows, tables, signs)
-            cells = sides @ (1 << np.arange(signs))
-            yield alike.append_column("cells", arrays.to_lists(cells.ravel(), np.full(alike.num_rows, tables)))
-
-
-def _compare_blocks(rows: pa.Table, search: CollisionSearch) -> pa.Table:
-    """Link the vectors of two blocks, or those of one block with each other."""
-    rows = rows.sort_by("block")
-    nodes, copies, block = (rows[name].to_numpy() for name in ("node", "copies", "block"))
-    earlier_cells = pc.list_flatten(rows["cells"]).to_numpy().reshape(len(nodes), -1)
-    vectors = _matrix(rows)
+            vectors, random = _matrix(alike), np.random.default_rng(search.seed)
+            yield pa.record_batch(
+                {
+                    "node": alike["node"],
+                    "length": pa.repeat(length, alike.num_rows),
+                    "sketch": row_bytes(collisions.sketch(vectors, search.projections, random)),
+                    "cells": row_bytes(layout.place(vectors, random)),
+                }
+            )
+
+
+def _screen(meeting: pa.Table, search: CollisionSearch) -> pa.Table:
+    """The rows of a meeting that pass the count with some other."""
+    meeting = meeting.sort_by("block")
+    passed = np.zeros(meeting.num_rows, bool)
+    for ones, others, passing in _passing_pairs(meeting, search):
+        passed[ones[passing.any(1)]] = True
+        passed[others[passing.any(0)]] = True
+    return meeting.filter(passed)
+
+
+def _verify(meeting: pa.Table, search: CollisionSearch) -> pa.Table:
+    """Link those pairs of a meeting that pass the count and reach the threshold."""
+    meeting = meeting.sort_by("block")
+    nodes, copies, vectors = meeting["node"].to_numpy(), meeting["copies"].to_numpy(), _matrix(meeting)
     norms = np.linalg.norm(vectors, axis=1)
-    directions = np.random.default_rng([search.seed, 1]).standard_normal((vectors.shape[1], search.projections))
-    lines = vectors @ directions / norms[:, None]
+    links, forest = np.zeros(len(nodes), np.int64), spanning_links(nodes[:0], nodes[:0])
+    for ones, others, linked in _passing_pairs(meeting, search):
+        linked &= vectors[ones] @ vectors[others].T / np.outer(norms[ones], norms[others]) >= search.threshold
+        links[ones] += linked @ copies[others]
+        links[others] += copies[ones] @ linked
+        ends, other_ends = np.nonzero(linked)
+        ends, other_ends = nodes[ones[ends]], nodes[others[other_ends]]
+        forest = spanning_links(np.append(forest["node"], ends), np.append(forest["other"], other_ends))
+    degrees = pa.table({"node": nodes[links > 0], "links": links[links > 0]})
+    return pa.concat_tables([pa.table(forest), degrees], promote_options="default")
+
 
-    first_query = int(np.searchsorted(block, rows["upper"][0].as_py()))
-    points = None if rows["lower"][0] == rows["upper"][0] else lines[:first_query]
+def _passing_pairs(meeting: pa.Table, search: CollisionSearch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Run by run, two lists of rows of a meeting sorted by block, and which of their pairs pass the count.
+
+    Each pair comes up once in the whole search: it belongs to the first table in which it shares a cell.
+    """
+    table, lower, upper, cell = (meeting[name][0].as_py() for name in ("table", "lower", "upper", "cell"))
+    sketches, earlier = (arrays.from_binaries(meeting[name].combine_chunks())[0] for name in ("sketch", "earlier"))
+    lines = sketches.reshape(meeting.num_rows, -1).astype(np.int16)
+    earlier_cells = earlier.view(f"<u{len(cell)}").reshape(meeting.num_rows, table)
+
+    first_query = int(np.searchsorted(meeting["block"].to_numpy(), upper))
+    points = None if lower == upper else lines[:first_query]
     required = collisions.required_collisions(search.projections, math.sqrt(search.recall))
-    links, forest = np.zeros(len(nodes), np.int64), spanning_links(nodes[:0], nodes[:0])
-    reach = collisions.half_width(search.threshold)
+    reach = collisions.sketch_reach(search.threshold)
     for run, counts in collisions.count_collisions(lines[first_query:], points, reach):
         passing = counts >= required
         ones, others = np.flatnonzero(passing.any(1)), np.flatnonzero(passing.any(0))
-        linked = passing[np.ix_(ones, others)]
+        passing = passing[np.ix_(ones, others)]
         ones += first_query + run.start
-        linked &= ones[:, None] > others
-        # A pair belongs to the first table in which it shares a cell.
+        passing &= ones[:, None] > others
         for cells in earlier_cells.T:
-            linked &= cells[ones, None] != cells[others]
-        if linked.any():
-            linked &= vectors[ones] @ vectors[others].T / np.outer(norms[ones], norms[others]) >= search.threshold
-            links[ones] += linked @ copies[others]
-            links[others] += copies[ones] @ linked
-            ends, other_ends = np.nonzero(linked)
-            ends, other_ends = nodes[ones[ends]], nodes[others[other_ends]]
-            forest = spanning_links(np.append(forest["node"], ends), np.append(forest["other"], other_ends))
-    degrees = pa.table({"node": nodes[links > 0], "links": links[links > 0]})
-    return pa.concat_tables([pa.table(forest), degrees], promote_options="default")
+            passing &= cells[ones, None] != cells[others]
+        if passing.any():
+            yield ones, others, passing
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -10,7 +10,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartloom.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
+from cartloom.llm import collisions
+from cartloom.llm.cells import Layout, agreement
+from cartloom.llm.embedding_dedup import CollisionSearch, find_candidates, near_duplicate_vectors
 from cartloom.llm.links import name_groups
 from cartloom.llm.simhash import SimHash, drop_near_duplicates, find_links, fingerprint_documents, shard_masks
 from tests.comparing import assert_same_rows, plan_of
@@ -108,3 +110,43 @@ def test_crowds_of_copies_and_chains_get_their_exact_links(spark, many_partition
 def test_the_work_per_vector_grows_far_slower_than_the_table():
     tables = [CollisionSearch().layout(count)[0] for count in (10**6, 10**9)]
     assert tables[1] < 6 * tables[0]
+
+
+def test_only_vectors_with_a_candidate_follow_their_sketch_and_to_one_table(spark):
+    generator, search = np.random.default_rng(2), CollisionSearch(block_rows=256)
+    rows = embedded([*pairs_at(0.99, 100, generator), *generator.normal(size=(1800, 64))])
+    assert search.layout(len(rows)).tables > 5
+    nodes = table(spark, "embeddings", rows).withColumnRenamed("vec_id", "node")
+    sent = [row.node for row in find_candidates(nodes, search).collect()]
+    assert set(range(200)) <= set(sent) and len(sent) < 500
+
+
+def test_tables_of_more_cells_than_a_byte_numbers_count_each_link_once(spark):
+    generator, search = np.random.default_rng(3), CollisionSearch(threshold=0.99, block_rows=2)
+    rows = embedded(pairs_at(0.999, 270, generator))
+    layout = search.layout(len(rows))
+    assert layout.tables > 1 and layout.levels == layout.cell_type.itemsize == 2
+    found = near_duplicate_vectors(table(spark, "embeddings", rows), search)
+    assert_same_rows(found, [(number, 1, number % 270) for number in range(540)])
+
+
+@pytest.mark.parametrize("cells", [1, 25, 50_000])
+def test_calibrated_tables_bring_pairs_at_the_threshold_together(cells):
+    generator, layout = np.random.default_rng(cells), Layout.calibrated(cells, 0.9, recall=0.95)
+    ones, others = np.split(layout.place(np.array(pairs_at(0.9, 5000, generator)), generator), 2)
+    assert (ones == others).any(1).mean() >= 0.94
+    assert (ones[1:] == others[:-1]).mean() <= 4 / cells
+
+
+@pytest.mark.parametrize("cosine", [0.5, 0.9, 1.0])
+def test_a_choice_of_two_directions_agrees_as_often_as_a_hyperplane(cosine):
+    assert 0 <= 1 - math.acos(cosine) / math.pi - agreement(cosine, 2) < 0.015
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.9, 0.9999])
+def test_sketches_lose_no_collision(threshold):
+    vectors = np.array(pairs_at(threshold, 2000, np.random.default_rng(4)))
+    lines = vectors @ np.random.default_rng(5).standard_normal((64, 48))
+    sketches = collisions.sketch(3 * vectors, 48, np.random.default_rng(5)).astype(int)
+    collided = np.abs(lines[:2000] - lines[2000:]) <= collisions.half_width(threshold)
+    assert (np.abs(sketches[:2000] - sketches[2000:])[collided] <= collisions.sketch_reach(threshold)).all()

@@ -10,7 +10,8 @@ that message's ``turn`` and ``role``, a ``kind`` and a ``text``. The kinds are:
 
 Folding a run of a message's events gives one event again, so runs can be folded apart and then together. The
 log of a very long conversation is first folded in stretches, each in a task of its own, and only their results
-meet. The finished conversation is one row and must fit in one.
+meet. ``format_chats`` gives a finished conversation as one row, in which it must fit. Where one may not,
+``render_in_parts`` of the ``final_messages`` gives the same text without gathering a conversation anywhere.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from cartloom.llm.chat_templates import HEADED, ChatTemplate
 from cartloom.operators.frames import spread
 from cartloom.operators.joins import skew_join
+from cartloom.operators.ordered import running_totals
 from cartloom.session import materialize
 
 # In the order in which they apply when they share a sequence number.
@@ -39,7 +41,8 @@ def format_chats(
     stretch_events: int = 10_000,
 ) -> DataFrame:
     """``render`` the ``final_messages`` of an event log. No text is ever cut, and an empty log gives no rows."""
-    return render(final_messages(events, stretch_events), template, trained_roles)
+    # Folding and rendering share the one shuffle by conversation.
+    return render(_messages(spread(_shortened_log(events, stretch_events), "conv_id")), template, trained_roles)
 
 
 def final_messages(events: DataFrame, stretch_events: int = 10_000) -> DataFrame:
@@ -50,28 +53,7 @@ def final_messages(events: DataFrame, stretch_events: int = 10_000) -> DataFrame
     turn and role that are not null. A null text is empty, null ids are ids like any other, and events of a null
     or unknown kind are ignored, as are other columns. Logs of over ``stretch_events`` are folded in stretches.
     """
-    log = events.select(
-        "conv_id",
-        "message_id",
-        F.col("seq").cast("long"),
-        F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("kind"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        "turn",
-        "role",
-    ).where(F.col("kind") > 0)
-
-    long_logs = materialize(
-        log.groupBy("conv_id")
-        .agg(F.count("*").alias("events"), (F.max("seq").cast("double") - F.min("seq") + 1).alias("range"))
-        .where(F.col("events") > stretch_events)
-    )
-    if not long_logs.isEmpty():
-        stretch = F.floor(F.col("seq") / F.greatest(F.col("range") * stretch_events / F.col("events"), F.lit(1)))
-        stretches = skew_join(log, long_logs, "conv_id", nulls_match=True).withColumn("stretch", stretch)
-        short_logs = skew_join(log, long_logs, "conv_id", "left_anti", nulls_match=True)
-        log = short_logs.unionByName(_fold(spread(stretches, "conv_id", "message_id", "stretch"), "stretch"))
-    folded = _fold(spread(log, "conv_id"))
-    return folded.where(F.col("kind") != _DELETE).select("conv_id", "message_id", "turn", "role", "text")
+    return _messages(spread(_shortened_log(events, stretch_events), "conv_id", "message_id"))
 
 
 def render(
@@ -94,7 +76,7 @@ def render(
         template.header(F.col("role")).alias("header"),
         template.escape(F.col("text")).alias("body"),
     )
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    order = Window.partitionBy("conv_id").orderBy(*_turn_order())
     size = F.length("header") + F.length("body") + len(template.footer)
     body_start = F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)) - size + F.length("header")
     trained_chars = F.length("body") + (len(template.closing) if train_closing else 0)
@@ -112,6 +94,32 @@ def render(
     )
 
 
+def render_in_parts(
+    messages: DataFrame,
+    template: ChatTemplate = HEADED,
+    trained_roles: Sequence[str] = ("assistant",),
+    train_closing: bool = False,
+    part_chars: int = 1 << 20,
+) -> DataFrame:
+    """Like ``render``, but with a row per ``part`` of a conversation, so that one of any length spreads over tasks.
+
+    Part ``n`` holds the turns that start from ``n * part_chars`` code points on and before the next part's. No turn
+    is cut, so a very long one makes the numbers skip. A conversation's parts in order add up to its rendered text,
+    and the ``loss_spans`` of each count from its own start. Nulls, ties and repeated rows are treated as in
+    ``render``. An empty table gives no rows, and other columns are ignored.
+    """
+    if part_chars < 1:
+        raise ValueError("A part must have room for one code point at least.")
+    size = F.length(template.header(F.col("role"))) + F.length(template.escape(F.col("text"))) + len(template.footer)
+    # The serial lets a range cut through repeated rows; stored, it stays the same when a task runs again.
+    serial = F.monotonically_increasing_id().alias("serial")
+    turns = materialize(messages.select("conv_id", "turn", "role", "text", size.alias("size"), serial))
+    placed = running_totals(turns, ["conv_id"], [*_turn_order(), "serial"], stop=F.col("size"))
+    part = F.struct("conv_id", F.floor((F.col("stop") - F.col("size")) / part_chars).alias("part"))
+    parts = render(placed.withColumn("conv_id", part), template, trained_roles, train_closing)
+    return parts.select("conv_id.*", "n_turns", "formatted", "loss_spans")
+
+
 def audit(chats: DataFrame, template: ChatTemplate = HEADED) -> DataFrame:
     """What a reader of rendered ``chats`` finds in them: the number and digest of the turns and of the trained text.
 
@@ -149,6 +157,39 @@ def text_under(formatted: Column, spans: Column) -> Column:
     return F.transform(F.array(pieces), read)[0]
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _shortened_log(events: DataFrame, stretch_events: int) -> DataFrame:
+    """The events of a known kind, with each stretch of a long log folded into one event per message."""
+    log = events.select(
+        "conv_id",
+        "message_id",
+        F.col("seq").cast("long"),
+        F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("kind"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        "turn",
+        "role",
+    ).where(F.col("kind") > 0)
+
+    long_logs = materialize(
+        log.groupBy("conv_id")
+        .agg(F.count("*").alias("events"), (F.max("seq").cast("double") - F.min("seq") + 1).alias("range"))
+        .where(F.col("events") > stretch_events)
+    )
+    if long_logs.isEmpty():
+        return log
+    stretch = F.floor(F.col("seq") / F.greatest(F.col("range") * stretch_events / F.col("events"), F.lit(1)))
+    stretches = skew_join(log, long_logs, "conv_id", nulls_match=True).withColumn("stretch", stretch)
+    short_logs = skew_join(log, long_logs, "conv_id", "left_anti", nulls_match=True)
+    return short_logs.unionByName(_fold(spread(stretches, "conv_id", "message_id", "stretch"), "stretch"))
+
+
+def _messages(log: DataFrame) -> DataFrame:
+    return _fold(log).where(F.col("kind") != _DELETE).select("conv_id", "message_id", "turn", "role", "text")
+
+
 def _fold(log: DataFrame, *run: str) -> DataFrame:
     """For each message, or each ``run`` of its events, the one event that has the effect of them all."""
     events, base = F.col("events"), F.col("base")

@@ -81,6 +81,32 @@ def test_ties_are_ordered_by_content_and_the_closing_mark_can_be_trained_on(spar
     assert trained == ["x<|im_end|>", "x<|im_end|>", "y<|im_end|>"]
 
 
+def test_the_parts_of_a_hot_conversation_are_bounded_and_add_up_to_the_whole(spark, many_partitions):
+    chance = random.Random(3)
+    turns, roles, texts = [*range(200), None], ["user", "assistant", None], ["é😀</turn>", "\\", "fine", "", None]
+    rows = [tuple(map(chance.choice, ([1, 1, 1, 2, None], turns, roles, texts))) for _ in range(600)]
+    rows += [(1, 7, "assistant", "again")] * 300 + [(3, 0, "assistant", "x" * 2000), (3, 1, "user", "long")]
+    messages = with_clashing_columns(spark.createDataFrame(rows, MESSAGES))
+    parts = chat.render_in_parts(messages, part_chars=500).orderBy("part").collect()
+    assert [part.part for part in parts if part.conv_id == 3] == [0, 4]
+    assert all(len(part.formatted) < 540 for part in parts if part.conv_id != 3)
+
+    joined = {}
+    for part in parts:
+        count, text, spans = joined.get(part.conv_id, (0, "", []))
+        moved = [(start + len(text), length) for start, length in part.loss_spans]
+        joined[part.conv_id] = count + part.n_turns, text + part.formatted, spans + moved
+    assert joined == {row.conv_id: row[1:] for row in chat.render(messages).collect()}
+    assert chat.render_in_parts(messages.limit(0)).isEmpty()
+
+
+def test_the_final_messages_of_one_conversation_spread_over_all_tasks(spark, many_partitions):
+    columns = {"conv_id": F.lit(1), "seq": F.col("id"), "message_id": F.col("id") % 700, "turn": F.col("id") % 700}
+    events = spark.range(2100).withColumns(columns | {name: F.lit("delta") for name in ("role", "kind", "text")})
+    shares = chat.final_messages(events, stretch_events=100).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in shares) == 700 and max(row["count"] for row in shares) < 150
+
+
 def test_ordinary_logs_are_shuffled_once_and_never_reach_python(spark):
     columns = {name: F.col("id") % 50 for name in ("conv_id", "seq", "message_id", "turn")}
     events = spark.range(500).withColumns(columns | {name: F.lit("message") for name in ("role", "kind", "text")})

@@ -7,14 +7,17 @@ collisions is binomial, so the count that a near pair reaches with a wanted prob
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 
+from cartloom.llm import arrays
+
 # The window's half width, in distances at the threshold. Around this, near and unrelated pairs differ the most.
 _WINDOW = 1.5
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 256
 # A byte then spans four deviations to either side of zero.
 _STEPS_PER_UNIT = 32
 
@@ -51,25 +54,46 @@ def count_collisions(
 ) -> Iterator[tuple[slice, np.ndarray]]:
     """For each run of queries, how often each collides with each point. Both have one column per projection.
 
-    Without ``points``, each query is counted against the queries before it.
+    Without ``points``, each query is counted against the queries before it. A window is a set of points with one
+    bit for each, and windows are added up without unpacking them. Projections should have few distinct values.
     """
     among_themselves = points is None
     points = queries if among_themselves else points
-    rank_type = np.min_scalar_type(2 * len(points))
-    windows = []
-    for centres, line in zip(queries.T, points.T):
-        order = np.argsort(line, kind="stable")
-        ranks = np.empty(len(line), rank_type)
-        ranks[order] = np.arange(len(line))
-        first = np.searchsorted(line[order], centres - reach)
-        held = np.searchsorted(line[order], centres + reach, "right") - first
-        windows.append((ranks, first.astype(rank_type)[:, None], held.astype(rank_type)[:, None]))
-
+    windows = [_windows(centres, line, reach) for centres, line in zip(queries.T, points.T)]
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         run = slice(start, min(start + _QUERIES_AT_ONCE, len(queries)))
         width = run.stop if among_themselves else len(points)
         counts = np.zeros((run.stop - start, width), np.uint8)
-        for ranks, first, held in windows:
-            # Unsigned ranks below the window wrap around, so one comparison tests both of its ends.
-            counts += (ranks[:width] - first[run] < held[run]).view(np.uint8)
+        members = [sets[:, : math.ceil(width / 64)].take(chosen[run], axis=0) for sets, chosen in windows]
+        for digit in reversed(_add_bits(members)):
+            counts += counts
+            counts += np.unpackbits(digit.view(np.uint8), axis=1, count=width, bitorder="little")
         yield run, counts
+
+
+def _windows(centres: np.ndarray, line: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """The points of ``line`` around each distinct centre, as rows of bits, and the row of each of ``centres``."""
+    order = np.argsort(line, kind="stable")
+    is_new = arrays.run_starts(line[order])
+    values = line[order[is_new]]
+    # Row k holds the points with the k smallest values, so a window is the difference of two rows.
+    below = np.zeros((len(values) + 1, math.ceil(len(line) / 64)), "<i8")
+    np.add.at(below.ravel(), np.cumsum(is_new) * below.shape[1] + (order >> 6), 1 << (order & 63))
+    np.bitwise_or.accumulate(below, out=below)
+    distinct, chosen = np.unique(centres, return_inverse=True)
+    first, stop = np.searchsorted(values, distinct - reach), np.searchsorted(values, distinct + reach, "right")
+    return below[stop] ^ below[first], chosen
+
+
+def _add_bits(terms: list[np.ndarray]) -> list[np.ndarray]:
+    """In how many of ``terms`` each bit is set, as binary digits from the lowest up."""
+    digits = []
+    while terms:
+        digit, carries = terms[0], []
+        for one, other in itertools.zip_longest(terms[1::2], terms[2::2], fillvalue=0):
+            odd = one ^ other
+            carries.append(one & other | odd & digit)
+            digit = digit ^ odd
+        digits.append(digit)
+        terms = carries
+    return digits

@@ -48,7 +48,7 @@ class CollisionSearch:
 
     threshold: float = 0.9
     recall: float = 0.999
-    projections: int = 48
+    projections: int = 64
     block_rows: int = 2048
     seed: int = 0
 

@@ -147,6 +147,15 @@ def test_collision_counts_equal_those_of_comparing_every_projection(points):
     assert (counted == (np.abs(queries[:, None] - others) <= 0.5).sum(2)).all()
 
 
+@pytest.mark.parametrize("projections", [1, 2, 64, 255])
+def test_collisions_among_the_queries_are_counted_for_any_number_of_projections(projections):
+    lines = np.random.default_rng(projections).integers(0, 256, (300, projections), np.int16)
+    runs = list(collisions.count_collisions(lines, None, 60))
+    assert len(runs) > 1 and runs[-1][0].stop == len(lines)
+    for run, counts in runs:
+        assert (counts == (np.abs(lines[run, None] - lines[: run.stop]) <= 60).sum(2)).all()
+
+
 def test_the_required_count_gives_the_wanted_recall_at_the_threshold():
     gaps = np.random.default_rng(0).normal(0, math.sqrt(2 - 2 * 0.9), (40_000, 48))
     counts, required = (np.abs(gaps) <= collisions.half_width(0.9)).sum(1), collisions.required_collisions(48, 0.95)

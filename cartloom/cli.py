@@ -25,7 +25,8 @@ from cartloom.sources.store import replace_table
 from cartloom.sources.tables import Shop
 from cartloom.streaming.changes import HourlyStatusCounts, OverdueAlerts
 from cartloom.streaming.customers import ActivitySpells, LiveChurnStatus
-from cartloom.streaming.job import csv_stream, parquet_stream
+from cartloom.streaming.intake import CsvIntake
+from cartloom.streaming.job import await_all, csv_stream, parquet_stream
 from cartloom.streaming.reviews import DeliveryReviews, LiveCategoryScores
 from cartloom.streaming.sales import ItemLoad, LiveSalesMart
 
@@ -104,12 +105,23 @@ def _run_stream(options: argparse.Namespace) -> None:
     if fixed and not options.data:
         raise SettingsError(f"{options.name} needs --data for {', '.join(dataset.table for dataset in fixed)}.")
     spark = _session(options)
-    inputs = []
+    tables = [Shop(spark, options.data).read(dataset) for dataset in fixed]
+    csv_format, batch_files, inputs, intakes = _csv_format(options), options.files_per_batch, [], []
     for dataset in streamed:
-        source = (spark, f"{options.landing}/{dataset.name}", dataset, options.files_per_batch)
-        inputs.append(parquet_stream(*source) if options.parquet else csv_stream(*source, _csv_format(options)))
+        landing = f"{options.landing}/{dataset.name}"
+        if options.parquet:
+            inputs.append(parquet_stream(spark, landing, dataset, batch_files))
+        elif csv_format.needs_whole_files:
+            intake = CsvIntake(spark, f"{options.output}/intake/{dataset.name}", dataset, csv_format, options.every)
+            intakes.append(intake.start(landing, batch_files))
+            inputs.append(intake.stream(batch_files))
+        else:
+            inputs.append(csv_stream(spark, landing, dataset, batch_files, csv_format))
+    if not options.every:
+        # A job that stops by itself takes only what is there when it starts.
+        await_all(intakes)
     job = kind(spark, options.output, options.every, options.state_partitions)
-    job.start(*inputs, *[Shop(spark, options.data).read(dataset) for dataset in fixed]).awaitTermination()
+    await_all([*intakes, job.start(*inputs, *tables)])
     job.read().show()
 
 

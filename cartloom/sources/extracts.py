@@ -51,6 +51,11 @@ class CsvFormat:
             options["nullValue"] = _NEVER_OCCURS
         return options
 
+    @property
+    def needs_whole_files(self) -> bool:
+        """Whether what a line means depends on other lines of its file."""
+        return self.multiline or self.by_name
+
     def quoting(self, line: Column) -> QuoteEffect:
         return quotes_by_field(line, self.escape)
 
@@ -75,7 +80,8 @@ class CsvFiles:
     patterns: Mapping[str, str] = field(default_factory=dict)
 
     def paths(self, dataset: Dataset) -> list[str]:
-        return files.find(self.spark, self.folder, self.patterns.get(dataset.name, f"{dataset.name}*"))
+        found = files.find(self.spark, self.folder, self.patterns.get(dataset.name, f"{dataset.name}*"))
+        return [files.literal(path) for path in found]
 
     def lines(self, *datasets: Dataset) -> DataFrame:
         """The files of ``datasets`` as a table of landed lines."""
@@ -85,15 +91,7 @@ class CsvFiles:
         paths = self.paths(dataset)
         if not paths:
             raise FileNotFoundError(f"No extract of {dataset.name} in {self.folder}")
-        if self.csv_format.by_name or (self.csv_format.multiline and not self._every_line_is_a_record(paths)):
-            return LandedLines(self.lines(dataset), self.csv_format).read(dataset)
-        return read_csv(self.spark, paths, dataset, self.csv_format)
-
-    def _every_line_is_a_record(self, paths: list[str]) -> bool:
-        """Whether reading line by line gives the same rows as assembling records, which is much dearer."""
-        line = F.col("value") if self.csv_format.keep_returns else without_final_return(F.col("value"))
-        is_special = self.csv_format.quoting(line).opens | line.contains("\r") | line.rlike(r"\A[\x00-\x20]*+\z")
-        return self.spark.read.text(paths, lineSep="\n").where(is_special).isEmpty()
+        return read_records(self.spark, paths, dataset, self.csv_format)
 
 
 @dataclass(frozen=True)
@@ -119,6 +117,13 @@ class LandedLines:
         return records.select("file_name", F.explode(texts).alias("text")).where(F.col("text") != "")
 
 
+def read_records(spark: SparkSession, paths: list[str], dataset: Dataset, csv_format: CsvFormat) -> DataFrame:
+    """One row per record of the CSV files at ``paths``."""
+    if csv_format.by_name or (csv_format.multiline and not _every_line_is_a_record(spark, paths, csv_format)):
+        return LandedLines(numbered_lines(spark, {dataset.name: paths}), csv_format).read(dataset)
+    return read_csv(spark, paths, dataset, csv_format)
+
+
 def read_csv(
     spark: SparkSession, path: str | list[str], dataset: Dataset, csv_format: CsvFormat = CsvFormat()
 ) -> DataFrame:
@@ -129,11 +134,8 @@ def read_csv(
 
 def stream_csv(reader: DataStreamReader, path: str, dataset: Dataset, csv_format: CsvFormat) -> DataFrame:
     """The rows of the CSV files that land at ``path``."""
-    if csv_format.by_name:
-        raise ValueError("A stream binds fields by position; ingest files whose columns are in another order.")
-    if csv_format.multiline:
-        reader = reader.schema(_with_times_as_text(dataset)).options(**csv_format.options)
-        return _with_times(reader.csv(path, header=True, multiLine=True), dataset)
+    if csv_format.needs_whole_files:
+        raise ValueError("This stream reads single lines and binds fields by position; use a CsvIntake instead.")
     # Whole lines first, so that only a line feed ends a record; Spark would also end it at any return.
     lines = reader.schema("text string").csv(path, header=True, lineSep="\n", sep=_NEVER_OCCURS, quote="")
     return _parse(_without_blanks(lines.withColumn("text", without_final_return(F.col("text")))), dataset, csv_format)
@@ -147,6 +149,13 @@ def open_extracts(spark: SparkSession, folder: str, csv_format: CsvFormat = CsvF
     return CsvFiles(spark, folder, csv_format)
 
 
+def _every_line_is_a_record(spark: SparkSession, paths: list[str], csv_format: CsvFormat) -> bool:
+    """Whether reading line by line gives the same rows as assembling records, which is much dearer."""
+    line = F.col("value") if csv_format.keep_returns else without_final_return(F.col("value"))
+    is_special = csv_format.quoting(line).opens | line.contains("\r") | line.rlike(r"\A[\x00-\x20]*+\z")
+    return spark.read.text(paths, lineSep="\n").where(is_special).isEmpty()
+
+
 def _without_blanks(lines: DataFrame) -> DataFrame:
     return lines.where(F.trim("text") != "")
 

@@ -7,10 +7,14 @@ import re
 from pyspark.sql import SparkSession
 
 
+def literal(location: str) -> str:
+    """A glob that matches just ``location``. Spark's readers take every path for a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match the glob ``pattern``, sorted."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    system, path = _resolve(spark, f"{literal_folder}/{pattern}")
+    system, path = _resolve(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
@@ -26,6 +30,19 @@ def touch(spark: SparkSession, location: str) -> None:
     system.createNewFile(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder with its parents, unless it is there already."""
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a name that is still free."""
+    (system, path), (_, new_path) = _resolve(spark, location), _resolve(spark, new_location)
+    if system.exists(new_path) or not system.rename(path, new_path):
+        raise OSError(f"Could not rename {location} to {new_location}")
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file with its parent folders. Fails if the file is there already."""
     system, path = _resolve(spark, location)

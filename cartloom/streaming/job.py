@@ -8,7 +8,7 @@ first time, so nothing is lost or doubled.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +36,27 @@ def csv_stream(
     files_per_batch: int | None = None,
     csv_format: CsvFormat = CsvFormat(),
 ) -> DataFrame:
-    """The typed rows of CSV extracts as they land at ``path``."""
+    """The typed rows of CSV extracts as they land at ``path``, line by line; ``CsvIntake`` takes other formats."""
     return stream_csv(_reader(spark, files_per_batch), path, dataset, csv_format)
 
 
+def path_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each file as it lands at ``path``. No content is read."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return _reader(spark, files_per_batch).format("binaryFile").schema(schema).load(path).select("path")
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all ``queries`` have ended. The first to fail stops the others, and its error is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def first_seen(stream: DataFrame) -> DataFrame:
     """Each distinct row of ``stream`` once, in the batch where it first arrives.
 

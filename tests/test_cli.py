@@ -69,6 +69,13 @@ def test_a_stream_reads_landing_csv_files(spark, tmp_path):
     assert_same_rows(LiveSalesMart(spark, f"{tmp_path}/out").read(), EXPECTED_MARTS["sales"])
 
 
+def test_a_stream_reads_multiline_files_through_an_intake(spark, tmp_path):
+    write_extracts(tmp_path / "landing" / "order_items", ["order_items"])
+    tables = write_shop(tmp_path / "in", TABLES)
+    run(f"stream sales-mart --multiline --landing {tmp_path}/landing --data {tables} --output {tmp_path}/out")
+    assert_same_rows(LiveSalesMart(spark, f"{tmp_path}/out").read(), EXPECTED_MARTS["sales"])
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_every_stream_is_wired_to_its_inputs(spark, medium_shop, tmp_path, name):
     kind, streamed, _ = STREAMS[name]

@@ -5,6 +5,9 @@ the whole catalog, and to be a product of that group in proportion to its buyers
 every product gets a score for every person. The best ones are still found exactly without listing them all:
 within a group the order is the same for everyone, so each ranking is walked only until enough new products
 have turned up.
+
+A *shelf* is the ranking of one group or of the whole catalog. The walk yields one row of ranks per person and
+shelf. Those are shuffled to their person, and only there turned into products, scored and cut.
 """
 
 from __future__ import annotations
@@ -17,21 +20,32 @@ from pyspark.sql import functions as F
 from cartloom.entities import PERSON, PURCHASED, baskets, purchases
 from cartloom.functions.times import midnight
 from cartloom.models.taste_groups import taste_groups
-from cartloom.operators.frames import spread, stack
+from cartloom.operators.frames import present, spread, stack
 from cartloom.operators.joins import skew_join
-from cartloom.operators.ordered import top_per_group, with_position
-from cartloom.session import materialize
+from cartloom.operators.keys import hot_keys, split_by_keys
+from cartloom.operators.ordered import running_totals, top_per_group
+from cartloom.session import COMPACT, materialize
 
 # Imagined purchases from the whole catalog, so that one purchase in a small group does not make a taste.
 PRIOR_PURCHASES = 20
 
+# Up to this many ranked products are broadcast to the people who are offered them. More are joined by shuffle.
+BROADCAST_OFFERS = 100_000
+
+_LONG_ORDER = 1000
+_CATALOG = -1
+# Which of a shelf's first ranks a person owns fits the bits of one number.
+_FRONT = 64
 _RANKS_PER_ROW = 4096
 
 
 def owned_products(customers: DataFrame, orders: DataFrame, items: DataFrame, before: dt.date) -> DataFrame:
     """One row per person and product that they bought ``before`` a day."""
     earlier = purchases(customers, orders).where(F.col(PURCHASED) < midnight(before))
-    return skew_join(baskets(items), earlier, "order_id").select(PERSON, "product_id").distinct()
+    # Only long orders have enough repeats to repay a shuffle of their own. All others lose theirs in the end.
+    lines = present(items, "order_id", "product_id").select("order_id", "product_id")
+    long, short = split_by_keys(lines, ["order_id"], hot_keys(lines, ["order_id"], _LONG_ORDER))
+    return skew_join(stack(baskets(long), short), earlier, "order_id").select(PERSON, "product_id").distinct()
 
 
 def recommend(owned: DataFrame, size: int = 10, groups: DataFrame | None = None) -> DataFrame:
@@ -39,38 +53,67 @@ def recommend(owned: DataFrame, size: int = 10, groups: DataFrame | None = None)
 
     ``groups`` gives each ``product_id`` one ``group``, such as its category. By default they are learned.
     """
-    owned = materialize(owned)
-    products = materialize(
-        owned.groupBy("product_id")
-        .agg(F.count("*").alias("buyers"))
-        .join(taste_groups(owned) if groups is None else groups, "product_id", "left")
-        # In a struct, the products without a group join as a group of their own.
-        .select("product_id", "buyers", F.struct("group").alias("group"))
+    owned = materialize(owned, COMPACT)
+    shelves = materialize(_shelves(owned, taste_groups(owned) if groups is None else groups), COMPACT)
+    in_front = F.col("rank") <= _FRONT
+    taken = F.bit_or(F.when(in_front, F.expr("shiftleft(1L, int(rank) - 1)")).otherwise(0))
+    tastes = materialize(
+        skew_join(owned, shelves, "product_id")
+        .groupBy(PERSON, "shelf")
+        .agg(F.count("*").alias("bought"), taken.alias("taken")),
+        COMPACT,
+    )
+    depth = F.bit_count("taken") + size
+    free = F.filter(F.sequence(F.lit(1), depth), lambda rank: F.getbit("taken", F.pmod(rank - 1, _FRONT)) == 0)
+    further = materialize(_walk_further(tastes.where(depth > _FRONT), owned, shelves, size))
+    ranks = (
+        stack(tastes.where(depth <= _FRONT), further)
+        .transform(spread, PERSON)
+        .select(PERSON, "shelf", "bought", F.explode(F.coalesce("ranks", free)).alias("rank"))
     )
-    bought = skew_join(owned, products, "product_id").groupBy(PERSON, "group").agg(F.count("*").alias("bought"))
-    tastes = materialize(skew_join(bought, products.groupBy("group").agg(F.sum("buyers").alias("sales")), "group"))
-    from_groups = _best_sellers(tastes.withColumn("taste", F.col("bought") / F.col("sales")), products, ["group"], size)
-    from_catalog = _best_sellers(tastes.groupBy(PERSON).agg(F.sum("bought").alias("bought")), products, [], size)
+
+    reached = further.select("shelf", F.explode("ranks").alias("rank")).distinct()
+    behind = shelves.where(~in_front).join(reached, ["shelf", "rank"], "left_semi")
+    offers = materialize(stack(shelves.where(in_front), behind))
+    if offers.count() <= BROADCAST_OFFERS:
+        offered = ranks.join(F.broadcast(offers), ["shelf", "rank"])
+    else:
+        offered = skew_join(ranks, offers, ["shelf", "rank"])
     # A product that only the catalog's ranking brings is scored without its group's share. Its group's ranking
     # has then brought ``size`` better ones, so this changes nothing.
-    score = F.max("buyers") * (F.zeroifnull(F.max("taste")) + PRIOR_PURCHASES / max(owned.count(), 1))
-    candidates = (
-        stack(from_groups, from_catalog, owned.withColumn("owns", F.lit(1)))
-        .groupBy(PERSON, "product_id")
-        .agg(score.alias("score"), F.count("owns").alias("owns"))
-        .where(F.col("owns") == 0)
-    )
+    taste = F.when(F.col("shelf") != _CATALOG, F.col("bought") / F.col("sales"))
+    score = F.max("buyers") * (F.zeroifnull(F.max(taste)) + PRIOR_PURCHASES / max(owned.count(), 1))
+    candidates = offered.groupBy(PERSON, "product_id").agg(score.alias("score"))
     best = top_per_group(candidates, [PERSON], [F.desc("score"), "product_id"], size)
     return best.select(PERSON, "position", "product_id")
 
 
-def _best_sellers(people: DataFrame, products: DataFrame, within: list[str], size: int) -> DataFrame:
-    """For each row of ``people``, enough of the most bought products that ``size`` remain beside those ``bought``."""
-    ranking = with_position(products, within, [F.desc("buyers"), "product_id"]).withColumnRenamed("position", "rank")
+def _shelves(owned: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each product's ``buyers`` and ``rank`` on its group's ``shelf`` and on the catalog's, with their ``sales``."""
+    products = materialize(
+        owned.groupBy("product_id")
+        .agg(F.count("*").alias("buyers"))
+        .join(groups, "product_id", "left")
+        # In a struct, the products without a group join as a group of their own.
+        .select("product_id", "buyers", F.struct("group").alias("group")),
+        COMPACT,
+    )
+    numbers = materialize(products.select("group").distinct().withColumn("shelf", F.monotonically_increasing_id()))
+    placed = stack(skew_join(products, numbers, "group"), products.withColumn("shelf", F.lit(_CATALOG))).drop("group")
+    ranked = running_totals(placed, ["shelf"], [F.desc("buyers"), "product_id"], rank=F.lit(1), sold=F.col("buyers"))
+    return ranked.select("shelf", "rank", "product_id", "buyers", F.col("sold_total").alias("sales"))
+
+
+def _walk_further(tastes: DataFrame, owned: DataFrame, shelves: DataFrame, size: int) -> DataFrame:
+    """For each of ``tastes``, the first ``size`` ``ranks`` of its shelf that its person lacks, however deep."""
+    tastes = materialize(tastes.select(PERSON, "shelf", "bought"))
+    held = skew_join(skew_join(owned, tastes.select(PERSON), PERSON, "left_semi"), shelves, "product_id")
     first, depth = F.col("first"), F.col("bought") + size
     ranks = (
-        people.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .transform(spread, PERSON, *within, "first")
+        tastes.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
+        .transform(spread, PERSON, "shelf", "first")
         .withColumn("rank", F.explode(F.sequence(first, F.least(depth, first + _RANKS_PER_ROW - 1))))
+        .join(held, [PERSON, "shelf", "rank"], "left_anti")
     )
-    return skew_join(ranks, ranking.select(*within, "rank", "product_id", "buyers"), [*within, "rank"])
+    free = top_per_group(ranks, [PERSON, "shelf"], ["rank"], size)
+    return free.groupBy(PERSON, "shelf", "bought").agg(F.collect_list("rank").alias("ranks"))

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.entities import PERSON
-from cartloom.operators.joins import skew_join
-from cartloom.session import materialize
+from cartloom.operators.hubs import HubGraph
 
 # Imagined buyers who bought nothing else, so that two buyers of a rare product do not make a direction.
 PRIOR_BUYERS = 10
@@ -24,24 +23,18 @@ PRIOR_BUYERS = 10
 def taste_groups(owned: DataFrame, directions: int = 6, steps: int = 12) -> DataFrame:
     """``product_id`` and one of ``2 ** directions`` values of ``group``, from stored rows of person and product."""
     axes = [f"axis_{number}" for number in range(directions)]
-    scattered = [(F.hash("product_id", F.lit(axis)) / 2**31).alias(axis) for axis in axes]
-    placed = owned.select(PERSON, "product_id", *scattered)
-    for _ in range(steps):
-        sums = [F.sum(axis).alias(f"{axis}_sum") for axis in axes]
-        totals = placed.groupBy(PERSON).agg(F.count("*").alias("size"), *sums)
-        pulls = [F.sum((F.col(f"{axis}_sum") - F.col(axis)) / F.col("size")) for axis in axes]
-        moved = materialize(
-            skew_join(placed, totals, PERSON)
-            .groupBy("product_id")
-            .agg(
-                F.count("*").alias("buyers"),
-                *[(pull / (F.count("*") + PRIOR_BUYERS)).alias(axis) for pull, axis in zip(pulls, axes)],
-            )
-        )
-        points = moved.select("product_id", *_stretched(moved, axes))
-        placed = skew_join(owned.select(PERSON, "product_id"), points, "product_id")
+    scattered = {axis: F.hash("node", F.lit(axis)) / 2**31 for axis in axes}
+    pulled = {axis: F.zeroifnull(axis) / (F.col("spokes") + PRIOR_BUYERS) for axis in axes}
+    spokes = owned.select(PERSON, "product_id", F.lit(1), F.lit(1)).toDF("hub", "node", "into", "out")
+    with HubGraph(spokes) as graph:
+        points = graph.nodes.join(graph.names, "id").withColumns(scattered)
+        for _ in range(steps):
+            pulls = graph.received(points, axes, averaged=True)
+            moved = graph.store(graph.nodes.join(pulls, "id", "left").withColumns(pulled))
+            points = moved.select(*graph.nodes.columns, *_stretched(moved.withColumnRenamed("spokes", "buyers"), axes))
     signs = sum((F.col(axis) > 0).cast("int") * (1 << number) for number, axis in enumerate(axes))
-    return points.select("product_id", signs.alias("group"))
+    groups = points.select("id", signs.alias("group"))
+    return graph.names.join(groups, "id").select(F.col("node").alias("product_id"), "group")
 
 
 def _stretched(points: DataFrame, axes: list[str]) -> list[Column]:

@@ -46,5 +46,17 @@ class KeySet:
         return hashed.join(F.broadcast(self._hashes), _HASH, "left_semi").drop(_HASH)
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
+    """The hashes of the keys with over ``limit`` rows, so at most one per ``limit`` rows. No key is shuffled."""
+    return rows.groupBy(F.xxhash64(*key).alias(_HASH)).count().where(F.col("count") > limit).select(_HASH)
+
+
+def split_by_keys(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key hashes like one of ``hot_keys``, and all others. The rows of a key stay together."""
+    hashed = rows.withColumn(_HASH, F.xxhash64(*key))
+    among, others = (hashed.join(F.broadcast(hot), _HASH, how).drop(_HASH) for how in ("left_semi", "left_anti"))
+    return among, others
+
+
 def _bucket(key: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*key), _BUCKETS).cast("int")

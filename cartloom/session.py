@@ -18,6 +18,8 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Parquet options for rows that consist mostly of ids, which the default codec hardly shrinks.
+COMPACT = {"compression": "zstd"}
 
 # These can be set only before a session starts.
 _STARTUP = {

@@ -11,15 +11,16 @@ from cartloom.operators.frames import present
 from cartloom.operators.joins import skew_join
 from cartloom.operators.ordered import with_neighbours
 from cartloom.operators.pagerank import pagerank
-from cartloom.session import materialize
+from cartloom.session import COMPACT, materialize
 
 
 def product_centrality(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """PageRank where each product of a purchase links to each other product of the person's next one."""
-    contents = materialize(baskets(items))
+    contents = materialize(baskets(items), COMPACT)
     sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
-    bought = skew_join(purchases(customers, orders), sizes, "order_id")
-    steps = with_neighbours(bought, [PERSON], [PURCHASED, "order_id"], F.struct("order_id", "size"))
+    numbered = materialize(sizes.withColumn("number", F.monotonically_increasing_id()), COMPACT)
+    bought = skew_join(purchases(customers, orders), numbered, "order_id")
+    steps = with_neighbours(bought, [PERSON], [PURCHASED, "order_id"], F.struct("order_id", "number", "size"))
     return pagerank(_spokes(present(steps, "following"), contents)).toDF("product_id", "score")
 
 
@@ -30,13 +31,13 @@ def _spokes(steps: DataFrame, contents: DataFrame) -> DataFrame:
     joins its hub once and the smaller once per step, so a step costs only the size of its smaller order.
     """
     leaves_larger = F.col("size") >= F.col("following.size")
-    larger = F.when(leaves_larger, F.col("order_id")).otherwise(F.col("following.order_id"))
+    larger = F.when(leaves_larger, F.col("number")).otherwise(F.col("following.number"))
     ends = steps.select(
-        F.struct(larger.alias("order_id"), leaves_larger.alias("leaves")).alias("hub"),
+        (2 * larger + leaves_larger.cast("int")).alias("hub"),
         F.posexplode(F.array("order_id", "following.order_id")).alias("end", "order_id"),
     )
     is_source = F.col("end") == 0
-    weight = F.when(is_source == F.col("hub.leaves"), 1).otherwise(F.col("count"))
+    weight = F.when(is_source == (F.col("hub") % 2 == 1), 1).otherwise(F.col("count"))
     return (
         skew_join(contents, ends.groupBy("hub", "end", "order_id").count(), "order_id")
         .groupBy("hub", F.col("product_id").alias("node"))

@@ -1,23 +1,18 @@
 """PageRank on a graph given as bundles of links.
 
 Where every node of one set links to every node of another, listing the links costs the product of the
-two sizes. Routing them through a *hub* costs the sum: scores flow into the hub and out again. The same
-device carries everything else, so that an iteration is two joins and two sums with no global step:
-
-* a node's links to itself are cancelled by a private hub with negative weight;
-* random jumps, and the scores of nodes without outgoing links, pass through one hub shared by all.
+two sizes. Routing them through a *hub* costs the sum: scores flow into the hub and out again. The graph
+is laid out once, and an iteration shuffles only scores.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.operators.frames import stack
-from cartloom.operators.joins import skew_join
-from cartloom.session import materialize
-
-_ITERATIONS_PER_CUT = 5
+from cartloom.functions.amounts import sum_or_zero
+from cartloom.operators.hubs import HubGraph
+from cartloom.session import COMPACT, materialize
 
 
 def pagerank(spokes: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -26,55 +21,22 @@ def pagerank(spokes: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ``spokes`` has one row per ``hub`` and ``node`` with whole-number weights ``into`` and ``out``. A hub
     links each of its nodes to each other one, weighted by the first's ``into`` times the second's ``out``.
     """
-    into, out, outgoing = F.col("into"), F.col("out"), F.col("outgoing")
-    spokes = materialize(spokes)
-    hubs = _numbered(spokes.groupBy("hub").agg(F.sum(into).alias("all_in"), F.sum(out).alias("all_out")), "via")
-    spokes = skew_join(spokes, hubs, "hub")
-    nodes = _numbered(
-        spokes.groupBy("node")
-        .agg(
-            F.sum(into.cast("double") * (F.col("all_out") - out)).alias("outgoing"),
-            F.sum(out.cast("double") * (F.col("all_in") - into)).alias("incoming"),
-            F.sum(into.cast("double") * out).alias("loops"),
-        )
-        .where(outgoing + F.col("incoming") > 0),
-        "id",
-    )
-    even_share = 1 / max(nodes.count(), 1)
-
-    routes = materialize(
-        stack(
-            _route(skew_join(spokes, nodes, "node"), F.col("via"), F.try_divide(into, outgoing), damping * out),
-            _route(nodes.where(F.col("loops") > 0), -F.col("id") - 2, -F.try_divide("loops", outgoing), damping),
-            _route(nodes, F.lit(-1), F.when(outgoing > 0, 1 - damping).otherwise(1.0), even_share),
-        )
-    )
-    sending = routes.where(F.col("sent") != 0).select("id", F.col("via").alias("to"), F.col("sent").alias("share"))
-    receiving = routes.where(F.col("received") != 0).select(
-        F.col("via").alias("id"), F.col("id").alias("to"), F.col("received").alias("share")
-    )
-
-    scores = nodes.select("id", F.lit(even_share).alias("score"))
-    for done in range(1, iterations + 1):
-        scores = _flow(_flow(scores, sending), receiving)
-        if done % _ITERATIONS_PER_CUT == 0:
-            scores = materialize(scores)
-    return nodes.join(scores, "id").select("node", "score")
-
-
-def _numbered(rows: DataFrame, name: str) -> DataFrame:
-    """Give each row a fixed number, which is cheaper to shuffle in every iteration than its name."""
-    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-
-
-def _route(nodes: DataFrame, hub: Column, sent: Column, received: Column | float) -> DataFrame:
-    """The share of its score that a node sends to a hub, and the share of the hub's that it receives."""
-    return nodes.select("id", hub.cast("long").alias("via"), sent.alias("sent"), F.lit(received).alias("received"))
-
-
-def _flow(scores: DataFrame, shares: DataFrame) -> DataFrame:
-    return (
-        skew_join(shares, scores, "id")
-        .groupBy(F.col("to").alias("id"))
-        .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-    )
+    with HubGraph(materialize(spokes, COMPACT)) as graph:
+        nodes = _linked_nodes(graph)
+        even_share = 1 / max(nodes.count(), 1)
+        scores = nodes.withColumn("score", F.lit(even_share))
+        for _ in range(iterations):
+            stranded = scores.where(F.col("outgoing") == 0).agg(sum_or_zero("score")).first()[0]
+            per_link = scores.withColumn("score", F.zeroifnull(F.try_divide("score", "outgoing")))
+            passed = graph.received(per_link, ["score"])
+            score = (1 - damping) * even_share + damping * (F.zeroifnull("score") + stranded * even_share)
+            scores = graph.store(nodes.join(passed, "id", "left").withColumn("score", score))
+    return graph.names.join(scores, "id").select("node", "score")
+
+
+def _linked_nodes(graph: HubGraph) -> DataFrame:
+    """The nodes on any link, with the weight of their ``outgoing`` ones."""
+    ones = graph.nodes.withColumns({"incoming": F.lit(1.0), "outgoing": F.lit(1.0)})
+    weights = graph.received(ones, ["incoming"]).join(graph.received(ones, ["outgoing"], backwards=True), "id")
+    linked = weights.where(F.col("incoming") + F.col("outgoing") > 0).drop("incoming")
+    return graph.store(graph.nodes.join(linked, "id"))

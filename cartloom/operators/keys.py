@@ -32,7 +32,8 @@ class KeySet:
     def __init__(self, batch: DataFrame, key: Sequence[str]):
         self._key = list(key)
         self._hashes = batch.select(F.xxhash64(*key).alias(_HASH))
-        self._rows, buckets = batch.agg(F.count("*"), F.collect_set(_bucket(key))).first()
+        rows, buckets = batch.agg(F.count("*"), F.collect_set(_bucket(key))).first()
+        self.sifts_by_shuffle = rows > BROADCAST_ROWS
         # Beyond a small share of the buckets, hardly a page of a file is skipped.
         self._buckets = buckets if 0 < len(buckets) <= _BUCKETS // 8 else None
 
@@ -41,7 +42,7 @@ class KeySet:
         if self._buckets and BUCKET in stored.columns:
             stored = stored.where(f"{BUCKET} IS NULL OR {BUCKET} IN ({', '.join(map(str, self._buckets))})")
         hashed = stored.drop(BUCKET).withColumn(_HASH, F.xxhash64(*self._key))
-        if self._rows > BROADCAST_ROWS:
+        if self.sifts_by_shuffle:
             return skew_join(hashed, self._hashes.distinct(), _HASH, "left_semi").drop(_HASH)
         return hashed.join(F.broadcast(self._hashes), _HASH, "left_semi").drop(_HASH)
 

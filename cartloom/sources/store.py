@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,14 +19,16 @@ from pyspark.sql.types import StructType
 
 from cartloom.operators.frames import empty, stack
 from cartloom.operators.joins import skew_join
-from cartloom.operators.keys import BUCKET, KeySet, clustered
+from cartloom.operators.keys import BUCKET, KeySet, clustered, hot_keys, split_by_keys
 from cartloom.schemas import FLAG, INT, LONG, schema_of
-from cartloom.session import checkpoint
+from cartloom.session import COMPACT, checkpoint
 from cartloom.sources import files
 
 log = logging.getLogger(__name__)
 
 MARKER = "_SUCCESS"
+# The updates of a key with more rows than this are not sent to one task.
+HOT_KEY_ROWS = 2_000
 
 
 def attempt_name(version: int) -> str:
@@ -47,10 +49,11 @@ def finished_folders(spark: SparkSession, path: str, pattern: str = "version=*")
 class VersionedTable:
     """Numbered writes under one path, in rising order. The ``latest`` reads as a replaced table."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._options = options or {}
         self._seen: dict[int, str] | None = None
 
     def versions(self, before: int | None = None) -> dict[int, str]:
@@ -67,7 +70,7 @@ class VersionedTable:
         folder = max(finished_folders(self.spark, self.path, f"version={version:09d}-*"), default=None)
         if folder is None:
             folder = f"{self.path}/version={attempt_name(version)}"
-            rows.select(*self.schema.fieldNames()).write.parquet(folder)
+            rows.select(*self.schema.fieldNames()).write.options(**self._options).parquet(folder)
             files.touch(self.spark, f"{folder}/{MARKER}")
             log.info("Stored version %d of %s.", version, self.path)
         if self._seen and max(self._seen) == version - 1:
@@ -153,9 +156,9 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         self.compact_every = compact_every
-        self._snapshots = VersionedTable(spark, f"{path}/snapshots", _with_bucket(schema))
+        self._snapshots = VersionedTable(spark, f"{path}/snapshots", _with_bucket(schema), COMPACT)
         self._updates = VersionedTable(
-            spark, f"{path}/updates", StructType(schema.fields + schema_of(_version=LONG, _live=FLAG).fields)
+            spark, f"{path}/updates", StructType(schema.fields + schema_of(_version=LONG, _live=FLAG).fields), COMPACT
         )
 
     def version(self) -> int | None:
@@ -193,12 +196,9 @@ class KeyedTable:
             snapshot, updates = among.sift(snapshot), updates and among.sift(updates)
         if updates is None:
             return snapshot.drop(BUCKET)
-        newest = updates.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-        return (
-            skew_join(stack(snapshot, updates.where("_live")), newest, self.key, "left", nulls_match=True)
-            .where(F.col("_version").eqNullSafe(F.col("_newest")))
-            .select(*self.schema.fieldNames())
-        )
+        touched = updates.select(*self.key).distinct()
+        untouched = skew_join(snapshot, touched, self.key, "left_anti", nulls_match=True)
+        return stack(untouched, self._standing(updates)).select(*self.schema.fieldNames())
 
     def rows_of(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """What ``read`` gives for the keys that occur in ``keys``, which must each have only a few rows.
@@ -219,6 +219,15 @@ class KeyedTable:
             return empty(self._updates.spark, self.schema)
         return self.rows_of(checkpoint(layers.where(condition).select(*self.key)), before).where(condition)
 
+    def _standing(self, updates: DataFrame) -> DataFrame:
+        """The live rows of each key's newest update, found in one shuffle. Only hot keys take a join."""
+        hot, others = split_by_keys(updates, self.key, hot_keys(updates, self.key, HOT_KEY_ROWS))
+        newest = F.max("_version")
+        return stack(
+            others.withColumn("_newest", newest.over(Window.partitionBy(*self.key))),
+            skew_join(hot, hot.groupBy(*self.key).agg(newest.alias("_newest")), self.key, nulls_match=True),
+        ).where(F.col("_live") & (F.col("_version") == F.col("_newest")))
+
     def _every_row(self, before: int | None) -> DataFrame | None:
         """The rows of the last snapshot and of all updates since, replaced or not; ``None`` for a new table."""
         snapshot, updates = self._layers(before)

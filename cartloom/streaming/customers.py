@@ -33,7 +33,8 @@ class LiveChurnStatus(StreamJob):
 
     def _store(self, owners: FixedTable, version: int, batch: DataFrame) -> None:
         latest = one_per_key(batch, "customer_id", PURCHASED).withColumnRenamed(PURCHASED, LAST_PURCHASE)
-        bought = checkpoint(one_per_key(skew_join(owners.near(batch), latest, "customer_id"), PERSON, LAST_PURCHASE))
+        owned = skew_join(owners.for_join(batch), latest, "customer_id")
+        bought = checkpoint(one_per_key(owned, PERSON, LAST_PURCHASE))
         known = self._people.rows_of(bought, before=version).withColumnRenamed(LAST_PURCHASE, "known")
         is_news = F.col("known").isNull() | (F.col(LAST_PURCHASE) > F.col("known"))
         self._people.upsert(version, bought.join(known, PERSON, "left").where(is_news))
@@ -74,7 +75,7 @@ class ActivitySpells(StreamJob):
         self._spells.upsert(version, self._unite(stack(self._spells.rows_of(new_times, before=version), days)))
 
     def _unseen_times(self, owners: FixedTable, version: int, batch: DataFrame) -> DataFrame:
-        bought = skew_join(batch.distinct(), owners.near(batch), "customer_id")
+        bought = skew_join(batch.distinct(), owners.for_join(batch), "customer_id")
         times = checkpoint(bought.select(PERSON, PURCHASED).distinct())
         # With a literal bound, Parquet statistics skip all stored times before the batch's earliest.
         earliest = batch.agg(F.min(F.to_date(PURCHASED))).first()[0]

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cartloom.operators.frames import empty
-from cartloom.operators.keys import KeySet, clustered
+from cartloom.operators.keys import BUCKET, KeySet, clustered
 from cartloom.schemas import Dataset
-from cartloom.session import SHUFFLE_PARTITIONS, STATE_ON_DISK, checkpoint, configured, left_unset, materialize
+from cartloom.session import COMPACT, SHUFFLE_PARTITIONS, STATE_ON_DISK, checkpoint, configured, left_unset, materialize
 from cartloom.sources.extracts import CsvFormat, stream_csv
 
 # Spark would ignore a file dated over a week before the newest, as restored and mirrored files are.
@@ -78,12 +78,17 @@ class FixedTable:
 
     def __init__(self, rows: DataFrame, *key: str):
         self._key = key
-        self._stored = materialize(clustered(rows, key))
+        self._stored = materialize(clustered(rows, key), COMPACT)
 
     def near(self, batch: DataFrame) -> DataFrame:
         """All rows that a join with ``batch`` on the key needs, and hardly any others."""
         return KeySet(batch, self._key).sift(self._stored)
 
+    def for_join(self, batch: DataFrame) -> DataFrame:
+        """The rows ``near`` a small batch, and all rows for a large one, whose join shuffles them anyway."""
+        keys = KeySet(batch, self._key)
+        return self._stored.drop(BUCKET) if keys.sifts_by_shuffle else keys.sift(self._stored)
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables under ``folder``.

@@ -60,7 +60,7 @@ class LiveCategoryScores(StreamJob):
                 F.sum(sign * F.col("review_score")).alias("score_sum"),
             )
         )
-        moved = skew_join(categories.near(batch), adjustments, "order_id")
+        moved = skew_join(categories.for_join(batch), adjustments, "order_id")
         totals = stack(self._totals.latest(before=version), moved)
         self._totals.write(version, totals.groupBy(CATEGORY).agg(*sums(*_TALLIES)))
 

@@ -40,7 +40,7 @@ class LiveSalesMart(StreamJob):
         return self._mart.read()
 
     def _store(self, variants: FixedTable, version: int, lines: DataFrame) -> None:
-        self._mart.upsert(version, combine(lines, variants.near(lines)))
+        self._mart.upsert(version, combine(lines, variants.for_join(lines)))
 
     @cached_property
     def _mart(self) -> KeyedTable:
